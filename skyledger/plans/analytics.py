@@ -1,0 +1,121 @@
+"""Weather statistics."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.analytics import climate, conditions, daytime, overview, rain, series, wind
+from skyledger.plans.workspace import Workspace
+from skyledger.sources.tables import DataFolder
+
+
+def hourly_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's temperature at every full hour, interpolated over short pauses only."""
+    return series.hourly_temperatures(DataFolder(spark, data_dir).lake())
+
+
+def rolling_day_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every reading, the temperatures and strongest gust of the past 24 hours."""
+    return series.rolling_statistics(DataFolder(spark, data_dir).lake())
+
+
+def pressure_tendency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-hour pressure change at every reading."""
+    return series.pressure_tendency(DataFolder(spark, data_dir).lake())
+
+
+def time_weighted_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rainfall in which overlapping one-hour readings count once."""
+    return rain.daily_rainfall(DataFolder(spark, data_dir).lake())
+
+
+def rain_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of continuous rain, with their length and peak."""
+    return rain.episodes(DataFolder(spark, data_dir).lake())
+
+
+def condition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each city's condition changes from one reading to the next."""
+    return conditions.transitions(DataFolder(spark, data_dir).lake())
+
+
+def daily_condition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each condition was reported per city and day, and which prevailed."""
+    return conditions.daily_mix(DataFolder(spark, data_dir).lake())
+
+
+def daily_wind_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean wind per city and day, as a vector."""
+    return wind.daily_vector(DataFolder(spark, data_dir).lake())
+
+
+def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's wind by compass sector and speed class."""
+    return wind.rose(DataFolder(spark, data_dir).lake())
+
+
+def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's typical day, by the hour on its own clock."""
+    return daytime.diurnal_profile(DataFolder(spark, data_dir).lake())
+
+
+def day_night_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daylight against night temperatures per city and day."""
+    return daytime.day_night_contrast(DataFolder(spark, data_dir).lake())
+
+
+def country_day_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dashboard summary by country and date, with subtotals and a grand total."""
+    return overview.country_day_rollup(DataFolder(spark, data_dir).lake())
+
+
+def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated percentiles of the main measures per country."""
+    return overview.measure_quantiles(DataFolder(spark, data_dir).lake())
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch per day, and estimate distinct cities and observations from the stored sketches."""
+    sketches = overview.daily_sketches(DataFolder(spark, data_dir).lake())
+    return overview.distinct_counts(Workspace(spark, "sketches").save(sketches))
+
+
+def approx_busiest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities that dominate each day's volume."""
+    return overview.busiest_cities(DataFolder(spark, data_dir).lake())
+
+
+def monthly_climate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily aggregates rolled up to months."""
+    return climate.monthly_summary(DataFolder(spark, data_dir).aggregates())
+
+
+def daily_extreme_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten hottest, coldest and gustiest cities."""
+    data = DataFolder(spark, data_dir)
+    return climate.extreme_cities(data.aggregates(), data.cities())
+
+
+def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days that are unusually hot for their own city."""
+    return climate.heat_waves(DataFolder(spark, data_dir).aggregates())
+
+
+def record_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a city broke its own record for heat or gusts."""
+    return climate.record_days(DataFolder(spark, data_dir).aggregates())
+
+
+def cumulative_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heating and cooling degree days, with year-to-date totals."""
+    return climate.degree_days(DataFolder(spark, data_dir).aggregates())
+
+
+def daily_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's mean temperature against its city's previous thirty days."""
+    return climate.temperature_anomalies(DataFolder(spark, data_dir).aggregates())
+
+
+def temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warming or cooling trend of every city."""
+    return climate.temperature_trends(DataFolder(spark, data_dir).aggregates())

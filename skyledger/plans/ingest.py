@@ -1,0 +1,50 @@
+"""Sites, responses and messages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.ingest import collector, documents, messages, observations, sites
+from skyledger.plans.workspace import Workspace
+from skyledger.schemas import OBSERVATION
+from skyledger.sources.channels import MessageFolder
+from skyledger.sources.tables import DataFolder
+
+
+def site_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site list with typed coordinates, marking the entries that cannot be polled."""
+    return sites.dimension(DataFolder(spark, data_dir).sites())
+
+
+def publish_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every successful response as a stamped JSON message, and read the messages back."""
+    topic = MessageFolder(Workspace(spark, "publish").output)
+    collector.publish(DataFolder(spark, data_dir).responses(), topic)
+    sent = documents.from_json("payload", {"id": "bigint", "dt": "bigint", "name": "string", "timestamp": "string"})
+    return (
+        topic.read(spark)
+        .selectExpr("message_id AS response_id", "string(payload) AS payload")
+        .selectExpr("*", f"inline(array({sent})) AS (city_id, dt, city_name, stamp)")
+    )
+
+
+def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared field of every message with its type. Unreadable messages stay, with null fields."""
+    return documents.parse(DataFolder(spark, data_dir).messages().select("message_id", "payload")).drop("payload")
+
+
+def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the invalid messages aside, and list them with their reason."""
+    quarantine = Workspace(spark, "quarantine").quarantine
+    quarantine.add("messages", messages.invalid(DataFolder(spark, data_dir).messages()))
+    return quarantine.read(spark, "messages").selectExpr("* EXCEPT (payload)", "length(payload) AS payload_bytes")
+
+
+def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses in the lake's columns and units, with missing values left missing."""
+    return observations.from_responses(DataFolder(spark, data_dir).responses())
+
+
+def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic cleaned in batch by the stream's rules, with the message that each observation came from."""
+    return observations.clean(DataFolder(spark, data_dir).messages()).selectExpr("message_id", *OBSERVATION)

@@ -1,0 +1,43 @@
+"""Reading and maintaining the lake."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.functions.clock import Days
+from skyledger.lake import maintenance
+from skyledger.plans.workspace import Workspace
+from skyledger.sources.lake import read_lake, write_lake
+from skyledger.sources.tables import DataFolder
+from skyledger.warehouse.daily import latest_first
+
+
+def lake_day_latest_first(spark: SparkSession, data_dir: str, run_date: date = date(2024, 6, 9)) -> DataFrame:
+    """Lay the lake out by date, read one date's folder and list its measurements newest first."""
+    work = Workspace(spark, "lake-day")
+    write_lake(DataFolder(spark, data_dir).lake(), work.lake)
+    return latest_first(read_lake(spark, work.lake, Days(run_date, run_date)))
+
+
+def replay_messages_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the retained topic into a copy of the lake, and return the observations that this recovers."""
+    data, work = DataFolder(spark, data_dir), Workspace(spark, "replay")
+    write_lake(data.lake(), work.lake)
+    last_row_id = maintenance.replay(data.messages(), work.lake, work.quarantine)
+    return read_lake(spark, work.lake).where(f"row_id > {last_row_id}").drop("row_id")
+
+
+def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the lake without repeats and keyless rows, and report what each city day kept and lost."""
+    lake, work = DataFolder(spark, data_dir).lake(), Workspace(spark, "compact")
+    maintenance.compact(lake, work.lake, work.quarantine)
+    return maintenance.compaction_report(lake, read_lake(spark, work.lake))
+
+
+def expire_lake_to_hourly(spark: SparkSession, data_dir: str, keep_from: date = date(2024, 6, 3)) -> DataFrame:
+    """Replace the readings before a date by hourly summaries, and return those."""
+    work = Workspace(spark, "expire")
+    maintenance.expire(DataFolder(spark, data_dir).lake(), keep_from, work.output, work.lake, work.quarantine)
+    return read_lake(spark, work.output, shape=maintenance.HOURLY_SUMMARY).drop("local_date")

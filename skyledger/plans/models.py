@@ -1,0 +1,35 @@
+"""Fitting the models, and scoring them on later days. Errors and cluster summaries go to the log."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.models import climate_types, faulty_feeds, feels_like, rain_forecast, temperature_forecast
+from skyledger.sources.tables import DataFolder
+
+
+def forecast_next_day_temperature(spark: SparkSession, data_dir: str, test_from: date = date(2024, 4, 24)) -> DataFrame:
+    """Each city's mean temperature, predicted one day ahead."""
+    return temperature_forecast.backtest(DataFolder(spark, data_dir).aggregates(), test_from).predictions
+
+
+def predict_rain_next_hour(spark: SparkSession, data_dir: str, test_from: date = date(2024, 6, 3)) -> DataFrame:
+    """The probability that it rains in a city in the next hour."""
+    return rain_forecast.backtest(DataFolder(spark, data_dir).lake(), test_from).predictions
+
+
+def impute_feels_like(spark: SparkSession, data_dir: str, test_from: date = date(2024, 6, 3)) -> DataFrame:
+    """Feels-like temperatures learned from the other measures."""
+    return feels_like.impute(DataFolder(spark, data_dir).lake(), test_from).predictions
+
+
+def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities grouped into four climate types."""
+    return climate_types.climate_types(DataFolder(spark, data_dir).aggregates()).cities
+
+
+def detect_faulty_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fault score for every city day, from how well its measures fit together."""
+    return faulty_feeds.score_city_days(DataFolder(spark, data_dir).lake())

@@ -1,0 +1,82 @@
+"""Reports on the quality of the feed, the lake and the warehouse."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.quality import drift, feed, integrity, sensors
+from skyledger.sources.tables import DataFolder
+
+
+def site_poll_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed polls and successful retries per site."""
+    data = DataFolder(spark, data_dir)
+    return feed.poll_reliability(data.sites(), data.responses())
+
+
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost messages, as gaps in each topic partition's offsets."""
+    return feed.offset_gaps(DataFolder(spark, data_dir).messages())
+
+
+def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types that occur in the messages, declared or not."""
+    return drift.schema_drift(DataFolder(spark, data_dir).messages())
+
+
+def repeated_poll_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated and revised observations per city."""
+    return feed.repeated_polls(DataFolder(spark, data_dir).messages())
+
+
+def ingest_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late observations first arrive, hour by hour."""
+    return feed.delay_by_hour(DataFolder(spark, data_dir).messages())
+
+
+def zero_fill_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How filling missing values with zero distorts daily temperature and humidity."""
+    return feed.fill_bias(DataFolder(spark, data_dir).messages())
+
+
+def lake_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, zeros, range and spread of each measure per day."""
+    return sensors.column_profile(DataFolder(spark, data_dir).lake())
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages: spans in which a city stayed silent far longer than it usually does."""
+    return sensors.reporting_gaps(DataFolder(spark, data_dir).lake())
+
+
+def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a city keeps reporting the very same values."""
+    return sensors.stuck_runs(DataFolder(spark, data_dir).lake())
+
+
+def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spikes and filled zeros: temperatures far from the rest of their city's day."""
+    return sensors.temperature_outliers(DataFolder(spark, data_dir).lake())
+
+
+def city_identity_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct names and positions of each city id."""
+    return integrity.identity_variants(DataFolder(spark, data_dir).lake())
+
+
+def orphan_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake's cities that are missing from the dimension."""
+    data = DataFolder(spark, data_dir)
+    return integrity.orphans(data.lake(), data.cities())
+
+
+def reconcile_lake_and_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations that never reached the warehouse, exist only there, or were stored twice."""
+    data = DataFolder(spark, data_dir)
+    return integrity.reconcile(data.lake(), data.measurements())
+
+
+def audit_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored aggregates checked against the facts beneath them."""
+    data = DataFolder(spark, data_dir)
+    return integrity.audit_aggregates(data.measurements(), data.aggregates())

@@ -1,0 +1,55 @@
+"""Work across neighbouring cities."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.sources.tables import DataFolder
+from skyledger.spatial import places, rain_areas, rain_tracks, temperatures
+
+
+def nearest_city_for_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest known city for every usable site."""
+    data = DataFolder(spark, data_dir)
+    return places.nearest_cities(data.sites(), data.cities())
+
+
+def merge_nearby_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City ids that stand for one place, with one id chosen per group."""
+    return places.merge_cities(DataFolder(spark, data_dir).cities())
+
+
+def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's daily temperature against that of nearby cities, to expose drifting instruments."""
+    data = DataFolder(spark, data_dir)
+    return temperatures.neighbour_check(data.lake(), data.cities())
+
+
+def daily_temperature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily temperatures interpolated onto a quarter-degree grid."""
+    data = DataFolder(spark, data_dir)
+    return temperatures.daily_grid(data.aggregates(), data.cities())
+
+
+def neighbour_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the temperatures of nearby cities move together."""
+    data = DataFolder(spark, data_dir)
+    return temperatures.neighbour_correlation(data.aggregates(), data.cities())
+
+
+def fill_missing_city_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holes in the daily temperature history, filled from neighbouring cities."""
+    data = DataFolder(spark, data_dir)
+    return temperatures.fill_missing_days(data.aggregates(), data.cities())
+
+
+def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected systems of rain, with their extent and duration."""
+    data = DataFolder(spark, data_dir)
+    return rain_areas.rain_systems(data.lake(), data.cities())
+
+
+def track_rain_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rain areas hour by hour, with heading, speed and arrival times at the cities ahead."""
+    data = DataFolder(spark, data_dir)
+    return rain_tracks.track_rain(data.lake(), data.cities())

@@ -1,0 +1,22 @@
+"""The results of the plans, stated a second time in plain DuckDB SQL over a data folder's tables.
+
+The statements favour being obviously right over being fast. `$name` stands for the query in shared/name.sql.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
+_SHARED_QUERY = re.compile(r"\$([a-z_]+)")
+
+
+def names() -> list[str]:
+    """The plans that have a statement."""
+    return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+
+
+def statement(name: str) -> str:
+    """The complete statement for a plan."""
+    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return _SHARED_QUERY.sub(lambda use: f"(\n{statement(f'shared/{use[1]}')})", text)

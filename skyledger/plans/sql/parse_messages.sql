@@ -1,0 +1 @@
+SELECT * EXCLUDE (topic_partition, topic_offset, received_at, payload) FROM $parsed_messages

@@ -1,0 +1 @@
+SELECT * EXCLUDE (message_id) FROM $clean_observations

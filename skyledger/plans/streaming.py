@@ -1,0 +1,163 @@
+"""The streaming jobs, run over stored tables until those are worked off."""
+
+from __future__ import annotations
+
+from datetime import datetime
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.functions.clock import HOUR, local_date
+from skyledger.functions.columns import named
+from skyledger.ingest import collector
+from skyledger.lake.readings import CITY_DAY
+from skyledger.plans.workspace import Workspace
+from skyledger.schemas import HOURLY_LAKE_ROW, OBSERVATION_KEY
+from skyledger.sources.channels import LandingFolder
+from skyledger.sources.lake import BY_DATE, read_lake
+from skyledger.sources.tables import DataFolder
+from skyledger.streaming import to_warehouse
+from skyledger.streaming.deliveries import Deliveries
+from skyledger.streaming.delivery_audit import DeliveryAudit
+from skyledger.streaming.lateness import replay_with_ledger
+from skyledger.streaming.live_tables import CurrentConditions, DailyAggregates, SlidingStatistics
+from skyledger.streaming.running import wait_for
+from skyledger.streaming.sessions import ReportingSessions
+from skyledger.streaming.to_lake import run_lake_job, start_hourly_lake_stream, start_lake_stream
+from skyledger.streaming.wind_alerts import WindAlerts
+from skyledger.warehouse.model import AGGREGATES, CITIES, MEASUREMENTS
+
+BATCHES = 3
+
+
+def stream_observations_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the topic into a new lake, in folders by date and city, and return the lake."""
+    work = Workspace(spark, "lake-stream")
+    run_lake_job(DataFolder(spark, data_dir).message_stream(), work.lake, work.quarantine, work.settings)
+    return read_lake(spark, work.lake).drop("row_id")
+
+
+def stream_observations_to_hourly_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every valid message at full precision in a new lake by date and hour, and return the lake."""
+    messages, work = DataFolder(spark, data_dir).message_stream(), Workspace(spark, "hourly-lake")
+    run_lake_job(messages, work.lake, work.quarantine, work.settings, start_hourly_lake_stream)
+    return read_lake(spark, work.lake, shape=HOURLY_LAKE_ROW)
+
+
+def stream_restart_from_checkpoint(
+    spark: SparkSession, data_dir: str, stop_at: datetime = datetime.fromisoformat("2024-06-10T12:00+07:00")
+) -> DataFrame:
+    """A restart drill: run the lake stream up to `stop_at`, then on the rest, then with nothing new.
+
+    Returns each observation with the run after which it was first in the lake.
+    """
+    work = Workspace(spark, "restart-drill")
+    due_in_run = f"if(received_at < TIMESTAMP '{stop_at.isoformat()}', 1, 2)"
+    deliveries = Deliveries(DataFolder(spark, data_dir).messages(), work.staging, due_in_run)
+    sightings = []
+    for run in (1, 2, 3):
+        deliveries.deliver_through(run)
+        run_lake_job(deliveries.stream, work.lake, work.quarantine, work.settings, partial(start_lake_stream, layout=BY_DATE))
+        # The files are listed now, so this stays a view of the lake as this run left it.
+        sightings.append(read_lake(spark, work.lake).select("*", *named(run=str(run))))
+    return reduce(DataFrame.union, sightings).groupBy(*OBSERVATION_KEY, "local_date").agg(*named(first_run="min(run)"))
+
+
+def stream_landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the responses as JSON lines, stream that folder into a new lake, and sum up each city's days."""
+    work = Workspace(spark, "landing")
+    landing = LandingFolder(work.staging)
+    collector.land(DataFolder(spark, data_dir).responses(), landing)
+    run_lake_job(landing.stream(spark), work.lake, work.quarantine, work.settings)
+    totals = named(observations="count(*)", first_observed_at="min(observed_at)", last_observed_at="max(observed_at)")
+    return read_lake(spark, work.lake).groupBy(*CITY_DAY).agg(*totals)
+
+
+def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic in six-hour deliveries, and count each one's late, repeated and written messages."""
+    messages, work = DataFolder(spark, data_dir).messages(), Workspace(spark, "late-drop")
+    return replay_with_ledger(messages, 6 * HOUR, work.staging, work.lake, work.settings)
+
+
+def messages_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the topic through a new lake into a new warehouse, and return its daily aggregates."""
+    messages, work = DataFolder(spark, data_dir).message_stream(), Workspace(spark, "whole-route")
+    to_warehouse.messages_to_warehouse(messages, work.lake, work.warehouse, work.quarantine, work.settings)
+    with_city = work.warehouse.read(AGGREGATES).join(work.warehouse.read(CITIES), "city_id")
+    return with_city.selectExpr(*AGGREGATES.columns, "city_name")
+
+
+def stream_lake_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load cities and facts from the lake batch by batch, and sum up the facts of each city and day."""
+    data, work = DataFolder(spark, data_dir), Workspace(spark, "warehouse-stream")
+    warehouse = work.warehouse
+    warehouse.copy_from(data, CITIES, MEASUREMENTS)
+    last_id = warehouse.last_id(MEASUREMENTS)
+    deliveries = Deliveries.in_id_ranges(data.lake(), work.staging, "row_id", BATCHES)
+    for _ in deliveries:
+        wait_for(to_warehouse.start_warehouse_stream(deliveries.stream, warehouse, work.quarantine, work.settings))
+
+    totals = {
+        "fact_rows": "count(*)",
+        "appended_rows": f"count_if(measurement_id > {last_id})",
+        "temperature_sum": "CAST(sum(temperature_celsius) AS decimal(18, 1))",
+    }
+    return (
+        warehouse.read(MEASUREMENTS)
+        .groupBy("city_id", *named(local_date=local_date("observed_at")))
+        .agg(*named(**totals))
+        .join(warehouse.read(CITIES), "city_id", "left")
+        .selectExpr(*CITY_DAY, "city_name", *totals)
+    )
+
+
+def stream_sliding_hour_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep per-country statistics over sliding one-hour windows, and return them."""
+    work = Workspace(spark, "sliding")
+    statistics = SlidingStatistics(spark, work.output, work.settings)
+    wait_for(statistics.start(DataFolder(spark, data_dir).message_stream()))
+    return statistics.read()
+
+
+def stream_daily_aggregate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep daily aggregates current while the topic arrives batch by batch, and return them."""
+    work = Workspace(spark, "live-aggregates")
+    aggregates = DailyAggregates(spark, work.output, work.settings)
+    deliveries = Deliveries.in_id_ranges(DataFolder(spark, data_dir).messages(), work.staging, "message_id", BATCHES)
+    for _ in deliveries:
+        wait_for(aggregates.start(deliveries.stream))
+    return aggregates.read()
+
+
+def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each city's latest weather while the topic arrives batch by batch, and return it."""
+    data, work = DataFolder(spark, data_dir), Workspace(spark, "current-conditions")
+    conditions = CurrentConditions(spark, work.output, work.settings)
+    deliveries = Deliveries.in_id_ranges(data.messages(), work.staging, "message_id", BATCHES)
+    for _ in deliveries:
+        wait_for(conditions.start(deliveries.stream, data))
+    return conditions.read()
+
+
+def stream_wind_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise and clear wind alerts from the topic, and return them all."""
+    work = Workspace(spark, "wind-alerts")
+    alerts = WindAlerts(spark, work.output, work.settings)
+    wait_for(alerts.start(DataFolder(spark, data_dir).message_stream()))
+    return alerts.read()
+
+
+def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track when each city is reporting, and return all sessions with the silent cities marked."""
+    work = Workspace(spark, "sessions")
+    sessions = ReportingSessions(spark, work.output, work.settings)
+    wait_for(sessions.start(DataFolder(spark, data_dir).message_stream()))
+    return sessions.read()
+
+
+def stream_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the collector's responses with the topic, and return how often each was delivered in time."""
+    data, work = DataFolder(spark, data_dir), Workspace(spark, "delivery-audit")
+    audit = DeliveryAudit(spark, work.output, work.settings)
+    wait_for(audit.start(data.response_stream(), data.message_stream()))
+    return audit.read()

@@ -1,0 +1,171 @@
+"""Loading, repairing and exporting the warehouse."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from skyledger.functions.clock import Days, date_literal
+from skyledger.functions.columns import named
+from skyledger.operators.dedup import first_per_key
+from skyledger.plans.workspace import Workspace
+from skyledger.retry import Retry
+from skyledger.sources.tables import DataFolder
+from skyledger.warehouse import daily, export, load, repair, rules
+from skyledger.warehouse.model import AGGREGATES, CITIES, MEASUREMENTS, Table
+from skyledger.warehouse.store import FolderWarehouse
+
+RUN_DATE = date(2024, 5, 23)
+
+
+def daily_city_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature, pressure, humidity, wind and rain per city and day, straight from the lake."""
+    return daily.summarise_lake(DataFolder(spark, data_dir).lake())
+
+
+def daily_warehouse_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Run the daily load, and return that date's aggregates with each city's name and number of facts."""
+    data, work = DataFolder(spark, data_dir), Workspace(spark, "daily-load")
+    warehouse = work.warehouse
+    warehouse.copy_from(data)
+    load.load_day(data.lake_path, warehouse, work.quarantine, run_date)
+
+    day = Days(run_date, run_date)
+    facts = warehouse.read(MEASUREMENTS, day).groupBy("city_id").agg(*named(facts="count(*)"))
+    return (
+        warehouse.read(AGGREGATES, day)
+        .join(warehouse.read(CITIES), "city_id", "left")
+        .join(facts, "city_id", "left")
+        .selectExpr(*AGGREGATES.columns, "city_name", "coalesce(facts, 0) AS stored_facts")
+    )
+
+
+def daily_load_retry(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """A recovery drill: break off the daily load after its facts, retry it, and count what each city has."""
+    data, work = DataFolder(spark, data_dir), Workspace(spark, "load-drill")
+    warehouse = _InterruptedOnce(spark, work.output)
+    warehouse.copy_from(data)
+    load.load_day(data.lake_path, warehouse, work.quarantine, run_date, Retry(pause_seconds=0))
+
+    facts = named(fact_rows="count(*)", fact_times="count(DISTINCT observed_at)")
+    day_count = f"max(measurement_count) FILTER (WHERE aggregate_date = {date_literal(run_date)})"
+    return (
+        _per_city(warehouse, facts, named(aggregate_rows="count(*)", day_count=day_count))
+        .fillna(0, ["fact_rows", "fact_times", "aggregate_rows"])
+        .drop("city_name", "latitude", "longitude")
+    )
+
+
+def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the star schema, fill it from the whole lake, and sum up what each city has."""
+    work = Workspace(spark, "first-load")
+    load.first_load(DataFolder(spark, data_dir).lake(), work.warehouse, work.quarantine)
+
+    facts = named(facts="count(*)", first_observed_at="min(observed_at)", last_observed_at="max(observed_at)")
+    aggregates = named(aggregates="count(*)", total_rainfall="sum(total_rainfall)")
+    return _per_city(work.warehouse, facts, aggregates).selectExpr(
+        *CITIES.columns,
+        "coalesce(facts, 0) AS fact_rows",
+        "coalesce(aggregates, 0) AS aggregate_rows",
+        "first_observed_at",
+        "last_observed_at",
+        "total_rainfall",
+    )
+
+
+def warehouse_backfill(spark: SparkSession, data_dir: str, days: Days = Days()) -> DataFrame:
+    """Catch the warehouse up with the lake, and account for every lake row by date."""
+    data, work = DataFolder(spark, data_dir), Workspace(spark, "backfill")
+    work.warehouse.copy_from(data)
+    return load.backfill(data.lake_path, work.warehouse, work.quarantine, days).by_date()
+
+
+def load_new_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the lake's unknown cities to the dimension, and return it with the new ones marked."""
+    data, work = DataFolder(spark, data_dir), Workspace(spark, "new-cities")
+    work.warehouse.copy_from(data, CITIES)
+    new_cities = load.Loader(work.warehouse, work.quarantine).find_new_cities(data.lake())
+    work.warehouse.append(CITIES, new_cities)
+    marks = new_cities.selectExpr("city_id", "true AS is_new")
+    return work.warehouse.read(CITIES).join(marks, "city_id", "left").fillna(False)
+
+
+def append_new_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the facts of known cities that are not stored yet, and return them."""
+    data, work = DataFolder(spark, data_dir), Workspace(spark, "new-facts")
+    work.warehouse.copy_from(data, CITIES, MEASUREMENTS)
+    last_id = work.warehouse.last_id(MEASUREMENTS)
+    loader = load.Loader(work.warehouse, work.quarantine)
+    loader.add_facts(loader.accept(loader.admit(data.lake())))
+    return work.warehouse.read(MEASUREMENTS).where(f"measurement_id > {last_id}").drop("created_at")
+
+
+def upsert_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge aggregates recomputed from the lake into the stored ones, and say what happened to each row."""
+    data, work = DataFolder(spark, data_dir), Workspace(spark, "upsert")
+    work.warehouse.copy_from(data, CITIES, AGGREGATES)
+    was_stored = f"aggregate_id <= {work.warehouse.last_id(AGGREGATES)}"
+    loader = load.Loader(work.warehouse, work.quarantine)
+    merged = loader.merge_aggregates(first_per_key(loader.admit(data.lake()), MEASUREMENTS.key, "row_id"))
+    return (
+        work.warehouse.read(AGGREGATES)
+        .join(merged.selectExpr(*AGGREGATES.key, "true AS merged"), list(AGGREGATES.key), "left")
+        .selectExpr(
+            *AGGREGATES.columns,
+            f"if(merged, if({was_stored}, 'replaced', 'added'), 'kept') AS merge_action",
+            f"if({was_stored}, aggregate_id, NULL) AS kept_id",
+        )
+    )
+
+
+def rebuild_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite the aggregate table from the stored facts, and return it."""
+    data, work = DataFolder(spark, data_dir), Workspace(spark, "rebuild")
+    work.warehouse.copy_from(data, AGGREGATES)
+    repair.rebuild_aggregates(data.measurements(), work.warehouse, work.quarantine)
+    return work.warehouse.read(AGGREGATES).selectExpr(*AGGREGATES.columns)
+
+
+def remove_repeated_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the facts that were stored more than once, and list them."""
+    warehouse = Workspace(spark, "repair").warehouse
+    warehouse.copy_from(DataFolder(spark, data_dir), MEASUREMENTS)
+    return repair.remove_repeated_facts(warehouse)
+
+
+def warehouse_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the lake into rows that the warehouse would take and refuse, and list every broken rule."""
+    work = Workspace(spark, "screen")
+    return rules.screen_lake(DataFolder(spark, data_dir).lake(), work.output, work.quarantine)
+
+
+def export_warehouse_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each fact with its city and its day's aggregate as one wide table."""
+    return export.export_star(DataFolder(spark, data_dir), Workspace(spark, "export").output)
+
+
+def city_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each city's names and positions over time as a table of dated versions."""
+    return Workspace(spark, "city-history").save(export.city_versions(DataFolder(spark, data_dir).lake()))
+
+
+def _per_city(warehouse: FolderWarehouse, facts: list[Column], aggregates: list[Column]) -> DataFrame:
+    """The stored cities, with totals over their facts and over their aggregates."""
+    return (
+        warehouse.read(CITIES)
+        .join(warehouse.read(MEASUREMENTS).groupBy("city_id").agg(*facts), "city_id", "left")
+        .join(warehouse.read(AGGREGATES).groupBy("city_id").agg(*aggregates), "city_id", "left")
+    )
+
+
+class _InterruptedOnce(FolderWarehouse):
+    """A warehouse that is out of reach the first time that aggregates are merged into it."""
+
+    interrupted = False
+
+    def upsert(self, table: Table, rows: DataFrame, days: Days | None = None) -> None:
+        if not self.interrupted:
+            self.interrupted = True
+            raise ConnectionError("drill: the warehouse is out of reach")
+        super().upsert(table, rows, days)
