@@ -97,16 +97,19 @@ def today(zone: str = DEFAULT_ZONE) -> date:
 
 @dataclass(frozen=True)
 class Days:
-    """A range of calendar days with both ends included. An end that is left out is open."""
+    """A range of calendar days with both ends included, or `only` some of them. An end left out is open."""
 
     first: date = date.min
     last: date = date.max
+    only: tuple[date, ...] = ()
 
     def __contains__(self, day: date) -> bool:
-        return self.first <= day <= self.last
+        return day in self.only if self.only else self.first <= day <= self.last
 
     def hold(self, day: str) -> str:
-        """True where the date expression lies in the range."""
+        """True where the date expression is one of the days."""
+        if self.only:
+            return f"({day} IN ({', '.join(map(date_literal, self.only))}))"
         return f"({day} >= {date_literal(self.first)} AND {day} <= {date_literal(self.last)})"
 
     def hold_instant(self, time: str, zone: str = DEFAULT_ZONE) -> str:

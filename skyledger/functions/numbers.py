@@ -15,6 +15,13 @@ def celsius(kelvin: str) -> str:
     return f"({kelvin} - {ZERO_CELSIUS_IN_KELVIN}D)"
 
 
+def rounded(value: str, places: int) -> str:
+    """`round` of a double. That goes through decimal text, which is slow and matters only near a tie."""
+    units = f"({value} * {10**places})"
+    clear_of_ties = f"abs({units}) < 1e9 AND abs({units} - rint({units})) < 0.499D"
+    return f"if({clear_of_ties}, rint({units}) / {10**places} + 0D, round({value}, {places}))"
+
+
 def exact_mean(value: str) -> str:
     """The mean of integers or hundredths as a decimal, with digits enough to be rounded just once.
 

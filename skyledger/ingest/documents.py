@@ -8,7 +8,7 @@ time only where the first pass gives cause.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,8 +17,7 @@ from skyledger.functions.columns import named
 from skyledger.functions.numbers import finite
 from skyledger.schemas import DOCUMENT, WEATHER_ENTRY, Shape, ddl
 
-PAYLOAD_TEXT = "try_validate_utf8(string(payload))"
-
+_PAYLOAD_TEXT = "try_validate_utf8(string(payload))"
 _COLUMN_NAMES = {"id": "city_id", "name": "city_name", "timezone": "timezone_seconds"}
 _JSON_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'trouble')"
 
@@ -32,44 +31,33 @@ class _Field(NamedTuple):
         joined = "_".join(self.path)
         return _COLUMN_NAMES.get(joined, joined)
 
-    def within(self, document: str, first_entry: str) -> str:
-        root, steps = (first_entry, self.path[1:]) if self.path[0] == "weather" else (document, self.path)
-        return ".".join([root, *(f"`{step}`" for step in steps)])
+    def within(self, document: str, weather: str | None = None) -> str:
+        """The field of a document. Fields of the weather list come from its first entry."""
+        if self.path[0] == "weather":
+            return f"get({weather or f'{document}.weather'}, 0).{self.path[1]}"
+        value = ".".join([document, *(f"`{step}`" for step in self.path)])
+        return finite(value) if self.type == "double" else value
 
 
-def parse(messages: DataFrame, wanted: Iterable[str] = DOCUMENT) -> DataFrame:
+def parse(messages: DataFrame, wanted: Collection[str] = tuple(DOCUMENT)) -> DataFrame:
     """Add is_object, and the columns of the `wanted` top-level fields, to rows with a `payload`.
 
-    Fields that are not wanted are skipped by the parser, which is much cheaper than reading them.
+    Fields that are not wanted are skipped by the parser, which is cheaper than reading them.
     """
     shape = {name: inner for name, inner in DOCUMENT.items() if name in wanted}
-    frame = {"body": [shape], "end": "int", "trouble": "string"}
-    # A wrongly typed field can hide a later syntax error, which a pass that reads no field reveals.
-    end = f"if(_frame.trouble IS NULL, _frame.end, {from_json(framed('_text'), {'end': 'int'})}.end)"
-    document = f"if({end} = 1 AND array_size(_frame.body) = 1, get(_frame.body, 0), NULL)"
-    parsed = (
-        messages.select("*", *named(_text=PAYLOAD_TEXT))
-        .select("*", *named(_frame=from_json(framed("_text"), frame)))
-        .select("*", *named(_document=document))
-    )
-
+    weather = "coalesce(_document.weather, _entries)"
     columns = {"is_object": "_document IS NOT NULL"}
     for field in _fields(shape):
-        if field.path[0] == "weather" and "weather_entries" not in columns:
-            parsed = parsed.select("*", *named(_weather=_weather_entries()))
-            columns["weather_entries"] = "array_size(_weather)"
-        value = _usable(field, field.within("_document", "get(_weather, 0)"))
+        if field.path[0] == "weather":
+            columns["weather_entries"] = f"array_size({weather})"
+        value = field.within("_document", weather)
         columns[field.column] = _only_text(field, value) if field.type == "string" else value
-
-    # Filters cannot pass a generator. If they could, each would be given its own copy of the parser.
-    row = ", ".join(f"{value} AS {name}" for name, value in columns.items())
-    return parsed.selectExpr(*messages.columns, f"inline(array(struct({row})))")
+    return _with_document(messages, shape).select(*messages.columns, *named(**columns))
 
 
 def unnest(responses: DataFrame) -> DataFrame:
-    """Add the same columns as `parse` to rows whose document is already typed, in `body`."""
-    values = {f.column: _usable(f, f.within("body", "get(body.weather, 0)")) for f in _fields(DOCUMENT)}
-    return responses.select("*", *named(**values))
+    """Add the same field columns as `parse` to rows whose document is already typed, in `body`."""
+    return responses.select("*", *named(**{field.column: field.within("body") for field in _fields(DOCUMENT)}))
 
 
 def declared_paths() -> list[str]:
@@ -78,16 +66,30 @@ def declared_paths() -> list[str]:
     return [*DOCUMENT, *(f"{outer}.{name}" for outer, inner in nested for name in inner)]
 
 
-def framed(text: str) -> str:
-    """JSON text inside a frame whose `end` the parser reaches only if the text is whole."""
-    return f"""concat('{{"body":[', {text}, '],"end":1}}')"""
-
-
 def from_json(text: str, shape: str | Shape) -> str:
     """Parse standard JSON, in which the bare token NaN is also allowed."""
     return f"from_json({text}, '{ddl(shape)}', {_JSON_OPTIONS})"
 
 
+def _with_document(messages: DataFrame, shape: Shape) -> DataFrame:
+    """Add `_document`, null unless the payload is one whole object, and `_entries` for a voided weather list."""
+    # The parser reaches the end of this frame only if the text inside is whole.
+    framed = f"""concat('{{"body":[', {_PAYLOAD_TEXT}, '],"end":1}}')"""
+    frame = from_json(framed, {"body": [shape], "end": "int", "trouble": "string"})
+    # A wrongly typed field can hide a later syntax error, which a pass that reads no field reveals.
+    end = f"if(frame.trouble IS NULL, frame.end, {from_json(framed, {'end': 'int'})}.end)"
+    whole = f"filter(array({frame}), frame -> {end} = 1 AND array_size(frame.body) = 1)"
+
+    parts = ["get(frame.body, 0) AS _document"]
+    if "weather" in shape:
+        # One entry that is no object voids the typed list, so then the entries are read one by one.
+        entries = f"{from_json(_PAYLOAD_TEXT, {'weather': 'array<variant>'})}.weather"
+        singly = f"transform({entries}, entry -> {from_json('to_json(entry)', WEATHER_ENTRY)})"
+        parts.append(f"if(frame.trouble IS NULL, NULL, {singly}) AS _entries")
+    # Filters cannot pass a generator. If they could, each would be given its own copy of the parser.
+    return messages.selectExpr("*", f"inline_outer(transform({whole}, frame -> struct({', '.join(parts)})))")
+
+
 def _fields(shape: Shape) -> Iterator[_Field]:
     for outer, inner in shape.items():
         if isinstance(inner, str):
@@ -97,23 +99,11 @@ def _fields(shape: Shape) -> Iterator[_Field]:
             yield from (_Field((outer, name), type_) for name, type_ in members.items())
 
 
-def _usable(field: _Field, value: str) -> str:
-    return finite(value) if field.type == "double" else value
-
-
-def _weather_entries() -> str:
-    """The weather list. One entry that is no object voids the typed list, so then entries are read singly."""
-    entries = f"{from_json('_text', {'weather': 'array<variant>'})}.weather"
-    singly = f"transform({entries}, entry -> {from_json('to_json(entry)', WEATHER_ENTRY)})"
-    return f"coalesce(_document.weather, if(_document IS NULL OR _frame.trouble IS NULL, NULL, {singly}))"
-
-
 def _only_text(field: _Field, value: str) -> str:
     """The value of a text field, unless it is the parser's rendering of a list, object, boolean or NaN."""
     shape: Shape = {field.path[-1]: "variant"}
     if len(field.path) > 1:
         shape = {field.path[0]: [shape] if field.path[0] == "weather" else shape}
-    again = from_json("_text", shape)
-    sent_type = f"schema_of_variant({field.within(again, f'get({again}.weather, 0)')})"
+    sent_type = f"schema_of_variant({field.within(from_json(_PAYLOAD_TEXT, shape))})"
     suspicious = f"""substr({value}, 1, 1) IN ('[', '{{', '"') OR {value} IN ('true', 'false')"""
-    return f"CASE WHEN {suspicious} THEN if({sent_type} = 'STRING', {value}, NULL) ELSE {value} END"
+    return f"if(if({suspicious}, {sent_type} <> 'STRING', false), NULL, {value})"

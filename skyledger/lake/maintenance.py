@@ -13,7 +13,7 @@ from skyledger.ingest import observations
 from skyledger.ingest.messages import unstorable
 from skyledger.lake.readings import CITY_DAY, HAS_KEY, readings, values
 from skyledger.operators.dedup import first_per_key
-from skyledger.operators.extent import days_spanned, single_value
+from skyledger.operators.extent import days_of, single_value
 from skyledger.operators.numbering import with_serial_ids
 from skyledger.operators.skew import shuffle_width
 from skyledger.schemas import LAKE_ROW, OBSERVATION_KEY, Shape
@@ -59,7 +59,7 @@ def replay(
             lambda: single_value(lake, "coalesce(max(row_id), 0)"),
             lambda: quarantine.add("replayed_messages", unstorable(messages)),
         )
-        stored = lake.where(days_spanned(cleaned, "local_date").hold_instant("observed_at", zone))
+        stored = lake.where(days_of(cleaned, "local_date").hold_instant("observed_at", zone))
         missing = cleaned.join(stored.select(*OBSERVATION_KEY).distinct(), list(OBSERVATION_KEY), "left_anti")
         numbered = with_serial_ids(missing, "row_id", OBSERVATION_KEY, last_row_id)
         write_lake(numbered.selectExpr(*LAKE_ROW), lake_path, layout)

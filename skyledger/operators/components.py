@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from skyledger.functions.columns import named
 from skyledger.scratch import Scratch
 
+# Arrow batches that a task holds at once: two million links at Spark's default batch size.
+_BATCHES_AT_ONCE = 200
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for the nodes that `links`, two bigint columns, connect to another node.
 
     Each task merges the nodes that its own links connect, and the links between merged nodes form the next,
     smaller graph. Which node stands for a merged group is drawn by hash, so even a chain shrinks by a
-    constant factor per step. A large component is never in one task before it has shrunk to fit one.
-    `component` is one of the component's nodes, not necessarily the least.
+    constant factor per step. Links are merged where they lie, so neither a hub nor a large component is
+    gathered in one task. `component` is one of the component's nodes, not necessarily the least.
     """
     scratch = Scratch(links.sparkSession)
     graph = scratch.keep(links.toDF("node", "other").where("node <> other"))
@@ -37,11 +42,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _merge_neighbours(graph: DataFrame, seed: int) -> DataFrame:
-    both_ways = graph.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    """For each node, the node with the lowest lot that any task found it connected to."""
     return (
-        both_ways.repartition("node")
-        .selectExpr("node", "other", f"xxhash64(node, {seed}) AS lot", f"xxhash64(other, {seed}) AS other_lot")
+        graph.select("node", "other", *named(lot=f"xxhash64(node, {seed})", other_lot=f"xxhash64(other, {seed})"))
         .mapInArrow(_task_merger(), "node bigint, component bigint")
+        .groupBy("node")
+        .agg(*named(component=f"min_by(component, xxhash64(component, {seed}))"))
     )
 
 
@@ -58,21 +64,18 @@ def _links_between(graph: DataFrame, merged: DataFrame) -> DataFrame:
 def _task_merger() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     # A nested function is shipped by value, so executors need not have this package installed.
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        node, other, lot, other_lot = (c.to_numpy() for c in pa.Table.from_batches(received).columns)
-        ids, seen_at, index = np.unique(np.r_[node, other], return_index=True, return_inverse=True)
-        by_lot = np.argsort(np.r_[lot, other_lot][seen_at])
-        ids = ids[by_lot]
-        left, right = np.split(np.argsort(by_lot)[index], 2)
-
-        root = np.arange(len(ids))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        own = np.unique(left)
-        yield pa.record_batch([ids[own], ids[root[own]]], names=["node", "component"])
+        while received := list(islice(batches, _BATCHES_AT_ONCE)):
+            node, other, lot, other_lot = (column.to_numpy() for column in pa.Table.from_batches(received).columns)
+            ids, seen_at, index = np.unique(np.r_[node, other], return_index=True, return_inverse=True)
+            by_lot = np.argsort(np.r_[lot, other_lot][seen_at])
+            ids = ids[by_lot]
+            left, right = np.split(np.argsort(by_lot)[index], 2)
+
+            root = np.arange(len(ids))
+            while (root[left] != root[right]).any():
+                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pa.record_batch([ids, ids[root]], names=["node", "component"])
 
     return merge

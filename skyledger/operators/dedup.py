@@ -12,19 +12,16 @@ from skyledger.functions.columns import named
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, **totals: str) -> DataFrame:
-    """The whole row with the least `order` for each key, plus any `totals` over all rows of the key.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The whole row with the least `order` for each key. `order` must be unique within a key and never null.
 
-    `order` must be unique within a key and never null. This is an aggregation, so every task drops its
-    own repeats before the shuffle, however many copies a key has.
+    Every task drops its own repeats before the shuffle, however many copies a key has. The result is
+    partitioned by the keys, so a join on them needs no further shuffle.
     """
     values = [field for field in rows.schema if field.name not in keys]
-    grouped = rows.groupBy(*keys)
     if all(isinstance(field.dataType, _FIXED_WIDTH) for field in values):
-        # Column by column Spark aggregates in a hash table. A struct or a string makes it sort.
         firsts = {field.name: f"min_by({field.name}, {order})" for field in values}
-        return grouped.agg(*named(**firsts, **totals))
-    whole_row = f"struct({', '.join(field.name for field in values)})"
-    return grouped.agg(*named(_first=f"min_by({whole_row}, {order})", **totals)).selectExpr(
-        *keys, "_first.*", *totals
-    )
+        return rows.groupBy(*keys).agg(*named(**firsts)).selectExpr(*rows.columns)
+    # Spark cannot aggregate text in a hash table, and its ranking filter beats its sorting aggregation.
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+    return rows.select("*", *named(_rank=rank)).where("_rank = 1").drop("_rank")

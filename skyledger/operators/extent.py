@@ -1,4 +1,4 @@
-"""Single values that a job needs before it can plan its next step."""
+"""Small facts about a table that a job needs before it can plan its next step."""
 
 from __future__ import annotations
 
@@ -8,13 +8,22 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.clock import NO_DAYS, Days
 
+_MOST_LISTED_DAYS = 400
+
 
 def single_value(rows: DataFrame, aggregate: str) -> Any:
     """The result of one aggregate over all rows."""
     return rows.selectExpr(aggregate).first()[0]
 
 
-def days_spanned(rows: DataFrame, day: str) -> Days:
-    """The range of a date expression, with which to read only the matching part of another table."""
-    first, last = rows.selectExpr(f"min({day})", f"max({day})").first()
-    return NO_DAYS if first is None else Days(first, last)
+def days_of(rows: DataFrame, day: str) -> Days:
+    """Days that cover a date expression, with which to read only the matching part of another table.
+
+    The days are listed one by one, so that a single old row does not pull in every day since. Only where
+    they are too many for a list is their whole range taken.
+    """
+    days = rows.selectExpr(f"{day} AS day").where("day IS NOT NULL")
+    listed = sorted(row.day for row in days.distinct().take(_MOST_LISTED_DAYS + 1))
+    if len(listed) > _MOST_LISTED_DAYS:
+        return Days(*days.selectExpr("min(day)", "max(day)").first())
+    return Days(listed[0], listed[-1], only=tuple(listed)) if listed else NO_DAYS

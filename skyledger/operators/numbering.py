@@ -18,16 +18,12 @@ _ROW_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
 def with_serial_ids(rows: DataFrame, name: str, keys: Sequence[str], after: int) -> DataFrame:
     """Add unique ids above `after` to rows that are unique in `keys`.
 
-    Rows are dealt into lanes by hash, and of n lanes each takes every n-th id. Lanes come out almost
-    equally long, so few ids are skipped and nothing needs to be counted first.
+    Of up to n tasks each takes every n-th id. Like a database sequence this leaves gaps, but nothing has to
+    be counted or shuffled.
     """
-    key, lanes = ", ".join(keys), 4 * shuffle_width(rows)
-    place_in_lane = f"bigint(row_number() OVER (PARTITION BY _lane ORDER BY {key}) - 1)"
-    return (
-        rows.select("*", *named(_lane=f"pmod(xxhash64({key}), {lanes})"))
-        .select("*", *named(**{name: f"{after + 1} + _lane + {place_in_lane} * {lanes}"}))
-        .drop("_lane")
-    )
+    tasks = shuffle_width(rows)
+    serial = f"{after + 1}L + spark_partition_id() + {_ROW_IN_PARTITION} * {tasks}"
+    return rows.coalesce(tasks).sortWithinPartitions(*keys).select("*", *named(**{name: serial}))
 
 
 def sorted_with_positions(rows: DataFrame, name: str, *order: Column) -> DataFrame:

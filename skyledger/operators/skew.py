@@ -41,39 +41,29 @@ def salted_join(
 
     `spread_by` is an expression that varies within a key. Only dimension rows of frequent keys are copied.
     """
-    splits = _splits(rows, keys)
-    copies = _with_splits(dimension, splits, keys).select(
-        *dimension.columns, *named(_salt="explode(sequence(0L, coalesce(_splits, 1) - 1))")
-    )
-    return _with_salt(rows, splits, keys, spread_by).join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def cluster_by(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Bring each key's rows into one task, or into several if they exceed a task's fair share."""
-    salted = _with_salt(rows, _splits(rows, keys), keys, spread_by)
-    return salted.repartition(shuffle_width(rows), *keys, "_salt").drop("_salt")
-
-
-def _splits(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that fill more than one task, with the number they fill: fewer rows than there are tasks."""
+    # Joining on a hash also matches null keys. A collision only splits a key that did not need it.
+    key_hash = named(_key=f"xxhash64({', '.join(keys)})")
     fair_share = rows.selectExpr(f"greatest(count(*), 1) / {shuffle_width(rows)}").scalar()
-    return (
-        rows.groupBy(*named(_key=_key_hash(keys)))
+    # Fewer keys exceed a task's fair share than there are tasks, so they are safe to broadcast.
+    frequent = F.broadcast(
+        rows.groupBy(*key_hash)
         .count()
         .select("_key", F.ceil(F.col("count") / fair_share).alias("_splits"))
         .where("_splits > 1")
     )
 
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.select("*", *key_hash).join(frequent, "_key", "left").selectExpr(*side.columns, f"{salt} AS _salt")
 
-def _with_splits(rows: DataFrame, splits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.select("*", *named(_key=_key_hash(keys))).join(F.broadcast(splits), "_key", "left")
-
+    split = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_splits, 1))")
+    copied = salted(dimension, "explode(sequence(0L, coalesce(_splits, 1) - 1))")
+    return split.join(copied, [*keys, "_salt"], how).drop("_salt")
 
-def _with_salt(rows: DataFrame, splits: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    salt = f"pmod(xxhash64({spread_by}), coalesce(_splits, 1)) AS _salt"
-    return _with_splits(rows, splits, keys).selectExpr(*rows.columns, salt)
 
+def on_all_cores(rows: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by `keys` ahead of costly work on each, if `scan`, their files, would leave cores idle.
 
-def _key_hash(keys: Sequence[str]) -> str:
-    # A hash also matches null keys. A collision only splits a key that did not need it.
-    return f"xxhash64({', '.join(keys)})"
+    Large inputs have more splits than there are cores, and are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else rows

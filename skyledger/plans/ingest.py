@@ -22,7 +22,7 @@ def publish_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     collector.publish(DataFolder(spark, data_dir).responses(), topic)
     sent = documents.from_json("payload", {"id": "bigint", "dt": "bigint", "name": "string", "timestamp": "string"})
     return (
-        topic.read(spark)
+        topic.scan(spark)
         .selectExpr("message_id AS response_id", "string(payload) AS payload")
         .selectExpr("*", f"inline(array({sent})) AS (city_id, dt, city_name, stamp)")
     )

@@ -16,7 +16,7 @@ def site_poll_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost messages, as gaps in each topic partition's offsets."""
-    return feed.offset_gaps(DataFolder(spark, data_dir).messages())
+    return feed.offset_gaps(DataFolder(spark, data_dir).topic.scan(spark))
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,10 +54,11 @@ def stream_restart_from_checkpoint(
     work = Workspace(spark, "restart-drill")
     due_in_run = f"if(received_at < TIMESTAMP '{stop_at.isoformat()}', 1, 2)"
     deliveries = Deliveries(DataFolder(spark, data_dir).messages(), work.staging, due_in_run)
+    start = partial(start_lake_stream, layout=BY_DATE)
     sightings = []
     for run in (1, 2, 3):
         deliveries.deliver_through(run)
-        run_lake_job(deliveries.stream, work.lake, work.quarantine, work.settings, partial(start_lake_stream, layout=BY_DATE))
+        run_lake_job(deliveries.stream, work.lake, work.quarantine, work.settings, start)
         # The files are listed now, so this stays a view of the lake as this run left it.
         sightings.append(read_lake(spark, work.lake).select("*", *named(run=str(run))))
     return reduce(DataFrame.union, sightings).groupBy(*OBSERVATION_KEY, "local_date").agg(*named(first_run="min(run)"))
@@ -94,8 +95,7 @@ def stream_lake_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.copy_from(data, CITIES, MEASUREMENTS)
     last_id = warehouse.last_id(MEASUREMENTS)
     deliveries = Deliveries.in_id_ranges(data.lake(), work.staging, "row_id", BATCHES)
-    for _ in deliveries:
-        wait_for(to_warehouse.start_warehouse_stream(deliveries.stream, warehouse, work.quarantine, work.settings))
+    deliveries.feed(to_warehouse.start_warehouse_stream(deliveries.stream, warehouse, work.quarantine, work.continuous))
 
     totals = {
         "fact_rows": "count(*)",
@@ -122,20 +122,18 @@ def stream_sliding_hour_statistics(spark: SparkSession, data_dir: str) -> DataFr
 def stream_daily_aggregate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily aggregates current while the topic arrives batch by batch, and return them."""
     work = Workspace(spark, "live-aggregates")
-    aggregates = DailyAggregates(spark, work.output, work.settings)
+    aggregates = DailyAggregates(spark, work.output, work.continuous)
     deliveries = Deliveries.in_id_ranges(DataFolder(spark, data_dir).messages(), work.staging, "message_id", BATCHES)
-    for _ in deliveries:
-        wait_for(aggregates.start(deliveries.stream))
+    deliveries.feed(aggregates.start(deliveries.stream))
     return aggregates.read()
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each city's latest weather while the topic arrives batch by batch, and return it."""
     data, work = DataFolder(spark, data_dir), Workspace(spark, "current-conditions")
-    conditions = CurrentConditions(spark, work.output, work.settings)
+    conditions = CurrentConditions(spark, work.output, work.continuous)
     deliveries = Deliveries.in_id_ranges(data.messages(), work.staging, "message_id", BATCHES)
-    for _ in deliveries:
-        wait_for(conditions.start(deliveries.stream, data))
+    deliveries.feed(conditions.start(deliveries.stream, data))
     return conditions.read()
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from skyledger.functions.clock import Days, date_literal
 from skyledger.functions.columns import named
-from skyledger.operators.dedup import first_per_key
 from skyledger.plans.workspace import Workspace
 from skyledger.retry import Retry
 from skyledger.sources.tables import DataFolder
@@ -85,9 +84,10 @@ def load_new_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the lake's unknown cities to the dimension, and return it with the new ones marked."""
     data, work = DataFolder(spark, data_dir), Workspace(spark, "new-cities")
     work.warehouse.copy_from(data, CITIES)
-    new_cities = load.Loader(work.warehouse, work.quarantine).find_new_cities(data.lake())
-    work.warehouse.append(CITIES, new_cities)
-    marks = new_cities.selectExpr("city_id", "true AS is_new")
+    loader = load.Loader(work.warehouse, work.quarantine)
+    unknown = loader.unknown_cities(data.lake())
+    loader.add_cities(unknown)
+    marks = unknown.selectExpr("city_id", "true AS is_new")
     return work.warehouse.read(CITIES).join(marks, "city_id", "left").fillna(False)
 
 
@@ -96,8 +96,9 @@ def append_new_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = DataFolder(spark, data_dir), Workspace(spark, "new-facts")
     work.warehouse.copy_from(data, CITIES, MEASUREMENTS)
     last_id = work.warehouse.last_id(MEASUREMENTS)
-    loader = load.Loader(work.warehouse, work.quarantine)
-    loader.add_facts(loader.accept(loader.admit(data.lake())))
+    lake, loader = data.lake(), load.Loader(work.warehouse, work.quarantine)
+    unknown, days = loader.inspect(lake)
+    loader.add_facts(loader.accept(loader.screen(lake, missing_cities=unknown), days))
     return work.warehouse.read(MEASUREMENTS).where(f"measurement_id > {last_id}").drop("created_at")
 
 
@@ -106,8 +107,9 @@ def upsert_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = DataFolder(spark, data_dir), Workspace(spark, "upsert")
     work.warehouse.copy_from(data, CITIES, AGGREGATES)
     was_stored = f"aggregate_id <= {work.warehouse.last_id(AGGREGATES)}"
-    loader = load.Loader(work.warehouse, work.quarantine)
-    merged = loader.merge_aggregates(first_per_key(loader.admit(data.lake()), MEASUREMENTS.key, "row_id"))
+    lake, loader = data.lake(), load.Loader(work.warehouse, work.quarantine)
+    merged = loader.summarise(loader.screen(lake, missing_cities=loader.unknown_cities(lake)).facts())
+    loader.merge_aggregates(merged)
     return (
         work.warehouse.read(AGGREGATES)
         .join(merged.selectExpr(*AGGREGATES.key, "true AS merged"), list(AGGREGATES.key), "left")

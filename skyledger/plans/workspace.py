@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.scratch import new_folder
 from skyledger.sources.quarantine import Quarantine
-from skyledger.streaming.running import StreamSettings
+from skyledger.streaming.running import AT_ONCE, StreamSettings
 from skyledger.warehouse.store import FolderWarehouse
 
 log = logging.getLogger(__name__)
@@ -24,6 +24,7 @@ class Workspace:
         self.staging = f"{self.path}/staging"
         self.quarantine = Quarantine(f"{self.path}/quarantine")
         self.settings = StreamSettings(f"{self.path}/checkpoint")
+        self.continuous = StreamSettings(self.settings.checkpoint, trigger=AT_ONCE)
         self.warehouse = FolderWarehouse(spark, f"{self.path}/warehouse")
         log.info("writing to %s", self.path)
 

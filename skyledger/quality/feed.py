@@ -111,9 +111,8 @@ def delay_by_hour(messages: DataFrame, watermark_seconds: int = WATERMARK_SECOND
 
 def fill_bias(messages: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per city and day, temperature and humidity with missing values taken as zero, and with them skipped."""
-    unfilled = from_messages(messages, zone).selectExpr(
-        "message_id", *OBSERVATION_KEY, "local_date", "temperature_celsius AS temperature", "humidity_percent AS humidity"
-    )
+    measures = {"temperature_celsius": "temperature", "humidity_percent": "humidity"}
+    unfilled = from_messages(messages, zone, [*OBSERVATION_KEY, "local_date", *measures]).withColumnsRenamed(measures)
     return (
         first_per_key(unfilled, OBSERVATION_KEY, "message_id")
         .groupBy(*CITY_DAY)

@@ -13,6 +13,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.columns import named
+from skyledger.operators.skew import on_all_cores
 from skyledger.schemas import MESSAGE, Shape, ddl
 from skyledger.sources.files import Folder
 
@@ -46,22 +47,24 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.format("kafka").options(**self.read_options("earliest")).load())
+        reader = spark.read.format("kafka").options(**self.read_options(spark, "earliest"))
+        return from_kafka_records(reader.load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.read_options(self.start))
+        reader = spark.readStream.format("kafka").options(**self.read_options(spark, self.start))
         return from_kafka_records(reader.load())
 
     def send(self, messages: DataFrame) -> None:
         messages.selectExpr("key", "payload AS value").write.format("kafka").options(**self.write_options()).save()
 
-    def read_options(self, start: str) -> dict[str, str]:
-        """The connector's options for consuming from `start`."""
+    def read_options(self, spark: SparkSession, start: str) -> dict[str, str]:
+        """The connector's options for consuming from `start`. A busy partition is split by offset ranges."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": start,
             "failOnDataLoss": "false",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
             **self.options,
         }
 
@@ -101,10 +104,15 @@ class MessageFolder:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(ddl(MESSAGE)).parquet(self.path)
+        stored = self.scan(spark)
+        return on_all_cores(stored, stored, "message_id")
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE, self.options)
+        return on_all_cores(stream_parquet(spark, self.path, MESSAGE, self.options), self.scan(spark), "message_id")
+
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """Like `read`, for work that is too light to be worth spreading a few files over all cores."""
+        return spark.read.schema(ddl(MESSAGE)).parquet(self.path)
 
     def send(self, messages: DataFrame) -> None:
         _without_broker(messages, "response_id", "fetched_at", "payload").write.parquet(self.path, "append")

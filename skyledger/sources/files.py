@@ -23,6 +23,10 @@ class Folder:
         """Whether the path names a plain file after all."""
         return self._files.isFile(self._path)
 
+    def is_mounted(self) -> bool:
+        """Whether the path is on a file system of the operating system, rather than HDFS or an object store."""
+        return self._files.getUri().getScheme() == "file"
+
     def holds(self, name: str) -> bool:
         """Whether anything is at that relative path."""
         return self._files.exists(self._to_path(f"{self.path}/{name}"))

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from skyledger.functions.clock import Days
-from skyledger.operators.skew import cluster_by
 from skyledger.schemas import LAKE_ROW, Shape, ddl
-from skyledger.session import setting
+from skyledger.session import configured
 from skyledger.sources.channels import stream_parquet
 from skyledger.sources.files import Folder
 
@@ -28,12 +27,17 @@ _NAME_FITS_FOLDER = (
 
 
 def write_lake(rows: DataFrame, path: str, layout: tuple[str, ...] = BY_DATE, mode: str = "append") -> None:
-    """Write lake rows with few files per folder. Large folders are still written by many tasks."""
-    if "city_name" in layout:
-        arranged = cluster_by(_with_folder_safe_names(rows), layout, "row_id")
-    else:
-        arranged = rows.hint("rebalance", *layout)
-    arranged.write.partitionBy(*layout).parquet(path, mode)
+    """Write any lake rows with few files per folder. Adaptive execution splits large folders over tasks."""
+    _filed_by(rows.hint("rebalance", *layout), layout).parquet(path, mode)
+
+
+def append_observations(rows: DataFrame, path: str, layout: tuple[str, ...]) -> None:
+    """Append de-duplicated rows. This needs no adaptive execution, which stateful streams do not have.
+
+    A city has at most one observation per second, so a task can take its day however busy the city is.
+    """
+    arranged = rows.repartition("local_date", "city_id") if "city_name" in layout else rows
+    _filed_by(arranged, layout).parquet(path, "append")
 
 
 def read_lake(spark: SparkSession, path: str, days: Days | None = None, shape: Shape = LAKE_ROW) -> DataFrame:
@@ -43,7 +47,7 @@ def read_lake(spark: SparkSession, path: str, days: Days | None = None, shape: S
     # Where a streaming file sink wrote the lake, only the log at its root tells which files are committed.
     dated = root.names("local_date=") if days and not root.holds(_STREAM_COMMIT_LOG) else []
     # By default Spark starts one listing task per folder, which costs far more than the listing itself.
-    with setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+    with configured(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
         if dated:
             wanted = [f"{root.path}/{name}" for name in dated if _is_folder_of(name, days)]
             rows = reader.option("basePath", path).parquet(*wanted)
@@ -69,10 +73,12 @@ def _is_folder_of(name: str, days: Days) -> bool:
     return value != _NULL_FOLDER and date.fromisoformat(value) in days
 
 
-def _with_folder_safe_names(rows: DataFrame) -> DataFrame:
-    """File a name that cannot be a folder's under its digest, and keep it in the rows instead."""
-    return rows.selectExpr(
-        "* EXCEPT (city_name)",
-        f"if({_NAME_FITS_FOLDER}, NULL, city_name) AS exact_city_name",
-        f"if({_NAME_FITS_FOLDER}, city_name, md5(city_name)) AS city_name",
-    )
+def _filed_by(rows: DataFrame, layout: tuple[str, ...]) -> DataFrameWriter:
+    """A name that cannot be a folder's is filed under its digest, and kept in the rows instead."""
+    if "city_name" in layout:
+        rows = rows.selectExpr(
+            "* EXCEPT (city_name)",
+            f"if({_NAME_FITS_FOLDER}, NULL, city_name) AS exact_city_name",
+            f"if({_NAME_FITS_FOLDER}, city_name, md5(city_name)) AS city_name",
+        )
+    return rows.write.partitionBy(*layout)

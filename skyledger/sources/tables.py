@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
-from skyledger.sources.channels import stream_parquet
+from skyledger.sources.channels import MessageFolder, stream_parquet
 from skyledger.warehouse.model import AGGREGATES, CITIES, MEASUREMENTS, Table
 
 
@@ -23,6 +23,11 @@ class DataFolder:
         """Where the lake is."""
         return self._path("lake_observations")
 
+    @property
+    def topic(self) -> MessageFolder:
+        """The archive of the topic."""
+        return MessageFolder(self._path("weather_messages"))
+
     def sites(self) -> DataFrame:
         """The hand-kept list of places to poll."""
         return self._read("sites", schemas.SITE)
@@ -37,11 +42,11 @@ class DataFolder:
 
     def messages(self) -> DataFrame:
         """The messages of the topic."""
-        return self._read("weather_messages", schemas.MESSAGE)
+        return self.topic.read(self.spark)
 
     def message_stream(self) -> DataFrame:
         """The messages of the topic as a stream."""
-        return stream_parquet(self.spark, self._path("weather_messages"), schemas.MESSAGE)
+        return self.topic.stream(self.spark)
 
     def lake(self) -> DataFrame:
         """The rows of the lake."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import Literal, NamedTuple
 from uuid import uuid4
 
@@ -14,6 +15,9 @@ from skyledger.sources.files import Folder
 
 Change = Literal["append", "upsert", "replace"]
 
+# Readers merge the versions of a table with upserts, so beyond this many the table is rewritten as one.
+MOST_UPSERTS = 100
+
 
 class Version(NamedTuple):
     """One complete write to a table."""
@@ -26,8 +30,9 @@ class Version(NamedTuple):
 class VersionedTable:
     """A table in which every write is a new subfolder, `version=<number>-<kind>-<token>`.
 
-    A version counts once Spark has marked it with _SUCCESS. So a failed write is invisible, a table can be
-    rewritten from its own rows, and readers are never disturbed. There must be one writer at a time.
+    Spark's own overwrite deletes first and writes then, so a failure in between loses data. Here a version
+    counts once Spark has marked it with _SUCCESS: a failed write is invisible, a table can be rewritten from
+    its own rows, and readers are never disturbed. There must be one writer at a time.
 
     A write whose `number` is not above the last one does nothing. Streams pass their batch id, which makes
     a replayed batch harmless. `period` is a date expression by which each version is laid out in folders.
@@ -43,16 +48,14 @@ class VersionedTable:
         self._period = period
         self._written: dict[int, Folder] = {}
 
-    def versions(self) -> list[Version]:
-        """The versions that make up the table, newest first: the last replacement and all after it."""
-        found = []
+    def versions(self) -> Iterator[Version]:
+        """The versions that make up the table, newest first, back to the last replacement."""
         for name in reversed(self._folder.names("version=")):
             if self._folder.holds(f"{name}/_SUCCESS"):
                 number, kind, _ = name.removeprefix("version=").split("-")
-                found.append(Version(int(number), kind, f"{self._folder.path}/{name}"))
+                yield Version(int(number), kind, f"{self._folder.path}/{name}")
                 if kind == "replace":
-                    break
-        return found
+                    return
 
     def last_number(self) -> int:
         """The number of the newest version, or -1."""
@@ -60,20 +63,19 @@ class VersionedTable:
 
     def read(self, where: str = "true") -> DataFrame:
         """The current rows. `where` may use the key columns and `period`, and is applied to the scan."""
-        versions = self.versions()
-        rows = self.scan(versions).where(where)
+        versions = list(self.versions())
+        rows = self.scan(*versions).where(where)
         if any(version.kind == "upsert" for version in versions[:-1]):
             aged = rows.selectExpr(*self._shape, "-bigint(substring_index(version, '-', 1)) AS _age")
             rows = first_per_key(aged, self._key, "_age")
         return rows.selectExpr(*self._shape)
 
-    def scan(self, versions: list[Version]) -> DataFrame:
+    def scan(self, *versions: Version) -> DataFrame:
         """All rows that those versions wrote, including any that were replaced since."""
-        schema = ddl({**self._shape, "version": "string", "period": "date"})
+        reader = self._spark.read.schema(ddl({**self._shape, "version": "string", "period": "date"}))
         if not versions:
-            return self._spark.read.schema(schema).parquet().limit(0)
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*(version.path for version in versions))
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self._folder.path).parquet(*(version.path for version in versions))
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows."""
@@ -87,12 +89,6 @@ class VersionedTable:
         """Make `rows` the whole content."""
         self.write(rows, "replace", number)
 
-    def tidy(self) -> None:
-        """Remove the outdated versions that this object wrote, but for the newest, which may be in use."""
-        oldest_current = min((version.number for version in self.versions()), default=0)
-        for number in sorted(number for number in self._written if number < oldest_current)[:-1]:
-            self._written.pop(number).remove()
-
     def write(self, rows: DataFrame, kind: Change, number: int | None = None) -> None:
         """Write the next version, in the table's declared types."""
         last = self.last_number()
@@ -100,11 +96,21 @@ class VersionedTable:
         if number <= last:
             return
         rows = rows.selectExpr(*(f"CAST({name} AS {type_}) AS {name}" for name, type_ in self._shape.items()))
+        if kind == "upsert" and len(list(self.versions())) >= MOST_UPSERTS:
+            aged = rows.selectExpr("*", "0 AS _age").union(self.read().selectExpr("*", "1"))
+            rows, kind = first_per_key(aged, self._key, "_age").drop("_age"), "replace"
+
         writer = rows.write
         if self._period:
-            writer = rows.select("*", *named(period=self._period)).hint("rebalance", "period").write
-            writer = writer.partitionBy("period")
+            arranged = rows.select("*", *named(period=self._period)).hint("rebalance", "period")
+            writer = arranged.write.partitionBy("period")
         target = Folder(self._spark, f"{self._folder.path}/version={number:010d}-{kind}-{uuid4().hex[:8]}")
         target.create()
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(target.path, "append")
         self._written[number] = target
+
+    def tidy(self) -> None:
+        """Remove the outdated versions that this object wrote, but for the newest, which may be in use."""
+        oldest_current = min((version.number for version in self.versions()), default=0)
+        for number in sorted(number for number in self._written if number < oldest_current)[:-1]:
+            self._written.pop(number).remove()

@@ -52,8 +52,8 @@ def nearest_cities(sites: DataFrame, cities: DataFrame) -> DataFrame:
 
 def merge_cities(cities: DataFrame, radius_km: float = 3) -> DataFrame:
     """For each city, the lowest id among all that a chain of close positions connects it to."""
-    members = with_chain_groups(located(cities), radius_km).select("chain_group", "city_id", "city_name")
-    groups = first_per_key(members, ["chain_group"], "city_id", group_size="count(*)").toDF(
-        "chain_group", "canonical_id", "canonical_name", "group_size"
+    members = materialize(with_chain_groups(located(cities), radius_km).select("chain_group", "city_id", "city_name"))
+    groups = members.groupBy("chain_group").agg(
+        *named(canonical_id="min(city_id)", canonical_name="min_by(city_name, city_id)", group_size="count(*)")
     )
     return lookup(members, groups, ["chain_group"], "city_id").drop("chain_group", "city_name")

@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame
 from skyledger.functions.columns import named
 from skyledger.schemas import OBSERVATION_KEY
 
+# By default Spark judges lateness by the watermark of the batch before, to allow for chains of stateful
+# operators, and runs empty batches to catch up. With a single such operator neither is needed.
+PROMPT_WATERMARK = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def first_arrivals(observations: DataFrame, delay: str) -> DataFrame:
     """Each observation once, from its lowest message_id, in the batch that first brings it.
 
     Observations at or below the watermark, which trails observed_at by `delay`, are dropped as late, and
-    their state is forgotten. Run the query in update mode.
+    their state is forgotten. Run the query in update mode, with `PROMPT_WATERMARK`.
 
     `dropDuplicates` would keep whichever copy a task happens to see first, and would shuffle every copy.
     An aggregation picks the same copy every time, and merges copies before the shuffle.

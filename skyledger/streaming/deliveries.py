@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from skyledger.functions.columns import named
 from skyledger.sources.files import Folder
 
 
 class Deliveries:
-    """The rows of a table, grouped into deliveries by the integer expression `number`.
+    """The rows of a table, copied to a new `path` and grouped by the integer expression `number`.
 
-    Iterating hands one delivery after the other to `stream`, in rising order, and yields its number.
+    `stream` reads the deliveries that have been handed over. Each appears at once, so no batch splits one.
     """
 
     def __init__(self, rows: DataFrame, path: str, number: str):
@@ -31,7 +31,8 @@ class Deliveries:
         """Up to `count` deliveries, each a range of rising ids."""
         least, greatest = rows.selectExpr(f"coalesce(min({id_column}), 0)", f"coalesce(max({id_column}), 0)").first()
         width = (greatest - least) // count + 1
-        return cls(rows, path, f"(CAST({id_column} AS decimal(20, 0)) - ({least})) DIV {width}")
+        starts_passed = (f"int({id_column} >= {start})" for start in range(least, greatest + 1, width))
+        return cls(rows, path, " + ".join(starts_passed))
 
     def deliver_through(self, number: int) -> None:
         """Hand over all waiting deliveries up to and including that number."""
@@ -39,7 +40,17 @@ class Deliveries:
             due = self._waiting.pop(0)
             self._folder.move(f"waiting/delivery={due}", f"arrived/{due}")
 
-    def __iter__(self) -> Iterator[int]:
-        for number in list(self._waiting):
-            self.deliver_through(number)
-            yield number
+    def feed(self, query: StreamingQuery) -> dict[int, StreamingQueryProgress]:
+        """Let a running query on `stream` finish one delivery after the other, and then stop it.
+
+        Returns, by delivery, the query's report on the batch that took it.
+        """
+        reports = {}
+        try:
+            for number in list(self._waiting):
+                self.deliver_through(number)
+                query.processAllAvailable()
+                reports[number] = query.lastProgress
+        finally:
+            query.stop()
+        return reports

@@ -17,7 +17,13 @@ from skyledger.sources.versioned import VersionedTable
 from skyledger.streaming.running import StreamSettings
 
 # An event is a fetch, which has a response_id, or the arrival of some messages, which has none.
-_EVENT: Shape = {"city_id": "bigint", "dt": "bigint", "time": "timestamp", "response_id": "bigint", "messages": "bigint"}
+_EVENT: Shape = {
+    "city_id": "bigint",
+    "dt": "bigint",
+    "time": "timestamp",
+    "response_id": "bigint",
+    "messages": "bigint",
+}
 _VERDICT: Shape = {
     "response_id": "bigint",
     "city_id": "bigint",
@@ -51,7 +57,7 @@ class DeliveryAudit:
         )
         arrivals = valid(messages).selectExpr("city_id", "dt", "received_at", "bigint(NULL)", "1L")
         events = fetches.union(arrivals).toDF(*_EVENT)
-        return self._settings.start("delivery_audit", events.writeStream.foreachBatch(self._advance))
+        return self._settings.start(self._spark, "delivery_audit", events.writeStream.foreachBatch(self._advance))
 
     def read(self) -> DataFrame:
         """One row per response. matching_messages is 0 for those not delivered, or not yet."""
@@ -62,10 +68,9 @@ class DeliveryAudit:
             return
         carried = self._carried.read()
         in_time = batch.where(f"NOT {self._is_over(carried)}")
+        equal_events = carried.union(in_time).groupBy("city_id", "dt", "time", "response_id")
         with Scratch(self._spark) as scratch:
-            events = scratch.keep(
-                carried.union(in_time).groupBy("city_id", "dt", "time", "response_id").agg(*named(messages="sum(messages)"))
-            )
+            events = scratch.keep(equal_events.agg(*named(messages="sum(messages)")))
             is_over, verdicts = side_by_side(
                 self._spark, lambda: self._is_over(events), lambda: scratch.keep(self._verdicts(events))
             )
@@ -91,7 +96,11 @@ class DeliveryAudit:
         return f"(time < timestamp_micros({horizon}L))"
 
     def _verdicts(self, events: DataFrame) -> DataFrame:
-        totals = {"matching_messages": ("sum", "messages"), "first_received_at": ("min", "if(messages > 0, time, NULL)")}
+        totals = {
+            "matching_messages": ("sum", "messages"),
+            "first_received_at": ("min", "if(messages > 0, time, NULL)"),
+        }
         # With time reversed, a trailing window looks ahead. The extra microsecond includes its far end.
-        matched = with_trailing(events, ["city_id", "dt"], "-unix_micros(time)", self._grace_seconds * MICROS + 1, totals)
+        width = self._grace_seconds * MICROS + 1
+        matched = with_trailing(events, ["city_id", "dt"], "-unix_micros(time)", width, totals)
         return matched.where("response_id IS NOT NULL").select("*", *named(observed_at=instant("dt")))

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from skyledger.functions.clock import instant, local_period_start
 from skyledger.functions.columns import named
 from skyledger.ingest.messages import valid
 from skyledger.sources.lake import BY_DATE, read_lake
 from skyledger.streaming.deliveries import Deliveries
-from skyledger.streaming.running import StreamSettings, wait_for
+from skyledger.streaming.running import AT_ONCE, StreamSettings
 from skyledger.streaming.to_lake import start_lake_stream
 
 
@@ -27,13 +28,10 @@ def replay_with_ledger(
     """
     delivery = f"unix_seconds({local_period_start('received_at', period_seconds, settings.zone)})"
     deliveries = Deliveries(messages, staging_path, delivery)
-    watermarks = []
-    for number in deliveries:
-        query = start_lake_stream(deliveries.stream, lake_path, settings, BY_DATE)
-        wait_for(query)
-        watermarks.append(f"{number}L, bigint({_opening_watermark(query) or 'NULL'})")
+    query = start_lake_stream(deliveries.stream, lake_path, replace(settings, trigger=AT_ONCE), BY_DATE)
+    watermarks = ", ".join(f"{number}L, {_watermark(report)}" for number, report in deliveries.feed(query).items())
 
-    watermark = f"try_element_at(CAST(map({', '.join(watermarks)}) AS map<bigint, bigint>), delivery)"
+    watermark = f"try_element_at(CAST(map({watermarks}) AS map<bigint, bigint>), delivery)"
     written = read_lake(messages.sparkSession, lake_path).selectExpr("row_id AS message_id", "true AS written")
     return (
         valid(messages)
@@ -51,6 +49,7 @@ def replay_with_ledger(
     )
 
 
-def _opening_watermark(query: StreamingQuery) -> int:
-    """The watermark of the query's first batch in epoch seconds. It is 0 until an event has been seen."""
-    return int(datetime.fromisoformat(query.recentProgress[0].eventTime["watermark"]).timestamp())
+def _watermark(report: StreamingQueryProgress) -> str:
+    """The watermark that a batch applied, in epoch seconds. Spark reports 0 until it has seen an event."""
+    seconds = int(datetime.fromisoformat(report.eventTime["watermark"]).timestamp())
+    return f"bigint({seconds or 'NULL'})"

@@ -12,11 +12,11 @@ from skyledger.functions.numbers import celsius
 from skyledger.ingest.messages import valid
 from skyledger.ingest.observations import fill_missing, from_messages
 from skyledger.operators.dedup import first_per_key
-from skyledger.operators.extent import days_spanned
+from skyledger.operators.extent import days_of
 from skyledger.schemas import OBSERVATION, OBSERVATION_KEY, Shape
 from skyledger.scratch import Scratch
 from skyledger.sources.versioned import VersionedTable
-from skyledger.streaming.dedup import first_arrivals
+from skyledger.streaming.dedup import PROMPT_WATERMARK, first_arrivals
 from skyledger.streaming.running import StreamSettings
 from skyledger.warehouse.model import CITIES
 from skyledger.warehouse.store import TableSource
@@ -26,12 +26,17 @@ def _observed(*columns: str) -> Shape:
     return {"city_id": "bigint", "message_id": "bigint", **{name: OBSERVATION[name] for name in columns}}
 
 
+def _filled(messages: DataFrame, shape: Shape, zone: str) -> DataFrame:
+    return fill_missing(from_messages(messages, zone, [name for name in shape if name in OBSERVATION]))
+
+
 class CurrentConditions:
     """Each city's latest observation, with its name from the city dimension."""
 
     _LATEST = _observed("observed_at", "temperature_celsius", "humidity_percent", "wind_speed_mps", "weather_condition")
 
     def __init__(self, spark: SparkSession, path: str, settings: StreamSettings):
+        self._spark = spark
         self._settings = settings
         self._table = VersionedTable(spark, path, {**self._LATEST, "stored_name": "string"}, ("city_id",))
 
@@ -39,16 +44,18 @@ class CurrentConditions:
         """Upsert the cities of each batch. The state holds one row per city, so nothing is ever too late."""
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
+            if batch_id <= self._table.last_number():
+                # Even a replayed batch must be computed in full, or its state would not be committed.
+                batch.write.format("noop").mode("append").save()
+                return
             names = warehouse.read(CITIES).selectExpr("city_id", "city_name AS stored_name")
-            # Even a replayed batch must be computed in full, or its state would not be committed.
-            with Scratch(messages.sparkSession) as scratch:
-                self._table.upsert(scratch.keep(batch).join(names, "city_id", "left"), batch_id)
+            self._table.upsert(batch.join(names, "city_id", "left"), batch_id)
             self._table.tidy()
 
         newest = f"max_by(struct({', '.join(self._LATEST)}), struct(observed_at, ~message_id))"
-        latest = fill_missing(from_messages(messages)).groupBy("city_id").agg(*named(newest=newest))
+        latest = _filled(messages, self._LATEST, self._settings.zone).groupBy("city_id").agg(*named(newest=newest))
         writer = latest.select("newest.*").writeStream.outputMode("update").foreachBatch(upsert)
-        return self._settings.start("current_conditions", writer)
+        return self._settings.start(self._spark, "current_conditions", writer)
 
     def read(self) -> DataFrame:
         """One row per city."""
@@ -77,14 +84,15 @@ class DailyAggregates:
     def __init__(self, spark: SparkSession, path: str, settings: StreamSettings):
         key = {"city_id": "bigint", "aggregate_date": "date"}
         shape = {**key, **dict.fromkeys(self._MEASURES, "double"), "measurement_count": "bigint"}
+        self._spark = spark
         self._settings = settings
         self._observations = VersionedTable(spark, f"{path}/observations", self._FILED, period="local_date")
         self._table = VersionedTable(spark, f"{path}/aggregates", shape, tuple(key), "aggregate_date")
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         """Upsert the city days that each batch touches."""
-        observations = fill_missing(from_messages(messages, self._settings.zone)).selectExpr(*self._FILED)
-        return self._settings.start("daily_aggregates", observations.writeStream.foreachBatch(self._advance))
+        writer = _filled(messages, self._FILED, self._settings.zone).writeStream.foreachBatch(self._advance)
+        return self._settings.start(self._spark, "daily_aggregates", writer)
 
     def read(self) -> DataFrame:
         """One row per city and day."""
@@ -92,9 +100,9 @@ class DailyAggregates:
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         self._observations.append(first_per_key(batch, OBSERVATION_KEY, "message_id"), batch_id)
-        arrived = self._observations.scan(self._observations.versions()[:1])
+        arrived = self._observations.scan(next(self._observations.versions()))
         touched = arrived.selectExpr("city_id", "local_date AS aggregate_date").distinct()
-        filed = self._observations.read(days_spanned(arrived, "period").hold("period"))
+        filed = self._observations.read(days_of(arrived, "period").hold("period"))
         aggregates = (
             first_per_key(filed, OBSERVATION_KEY, "message_id")
             .groupBy("city_id", *named(aggregate_date="local_date"))
@@ -131,8 +139,8 @@ class SlidingStatistics:
             *named(observed_at=instant("dt"), country_code="sys_country", temperature=celsius("main_temp")),
         )
         firsts = first_arrivals(observations.where("observed_at IS NOT NULL"), self._settings.delay)
-        writer = firsts.where("country_code IS NOT NULL").writeStream.outputMode("update")
-        return self._settings.start("sliding_statistics", writer.foreachBatch(self._advance))
+        writer = firsts.where("country_code IS NOT NULL").writeStream.outputMode("update").foreachBatch(self._advance)
+        return self._settings.start(self._spark, "sliding_statistics", writer, PROMPT_WATERMARK)
 
     def read(self) -> DataFrame:
         """One row per country and window with observations. Missing values are skipped, not filled."""
@@ -152,7 +160,7 @@ class SlidingStatistics:
         window = F.window("step_start", "1 hour", f"{self._STEP_SECONDS} seconds")
         with Scratch(self._spark) as scratch:
             added = scratch.keep(steps.withColumn("window_start", window["start"]).drop("step_start"))
-            days = days_spanned(added, self._day)
+            days = days_of(added, self._day)
             if days != NO_DAYS:
                 stored = self._table.read(days.hold("period")).join(added, list(self._KEY), "left_semi")
                 totals = named(**{name: f"sum({name})" for name in self._SUMS}, max_wind_speed="max(max_wind_speed)")

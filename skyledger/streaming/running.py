@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.functions.clock import DEFAULT_ZONE, MINUTE
+from skyledger.session import configured
+from skyledger.sources.files import Folder
 
 WATERMARK_SECONDS = 10 * MINUTE
+# The trigger that starts a batch as soon as there is something new.
+AT_ONCE = "0 seconds"
+
+# A mounted file system renames atomically, and Hadoop keeps checksums on it. Spark's portable ways of
+# getting both start a dozen shell commands for every checkpoint file there.
+_ON_MOUNTED_FILE_SYSTEM = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -33,10 +48,14 @@ class StreamSettings:
         """The checkpoint folder of one of the job's queries."""
         return f"{self.checkpoint}/{name}"
 
-    def start(self, name: str, writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
-        """Start one of the job's queries."""
+    def start(
+        self, spark: SparkSession, name: str, writer: DataStreamWriter, needs: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
+        """Start one of the job's queries. It keeps the session settings that it `needs`; the session does not."""
         trigger = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
-        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint_of(name)).start(path)
+        tuning = _ON_MOUNTED_FILE_SYSTEM if Folder(spark, self.checkpoint).is_mounted() else {}
+        with configured(spark, {**tuning, **(needs or {})}):
+            return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint_of(name)).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -10,12 +10,12 @@ from skyledger.functions.clock import HOUR, shifted
 from skyledger.functions.columns import named
 from skyledger.ingest.messages import valid
 from skyledger.schemas import Shape, ddl
-from skyledger.session import setting
 from skyledger.sources.files import Folder
 from skyledger.streaming.running import StreamSettings
 
 _SESSION: Shape = {"city_id": "bigint", "session_start": "timestamp", "session_end": "timestamp", "messages": "bigint"}
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+# Without this, every message of a busy city would be shuffled to one task.
+_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 class ReportingSessions:
@@ -35,10 +35,8 @@ class ReportingSessions:
             .groupBy("city_id", F.session_window("received_at", f"{self._pause_seconds} seconds"))
             .agg(*named(session_start="min(received_at)", session_end="max(received_at)", messages="count(*)"))
         )
-        writer = sessions.selectExpr(*_SESSION).writeStream.format("parquet")
-        # Without this, every message of a busy city would be shuffled to one task.
-        with setting(self._spark, _MERGE_BEFORE_SHUFFLE, "true"):
-            return self._settings.start("sessions", writer, self._path)
+        writer = sessions.selectExpr(*_SESSION).writeStream.format("parquet").option("path", self._path)
+        return self._settings.start(self._spark, "sessions", writer, _MERGE_BEFORE_SHUFFLE)
 
     def read(self) -> DataFrame:
         """The finished sessions, and the unfinished ones from the checkpoint's state.

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.scratch import Scratch
+from skyledger.session import side_by_side
 from skyledger.sources.lake import read_lake
 from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.versioned import VersionedTable
 from skyledger.streaming.running import StreamSettings
 from skyledger.streaming.to_lake import run_lake_job
 from skyledger.warehouse.load import Loader, first_load
-from skyledger.warehouse.model import CITIES
 from skyledger.warehouse.store import Warehouse
 
 
@@ -27,21 +27,23 @@ def start_warehouse_stream(
     Those rows are noted beside the checkpoint before the cities are stored: a replayed batch finds the
     cities already there, and must still judge their earlier rows as it did the first time.
     """
-    shape = {"city_id": "bigint", "entered_with": "bigint"}
-    entering = VersionedTable(warehouse.spark, settings.checkpoint_of("entering_cities"), shape)
+    spark = warehouse.spark
+    shape = {"city_id": "bigint", "first_seen": "bigint", "fits": "boolean"}
+    noted = VersionedTable(spark, settings.checkpoint_of("unknown_cities"), shape)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            rows = scratch.keep(batch)
+        with Scratch(spark) as scratch:
             loader = Loader(warehouse, quarantine, scratch)
-            new_cities = loader.find_new_cities(rows)
-            entering.replace(new_cities, batch_id)
-            if not new_cities.isEmpty():
-                warehouse.append(CITIES, new_cities)
-            loader.add_facts(loader.accept(loader.admit(rows, entering.read())))
-        entering.tidy()
-
-    return settings.start("warehouse", lake_rows.writeStream.foreachBatch(load))
+            unknown, days = loader.inspect(batch)
+            noted.replace(unknown, batch_id)
+            screening = loader.screen(batch, noted.read(), until="if(fits, first_seen, NULL)")
+            accepted, _ = side_by_side(
+                spark, lambda: loader.accept(screening, days), lambda: loader.add_cities(unknown)
+            )
+            loader.add_facts(accepted)
+        noted.tidy()
+
+    return settings.start(spark, "warehouse", lake_rows.writeStream.foreachBatch(load))
 
 
 def messages_to_warehouse(

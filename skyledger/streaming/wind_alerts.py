@@ -66,7 +66,7 @@ class WindAlerts:
             "city_id", "message_id", *named(observed_at=instant("dt"), speed="wind_speed", weight="1L")
         )
         writer = readings.where("observed_at IS NOT NULL").writeStream.foreachBatch(self._advance)
-        return self._settings.start("wind_alerts", writer)
+        return self._settings.start(self._spark, "wind_alerts", writer)
 
     def read(self) -> DataFrame:
         """All alerts. cleared_at is null while one is open."""
@@ -88,7 +88,8 @@ class WindAlerts:
                 lambda: self._provisional.replace(provisional, batch_id),
             )
             older_parts = provisional.where(f"opened_at <= {watermark}").select(
-                "city_id", *named(observed_at="opened_at", message_id="0L", speed="settled_peak", weight="settled_weight")
+                "city_id",
+                *named(observed_at="opened_at", message_id="0L", speed="settled_peak", weight="settled_weight"),
             )
             # Written last: once it is there, the batch is done.
             self._carried.replace(readings.where(f"observed_at > {watermark}").unionByName(older_parts), batch_id)

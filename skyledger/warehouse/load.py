@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from skyledger.functions.clock import Days, local_date, today
 from skyledger.functions.columns import named
 from skyledger.operators.dedup import first_per_key
-from skyledger.operators.extent import days_spanned
+from skyledger.operators.extent import days_of
 from skyledger.operators.skew import lookup
 from skyledger.retry import Retry
 from skyledger.scratch import Scratch
@@ -23,42 +24,52 @@ from skyledger.sources.lake import read_lake
 from skyledger.sources.quarantine import Quarantine
 from skyledger.warehouse.daily import summarise_facts
 from skyledger.warehouse.model import AGGREGATES, CITIES, MEASUREMENTS
-from skyledger.warehouse.rules import conform, declared_rules, failing, passes, passing
+from skyledger.warehouse.rules import Rule, conform, declared_rules, failing, passes, passing
 from skyledger.warehouse.store import Warehouse
 
 
+@dataclass(frozen=True)
+class Screening:
+    """Lake rows, split into those that the fact table would take and the rest, which carry their reasons."""
+
+    admitted: DataFrame
+    rejected: DataFrame
+
+    def facts(self) -> DataFrame:
+        """The first admitted row of each observation in the fact table's types, with its local_date."""
+        return conform(first_per_key(self.admitted, MEASUREMENTS.key, "row_id"), MEASUREMENTS, "local_date")
+
+
 @dataclass(frozen=True)
 class LoadResult:
     """The rows that a load was given, and what it took from them."""
 
     lake_rows: DataFrame
+    rejected: DataFrame
     new_cities: DataFrame
     accepted: DataFrame
-    admitted: DataFrame
 
     def by_date(self) -> DataFrame:
         """Per local_date, every lake row counted as rejected, repeated, already present or appended."""
-
-        def counted(rows: DataFrame, **counts: str) -> DataFrame:
-            return rows.groupBy("local_date").agg(*named(**counts))
-
-        accepted = counted(
-            self.accepted,
-            present_rows="count_if(already_stored)",
-            appended_rows="count_if(NOT already_stored)",
-            city_days="count(DISTINCT city_id)",
+        city_days = self.accepted.groupBy("local_date", "city_id").agg(
+            *named(present_rows="count_if(already_stored)", appended_rows="count_if(NOT already_stored)", city_days="1")
+        )
+        parts = (
+            self.lake_rows.selectExpr("local_date", "1 AS lake_rows"),
+            self.rejected.selectExpr("local_date", "1 AS rejected_rows"),
+            self.new_cities.selectExpr("local_date", "1 AS new_cities"),
+            city_days.drop("city_id"),
         )
+        entries = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+        totals = {name: f"coalesce(sum({name}), 0)" for name in entries.columns if name != "local_date"}
         return (
-            counted(self.lake_rows, lake_rows="count(*)")
-            .join(counted(self.admitted, admitted_rows="count(*)"), "local_date", "left")
-            .join(counted(self.new_cities, new_cities="count(*)"), "local_date", "left")
-            .join(accepted, "local_date", "left")
-            .fillna(0)
+            entries.groupBy("local_date")
+            .agg(*named(**totals))
             .selectExpr(
                 "local_date",
                 "lake_rows",
-                "lake_rows - admitted_rows AS rejected_rows",
-                "admitted_rows - present_rows - appended_rows AS repeated_rows",
+                "rejected_rows",
+                "lake_rows - rejected_rows - present_rows - appended_rows AS repeated_rows",
                 "present_rows",
                 "appended_rows",
                 "new_cities",
@@ -72,87 +83,96 @@ class Loader:
 
     def __init__(self, warehouse: Warehouse, quarantine: Quarantine, scratch: Scratch | None = None):
         self._warehouse = warehouse
-        self._spark = warehouse.spark
         self._quarantine = quarantine
         self._scratch = scratch or Scratch(warehouse.spark)
+        self._together = partial(side_by_side, warehouse.spark)
         self._day_observed = local_date("observed_at", warehouse.zone)
 
     def load(self, rows: DataFrame, day: str | None = None, city_order: str = "row_id") -> LoadResult:
         """Run all steps. Aggregates go by the date expression `day`, by default the day of observed_at."""
-        new_cities = self.find_new_cities(rows, city_order)
-        self._warehouse.append(CITIES, new_cities)
-        admitted = self.admit(rows)
-        accepted = self.accept(admitted)
-        self.add_facts(accepted)
-        self.merge_aggregates(accepted, day)
-        return LoadResult(rows, new_cities, accepted, admitted)
-
-    def find_new_cities(self, rows: DataFrame, order: str = "row_id") -> DataFrame:
-        """For each unknown city its first fitting row by `order`, whose value is kept as entered_with.
-
-        Unknown cities without any fitting row are quarantined.
+        unknown, days = self.inspect(rows, city_order)
+        screening = self.screen(rows, missing_cities=unknown.where("NOT fits"))
+        accepted, _ = self._together(lambda: self.accept(screening, days), lambda: self.add_cities(unknown))
+        aggregates, _ = self._together(lambda: self.summarise(accepted, day), lambda: self.add_facts(accepted))
+        self.merge_aggregates(aggregates)
+        return LoadResult(rows, screening.rejected, unknown.where("fits"), accepted)
+
+    def inspect(self, rows: DataFrame, city_order: str = "row_id") -> tuple[DataFrame, Days]:
+        """What the later steps must know of the rows: their `unknown_cities`, and the days they were observed."""
+        unknown, days = self._together(
+            lambda: self.unknown_cities(rows, city_order), lambda: days_of(rows, self._day_observed)
+        )
+        return unknown, days
+
+    def unknown_cities(self, rows: DataFrame, order: str = "row_id") -> DataFrame:
+        """One row per city that is not stored: its first row by `order` that `fits`, or else its first row.
+
+        first_seen is that row's value of `order`.
         """
         identities = (
             rows.where("city_id IS NOT NULL")
             .groupBy(*CITIES.columns)
-            .agg(*named(entered_with=f"min({order})", local_date=f"min_by(local_date, {order})"))
-            .join(self._warehouse.read(CITIES), "city_id", "left_anti")
+            .agg(*named(first_seen=f"min({order})", local_date=f"min_by(local_date, {order})"))
+        )
+        # Spark would move an anti join below the aggregation, where it meets every row of a busy city.
+        unknown = (
+            identities.join(self._warehouse.read(CITIES).selectExpr("city_id", "true AS stored"), "city_id", "left")
+            .where("stored IS NULL")
+            .select(*identities.columns, *named(fits=passes(declared_rules(identities, CITIES))))
+        )
+        return self._scratch.keep(first_per_key(unknown, CITIES.key, "struct(NOT fits, first_seen)"))
+
+    def add_cities(self, unknown: DataFrame) -> None:
+        """Append the unknown cities that fit, and quarantine the others."""
+        unfit = failing(unknown.drop("first_seen", "fits"), declared_rules(unknown, CITIES))
+        self._together(
+            lambda: self._warehouse.append(CITIES, unknown.where("fits")),
+            lambda: self._quarantine.add(CITIES.name, unfit),
         )
-        rules = declared_rules(identities, CITIES)
-        fitting_first = f"struct(NOT {passes(rules)}, entered_with)"
-        unknown = self._scratch.keep(first_per_key(identities, CITIES.key, fitting_first))
-        self._quarantine.add(CITIES.name, failing(unknown.drop("entered_with"), rules))
-        return passing(unknown, rules)
 
-    def admit(self, rows: DataFrame, entering: DataFrame | None = None) -> DataFrame:
-        """The rows that fit the fact table and whose city is stored, converted. The rest are quarantined.
+    def screen(self, rows: DataFrame, missing_cities: DataFrame, until: str = "NULL") -> Screening:
+        """Admit the rows that fit the fact table, unless their city is among the missing ones.
 
-        A city in `entering` counts as stored only for rows from its entered_with row_id on.
+        Those are far fewer than the stored ones, so the rows are hardly ever shuffled for this check. `until`,
+        an expression over `missing_cities`, may give the row_id from which a city is no longer missing.
         """
-        known = self._warehouse.read(CITIES).selectExpr("city_id", "true AS is_known")
-        unknown = "city_id IS NOT NULL AND is_known IS NULL"
-        if entering is not None:
-            known = known.join(entering.select("city_id", "entered_with"), "city_id", "left")
-            unknown += " OR row_id < entered_with"
-        checked = lookup(rows, known, CITIES.key, "row_id")
-        rules = [*declared_rules(rows, MEASUREMENTS), ("city_id", "unknown_city", unknown)]
-        self._quarantine.add(MEASUREMENTS.name, failing(checked, rules).drop("is_known", "entered_with"))
-        return conform(passing(checked, rules), MEASUREMENTS, "row_id", "local_date")
-
-    def accept(self, admitted: DataFrame) -> DataFrame:
-        """The first admitted row of each observation, with whether its fact is already_stored."""
+        barred = missing_cities.select("city_id", *named(_missing="true", _until=f"bigint({until})"))
+        lacks_city = Rule("city_id", "unknown_city", "_missing AND (row_id >= _until) IS NOT TRUE")
+        rules = [*declared_rules(rows, MEASUREMENTS), lacks_city]
+        checked = lookup(rows, barred, CITIES.key, "row_id")
+        return Screening(passing(checked, rules), failing(checked, rules).selectExpr(*rows.columns, "reasons"))
+
+    def accept(self, screening: Screening, days: Days) -> DataFrame:
+        """Quarantine the rejected rows. Returns the facts, observed on `days`, with which are already_stored."""
         key = list(MEASUREMENTS.key)
-        stored = self._warehouse.read(MEASUREMENTS, days_spanned(admitted, self._day_observed))
-        return self._scratch.keep(
-            first_per_key(admitted, key, "row_id")
-            .join(stored.groupBy(*key).agg(*named(already_stored="true")), key, "left")
-            .fillna({"already_stored": False})
+
+        def compare_with_stored() -> DataFrame:
+            stored = self._warehouse.read(MEASUREMENTS, days).groupBy(*key).agg(*named(already_stored="true"))
+            return self._scratch.keep(screening.facts().join(stored, key, "left").fillna({"already_stored": False}))
+
+        accepted, _ = self._together(
+            compare_with_stored, lambda: self._quarantine.add(MEASUREMENTS.name, screening.rejected)
         )
+        return accepted
 
     def add_facts(self, accepted: DataFrame) -> None:
         """Append the accepted observations that are not stored yet. Stored facts never change."""
         self._warehouse.append(MEASUREMENTS, accepted.where("NOT already_stored"))
 
-    def merge_aggregates(self, facts: DataFrame, day: str | None = None) -> DataFrame:
-        """Replace or add the aggregates of the facts' city days, and return them. Others stay as they are."""
-        aggregates = self.fitting_aggregates(facts, day)
-        self._warehouse.upsert(AGGREGATES, aggregates, days_spanned(aggregates, "aggregate_date"))
-        return aggregates
-
-    def fitting_aggregates(self, facts: DataFrame, day: str | None = None) -> DataFrame:
-        """The daily aggregates of distinct facts. Those that overflow the table are quarantined."""
+    def summarise(self, facts: DataFrame, day: str | None = None) -> DataFrame:
+        """The daily aggregates of distinct facts. Those that overflow the table are quarantined instead."""
         aggregates = self._scratch.keep(summarise_facts(facts, day or self._day_observed))
         rules = declared_rules(aggregates, AGGREGATES)
         self._quarantine.add(AGGREGATES.name, failing(aggregates, rules))
         return passing(aggregates, rules)
 
+    def merge_aggregates(self, aggregates: DataFrame) -> None:
+        """Replace or add aggregates by city and day. All others stay as they are."""
+        self._warehouse.upsert(AGGREGATES, aggregates, days_of(aggregates, "aggregate_date"))
+
 
 def load_day(
-    lake_path: str,
-    warehouse: Warehouse,
-    quarantine: Quarantine,
-    run_date: date | None = None,
-    retry: Retry = Retry(),
+    lake_path: str, warehouse: Warehouse, quarantine: Quarantine, run_date: date | None = None, retry: Retry = Retry()
 ) -> LoadResult:
     """The daily job: load one date of the lake, by default today's. No other date is read."""
     run_date = run_date or today(warehouse.zone)
@@ -170,9 +190,7 @@ def backfill(
     return retry.run(f"the load of {days.first} to {days.last}", attempt)
 
 
-def first_load(
-    lake: DataFrame, warehouse: Warehouse, quarantine: Quarantine, city_order: str = "row_id"
-) -> LoadResult:
+def first_load(lake: DataFrame, warehouse: Warehouse, quarantine: Quarantine, city_order: str = "row_id") -> LoadResult:
     """Create the tables and fill them from a whole lake."""
     warehouse.create()
     return Loader(warehouse, quarantine).load(lake, city_order=city_order)

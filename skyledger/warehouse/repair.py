@@ -16,26 +16,27 @@ from skyledger.warehouse.store import Warehouse
 
 def rebuild_aggregates(facts: DataFrame, warehouse: Warehouse, quarantine: Quarantine) -> None:
     """Overwrite the aggregate table from the facts, counting each observation once."""
-    distinct = first_per_key(facts.drop("weather_condition", "weather_description"), MEASUREMENTS.key, MEASUREMENTS.serial)
+    distinct = first_per_key(facts, MEASUREMENTS.key, MEASUREMENTS.serial)
     with Scratch(warehouse.spark) as scratch:
-        warehouse.replace(AGGREGATES, Loader(warehouse, quarantine, scratch).fitting_aggregates(distinct))
+        warehouse.replace(AGGREGATES, Loader(warehouse, quarantine, scratch).summarise(distinct))
 
 
 def remove_repeated_facts(warehouse: Warehouse) -> DataFrame:
     """Keep only the first stored fact of each observation.
 
     Returns the removed facts, each with the kept_id that stays for it and whether their values_differ.
+    Repeats are found from keys and ids alone, so a table without any is neither shuffled nor rewritten.
     """
-    facts = warehouse.read(MEASUREMENTS)
+    facts, key = warehouse.read(MEASUREMENTS), MEASUREMENTS.key
     content = f"struct({', '.join(MEASUREMENTS.columns)})"
     with Scratch(warehouse.spark) as scratch:
-        kept = scratch.keep(first_per_key(facts, MEASUREMENTS.key, "measurement_id", copies="count(*)"))
-        repeated = kept.where("copies > 1").select(*MEASUREMENTS.key, *named(kept_id="measurement_id", kept=content))
+        copies = facts.groupBy(*key).agg(*named(kept_id="min(measurement_id)", copies="count(*)"))
+        marked = lookup(facts, scratch.keep(copies.where("copies > 1")), key, "measurement_id")
+        originals = scratch.keep(marked.where("measurement_id = kept_id").select("kept_id", *named(original=content)))
+        repeats = lookup(marked.where("measurement_id <> kept_id"), originals, ["kept_id"], "measurement_id")
         removed = materialize(
-            lookup(facts, repeated, MEASUREMENTS.key, "measurement_id", "inner")
-            .where("measurement_id <> kept_id")
-            .selectExpr("measurement_id", *MEASUREMENTS.key, "kept_id", f"{content} <> kept AS values_differ")
+            repeats.select("measurement_id", *key, "kept_id", *named(values_differ=f"{content} <> original"))
         )
         if not removed.isEmpty():
-            warehouse.store(MEASUREMENTS, kept, "replace")
+            warehouse.store(MEASUREMENTS, marked.where("kept_id IS NULL OR measurement_id = kept_id"), "replace")
     return removed

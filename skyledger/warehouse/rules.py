@@ -7,6 +7,7 @@ it is rounded to the declared scale.
 from __future__ import annotations
 
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -16,8 +17,13 @@ from skyledger.session import side_by_side
 from skyledger.sources.quarantine import Quarantine
 from skyledger.warehouse.model import CITIES, MEASUREMENTS, Field, Table
 
-# A rule is a column, the name of a violation, and the condition under which the column commits it.
-Rule = tuple[str, str, str]
+
+class Rule(NamedTuple):
+    """A column, the name of a violation, and the condition under which the column commits it."""
+
+    column: str
+    violation: str
+    broken: str
 
 
 def declared_rules(rows: DataFrame, *tables: Table) -> list[Rule]:
@@ -29,19 +35,19 @@ def declared_rules(rows: DataFrame, *tables: Table) -> list[Rule]:
             continue
         value = finite(field.name) if types.get(field.name) == "double" else field.name
         if field.required:
-            rules.append((field.name, "null", f"{value} IS NULL"))
+            rules.append(Rule(field.name, "null", f"{value} IS NULL"))
         if field.max_length:
-            rules.append((field.name, "too_long", f"length({value}) > {field.max_length}"))
+            rules.append(Rule(field.name, "too_long", f"length({value}) > {field.max_length}"))
         if field.type.startswith("decimal"):
-            rules.append((field.name, "overflow", f"abs({value}) >= {_least_overflow(field)}"))
+            rules.append(Rule(field.name, "overflow", f"abs({value}) >= {_least_overflow(field)}"))
         if field.type == "int" and types.get(field.name) != "int":
-            rules.append((field.name, "overflow", f"{value} IS NOT NULL AND try_cast({value} AS int) IS NULL"))
+            rules.append(Rule(field.name, "overflow", f"{value} IS NOT NULL AND try_cast({value} AS int) IS NULL"))
     return rules
 
 
 def passes(rules: list[Rule]) -> str:
     """True where no rule is broken."""
-    return "(" + " AND ".join(f"({broken}) IS NOT TRUE" for _, _, broken in rules) + ")"
+    return "(" + " AND ".join(f"({rule.broken}) IS NOT TRUE" for rule in rules) + ")"
 
 
 def passing(rows: DataFrame, rules: list[Rule]) -> DataFrame:

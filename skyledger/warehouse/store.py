@@ -92,7 +92,7 @@ class FolderWarehouse(Warehouse):
         }
 
     def create(self) -> None:
-        missing = [stored for stored in self._tables.values() if not stored.versions()]
+        missing = [stored for stored in self._tables.values() if stored.last_number() < 0]
         side_by_side(self.spark, *(partial(stored.replace, stored.read()) for stored in missing))
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
@@ -106,11 +106,11 @@ class FolderWarehouse(Warehouse):
 
     def last_id(self, table: Table) -> int:
         stored = self._tables[table]
-        versions = stored.versions()
+        versions = list(stored.versions())
         # Appended ids lie above all before them, so usually the table's history need not be read.
         only_appends = all(version.kind != "upsert" for version in versions)
         for part in [[version] for version in versions] if only_appends else [versions]:
-            greatest = single_value(stored.scan(part), f"max({table.serial})")
+            greatest = single_value(stored.scan(*part), f"max({table.serial})")
             if greatest is not None:
                 return greatest
         return 0
@@ -121,3 +121,7 @@ class FolderWarehouse(Warehouse):
     def copy_from(self, source: TableSource, *tables: Table) -> None:
         copies = (partial(self.store, table, source.read(table), "append") for table in tables or TABLES)
         side_by_side(self.spark, *copies)
+
+    def consolidate(self) -> None:
+        """Rewrite each table as one version with large files. The older versions are then no longer read."""
+        side_by_side(self.spark, *(partial(stored.replace, stored.read()) for stored in self._tables.values()))
