@@ -115,11 +115,12 @@ def temperature_anomalies(aggregates: DataFrame, baseline_days: int = 30, least_
         PARTITION BY city_id ORDER BY unix_date(aggregate_date) RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING
     )"""
     # In whole tenths the sums are exact, so a constant baseline has a deviation of exactly 0.
+    sums = named(n=f"count(*) {baseline}", total=f"sum(tenths) {baseline}", squares=f"sum(tenths * tenths) {baseline}")
     excess = f"if(n >= {least_days}, (n * tenths - total) / n, NULL)"
     deviation = "sqrt(try_divide(n * squares - total * total, n * (n - 1)))"
     return (
         aggregates.select("city_id", "aggregate_date", *named(tenths=tenths("avg_temperature")))
-        .select("*", *named(n=f"count(*) {baseline}", total=f"sum(tenths) {baseline}", squares=f"sum(tenths * tenths) {baseline}"))
+        .select("*", *sums)
         .select(
             "city_id",
             "aggregate_date",

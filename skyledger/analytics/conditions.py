@@ -28,6 +28,7 @@ def transitions(lake: DataFrame, max_pause_seconds: int = 3 * HOUR) -> DataFrame
 
 def daily_mix(lake: DataFrame) -> DataFrame:
     """Per city and day, how many rows report each condition, and the most frequent known one."""
+    prevailing = "min_by(condition, struct(-reports, condition)) FILTER (WHERE condition <> 'unknown')"
     is_named = f"condition IN ({', '.join(map(quoted, NAMED_CONDITIONS))})"
     return (
         values(lake, CITY_DAY, "weather_condition")
@@ -38,7 +39,7 @@ def daily_mix(lake: DataFrame) -> DataFrame:
             *named(
                 **{f"{name}_rows": f"sum(if(condition = '{name}', reports, 0))" for name in NAMED_CONDITIONS},
                 other_rows=f"sum(if({is_named}, 0, reports))",
-                prevailing_condition="min_by(condition, struct(-reports, condition)) FILTER (WHERE condition <> 'unknown')",
+                prevailing_condition=prevailing,
             )
         )
     )

@@ -18,13 +18,14 @@ def daily_rainfall(lake: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     start = f"greatest(before_at, {shifted('observed_at', -HOUR)})"
     day = local_date("observed_at", zone)
     before_split, after_split = micros_between("start", "split"), micros_between("split", "observed_at")
+    hours = f"(micros / {HOUR * MICROS})"
     return (
         with_previous(readings(lake, "rain_1h_mm"), before_at="observed_at")
         .select("*", *named(start=start, day=day, split=f"greatest({start}, {day_start(day, zone)})"))
         .selectExpr("*", f"stack(2, date_sub(day, 1), {before_split}, day, {after_split}) AS (local_date, micros)")
         .where("micros > 0")
         .groupBy(*CITY_DAY)
-        .agg(*named(covered_seconds=f"sum(micros) / {MICROS}", rainfall_mm=f"sum(rain_1h_mm * (micros / {HOUR * MICROS}))"))
+        .agg(*named(covered_seconds=f"sum(micros) / {MICROS}", rainfall_mm=f"sum(rain_1h_mm * {hours})"))
     )
 
 

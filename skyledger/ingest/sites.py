@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.columns import named
 from skyledger.functions.text import plain_number
-from skyledger.operators.skew import salted_join
+from skyledger.operators.skew import lookup
 
 ON_THE_GLOBE = "(abs(latitude) <= 90 AND abs(longitude) <= 180)"
 
@@ -36,6 +36,6 @@ def dimension(sites: DataFrame) -> DataFrame:
         .agg(*named(ambiguous="min(latitude) < max(latitude) OR min(longitude) < max(longitude)"))
     )
     status = "coalesce(fault, if(ambiguous, 'conflict', 'ok')) AS status"
-    return salted_join(entries, names.where("ambiguous"), ["site_name"], "lat, lon").selectExpr(
+    return lookup(entries, names.where("ambiguous"), ["site_name"], "lat, lon").selectExpr(
         "site_name", "lat", "lon", "latitude", "longitude", status, "copies"
     )

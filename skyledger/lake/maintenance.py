@@ -19,11 +19,14 @@ from skyledger.operators.skew import shuffle_width
 from skyledger.schemas import LAKE_ROW, OBSERVATION_KEY, Shape
 from skyledger.scratch import Scratch
 from skyledger.session import side_by_side
-from skyledger.sources.lake import BY_DATE, read_lake, write_lake
+from skyledger.sources.lake import BY_DATE, read_lake, stored_layout, write_lake
 from skyledger.sources.quarantine import Quarantine
 
 ROWS_PER_FILE = 10_000_000
 
+# The stream takes message ids as row ids, so replayed rows keep clear of those that are still to come.
+_ABOVE_MESSAGE_IDS = 2**62
+
 HOURLY_SUMMARY: Shape = {
     "city_id": "bigint",
     "hour_start": "timestamp",
@@ -39,16 +42,10 @@ HOURLY_SUMMARY: Shape = {
 }
 
 
-def replay(
-    messages: DataFrame,
-    lake_path: str,
-    quarantine: Quarantine,
-    layout: tuple[str, ...] = BY_DATE,
-    zone: str = DEFAULT_ZONE,
-) -> int:
-    """Append the observations that the messages hold and the lake lacks, in the lake's `layout`.
+def replay(messages: DataFrame, lake_path: str, quarantine: Quarantine, zone: str = DEFAULT_ZONE) -> int:
+    """Append the observations that the messages hold and the lake lacks.
 
-    Returns the greatest row_id from before; all appended rows lie above it.
+    Returns a row_id that no earlier row exceeds and every appended row does.
     """
     spark = messages.sparkSession
     lake = read_lake(spark, lake_path)
@@ -56,13 +53,13 @@ def replay(
         cleaned, last_row_id, _ = side_by_side(
             spark,
             lambda: scratch.keep(observations.clean(messages, zone)),
-            lambda: single_value(lake, "coalesce(max(row_id), 0)"),
+            lambda: single_value(lake, f"greatest(max(row_id), {_ABOVE_MESSAGE_IDS})"),
             lambda: quarantine.add("replayed_messages", unstorable(messages)),
         )
         stored = lake.where(days_of(cleaned, "local_date").hold_instant("observed_at", zone))
         missing = cleaned.join(stored.select(*OBSERVATION_KEY).distinct(), list(OBSERVATION_KEY), "left_anti")
         numbered = with_serial_ids(missing, "row_id", OBSERVATION_KEY, last_row_id)
-        write_lake(numbered.selectExpr(*LAKE_ROW), lake_path, layout)
+        write_lake(numbered.selectExpr(*LAKE_ROW), lake_path, stored_layout(spark, lake_path) or BY_DATE)
     return last_row_id
 
 

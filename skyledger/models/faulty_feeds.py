@@ -8,10 +8,13 @@ moves one signal alone, which gives a large Mahalanobis distance even if every v
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.columns import named, quoted
+from skyledger.functions.columns import named
 from skyledger.lake.readings import CITY_DAY, values
+from skyledger.operators.extent import single_value
 from skyledger.schemas import MEASURES
 from skyledger.scratch import materialize
 
@@ -39,50 +42,50 @@ def score_city_days(lake: DataFrame, suspect_from: float = 3) -> DataFrame:
         .select(*CITY_DAY, "lake_rows", *named(signals=f"array({unusual})"))
     )
 
-    scored = _scored(days, days, len(signals))
+    scored = _scored(days, normal=days)
     for _ in range(_TRIMMINGS):
-        limit = scored.selectExpr(f"percentile_approx(fault_score, {_KEPT_SHARE})").scalar()
-        scored = _scored(days, scored.where(scored["fault_score"] <= limit), len(signals))
-
-    strongest = "int(array_position(surprises, array_max(surprises))) - 1"
-    return scored.selectExpr(
-        *CITY_DAY,
-        "lake_rows",
-        "fault_score",
-        f"get(array({', '.join(map(quoted, signals))}), {strongest}) AS main_signal",
-        f"fault_score >= {suspect_from} AS suspect",
-    )
+        limit = single_value(scored, f"percentile_approx(fault_score, {_KEPT_SHARE})")
+        scored = _scored(days, normal=scored.where(F.col("fault_score") <= F.lit(limit)))
+    return scored.selectExpr("* EXCEPT (signals)", f"fault_score >= {suspect_from} AS suspect")
 
 
 def _signals() -> dict[str, str]:
     signals = {}
     for measure in MEASURES:
         value = _SCALES.get(measure, measure)
+        spread = f"ln(0.05 + stddev({value}))"
         signals[f"{measure}_level"] = f"avg({value})"
-        signals[f"{measure}_spread"] = f"if(count({value}) >= {_LEAST_ROWS_FOR_SPREAD}, ln(0.05 + stddev({value})), NULL)"
+        signals[f"{measure}_spread"] = f"if(count({value}) >= {_LEAST_ROWS_FOR_SPREAD}, {spread}, NULL)"
     return signals
 
 
-def _scored(days: DataFrame, normal: DataFrame, size: int) -> DataFrame:
-    """Add each day's squared whitened signals, `surprises`, and their root mean under the model of `normal`."""
-    products = ", ".join(f"avg(value * signals[{other}])" for other in range(size))
+def _scored(days: DataFrame, normal: DataFrame) -> DataFrame:
+    """Add fault_score, the root mean square of a day's whitened signals, and the largest of them by name."""
+    names = np.array(list(_signals()))
+    mean, whitening = _whitening(normal, len(names))
+
+    @F.pandas_udf("fault_score double, main_signal string")
+    def score(signals: pd.Series) -> pd.DataFrame:
+        surprises = ((np.stack(signals) - mean) @ whitening.T) ** 2
+        return pd.DataFrame({"fault_score": np.sqrt(surprises.mean(1)), "main_signal": names[surprises.argmax(1)]})
+
+    return days.withColumn("verdict", score("signals")).select(*days.columns, "verdict.*")
+
+
+def _whitening(days: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The signals' mean, and the matrix that makes them uncorrelated. One row per signal is collected."""
+    products = ", ".join(f"sum(value * signals[{other}]) / count(*)" for other in range(size))
     moments = sorted(
-        normal.selectExpr("signals", "posexplode(signals) AS (signal, value)")
+        days.selectExpr("signals", "posexplode(signals) AS (signal, value)")
         .groupBy("signal")
         .agg(*named(mean="avg(value)", products=f"array({products})"))
         .collect()
     )
-    mean = np.array([row.mean for row in moments]) if moments else np.zeros(size)
-    covariance = np.array([row.products for row in moments]) - np.outer(mean, mean) if moments else np.eye(size)
-    covariance += _NOISE_VARIANCE * np.eye(size)
+    if not moments:
+        return np.zeros(size), np.eye(size)
+    mean = np.array([row.mean for row in moments])
+    covariance = np.array([row.products for row in moments]) - np.outer(mean, mean) + _NOISE_VARIANCE * np.eye(size)
     # The symmetric inverse root of the correlations keeps each whitened value tied to its own signal.
     deviation = np.sqrt(np.diag(covariance))
     strengths, directions = np.linalg.eigh(covariance / np.outer(deviation, deviation))
-    whitening = (directions / np.sqrt(strengths)) @ directions.T / deviation
-
-    matrix = ", ".join(f"array({', '.join(f'{weight:.9g}D' for weight in row)})" for row in whitening)
-    offsets = ", ".join(f"{offset:.9g}D" for offset in -whitening @ mean)
-    whitened = "aggregate(zip_with(weights, signals, (w, s) -> w * s), start, (total, term) -> total + term)"
-    surprises = f"zip_with(array({matrix}), array({offsets}), (weights, start) -> pow({whitened}, 2))"
-    score = f"sqrt(aggregate(surprises, 0D, (total, term) -> total + term) / {size})"
-    return days.select("*", *named(surprises=surprises)).select("*", *named(fault_score=score))
+    return mean, (directions / np.sqrt(strengths)) @ directions.T / deviation

@@ -34,7 +34,7 @@ def impute(lake: DataFrame, test_from: date) -> Backtest:
     The errors are mean absolute ones over the later rows. The baseline is the plain temperature.
     """
     known = finite("feels_like_celsius")
-    split = f"CASE WHEN {known} IS NULL THEN 'missing' WHEN local_date < {date_literal(test_from)} THEN 'train' ELSE 'test' END"
+    split = f"if({known} IS NULL, 'missing', if(local_date < {date_literal(test_from)}, 'train', 'test'))"
     rows = lake.where(_USABLE).select("*", *named(split=split, **_FEATURES))
     excess = f"{known} - temperature_celsius"
     model = fit_least_squares(rows.where("split = 'train'"), list(_FEATURES), excess)

@@ -51,4 +51,5 @@ def backtest(lake: DataFrame, test_from: date, zone: str = DEFAULT_ZONE) -> Back
         "wet_next",
         f"1 / (1 + exp(-{model.expression})) AS rain_probability",
     )
-    return evaluate("rain next hour", predictions, "pow(rain_probability - int(wet_next), 2)", f"pow({wet_share}D - int(wet_next), 2)")
+    loss = "pow({} - int(wet_next), 2)".format
+    return evaluate("rain next hour", predictions, loss("rain_probability"), loss(f"{wet_share}D"))

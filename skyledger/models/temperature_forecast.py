@@ -57,4 +57,5 @@ def backtest(aggregates: DataFrame, test_from: date) -> Backtest:
         "previous_temperature",
         f"previous_temperature + {model.expression} AS predicted_temperature",
     )
-    return evaluate("next-day temperature", predictions, "abs(predicted_temperature - actual_temperature)", f"abs({change})")
+    loss = "abs(double({}) - actual_temperature)".format
+    return evaluate("next-day temperature", predictions, loss("predicted_temperature"), loss("previous_temperature"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named
 from skyledger.functions.geo import AXES, EARTH_RADIUS_KM, box_gap_km, chord_km, cube, distance_km
 from skyledger.operators.components import connected_components
-from skyledger.operators.skew import lookup
+from skyledger.operators.skew import is_small, lookup, salted_join
 from skyledger.scratch import Scratch
 
 # Covers floating-point error wherever a bound decides what is worth measuring.
@@ -50,11 +51,17 @@ def nearest(rows: DataFrame, others: DataFrame, tolerance_km: float) -> DataFram
     )
     nested = others.selectExpr("other_point", f"stack({len(_SEARCH_SIDES_KM)}, {levels}) AS (level, _cube, part)")
     boxes = scratch.keep(_boxes(nested, ["level", "_cube", "part"], "other_point"))
+    few_boxes = is_small(boxes)
+
+    def opened(cubes: DataFrame, parts: DataFrame) -> DataFrame:
+        if few_boxes:
+            return cubes.join(F.broadcast(parts), "_cube")
+        return salted_join(scratch.keep(cubes), parts, ["_cube"], "point", "inner")
 
     candidates = _with_cubes_in_reach(rows.select("point").distinct(), 2 * EARTH_RADIUS_KM, parents[0])
     for level in range(len(_SEARCH_SIDES_KM)):
         candidates = (
-            lookup(candidates, boxes.where(f"level = {level}"), ["_cube"], "point", "inner")
+            opened(candidates, boxes.where(f"level = {level}"))
             .select(
                 "point",
                 "part",

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named
+from skyledger.scratch import materialize
 
+# The session setting for the most rows that `lookup` broadcasts, and its default.
+BROADCAST_ROWS_SETTING = "spark.skyledger.broadcastRows"
 BROADCAST_ROWS = 500_000
 
 
@@ -17,19 +20,17 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def lookup(
-    rows: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "left",
-    broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
+def is_small(dimension: DataFrame) -> bool:
+    """Whether a count shows that rows of bounded width are few enough to be broadcast."""
+    return dimension.count() <= int(dimension.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+
+
+def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
     """Join skewed rows to a dimension: by broadcast if a count shows it to be small, else salted.
 
     The dimension is read twice, so it should be a stored table, and its rows must be of bounded width.
     """
-    if dimension.count() <= broadcast_rows:
+    if is_small(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
     return salted_join(rows, dimension, keys, spread_by, how)
 
@@ -43,14 +44,11 @@ def salted_join(
     """
     # Joining on a hash also matches null keys. A collision only splits a key that did not need it.
     key_hash = named(_key=f"xxhash64({', '.join(keys)})")
-    fair_share = rows.selectExpr(f"greatest(count(*), 1) / {shuffle_width(rows)}").scalar()
+    counts = rows.groupBy(*key_hash).count()
+    fair_share = counts.selectExpr(f"sum(count) / {shuffle_width(rows)}").scalar()
+    splits = counts.select("_key", F.ceil(F.col("count") / fair_share).alias("_splits"))
     # Fewer keys exceed a task's fair share than there are tasks, so they are safe to broadcast.
-    frequent = F.broadcast(
-        rows.groupBy(*key_hash)
-        .count()
-        .select("_key", F.ceil(F.col("count") / fair_share).alias("_splits"))
-        .where("_splits > 1")
-    )
+    frequent = F.broadcast(materialize(splits.where("_splits > 1")))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return side.select("*", *key_hash).join(frequent, "_key", "left").selectExpr(*side.columns, f"{salt} AS _salt")

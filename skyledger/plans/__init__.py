@@ -1,6 +1,6 @@
 """Ready-made runs over a data folder: each is a function of (spark, data_dir) that returns a DataFrame.
 
 A data folder is never changed. Runs that write do so in a new folder under `spark.checkpoint.dir`, on copies
-of the stored tables, and return what they wrote, read back. `sql/` states most results a second time in
-plain SQL, against which the tests compare them.
+of the stored tables, and return what they wrote, read back. Beside most of them lies a .sql file that states
+the result a second time, against which the tests compare it.
 """

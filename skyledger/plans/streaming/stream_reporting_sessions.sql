@@ -1,5 +1,7 @@
 WITH pauses AS (
-    SELECT *, epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY city_id ORDER BY received_at) AS pause
+    SELECT
+        *,
+        epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY city_id ORDER BY received_at) AS pause
     FROM $valid_messages
 ),
 numbered AS (

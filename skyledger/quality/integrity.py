@@ -69,8 +69,9 @@ def reconcile(lake: DataFrame, facts: DataFrame, zone: str = DEFAULT_ZONE, run_h
 
 def audit_aggregates(facts: DataFrame, aggregates: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """For each city day with facts, whether its stored aggregate is missing, stale or right."""
+    mean = f"CAST({exact_mean('temperature_celsius')} AS decimal(4, 1))"
     actual = facts.groupBy("city_id", *named(aggregate_date=local_date("observed_at", zone))).agg(
-        *named(fact_count="count(*)", fact_avg_temperature=f"CAST({exact_mean('temperature_celsius')} AS decimal(4, 1))")
+        *named(fact_count="count(*)", fact_avg_temperature=mean)
     )
     stored = aggregates.select(
         *AGGREGATES.key, *named(stored_count="measurement_count", stored_avg_temperature="avg_temperature")

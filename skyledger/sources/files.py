@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -31,10 +34,13 @@ class Folder:
         """Whether anything is at that relative path."""
         return self._files.exists(self._to_path(f"{self.path}/{name}"))
 
+    def holds_any(self, prefix: str) -> bool:
+        """Whether a name one level down starts with `prefix`."""
+        return len(self._matching(prefix)) > 0
+
     def names(self, prefix: str) -> list[str]:
         """The sorted names that start with `prefix`, one level down."""
-        found = self._files.globStatus(self._to_path(f"{self.path}/{prefix}*")) or []
-        return sorted(status.getPath().getName() for status in found)
+        return sorted(status.getPath().getName() for status in self._matching(prefix))
 
     def create(self) -> None:
         """Make the folder unless it exists."""
@@ -58,6 +64,9 @@ class Folder:
         self._require_own()
         self._files.deleteOnExit(self._path)
 
+    def _matching(self, prefix: str) -> Sequence[Any]:
+        return self._files.globStatus(self._to_path(f"{self.path}/{prefix}*")) or []
+
     def _require_own(self) -> None:
         if not self._made_here:
             raise PermissionError(f"{self.path} was not created by this run")

@@ -60,9 +60,20 @@ def read_lake(spark: SparkSession, path: str, days: Days | None = None, shape: S
 
 def stream_lake(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a lake as a stream, file by file as they are committed."""
+    # Spark learns the columns behind the folders just once, when a stream is defined.
+    if stored_layout(spark, path) is None:
+        raise ValueError(f"{path} holds no date folder yet")
     return _with_exact_names(stream_parquet(spark, path, {**LAKE_ROW, "exact_city_name": "string"}), LAKE_ROW)
 
 
+def stored_layout(spark: SparkSession, path: str) -> tuple[str, ...] | None:
+    """The layout of a lake, which every append must follow, or None while the lake is empty."""
+    dated = Folder(spark, path).names("local_date=")
+    if not dated:
+        return None
+    return BY_DATE_AND_CITY if Folder(spark, f"{path}/{dated[0]}").holds_any("city_name=") else BY_DATE
+
+
 def _with_exact_names(rows: DataFrame, shape: Shape) -> DataFrame:
     exact_name = "coalesce(exact_city_name, city_name) AS city_name"
     return rows.selectExpr(*(exact_name if name == "city_name" else name for name in shape))

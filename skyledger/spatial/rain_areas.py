@@ -41,12 +41,21 @@ def rain_systems(lake: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOU
         .select(
             "place",
             "hour",
-            *named(node=f"first(node) {in_spell}", starts=f"lag(hour) {in_spell} IS NULL", ends=f"lead(hour) {in_spell} IS NULL"),
+            *named(
+                node=f"first(node) {in_spell}",
+                starts=f"lag(hour) {in_spell} IS NULL",
+                ends=f"lead(hour) {in_spell} IS NULL",
+            ),
         )
     )
     reach = hours.select(*named(other_place="place", other="node", hour="explode(sequence(hour, hour + int(ends)))"))
-    links = hours.where("starts").join(neighbouring_places(cities, radius_km), "place").join(reach, ["other_place", "hour"])
-    systems = hours.join(connected_components(links.select("node", "other")), "node", "left").select(
+    links = (
+        hours.where("starts")
+        .join(neighbouring_places(cities, radius_km), "place")
+        .join(reach, ["other_place", "hour"])
+        .select("node", "other")
+    )
+    systems = hours.join(connected_components(links), "node", "left").select(
         "place", "hour", *named(system="coalesce(component, node)")
     )
     return (

@@ -32,10 +32,11 @@ def track_rain(
     """
     scratch = Scratch(lake.sparkSession)
     cells = scratch.keep(wet_cells(lake, cities))
-    spots = scratch.keep(
-        cells.groupBy("place", "hour", "point").agg(*named(node="min(node)", cities="count(*)", peak="max(peak_rain_1h)"))
+    per_spot = named(node="min(node)", cities="count(*)", peak="max(peak_rain_1h)")
+    spots = scratch.keep(cells.groupBy("place", "hour", "point").agg(*per_spot))
+    earlier = spots.selectExpr(
+        "place AS other_place", "node AS other", "posexplode(array(hour, hour + 1)) AS (age, hour)"
     )
-    earlier = spots.selectExpr("place AS other_place", "node AS other", "posexplode(array(hour, hour + 1)) AS (age, hour)")
     touches = scratch.keep(
         spots.join(neighbouring_places(cities, radius_km), "place")
         .join(earlier, ["other_place", "hour"])
@@ -109,22 +110,19 @@ def _with_motion(areas: DataFrame) -> DataFrame:
         areas.select("*", *named(track_id=f"first(first_node) OVER ({by_hour})", velocity=f"struct({velocity})"))
         .select("*", *named(east_kmh=eastward("velocity", "point"), north_kmh=northward("velocity", "point")))
         .select("*", *named(speed_kmh="hypot(east_kmh, north_kmh)"))
-        .drop("track", "middle", "velocity")
+        .drop("track", "middle")
     )
 
 
-def _cities_ahead(areas: DataFrame, cities: DataFrame, margin_km: float, reach_km: float, horizon_hours: int) -> DataFrame:
+def _cities_ahead(
+    areas: DataFrame, cities: DataFrame, margin_km: float, reach_km: float, horizon_hours: int
+) -> DataFrame:
     targets = located(cities).selectExpr("city_id", "point AS other_point")
-    east_km, north_km = eastward("other_point", "point"), northward("other_point", "point")
+    onto_course = " + ".join(f"(other_point.{axis} - point.{axis}) * velocity.{axis}" for axis in AXES)
     return (
         within(areas.where(f"speed_kmh >= {_STANDING_BELOW_KMH}"), targets, reach_km)
-        .select(
-            "*",
-            *named(
-                along_km=f"try_divide({east_km} * east_kmh + {north_km} * north_kmh, speed_kmh)",
-                aside_km=f"try_divide(abs({east_km} * north_kmh - {north_km} * east_kmh), speed_kmh)",
-            ),
-        )
+        .select("*", *named(along_km=f"try_divide({onto_course}, speed_kmh)"))
+        .select("*", *named(aside_km="sqrt(greatest(pow(distance_km, 2) - pow(along_km, 2), 0))"))
         .select("*", *named(hours_away="try_divide(greatest(along_km - extent_km, 0), speed_kmh)"))
         .where(f"along_km > 0 AND aside_km <= extent_km + {margin_km} AND hours_away <= {horizon_hours}")
         # An area stands for the middle of its hour, and a city that stayed dry is reached after that hour.

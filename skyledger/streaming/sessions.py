@@ -45,7 +45,7 @@ class ReportingSessions:
         """
         sessions = self._spark.read.schema(ddl(_SESSION)).parquet(self._path)
         checkpoint = self._settings.checkpoint_of("sessions")
-        if Folder(self._spark, f"{checkpoint}/commits").names("[0-9]"):
+        if Folder(self._spark, f"{checkpoint}/commits").holds_any("[0-9]"):
             state = self._spark.read.format("statestore").load(checkpoint)
             sessions = sessions.union(state.select("value.*").drop("session_window"))
         silent_before = sessions.selectExpr(shifted("max(session_end)", -self._pause_seconds)).scalar()
