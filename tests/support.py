@@ -1,4 +1,4 @@
-"""Comparing results with SQL, and with each other."""
+"""Reading results, and comparing them with SQL and with each other."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -18,6 +19,23 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def records(rows: DataFrame) -> list[dict]:
+    """The rows as dictionaries, with timestamps that know their zone."""
+    return rows.toArrow().to_pylist()
+
+
+def listed(rows: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or sorted tuples of several. Nulls come first."""
+    tuples = [tuple(record.values()) for record in records(rows.selectExpr(*columns))]
+    tuples.sort(key=lambda values: [(value is not None, value) for value in values])
+    return tuples if len(columns) > 1 else [value for (value,) in tuples]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles may differ in their last digits."""
     assert _types(actual) == _types(expected), set(_types(actual).items()) ^ set(_types(expected).items())
