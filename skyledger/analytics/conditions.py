@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.clock import HOUR, MICROS, micros_between
 from skyledger.functions.columns import named, quoted
 from skyledger.functions.text import folded
-from skyledger.lake.readings import CITY_DAY, readings, values, with_previous
+from skyledger.lake.readings import CITY_DAY, readings, values, with_lookback
 
 NAMED_CONDITIONS = ("clear", "clouds", "mist", "drizzle", "rain", "thunderstorm", "snow", "unknown")
 
@@ -17,8 +17,9 @@ def transitions(lake: DataFrame, max_pause_seconds: int = 3 * HOUR) -> DataFrame
     series = readings(lake, "weather_condition").select(
         "city_id", "observed_at", *named(to_condition=folded("weather_condition"))
     )
+    before = {"before_at": "lag(observed_at) OVER ({})", "from_condition": "lag(to_condition) OVER ({})"}
     return (
-        with_previous(series, before_at="observed_at", from_condition="to_condition")
+        with_lookback(series, max_pause_seconds, **before)
         .where(f"{micros_between('before_at', 'observed_at')} <= {max_pause_seconds * MICROS}")
         .groupBy("city_id", "from_condition", "to_condition")
         .agg(*named(transitions="count(*)"))

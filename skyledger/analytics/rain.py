@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.clock import DEFAULT_ZONE, HOUR, MICROS, day_start, local_date, micros_between, shifted
 from skyledger.functions.columns import named
-from skyledger.lake.readings import CITY_DAY, readings, with_previous
+from skyledger.lake.readings import CITY_DAY, readings, with_lookback
 from skyledger.operators.sequences import runs
 
 
@@ -20,7 +20,7 @@ def daily_rainfall(lake: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     before_split, after_split = micros_between("start", "split"), micros_between("split", "observed_at")
     hours = f"(micros / {HOUR * MICROS})"
     return (
-        with_previous(readings(lake, "rain_1h_mm"), before_at="observed_at")
+        with_lookback(readings(lake, "rain_1h_mm"), HOUR, before_at="lag(observed_at) OVER ({})")
         .select("*", *named(start=start, day=day, split=f"greatest({start}, {day_start(day, zone)})"))
         .selectExpr("*", f"stack(2, date_sub(day, 1), {before_split}, day, {after_split}) AS (local_date, micros)")
         .where("micros > 0")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.clock import DAY, HOUR, MICROS, micros_between, period_number, shifted
+from skyledger.functions.clock import DAY, HOUR, MICROS, micros_between, period_number
 from skyledger.functions.columns import named
 from skyledger.functions.numbers import finite
-from skyledger.lake.readings import readings, with_previous
+from skyledger.lake.readings import readings, with_lookback, with_previous
 from skyledger.operators.sequences import with_trailing
 
 
@@ -65,20 +65,12 @@ def rolling_statistics(lake: DataFrame, window_seconds: int = DAY) -> DataFrame:
 
 def pressure_tendency(lake: DataFrame, lag_seconds: int = 3 * HOUR, longest_lag_seconds: int = 4 * HOUR) -> DataFrame:
     """At every reading, the pressure change since the latest reading that is between the two lags older."""
-    own_day = period_number("observed_at", DAY)
-    last_day_served = period_number(shifted("observed_at", longest_lag_seconds), DAY)
-    latest_old_enough = f"""
-        last(struct(observed_at, pressure_hpa)) OVER (
-            PARTITION BY city_id, day ORDER BY unix_micros(observed_at)
-            RANGE BETWEEN UNBOUNDED PRECEDING AND {lag_seconds * MICROS} PRECEDING
-        )"""
+    old_enough = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {lag_seconds * MICROS} PRECEDING"
+    latest = f"last(struct(observed_at, pressure_hpa)) OVER ({{}} {old_enough})"
     recent_enough = f"{micros_between('latest.observed_at', 'observed_at')} <= {longest_lag_seconds * MICROS}"
+    series = readings(lake, "pressure_hpa").where("pressure_hpa IS NOT NULL")
     return (
-        readings(lake, "pressure_hpa")
-        .where("pressure_hpa IS NOT NULL")
-        .select("*", *named(day=f"explode(sequence({own_day}, {last_day_served}))"))
-        .select("*", *named(latest=latest_old_enough))
-        .where(f"day = {own_day}")
+        with_lookback(series, longest_lag_seconds, latest=latest)
         .select("*", *named(partner=f"if({recent_enough}, latest, NULL)"))
         .selectExpr(
             "city_id",

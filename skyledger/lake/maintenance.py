@@ -49,11 +49,13 @@ def replay(messages: DataFrame, lake_path: str, quarantine: Quarantine, zone: st
     """
     spark = messages.sparkSession
     lake = read_lake(spark, lake_path)
+    # Both this filter and that on time below let Parquet skip most of the lake by its statistics.
+    replayed_before = lake.where(f"row_id > {_ABOVE_MESSAGE_IDS}")
     with Scratch(spark) as scratch:
         cleaned, last_row_id, _ = side_by_side(
             spark,
             lambda: scratch.keep(observations.clean(messages, zone)),
-            lambda: single_value(lake, f"greatest(max(row_id), {_ABOVE_MESSAGE_IDS})"),
+            lambda: single_value(replayed_before, f"greatest(max(row_id), {_ABOVE_MESSAGE_IDS})"),
             lambda: quarantine.add("replayed_messages", unstorable(messages)),
         )
         stored = lake.where(days_of(cleaned, "local_date").hold_instant("observed_at", zone))

@@ -1,4 +1,8 @@
-"""The two views of the lake that reports start from."""
+"""The two views of the lake that reports start from, and looking back along a city's readings.
+
+Observation times are whole seconds, so however often a city is polled, its day has at most 86,400 readings.
+That is the most that the ordered work here puts into one task.
+"""
 
 from __future__ import annotations
 
@@ -31,3 +35,8 @@ def with_previous(series: DataFrame, **expressions: str) -> DataFrame:
     """Add each expression's latest non-null value among the city's earlier readings, a day per task."""
     day = period_number("observed_at", DAY)
     return sequences.with_previous(series, ["city_id"], "observed_at", day, **expressions)
+
+
+def with_lookback(series: DataFrame, seconds: int, **windows: str) -> DataFrame:
+    """Add window functions over the city's readings, for which only the past `seconds` matter."""
+    return sequences.with_lookback(series, ["city_id"], "observed_at", seconds, **windows)

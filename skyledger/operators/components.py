@@ -66,11 +66,13 @@ def _task_merger() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while received := list(islice(batches, _BATCHES_AT_ONCE)):
             node, other, lot, other_lot = (column.to_numpy() for column in pa.Table.from_batches(received).columns)
+            # Renumber the nodes from 0 in the order of their lots.
             ids, seen_at, index = np.unique(np.r_[node, other], return_index=True, return_inverse=True)
             by_lot = np.argsort(np.r_[lot, other_lot][seen_at])
             ids = ids[by_lot]
             left, right = np.split(np.argsort(by_lot)[index], 2)
 
+            # Hang the greater root of each link under the lesser, and shorten the paths, until all links agree.
             root = np.arange(len(ids))
             while (root[left] != root[right]).any():
                 np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))

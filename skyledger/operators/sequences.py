@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.clock import DAY, MICROS, micros_between, period_number
+from skyledger.functions.clock import DAY, MICROS, micros_between, period_number, shifted
 from skyledger.functions.columns import named
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -47,6 +47,22 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: str, block: str,
     )
 
 
+def with_lookback(rows: DataFrame, keys: Sequence[str], time: str, seconds: int, **windows: str) -> DataFrame:
+    """Add window functions, such as "lag(speed) OVER ({})", for which only the past `seconds` matter.
+
+    `{}` stands for the key's rows in the order of `time`, in microseconds. Each day is given copies of the
+    rows just before it, so this takes a single shuffle. Older rows may be seen, but need not be.
+    """
+    own_day, last_day_served = period_number(time, DAY), period_number(shifted(time, seconds), DAY)
+    in_day = f"PARTITION BY {', '.join(keys)}, _day ORDER BY unix_micros({time})"
+    return (
+        rows.select("*", *named(_day=f"explode(sequence({own_day}, {last_day_served}))"))
+        .select("*", *named(**{name: window.format(in_day) for name, window in windows.items()}))
+        .where(f"_day = {own_day}")
+        .drop("_day")
+    )
+
+
 def runs(
     rows: DataFrame,
     keys: Sequence[str],

@@ -14,6 +14,9 @@ from skyledger.scratch import materialize
 BROADCAST_ROWS_SETTING = "spark.skyledger.broadcastRows"
 BROADCAST_ROWS = 500_000
 
+# With fewer hash buckets, a handful of dates would collide and could not be merged into even tasks.
+_LEAST_BUCKETS = 64
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks after a shuffle, before Spark merges small ones."""
@@ -58,6 +61,11 @@ def salted_join(
     return split.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def rebalanced(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring each key's rows together for writing. Adaptive execution merges small keys and splits large ones."""
+    return rows.hint("rebalance", max(shuffle_width(rows), _LEAST_BUCKETS), *keys)
+
+
 def on_all_cores(rows: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out by `keys` ahead of costly work on each, if `scan`, their files, would leave cores idle.
 

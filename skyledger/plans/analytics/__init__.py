@@ -10,112 +10,191 @@ from skyledger.sources.tables import DataFolder
 
 
 def hourly_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's temperature at every full hour, interpolated over short pauses only."""
+    """Each city's temperature at every full hour, interpolated over short pauses only.
+
+    Charts and models want a regular series. A pause of more than six hours is left as a gap rather than bridged
+    with invented values, and `origin` tells the cases apart.
+    """
     return series.hourly_temperatures(DataFolder(spark, data_dir).lake())
 
 
 def rolling_day_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At every reading, the temperatures and strongest gust of the past 24 hours."""
+    """At every reading, the temperatures and strongest gust of the past 24 hours.
+
+    Unlike daily figures, these do not start afresh at midnight. A reading exactly 24 hours old no longer counts.
+    """
     return series.rolling_statistics(DataFolder(spark, data_dir).lake())
 
 
 def pressure_tendency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three-hour pressure change at every reading."""
+    """The three-hour pressure change at every reading.
+
+    A steep fall announces a storm. Readings are irregular, so each is compared with the latest that is three to
+    four hours older, and the change is null if there is none.
+    """
     return series.pressure_tendency(DataFolder(spark, data_dir).lake())
 
 
 def time_weighted_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily rainfall in which overlapping one-hour readings count once."""
+    """Daily rainfall in which overlapping one-hour readings count once.
+
+    Each reading gives the rain of the past hour, so for a city that reports every ten minutes their plain sum is
+    six times too high. covered_seconds says how much of the day is known.
+    """
     return rain.daily_rainfall(DataFolder(spark, data_dir).lake())
 
 
 def rain_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells of continuous rain, with their length and peak."""
+    """Spells of continuous rain, with their length and peak.
+
+    A dry reading ends a spell, and so does a silence of more than two hours. Daily totals cannot tell one downpour
+    from scattered showers; this can.
+    """
     return rain.episodes(DataFolder(spark, data_dir).lake())
 
 
 def condition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each city's condition changes from one reading to the next."""
+    """How each city's condition changes from one reading to the next.
+
+    The probabilities say how lasting each condition is and what tends to follow it. Readings more than three hours
+    apart are not compared.
+    """
     return conditions.transitions(DataFolder(spark, data_dir).lake())
 
 
 def daily_condition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each condition was reported per city and day, and which prevailed."""
+    """How often each condition was reported per city and day, and which prevailed.
+
+    The daily aggregates are all numbers; this gives the day its one-word description. Unknown never prevails.
+    """
     return conditions.daily_mix(DataFolder(spark, data_dir).lake())
 
 
 def daily_wind_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean wind per city and day, as a vector."""
+    """The mean wind per city and day, as a vector.
+
+    The plain mean of 350 and 10 degrees is south, though both winds are from the north. Calm rows have no direction
+    and are left out.
+    """
     return wind.daily_vector(DataFolder(spark, data_dir).lake())
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's wind by compass sector and speed class."""
+    """Each city's wind by compass sector and speed class.
+
+    These are the shares from which a wind rose is drawn, with eight sectors and classes from calm to gale.
+    """
     return wind.rose(DataFolder(spark, data_dir).lake())
 
 
 def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's typical day, by the hour on its own clock."""
+    """Each city's typical day, by the hour on its own clock.
+
+    Going by each row's own UTC offset makes noon in one city comparable with noon in any other.
+    """
     return daytime.diurnal_profile(DataFolder(spark, data_dir).lake())
 
 
 def day_night_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daylight against night temperatures per city and day."""
+    """Daylight against night temperatures per city and day.
+
+    Each row's own sunrise and sunset decide, so the split holds at every latitude and season.
+    """
     return daytime.day_night_contrast(DataFolder(spark, data_dir).lake())
 
 
 def country_day_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dashboard summary by country and date, with subtotals and a grand total."""
+    """A dashboard summary by country and date, with subtotals and a grand total.
+
+    rollup_level says which of the four a row is. Country codes are compared without case and spaces, and missing
+    ones are gathered under ??.
+    """
     return overview.country_day_rollup(DataFolder(spark, data_dir).lake())
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the main measures per country."""
+    """Estimated percentiles of the main measures per country.
+
+    They serve to set alert thresholds and chart scales, for which one pass in bounded memory is worth more than the
+    last digit.
+    """
     return overview.measure_quantiles(DataFolder(spark, data_dir).lake())
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day, and estimate distinct cities and observations from the stored sketches."""
+    """Store a sketch per day, and estimate distinct cities and observations from the stored sketches.
+
+    Distinct counts cannot be added up, but their sketches can be merged. So weeks and the total never read the lake
+    again.
+    """
     sketches = overview.daily_sketches(DataFolder(spark, data_dir).lake())
     return overview.distinct_counts(Workspace(spark, "sketches").save(sketches))
 
 
 def approx_busiest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cities that dominate each day's volume."""
+    """The cities that dominate each day's volume.
+
+    A city with half a percent of a day's rows hints at runaway polling, and makes an oversized folder. Its rows are
+    estimated in bounded memory.
+    """
     return overview.busiest_cities(DataFolder(spark, data_dir).lake())
 
 
 def monthly_climate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily aggregates rolled up to months."""
+    """Daily aggregates rolled up to months.
+
+    Days weigh by their number of measurements, so the means are those of the facts without reading them.
+    """
     return climate.monthly_summary(DataFolder(spark, data_dir).aggregates())
 
 
 def daily_extreme_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten hottest, coldest and gustiest cities."""
+    """Each day's ten hottest, coldest and gustiest cities.
+
+    It is the day's league table. Places are not shared: of equal cities the lower id comes first.
+    """
     data = DataFolder(spark, data_dir)
     return climate.extreme_cities(data.aggregates(), data.cities())
 
 
 def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of days that are unusually hot for their own city."""
+    """Runs of days that are unusually hot for their own city.
+
+    No fixed temperature suits every climate. A wave is three or more dates in a row on which a city reaches the
+    90th percentile of its daily maxima.
+    """
     return climate.heat_waves(DataFolder(spark, data_dir).aggregates())
 
 
 def record_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a city broke its own record for heat or gusts."""
+    """The days on which a city broke its own record for heat or gusts.
+
+    Records count only after thirty days of history, since at the start nearly every day would set one.
+    """
     return climate.record_days(DataFolder(spark, data_dir).aggregates())
 
 
 def cumulative_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heating and cooling degree days, with year-to-date totals."""
+    """Heating and cooling degree days, with year-to-date totals.
+
+    They measure how far a day's mean lies below or above 18 degrees, which energy demand follows closely.
+    """
     return climate.degree_days(DataFolder(spark, data_dir).aggregates())
 
 
 def daily_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's mean temperature against its city's previous thirty days."""
+    """Each day's mean temperature against its city's previous thirty days.
+
+    The z_score makes steady and changeable climates comparable. A day with fewer than fifteen days behind it is not
+    judged.
+    """
     return climate.temperature_anomalies(DataFolder(spark, data_dir).aggregates())
 
 
 def temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warming or cooling trend of every city."""
+    """The warming or cooling trend of every city.
+
+    It is the straight line through the daily means, with r_squared to say how much of their variation that
+    explains.
+    """
     return climate.temperature_trends(DataFolder(spark, data_dir).aggregates())

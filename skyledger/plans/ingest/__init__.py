@@ -12,12 +12,20 @@ from skyledger.sources.tables import DataFolder
 
 
 def site_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The site list with typed coordinates, marking the entries that cannot be polled."""
+    """The site list with typed coordinates, marking the entries that cannot be polled.
+
+    The list is typed by hand, so this is run before a collector trusts it. Equal entries are merged and counted,
+    and each gets the status ok, no_name, bad_number, out_of_range or conflict.
+    """
     return sites.dimension(DataFolder(spark, data_dir).sites())
 
 
 def publish_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every successful response as a stamped JSON message, and read the messages back."""
+    """Publish every successful response as a stamped JSON message, and read the messages back.
+
+    This is the collector's last step, with a folder in the broker's place. Failed requests send nothing. The city,
+    time, name and stamp in the result are parsed from what was written, which shows that consumers can read it.
+    """
     topic = MessageFolder(Workspace(spark, "publish").output)
     collector.publish(DataFolder(spark, data_dir).responses(), topic)
     sent = documents.from_json("payload", {"id": "bigint", "dt": "bigint", "name": "string", "timestamp": "string"})
@@ -29,22 +37,37 @@ def publish_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every declared field of every message with its type. Unreadable messages stay, with null fields."""
+    """Every declared field of every message with its type. Unreadable messages stay, with null fields.
+
+    Values are as they were sent, in Kelvin and epoch seconds, which makes this the place to look when a lake row
+    seems wrong. Of the weather list there are its length and its first entry.
+    """
     return documents.parse(DataFolder(spark, data_dir).messages().select("message_id", "payload")).drop("payload")
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the invalid messages aside, and list them with their reason."""
+    """Set the invalid messages aside, and list them with their reason.
+
+    Left in the stream, they would reach the lake as rows without city or time. The quarantine keeps the payloads
+    untouched, so that they can be examined and sent again; the result gives only their size.
+    """
     quarantine = Workspace(spark, "quarantine").quarantine
     quarantine.add("messages", messages.invalid(DataFolder(spark, data_dir).messages()))
     return quarantine.read(spark, "messages").selectExpr("* EXCEPT (payload)", "length(payload) AS payload_bytes")
 
 
 def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The responses in the lake's columns and units, with missing values left missing."""
+    """The responses in the lake's columns and units, with missing values left missing.
+
+    It shows what the service really answered, before the lake's zeros hide the gaps. There is a row for each
+    response with a body, whatever its status and even without city or time.
+    """
     return observations.from_responses(DataFolder(spark, data_dir).responses())
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic cleaned in batch by the stream's rules, with the message that each observation came from."""
+    """The topic cleaned in batch by the stream's rules, with the message that each observation came from.
+
+    No message is too late here, so this is what the lake would hold had the watermark dropped nothing.
+    """
     return observations.clean(DataFolder(spark, data_dir).messages()).selectExpr("message_id", *OBSERVATION)

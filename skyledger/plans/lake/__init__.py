@@ -15,14 +15,21 @@ from skyledger.warehouse.daily import latest_first
 
 
 def lake_day_latest_first(spark: SparkSession, data_dir: str, run_date: date = date(2024, 6, 9)) -> DataFrame:
-    """Lay the lake out by date, read one date's folder and list its measurements newest first."""
+    """Lay the lake out by date, read one date's folder and list its measurements newest first.
+
+    This is the day as the daily load finds it, repeats included. Rows of equal time keep the order of appending.
+    """
     work = Workspace(spark, "lake-day")
     write_lake(DataFolder(spark, data_dir).lake(), work.lake)
     return latest_first(read_lake(spark, work.lake, Days(run_date, run_date)))
 
 
 def replay_messages_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the retained topic into a copy of the lake, and return the observations that this recovers."""
+    """Merge the retained topic into a copy of the lake, and return the observations that this recovers.
+
+    It makes good what the stream dropped as late, or never saw because it started at the newest offset. Rows that
+    the lake has are left alone, so it is safe to run again.
+    """
     data, work = DataFolder(spark, data_dir), Workspace(spark, "replay")
     write_lake(data.lake(), work.lake)
     last_row_id = maintenance.replay(data.messages(), work.lake, work.quarantine)
@@ -30,14 +37,22 @@ def replay_messages_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the lake without repeats and keyless rows, and report what each city day kept and lost."""
+    """Rewrite the lake without repeats and keyless rows, and report what each city day kept and lost.
+
+    Streaming leaves a small file per city and batch, which slows down every reader. The new lake has a few large
+    files per date.
+    """
     lake, work = DataFolder(spark, data_dir).lake(), Workspace(spark, "compact")
     maintenance.compact(lake, work.lake, work.quarantine)
     return maintenance.compaction_report(lake, read_lake(spark, work.lake))
 
 
 def expire_lake_to_hourly(spark: SparkSession, data_dir: str, keep_from: date = date(2024, 6, 3)) -> DataFrame:
-    """Replace the readings before a date by hourly summaries, and return those."""
+    """Replace the readings before a date by hourly summaries, and return those.
+
+    Old weather is rarely needed by the minute, so this keeps the lake from growing at full rate for ever. Rows from
+    `keep_from` on stay as they are.
+    """
     work = Workspace(spark, "expire")
     maintenance.expire(DataFolder(spark, data_dir).lake(), keep_from, work.output, work.lake, work.quarantine)
     return read_lake(spark, work.output, shape=maintenance.HOURLY_SUMMARY).drop("local_date")

@@ -11,25 +11,44 @@ from skyledger.sources.tables import DataFolder
 
 
 def forecast_next_day_temperature(spark: SparkSession, data_dir: str, test_from: date = date(2024, 4, 24)) -> DataFrame:
-    """Each city's mean temperature, predicted one day ahead."""
+    """Each city's mean temperature, predicted one day ahead.
+
+    The model learns before `test_from`, and the result holds the later days with the true value and the day
+    before's, which is the guess to beat.
+    """
     return temperature_forecast.backtest(DataFolder(spark, data_dir).aggregates(), test_from).predictions
 
 
 def predict_rain_next_hour(spark: SparkSession, data_dir: str, test_from: date = date(2024, 6, 3)) -> DataFrame:
-    """The probability that it rains in a city in the next hour."""
+    """The probability that it rains in a city in the next hour.
+
+    It is learned before `test_from` from an hour's rain, cloud and humidity and their change. The result holds the
+    later hours with what really followed.
+    """
     return rain_forecast.backtest(DataFolder(spark, data_dir).lake(), test_from).predictions
 
 
 def impute_feels_like(spark: SparkSession, data_dir: str, test_from: date = date(2024, 6, 3)) -> DataFrame:
-    """Feels-like temperatures learned from the other measures."""
+    """Feels-like temperatures learned from the other measures.
+
+    The warehouse rejects a row without this value, however good the rest. The result holds those rows, and the
+    later ones on which the estimate is scored.
+    """
     return feels_like.impute(DataFolder(spark, data_dir).lake(), test_from).predictions
 
 
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cities grouped into four climate types."""
+    """Cities grouped into four climate types.
+
+    Cities of one type can share thresholds and models. The types come from long-run temperature, humidity, pressure
+    and wind, which weigh the same.
+    """
     return climate_types.climate_types(DataFolder(spark, data_dir).aggregates()).cities
 
 
 def detect_faulty_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fault score for every city day, from how well its measures fit together."""
+    """A fault score for every city day, from how well its measures fit together.
+
+    It finds faults that pass every range check. main_signal names the measure to look at first.
+    """
     return faulty_feeds.score_city_days(DataFolder(spark, data_dir).lake())

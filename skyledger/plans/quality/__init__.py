@@ -9,74 +9,126 @@ from skyledger.sources.tables import DataFolder
 
 
 def site_poll_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed polls and successful retries per site."""
+    """Failed polls and successful retries per site.
+
+    It shows which sites are flaky or rate-limited and whether one retry is enough, and also which are listed but
+    never polled, or polled but not listed.
+    """
     data = DataFolder(spark, data_dir)
     return feed.poll_reliability(data.sites(), data.responses())
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lost messages, as gaps in each topic partition's offsets."""
+    """Lost messages, as gaps in each topic partition's offsets.
+
+    The stream is set to carry on over missing offsets, so this is the only place where the loss shows. Each gap
+    comes with the arrival times on either side.
+    """
     return feed.offset_gaps(DataFolder(spark, data_dir).topic.scan(spark))
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that occur in the messages, declared or not."""
+    """The fields and JSON types that occur in the messages, declared or not.
+
+    The parser drops unknown fields and nulls wrongly typed ones without a word. Here such a change of the service
+    shows, with the time when it began.
+    """
     return drift.schema_drift(DataFolder(spark, data_dir).messages())
 
 
 def repeated_poll_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated and revised observations per city."""
+    """Repeated and revised observations per city.
+
+    A high repeat_share means that a city is polled needlessly often. revised_observations counts where keeping the
+    first copy discards a different temperature.
+    """
     return feed.repeated_polls(DataFolder(spark, data_dir).messages())
 
 
 def ingest_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late observations first arrive, hour by hour."""
+    """How late observations first arrive, hour by hour.
+
+    Exact percentiles of the delay, and the number of observations beyond ten minutes, tell whether the watermark is
+    long enough. Negative delays expose clocks that run ahead.
+    """
     return feed.delay_by_hour(DataFolder(spark, data_dir).messages())
 
 
 def zero_fill_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How filling missing values with zero distorts daily temperature and humidity."""
+    """How filling missing values with zero distorts daily temperature and humidity.
+
+    In the lake a filled zero looks like a measured one, so this goes back to the messages and computes each city
+    day both ways.
+    """
     return feed.fill_bias(DataFolder(spark, data_dir).messages())
 
 
 def lake_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, zeros, range and spread of each measure per day."""
+    """Nulls, zeros, range and spread of each measure per day.
+
+    Read from day to day, it shows a field that stops arriving or starts to carry impossible values.
+    """
     return sensors.column_profile(DataFolder(spark, data_dir).lake())
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outages: spans in which a city stayed silent far longer than it usually does."""
+    """Outages: spans in which a city stayed silent far longer than it usually does.
+
+    Cities report at very different rates, so each is held to its own: a gap exceeds three times its median step,
+    and also ten minutes.
+    """
     return sensors.reporting_gaps(DataFolder(spark, data_dir).lake())
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches in which a city keeps reporting the very same values."""
+    """Stretches in which a city keeps reporting the very same values.
+
+    Real weather does not hold temperature, pressure, humidity and wind still for four readings and three hours, so
+    these point to a frozen instrument or a cached answer.
+    """
     return sensors.stuck_runs(DataFolder(spark, data_dir).lake())
 
 
 def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spikes and filled zeros: temperatures far from the rest of their city's day."""
+    """Spikes and filled zeros: temperatures far from the rest of their city's day.
+
+    Far means over five median absolute deviations, and over five degrees. Unlike a mean and a standard deviation,
+    these are not dragged along by the very values they are to find.
+    """
     return sensors.temperature_outliers(DataFolder(spark, data_dir).lake())
 
 
 def city_identity_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct names and positions of each city id."""
+    """The distinct names and positions of each city id.
+
+    The dimension has room for one per id. key_conflict marks the ids for which a load has to choose.
+    """
     return integrity.identity_variants(DataFolder(spark, data_dir).lake())
 
 
 def orphan_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's cities that are missing from the dimension."""
+    """The lake's cities that are missing from the dimension.
+
+    Their facts would break the foreign key, so this says how much data waits for each of them, and since when.
+    """
     data = DataFolder(spark, data_dir)
     return integrity.orphans(data.lake(), data.cities())
 
 
 def reconcile_lake_and_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations that never reached the warehouse, exist only there, or were stored twice."""
+    """Observations that never reached the warehouse, exist only there, or were stored twice.
+
+    Counted per city and day, they tell whether a backfill or a repair is due.
+    """
     data = DataFolder(spark, data_dir)
     return integrity.reconcile(data.lake(), data.measurements())
 
 
 def audit_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored aggregates checked against the facts beneath them."""
+    """Stored aggregates checked against the facts beneath them.
+
+    Each city day with facts is marked missing, count_differs, temperature_differs or ok, which tells whether a
+    rebuild is due.
+    """
     data = DataFolder(spark, data_dir)
     return integrity.audit_aggregates(data.measurements(), data.aggregates())

@@ -9,47 +9,77 @@ from skyledger.spatial import places, rain_areas, rain_tracks, temperatures
 
 
 def nearest_city_for_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest known city for every usable site."""
+    """The nearest known city for every usable site.
+
+    This takes the place of a remote geocoding service. distance_km shows the sites that are near no city at all.
+    """
     data = DataFolder(spark, data_dir)
     return places.nearest_cities(data.sites(), data.cities())
 
 
 def merge_nearby_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City ids that stand for one place, with one id chosen per group."""
+    """City ids that stand for one place, with one id chosen per group.
+
+    The service sometimes knows a place under several ids. Cities belong together if steps of at most 3 km lead from
+    one to the other.
+    """
     return places.merge_cities(DataFolder(spark, data_dir).cities())
 
 
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's daily temperature against that of nearby cities, to expose drifting instruments."""
+    """Each city's daily temperature against that of nearby cities, to expose drifting instruments.
+
+    A drift looks plausible by itself. A day is suspect if its median is over three degrees from that of at least
+    three cities within 50 km.
+    """
     data = DataFolder(spark, data_dir)
     return temperatures.neighbour_check(data.lake(), data.cities())
 
 
 def daily_temperature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily temperatures interpolated onto a quarter-degree grid."""
+    """Daily temperatures interpolated onto a quarter-degree grid.
+
+    Maps need values at regular points. Each takes the cities within 50 km, the nearer the more, and a point without
+    any is left out.
+    """
     data = DataFolder(spark, data_dir)
     return temperatures.daily_grid(data.aggregates(), data.cities())
 
 
 def neighbour_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely the temperatures of nearby cities move together."""
+    """How closely the temperatures of nearby cities move together.
+
+    Of two cities that agree closely, one can stand in for the other or need not be polled. They must lie within 100
+    km and have thirty days in common.
+    """
     data = DataFolder(spark, data_dir)
     return temperatures.neighbour_correlation(data.aggregates(), data.cities())
 
 
 def fill_missing_city_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holes in the daily temperature history, filled from neighbouring cities."""
+    """Holes in the daily temperature history, filled from neighbouring cities.
+
+    Long-run statistics want unbroken series. The higher its fill_round, the further an estimate is from anything
+    measured.
+    """
     data = DataFolder(spark, data_dir)
     return temperatures.fill_missing_days(data.aggregates(), data.cities())
 
 
 def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connected systems of rain, with their extent and duration."""
+    """Connected systems of rain, with their extent and duration.
+
+    One front wets many cities over many hours. Wet hours within 50 km and an hour of each other are joined, so that
+    it counts once.
+    """
     data = DataFolder(spark, data_dir)
     return rain_areas.rain_systems(data.lake(), data.cities())
 
 
 def track_rain_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rain areas hour by hour, with heading, speed and arrival times at the cities ahead."""
+    """Rain areas hour by hour, with heading, speed and arrival times at the cities ahead.
+
+    It is a short-range warning: a dry city in an area's path gets the time at which the rain should reach it.
+    """
     data = DataFolder(spark, data_dir)
     return rain_tracks.track_rain(data.lake(), data.cities())

@@ -31,14 +31,22 @@ BATCHES = 3
 
 
 def stream_observations_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the topic into a new lake, in folders by date and city, and return the lake."""
+    """Clean the topic into a new lake, in folders by date and city, and return the lake.
+
+    This is the main streaming job, with its quarantine, checkpoint and retries. Sites are polled more often than
+    the weather is measured, so most messages are repeats; the first of each city and time is kept.
+    """
     work = Workspace(spark, "lake-stream")
     run_lake_job(DataFolder(spark, data_dir).message_stream(), work.lake, work.quarantine, work.settings)
     return read_lake(spark, work.lake).drop("row_id")
 
 
 def stream_observations_to_hourly_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every valid message at full precision in a new lake by date and hour, and return the lake."""
+    """Keep every valid message at full precision in a new lake by date and hour, and return the lake.
+
+    With no rounding, de-duplication or watermark, this lake is the archive for questions that the cleaned one
+    cannot answer. Missing values are filled all the same.
+    """
     messages, work = DataFolder(spark, data_dir).message_stream(), Workspace(spark, "hourly-lake")
     run_lake_job(messages, work.lake, work.quarantine, work.settings, start_hourly_lake_stream)
     return read_lake(spark, work.lake, shape=HOURLY_LAKE_ROW)
@@ -65,7 +73,11 @@ def stream_restart_from_checkpoint(
 
 
 def stream_landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the responses as JSON lines, stream that folder into a new lake, and sum up each city's days."""
+    """Land the responses as JSON lines, stream that folder into a new lake, and sum up each city's days.
+
+    This is the route for deployments without a broker. The cleaning is that of the topic, so an observation that
+    landed several times counts once.
+    """
     work = Workspace(spark, "landing")
     landing = LandingFolder(work.staging)
     collector.land(DataFolder(spark, data_dir).responses(), landing)
@@ -75,13 +87,21 @@ def stream_landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic in six-hour deliveries, and count each one's late, repeated and written messages."""
+    """Stream the topic in six-hour deliveries, and count each one's late, repeated and written messages.
+
+    It shows what the ten-minute watermark costs. A message is late if it was observed ten minutes or more before
+    the newest observation of the earlier deliveries.
+    """
     messages, work = DataFolder(spark, data_dir).messages(), Workspace(spark, "late-drop")
     return replay_with_ledger(messages, 6 * HOUR, work.staging, work.lake, work.settings)
 
 
 def messages_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the topic through a new lake into a new warehouse, and return its daily aggregates."""
+    """Take the topic through a new lake into a new warehouse, and return its daily aggregates.
+
+    One call sets up a deployment from its retained messages, and shows that stream and load agree with each other.
+    Each aggregate comes with the name under which its city was first observed.
+    """
     messages, work = DataFolder(spark, data_dir).message_stream(), Workspace(spark, "whole-route")
     to_warehouse.messages_to_warehouse(messages, work.lake, work.warehouse, work.quarantine, work.settings)
     with_city = work.warehouse.read(AGGREGATES).join(work.warehouse.read(CITIES), "city_id")
@@ -89,7 +109,11 @@ def messages_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_lake_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load cities and facts from the lake batch by batch, and sum up the facts of each city and day."""
+    """Load cities and facts from the lake batch by batch, and sum up the facts of each city and day.
+
+    A nightly load misses whatever reaches the lake after it has run; a stream does not. appended_rows tells the
+    facts that this run added from those that were there.
+    """
     data, work = DataFolder(spark, data_dir), Workspace(spark, "warehouse-stream")
     warehouse = work.warehouse
     warehouse.copy_from(data, CITIES, MEASUREMENTS)
@@ -112,7 +136,11 @@ def stream_lake_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sliding_hour_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep per-country statistics over sliding one-hour windows, and return them."""
+    """Keep per-country statistics over sliding one-hour windows, and return them.
+
+    They feed a live dashboard: a window starts every ten minutes, and is readable before it is over. Observations
+    count once, unrounded and unfilled, and those without a country are left out.
+    """
     work = Workspace(spark, "sliding")
     statistics = SlidingStatistics(spark, work.output, work.settings)
     wait_for(statistics.start(DataFolder(spark, data_dir).message_stream()))
@@ -120,7 +148,11 @@ def stream_sliding_hour_statistics(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_daily_aggregate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily aggregates current while the topic arrives batch by batch, and return them."""
+    """Keep daily aggregates current while the topic arrives batch by batch, and return them.
+
+    Today's figures are then there before the nightly load. Values are rounded and filled as in the lake, and a late
+    observation still corrects its day.
+    """
     work = Workspace(spark, "live-aggregates")
     aggregates = DailyAggregates(spark, work.output, work.continuous)
     deliveries = Deliveries.in_id_ranges(DataFolder(spark, data_dir).messages(), work.staging, "message_id", BATCHES)
@@ -129,7 +161,11 @@ def stream_daily_aggregate_upsert(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each city's latest weather while the topic arrives batch by batch, and return it."""
+    """Keep each city's latest weather while the topic arrives batch by batch, and return it.
+
+    Latest means by observation time, so a delayed message never turns the clock back. A city that the dimension
+    lacks is shown too, without a stored_name.
+    """
     data, work = DataFolder(spark, data_dir), Workspace(spark, "current-conditions")
     conditions = CurrentConditions(spark, work.output, work.continuous)
     deliveries = Deliveries.in_id_ranges(data.messages(), work.staging, "message_id", BATCHES)
@@ -138,7 +174,11 @@ def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_wind_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise and clear wind alerts from the topic, and return them all."""
+    """Raise and clear wind alerts from the topic, and return them all.
+
+    An alert opens at 8 m/s and clears only below 5.5, so that gusty weather gives one alert instead of many. Speeds
+    that no instrument can have measured are ignored.
+    """
     work = Workspace(spark, "wind-alerts")
     alerts = WindAlerts(spark, work.output, work.settings)
     wait_for(alerts.start(DataFolder(spark, data_dir).message_stream()))
@@ -146,7 +186,11 @@ def stream_wind_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track when each city is reporting, and return all sessions with the silent cities marked."""
+    """Track when each city is reporting, and return all sessions with the silent cities marked.
+
+    A session ends when nothing is received from its city for more than two hours. gone_silent points to the feeds
+    that someone should look at.
+    """
     work = Workspace(spark, "sessions")
     sessions = ReportingSessions(spark, work.output, work.settings)
     wait_for(sessions.start(DataFolder(spark, data_dir).message_stream()))
@@ -154,7 +198,11 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the collector's responses with the topic, and return how often each was delivered in time."""
+    """Match the collector's responses with the topic, and return how often each was delivered in time.
+
+    A response was delivered in time if a message with its observation came within ten minutes of the fetch. Those
+    with no such message were lost or held up between collector and topic.
+    """
     data, work = DataFolder(spark, data_dir), Workspace(spark, "delivery-audit")
     audit = DeliveryAudit(spark, work.output, work.settings)
     wait_for(audit.start(data.response_stream(), data.message_stream()))

@@ -19,12 +19,20 @@ RUN_DATE = date(2024, 5, 23)
 
 
 def daily_city_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature, pressure, humidity, wind and rain per city and day, straight from the lake."""
+    """Temperature, pressure, humidity, wind and rain per city and day, straight from the lake.
+
+    These are the warehouse's daily figures without its checks and rounding: every row with a city and a date
+    counts, repeats and impossible values too.
+    """
     return daily.summarise_lake(DataFolder(spark, data_dir).lake())
 
 
 def daily_warehouse_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Run the daily load, and return that date's aggregates with each city's name and number of facts."""
+    """Run the daily load, and return that date's aggregates with each city's name and number of facts.
+
+    The date's new cities and facts are appended and its aggregates replaced. stored_facts includes the repeats that
+    earlier loads left, so it can exceed measurement_count.
+    """
     data, work = DataFolder(spark, data_dir), Workspace(spark, "daily-load")
     warehouse = work.warehouse
     warehouse.copy_from(data)
@@ -41,7 +49,11 @@ def daily_warehouse_load(spark: SparkSession, data_dir: str, run_date: date = RU
 
 
 def daily_load_retry(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """A recovery drill: break off the daily load after its facts, retry it, and count what each city has."""
+    """A recovery drill: break off the daily load after its facts, retry it, and count what each city has.
+
+    That is the worst moment to fail, since a careless retry would append the facts a second time. The counts must
+    equal those of an undisturbed load.
+    """
     data, work = DataFolder(spark, data_dir), Workspace(spark, "load-drill")
     warehouse = _InterruptedOnce(spark, work.output)
     warehouse.copy_from(data)
@@ -57,7 +69,10 @@ def daily_load_retry(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 
 
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the star schema, fill it from the whole lake, and sum up what each city has."""
+    """Create the star schema, fill it from the whole lake, and sum up what each city has.
+
+    This starts a new deployment, or restores a lost warehouse. Rows that the tables would refuse are quarantined.
+    """
     work = Workspace(spark, "first-load")
     load.first_load(DataFolder(spark, data_dir).lake(), work.warehouse, work.quarantine)
 
@@ -74,14 +89,22 @@ def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_backfill(spark: SparkSession, data_dir: str, days: Days = Days()) -> DataFrame:
-    """Catch the warehouse up with the lake, and account for every lake row by date."""
+    """Catch the warehouse up with the lake, and account for every lake row by date.
+
+    Daily runs miss their day's last hour and everything that arrives late. A backfill appends just those facts, and
+    recomputes the aggregates of all days in the range.
+    """
     data, work = DataFolder(spark, data_dir), Workspace(spark, "backfill")
     work.warehouse.copy_from(data)
     return load.backfill(data.lake_path, work.warehouse, work.quarantine, days).by_date()
 
 
 def load_new_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the lake's unknown cities to the dimension, and return it with the new ones marked."""
+    """Add the lake's unknown cities to the dimension, and return it with the new ones marked.
+
+    Facts need their city first. A city enters with its first row that fits, and is never changed afterwards;
+    `city_history` keeps its later names and positions.
+    """
     data, work = DataFolder(spark, data_dir), Workspace(spark, "new-cities")
     work.warehouse.copy_from(data, CITIES)
     loader = load.Loader(work.warehouse, work.quarantine)
@@ -92,7 +115,11 @@ def load_new_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the facts of known cities that are not stored yet, and return them."""
+    """Append the facts of known cities that are not stored yet, and return them.
+
+    The fact table has only a serial key, so nothing in it would stop a repeat. Comparing by city and time before
+    the append does.
+    """
     data, work = DataFolder(spark, data_dir), Workspace(spark, "new-facts")
     work.warehouse.copy_from(data, CITIES, MEASUREMENTS)
     last_id = work.warehouse.last_id(MEASUREMENTS)
@@ -103,7 +130,11 @@ def append_new_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge aggregates recomputed from the lake into the stored ones, and say what happened to each row."""
+    """Merge aggregates recomputed from the lake into the stored ones, and say what happened to each row.
+
+    Unlike an overwrite, this keeps the days that the lake no longer holds, and the ids that others may refer to.
+    merge_action is replaced, added or kept.
+    """
     data, work = DataFolder(spark, data_dir), Workspace(spark, "upsert")
     work.warehouse.copy_from(data, CITIES, AGGREGATES)
     was_stored = f"aggregate_id <= {work.warehouse.last_id(AGGREGATES)}"
@@ -122,7 +153,11 @@ def upsert_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite the aggregate table from the stored facts, and return it."""
+    """Overwrite the aggregate table from the stored facts, and return it.
+
+    This is for when the stored aggregates cannot be trusted at all. Repeated facts count once, and days without
+    facts lose their aggregate.
+    """
     data, work = DataFolder(spark, data_dir), Workspace(spark, "rebuild")
     work.warehouse.copy_from(data, AGGREGATES)
     repair.rebuild_aggregates(data.measurements(), work.warehouse, work.quarantine)
@@ -130,25 +165,40 @@ def rebuild_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the facts that were stored more than once, and list them."""
+    """Remove the facts that were stored more than once, and list them.
+
+    Loads that were retried without a check leave such repeats. The first stored stays, and values_differ marks the
+    removed ones that were no exact copies.
+    """
     warehouse = Workspace(spark, "repair").warehouse
     warehouse.copy_from(DataFolder(spark, data_dir), MEASUREMENTS)
     return repair.remove_repeated_facts(warehouse)
 
 
 def warehouse_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the lake into rows that the warehouse would take and refuse, and list every broken rule."""
+    """Split the lake into rows that the warehouse would take and refuse, and list every broken rule.
+
+    A database fails a whole append for one bad value, and names only that one. Here each row and column is reported
+    as null, too_long or overflow.
+    """
     work = Workspace(spark, "screen")
     return rules.screen_lake(DataFolder(spark, data_dir).lake(), work.output, work.quarantine)
 
 
 def export_warehouse_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each fact with its city and its day's aggregate as one wide table."""
+    """Export each fact with its city and its day's aggregate as one wide table.
+
+    Analysts then need neither joins nor a connection to the warehouse. temperature_deviation is the reading less
+    its day's stored mean.
+    """
     return export.export_star(DataFolder(spark, data_dir), Workspace(spark, "export").output)
 
 
 def city_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each city's names and positions over time as a table of dated versions."""
+    """Write each city's names and positions over time as a table of dated versions.
+
+    The dimension keeps a city as first seen, so this is where renames and moves can be looked up.
+    """
     return Workspace(spark, "city-history").save(export.city_versions(DataFolder(spark, data_dir).lake()))
 
 

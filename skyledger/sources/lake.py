@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from skyledger.functions.clock import Days
+from skyledger.operators.skew import rebalanced
 from skyledger.schemas import LAKE_ROW, Shape, ddl
 from skyledger.session import configured
 from skyledger.sources.channels import stream_parquet
@@ -27,8 +28,8 @@ _NAME_FITS_FOLDER = (
 
 
 def write_lake(rows: DataFrame, path: str, layout: tuple[str, ...] = BY_DATE, mode: str = "append") -> None:
-    """Write any lake rows with few files per folder. Adaptive execution splits large folders over tasks."""
-    _filed_by(rows.hint("rebalance", *layout), layout).parquet(path, mode)
+    """Write any lake rows with few files per folder. Large folders are still written by many tasks."""
+    _filed_by(rebalanced(rows, *layout), layout).parquet(path, mode)
 
 
 def append_observations(rows: DataFrame, path: str, layout: tuple[str, ...]) -> None:

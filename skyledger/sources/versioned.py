@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.columns import named
 from skyledger.operators.dedup import first_per_key
+from skyledger.operators.skew import rebalanced
 from skyledger.schemas import Shape, ddl
 from skyledger.sources.files import Folder
 
@@ -102,8 +103,7 @@ class VersionedTable:
 
         writer = rows.write
         if self._period:
-            arranged = rows.select("*", *named(period=self._period)).hint("rebalance", "period")
-            writer = arranged.write.partitionBy("period")
+            writer = rebalanced(rows.select("*", *named(period=self._period)), "period").write.partitionBy("period")
         target = Folder(self._spark, f"{self._folder.path}/version={number:010d}-{kind}-{uuid4().hex[:8]}")
         target.create()
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(target.path, "append")

@@ -53,7 +53,8 @@ class StreamSettings:
     ) -> StreamingQuery:
         """Start one of the job's queries. It keeps the session settings that it `needs`; the session does not."""
         trigger = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
-        tuning = _ON_MOUNTED_FILE_SYSTEM if Folder(spark, self.checkpoint).is_mounted() else {}
+        defaults = _ON_MOUNTED_FILE_SYSTEM if Folder(spark, self.checkpoint).is_mounted() else {}
+        tuning = {key: spark.conf.get(key, default) for key, default in defaults.items()}
         with configured(spark, {**tuning, **(needs or {})}):
             return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint_of(name)).start()
 

@@ -104,10 +104,8 @@ def _spoiled(random: Random, row: dict, odd_values: dict[str, list], share: floa
 
 def _stored(stored: Table, rows: list[dict]) -> list[dict]:
     decimals = [name for name, type_ in stored.shape.items() if type_.startswith("decimal")]
-    return [
-        row | {name: Decimal(str(row[name])) for name in decimals if row[name] is not None} | {stored.serial: 3 * number}
-        for number, row in enumerate(rows, 1)
-    ]
+    typed = [row | {name: Decimal(str(row[name])) for name in decimals if row[name] is not None} for row in rows]
+    return [row | {stored.serial: 3 * number} for number, row in enumerate(typed, 1)] if stored.serial else typed
 
 
 def _sites() -> list[dict]:

@@ -57,7 +57,8 @@ def test_lake_maintenance_and_a_backfill_into_a_database(spark, tmp_path, lake_p
 
     url = f"jdbc:derby:memory:{uuid4().hex}"
     (tmp_path / "jdbc.properties").write_text("# In memory, inside this JVM.\ncreate = true\n")
-    run(f"backfill --lake ~/recent --quarantine ~/rejected --warehouse {url} --jdbc-options ~/jdbc.properties --attempts 1")
+    database = f"--warehouse {url} --jdbc-options ~/jdbc.properties"
+    run(f"backfill --lake ~/recent --quarantine ~/rejected {database} --attempts 1")
     assert listed(DatabaseWarehouse(spark, url).read(MEASUREMENTS), "observed_at") == [at("10:00")]
 
 

@@ -56,7 +56,8 @@ def test_quoted_text_comes_back_unchanged(spark):
 @pytest.mark.parametrize("zone", [clock.DEFAULT_ZONE, "Asia/Kathmandu", "Europe/Berlin"])
 def test_days_and_hours_follow_the_named_zone(spark, zone):
     starts = [datetime(2024, 3, 9, tzinfo=UTC), datetime(2024, 10, 26, tzinfo=UTC), datetime(1969, 12, 30, tzinfo=UTC)]
-    times = [start + timedelta(hours=hour, microseconds=tick) for start in starts for hour in range(48) for tick in (-1, 0)]
+    offsets = [timedelta(hours=hour, microseconds=tick) for hour in range(48) for tick in (-1, 0)]
+    times = [start + offset for start in starts for offset in offsets]
     local = [time.astimezone(ZoneInfo(zone)).replace(tzinfo=None) for time in times]
     assert evaluate(spark, clock.clock_time("x", zone), "timestamp", times) == local
     assert evaluate(spark, clock.local_date("x", zone), "timestamp", times) == [time.date() for time in local]

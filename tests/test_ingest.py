@@ -17,7 +17,8 @@ from tests.support import duck, listed, physical_plan, records
 
 NOON = at("12:00")
 WHOLE = json.dumps(document(1, NOON)).encode()
-ANY_VALUES = [None, True, 7, -1.5, 2**31, 2**63, math.nan, "", "7", "NaN", "true", '["a"]', "Ås 🌧", [], [1], {"a": {}}]
+TEXTS = ["", "7", "NaN", "true", '["a"]', "Ås 🌧"]
+ANY_VALUES = [None, True, 7, -1.5, 2**31, 2**63, math.nan, *TEXTS, [], [1], {"a": {}}]
 
 
 def assert_parsed_like_python(spark, contents: list) -> None:
@@ -132,5 +133,5 @@ def test_kafka_records_get_unique_ids_that_rise_within_a_partition(spark):
 def test_kafka_options_have_safe_defaults_that_the_caller_can_override(spark):
     topic = KafkaTopic("broker.invalid:9092", "weather", options={"failOnDataLoss": "true"})
     reading = topic.read_options(spark, topic.start)
-    assert (reading["subscribe"], reading["startingOffsets"], reading["failOnDataLoss"]) == ("weather", "latest", "true")
+    assert reading.items() >= {"subscribe": "weather", "startingOffsets": "latest", "failOnDataLoss": "true"}.items()
     assert topic.write_options()["kafka.acks"] == "all"

@@ -58,7 +58,8 @@ def test_replay_appends_only_what_is_missing_in_the_lakes_own_layout(spark, lake
     last_row_id = maintenance.replay(topic, lake_path, quarantine)
     maintenance.replay(topic, lake_path, quarantine)
 
-    assert listed(read_lake(spark, lake_path), "city_id", f"row_id > {last_row_id}") == [(1, False), (1, False), (2, True)]
+    is_replayed = listed(read_lake(spark, lake_path), "city_id", f"row_id > {last_row_id}")
+    assert is_replayed == [(1, False), (1, False), (2, True)]
     assert [file.parent.name for file in files_under(lake_path) ^ before] == ["city_name=Town 2"]
     assert listed(quarantine.read(spark, "replayed_messages"), "message_id", "reason") == [(4, "empty")]
 

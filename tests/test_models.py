@@ -57,7 +57,8 @@ def test_the_rain_forecast_beats_the_base_rate_without_seeing_later_hours(data,
            SELECT city_id, a.start, a.wet, b.wet FROM hours a JOIN hours b USING (city_id)
            WHERE b.start = a.start + 3600 AND a.start >= epoch(TIMESTAMPTZ '2024-06-03 00:00:00+07') ORDER BY ALL"""
     )
-    assert listed(result.predictions, "city_id", "unix_seconds(hour_start)", "wet_now", "wet_next") == examples.fetchall()
+    labelled = listed(result.predictions, "city_id", "unix_seconds(hour_start)", "wet_now", "wet_next")
+    assert labelled == examples.fetchall()
 
     cut_short = data.lake().where(F.col("observed_at") < at("02:00", str(TEST_FROM)))
     early, everything = (

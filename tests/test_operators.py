@@ -153,6 +153,17 @@ def test_previous_values_are_handed_on_across_blocks(series, series_frame):
     assert listed(found, "key", "position", "before") == expected
 
 
+def test_a_lookback_reaches_across_days(series, series_frame):
+    span = timedelta(hours=30)
+    expected = []
+    for row in series:
+        ages = [row["time"] - other["time"] for other in series if other["key"] == row["key"]]
+        expected.append((row["key"], row["time"], sum(timedelta(0) <= age <= span for age in ages)))
+    recent = f"count(*) OVER ({{}} RANGE {span // timedelta(microseconds=1)} PRECEDING)"
+    found = sequences.with_lookback(series_frame, ["key"], "time", int(span.total_seconds()), recent=recent)
+    assert listed(found, "key", "time", "recent") == expected
+
+
 def test_runs_go_on_across_days_until_a_change_or_a_pause(series, series_frame):
     runs = []
     for row in series:

@@ -40,8 +40,8 @@ def test_holes_are_filled_from_the_edge_of_an_outage_inwards(spark, tmp_path):
     data_dir = write_awkward_tables(tmp_path)
     tables = duck(data_dir)
     cities = tables.sql("SELECT city_id, latitude::DOUBLE, longitude::DOUBLE FROM cities").fetchall()
-    days = tables.sql("SELECT city_id, aggregate_date, avg_temperature::DOUBLE FROM weather_daily_aggregates").fetchall()
-    expected = fill_by_hand({city[0]: city[1:] for city in cities}, {day[:2]: day[2] for day in days})
+    days = tables.sql("SELECT city_id, aggregate_date, avg_temperature::DOUBLE FROM weather_daily_aggregates")
+    expected = fill_by_hand({city[0]: city[1:] for city in cities}, {day[:2]: day[2] for day in days.fetchall()})
     assert {step for _, step in expected.values()} >= {None, 1, 2, 3}
 
     found = fill_missing_city_days(spark, data_dir).collect()
