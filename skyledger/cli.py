@@ -24,7 +24,10 @@ from skyledger.sources.channels import Channel, KafkaTopic, LandingFolder, Messa
 from skyledger.sources.lake import BY_DATE, read_lake, stream_lake
 from skyledger.sources.quarantine import Quarantine
 from skyledger.streaming import to_lake, to_warehouse
+from skyledger.streaming.live_tables import DailyAggregates, SlidingStatistics
 from skyledger.streaming.running import WATERMARK_SECONDS, StreamSettings, wait_for
+from skyledger.streaming.sessions import ReportingSessions
+from skyledger.streaming.wind_alerts import WindAlerts
 from skyledger.warehouse import export, load, repair
 from skyledger.warehouse.database import DatabaseWarehouse, create_statement
 from skyledger.warehouse.model import MEASUREMENTS, TABLES
@@ -35,9 +38,16 @@ _LAKE_STREAMS = {
     "date": partial(to_lake.start_lake_stream, layout=BY_DATE),
     "hour": to_lake.start_hourly_lake_stream,
 }
+_LIVE_TABLES = {
+    "daily-aggregates": DailyAggregates,
+    "sliding-statistics": SlidingStatistics,
+    "wind-alerts": WindAlerts,
+    "sessions": ReportingSessions,
+}
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS: dict[str, dict[str, Any]] = {
     "plan": {"choices": PLANS, "metavar": "plan", "help": "one of those that `plans` lists"},
+    "table": {"choices": _LIVE_TABLES, "help": "the table to keep current"},
     "--data": {"required": True, "help": "folder with one <name>.parquet per table"},
     "--output": {"help": "new folder for the result; without it, the first rows are shown"},
     "--responses": {"required": True, "help": "Parquet table of the collector's requests"},
@@ -45,6 +55,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--topic-options": {"type": Path, "help": "file of key=value options for Spark's Kafka or file source"},
     "--start": {"default": "latest", "help": "where a Kafka stream without checkpoint begins (%(default)s)"},
     "--lake": {"required": True, "help": "folder of the lake"},
+    "--source": {"required": True, "help": "Parquet folder of flat observations"},
+    "--rename": {"nargs": 2, "action": "append", "default": [], "metavar": ("OLD", "NEW"), "help": "rename a column"},
     "--layout": {
         "choices": _LAKE_STREAMS,
         "default": "city",
@@ -63,7 +75,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--last": {**_DATE, "default": date.max, "help": "the last date to load (the lake's last)"},
     "--keep-from": {**_DATE, "required": True, "help": "the first date that stays in full"},
     "--summaries": {"required": True, "help": "new folder for the hourly summaries"},
-    "--target": {"required": True, "help": "new folder to write"},
+    "--target": {"required": True, "help": "folder to write"},
     "--rows-per-file": {"type": int, "default": maintenance.ROWS_PER_FILE, "help": "size of a file (%(default)s)"},
     "--zone": {"default": DEFAULT_ZONE, "help": "time zone in which days are counted (%(default)s)"},
 }
@@ -96,6 +108,8 @@ def _parser() -> ArgumentParser:
     command("load", _load, *_LAKE, *_WAREHOUSE, "--date", "--attempts", "--zone")
     command("backfill", _backfill, *_LAKE, *_WAREHOUSE, "--first", "--last", "--attempts", "--zone")
     command("follow", _follow, *_LAKE, *_WAREHOUSE, *_STREAM, "--zone")
+    command("live", _live, "table", *_TOPIC, "--start", "--target", *_STREAM, "--delay", "--zone")
+    command("adopt", _adopt, "--source", "--rename", "--target")
     command("replay", _replay, *_TOPIC, *_LAKE, "--zone")
     command("compact", _compact, *_LAKE, "--target", "--rows-per-file", "--zone")
     command("expire", _expire, *_LAKE, "--keep-from", "--summaries", "--target", "--zone")
@@ -149,6 +163,20 @@ def _follow(options: Namespace) -> None:
     Retry(options.attempts).run("the warehouse stream", attempt)
 
 
+def _live(options: Namespace) -> None:
+    """Keep a table current from the topic. If the job ends, the table's first rows are shown."""
+    settings = StreamSettings(options.checkpoint, options.trigger, options.zone, options.delay)
+    table = _LIVE_TABLES[options.table](_spark(), options.target, settings)
+    messages = _channel(options, options.start).stream(_spark())
+    Retry(options.attempts).run(f"the stream of {options.table}", lambda: wait_for(table.start(messages)))
+    table.read().show()
+
+
+def _adopt(options: Namespace) -> None:
+    """Start a lake from flat observations that other software wrote."""
+    maintenance.adopt(_spark().read.parquet(options.source), options.target, dict(options.rename))
+
+
 def _replay(options: Namespace) -> None:
     """Append the retained messages' observations that the lake lacks."""
     maintenance.replay(_channel(options).read(_spark()), options.lake, Quarantine(options.quarantine), options.zone)

@@ -1,7 +1,8 @@
-"""Jobs that repair, compact and thin out the lake. None of them removes a file."""
+"""Jobs that start, repair, compact and thin out the lake. None of them removes a file."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from skyledger.operators.dedup import first_per_key
 from skyledger.operators.extent import days_of, single_value
 from skyledger.operators.numbering import with_serial_ids
 from skyledger.operators.skew import shuffle_width
-from skyledger.schemas import LAKE_ROW, OBSERVATION_KEY, Shape
+from skyledger.schemas import LAKE_ROW, OBSERVATION, OBSERVATION_KEY, Shape
 from skyledger.scratch import Scratch
 from skyledger.session import side_by_side
 from skyledger.sources.lake import BY_DATE, read_lake, stored_layout, write_lake
@@ -42,6 +43,16 @@ HOURLY_SUMMARY: Shape = {
 }
 
 
+def adopt(rows: DataFrame, target: str, renames: Mapping[str, str] | None = None) -> None:
+    """Start a new lake from flat observations that other software wrote, giving them this library's types and ids.
+
+    `renames` maps their column names to those of an observation, where the two differ.
+    """
+    renamed = rows.withColumnsRenamed(dict(renames or {}))
+    typed = renamed.selectExpr(*(f"CAST({name} AS {type_}) AS {name}" for name, type_ in OBSERVATION.items()))
+    write_lake(with_serial_ids(typed, "row_id", typed.columns, after=0).selectExpr(*LAKE_ROW), target, mode="error")
+
+
 def replay(messages: DataFrame, lake_path: str, quarantine: Quarantine, zone: str = DEFAULT_ZONE) -> int:
     """Append the observations that the messages hold and the lake lacks.
 

@@ -18,6 +18,15 @@ def site_poll_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.poll_reliability(data.sites(), data.responses())
 
 
+def site_city_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city that the service takes each polled site for, and the sites that need not be polled.
+
+    Sites are asked for by position, and many can resolve to one city. Their requests count against the rate limit
+    and yield only repeats.
+    """
+    return feed.site_cities(DataFolder(spark, data_dir).responses())
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost messages, as gaps in each topic partition's offsets.
 

@@ -57,7 +57,8 @@ def stream_restart_from_checkpoint(
 ) -> DataFrame:
     """A restart drill: run the lake stream up to `stop_at`, then on the rest, then with nothing new.
 
-    Returns each observation with the run after which it was first in the lake.
+    It shows that position, duplicate state and watermark all survive a stop. Each observation is returned with the
+    run after which it was first in the lake.
     """
     work = Workspace(spark, "restart-drill")
     due_in_run = f"if(received_at < TIMESTAMP '{stop_at.isoformat()}', 1, 2)"

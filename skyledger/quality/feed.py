@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from skyledger.functions.clock import DEFAULT_ZONE, hour_start
-from skyledger.functions.columns import named
+from skyledger.functions.columns import named, present
 from skyledger.ingest.collector import SUCCEEDED
 from skyledger.ingest.messages import valid
 from skyledger.ingest.observations import from_messages
@@ -13,7 +13,9 @@ from skyledger.lake.readings import CITY_DAY
 from skyledger.operators.dedup import first_per_key
 from skyledger.operators.ranks import percentile, ranked_values
 from skyledger.operators.sequences import with_previous
+from skyledger.operators.skew import lookup
 from skyledger.schemas import OBSERVATION_KEY
+from skyledger.scratch import materialize
 from skyledger.streaming.running import WATERMARK_SECONDS
 
 _OFFSETS_PER_BLOCK = 2**18
@@ -42,6 +44,27 @@ def poll_reliability(sites: DataFrame, responses: DataFrame) -> DataFrame:
     return listed.join(polled, "site_name", "full").fillna(0).fillna(False)
 
 
+def site_cities(responses: DataFrame) -> DataFrame:
+    """The cities that the service answers with for each site. All but a city's most answered site are redundant."""
+    pairs = materialize(
+        responses.where(f"{SUCCEEDED} AND {present('site_name', 'body.id')}")
+        .groupBy("site_name", *named(city_id="body.id"))
+        .agg(
+            *named(
+                responses="count(DISTINCT response_id)",
+                first_fetched_at="min(fetched_at)",
+                last_fetched_at="max(fetched_at)",
+            )
+        )
+    )
+    per_city = pairs.groupBy("city_id").agg(
+        *named(sites_of_city="count(*)", main_site="min_by(site_name, struct(-responses, site_name))")
+    )
+    return lookup(pairs, per_city, ["city_id"], "site_name", "inner").selectExpr(
+        *pairs.columns, "sites_of_city", "site_name <> main_site AS redundant"
+    )
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing within a topic partition: messages lost without an error."""
     offsets = first_per_key(messages.drop("payload"), ["topic_partition", "topic_offset"], "message_id")

@@ -20,6 +20,9 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _STREAM_COMMIT_LOG = "_spark_metadata"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Columns that only some lakes have. The hourly lake has message_id in place of row_id.
+_STAND_INS: Shape = {"exact_city_name": "string", "message_id": "bigint"}
+
 # File systems allow 255 bytes in a folder name, and Spark writes special characters as three.
 _NAME_FITS_FOLDER = (
     r"octet_length(regexp_replace(city_name, r'[\p{Punct}\p{Cntrl}]', '%XX')) <= 240"
@@ -43,7 +46,7 @@ def append_observations(rows: DataFrame, path: str, layout: tuple[str, ...]) ->
 
 def read_lake(spark: SparkSession, path: str, days: Days | None = None, shape: Shape = LAKE_ROW) -> DataFrame:
     """The committed rows of a lake in any layout. With `days`, other dates' folders are not even listed."""
-    reader = spark.read.schema(ddl({**shape, "exact_city_name": "string"}))
+    reader = spark.read.schema(ddl({**shape, **_STAND_INS}))
     root = Folder(spark, path)
     # Where a streaming file sink wrote the lake, only the log at its root tells which files are committed.
     dated = root.names("local_date=") if days and not root.holds(_STREAM_COMMIT_LOG) else []
@@ -56,7 +59,7 @@ def read_lake(spark: SparkSession, path: str, days: Days | None = None, shape: S
             rows = reader.parquet(path)
     if days:
         rows = rows.where(days.hold("local_date"))
-    return _with_exact_names(rows, shape)
+    return _in_shape(rows, shape)
 
 
 def stream_lake(spark: SparkSession, path: str) -> DataFrame:
@@ -64,7 +67,7 @@ def stream_lake(spark: SparkSession, path: str) -> DataFrame:
     # Spark learns the columns behind the folders just once, when a stream is defined.
     if stored_layout(spark, path) is None:
         raise ValueError(f"{path} holds no date folder yet")
-    return _with_exact_names(stream_parquet(spark, path, {**LAKE_ROW, "exact_city_name": "string"}), LAKE_ROW)
+    return _in_shape(stream_parquet(spark, path, {**LAKE_ROW, **_STAND_INS}), LAKE_ROW)
 
 
 def stored_layout(spark: SparkSession, path: str) -> tuple[str, ...] | None:
@@ -75,9 +78,11 @@ def stored_layout(spark: SparkSession, path: str) -> tuple[str, ...] | None:
     return BY_DATE_AND_CITY if Folder(spark, f"{path}/{dated[0]}").holds_any("city_name=") else BY_DATE
 
 
-def _with_exact_names(rows: DataFrame, shape: Shape) -> DataFrame:
-    exact_name = "coalesce(exact_city_name, city_name) AS city_name"
-    return rows.selectExpr(*(exact_name if name == "city_name" else name for name in shape))
+def _in_shape(rows: DataFrame, shape: Shape) -> DataFrame:
+    restored = {"city_name": "coalesce(exact_city_name, city_name)"}
+    if "local_hour" in rows.columns:
+        restored["row_id"] = "message_id"
+    return rows.selectExpr(*(f"{restored.get(name, name)} AS {name}" for name in shape))
 
 
 def _is_folder_of(name: str, days: Days) -> bool:

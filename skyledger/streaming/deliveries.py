@@ -50,7 +50,13 @@ class Deliveries:
             for number in list(self._waiting):
                 self.deliver_through(number)
                 query.processAllAvailable()
-                reports[number] = query.lastProgress
+                reports[number] = _last_batch(query)
         finally:
             query.stop()
         return reports
+
+
+def _last_batch(query: StreamingQuery) -> StreamingQueryProgress:
+    """The newest report that had input. An idle query also reports now and then."""
+    newest = query.lastProgress
+    return newest if newest.numInputRows else [report for report in query.recentProgress if report.numInputRows][-1]

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.functions.clock import DEFAULT_ZONE, MINUTE
-from skyledger.session import configured
+from skyledger.session import configured, is_local
 from skyledger.sources.files import Folder
 
 WATERMARK_SECONDS = 10 * MINUTE
@@ -53,11 +53,17 @@ class StreamSettings:
     ) -> StreamingQuery:
         """Start one of the job's queries. It keeps the session settings that it `needs`; the session does not."""
         trigger = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
-        defaults = _ON_MOUNTED_FILE_SYSTEM if Folder(spark, self.checkpoint).is_mounted() else {}
-        tuning = {key: spark.conf.get(key, default) for key, default in defaults.items()}
-        with configured(spark, {**tuning, **(needs or {})}):
+        with configured(spark, {**self._tuning(spark), **(needs or {})}):
             return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint_of(name)).start()
 
+    def _tuning(self, spark: SparkSession) -> dict[str, str]:
+        """Faster defaults, wherever the session has not made its own choice."""
+        defaults = dict(_ON_MOUNTED_FILE_SYSTEM) if Folder(spark, self.checkpoint).is_mounted() else {}
+        if is_local(spark):
+            # Every state partition writes a file per batch, and Spark never merges them.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        return {key: spark.conf.get(key, default) for key, default in defaults.items()}
+
 
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all queries have ended. If one fails, stop the others and raise its failure."""

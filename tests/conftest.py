@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 
 import pytest
@@ -11,16 +12,22 @@ from pyspark.sql import SparkSession
 from skyledger.session import build_session
 from skyledger.sources.quarantine import Quarantine
 
+# On tiny inputs, time goes to the JVM's optimising compiler and to the processes that Hadoop starts per file.
+JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
-    # On tiny inputs the JVM's optimising compiler costs more time than it saves.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     settings = {
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": " ".join([*JAVA_OPTIONS, f"-Dderby.system.home={home}"]),
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the session's zone, so it is one with daylight saving time, far from the data's.
         "spark.sql.session.timeZone": "America/New_York",

@@ -8,7 +8,7 @@ import pytest
 from skyledger.cli import main
 from skyledger.plans.catalog import PLANS
 from skyledger.schemas import RESPONSE
-from skyledger.sources.lake import read_lake, write_lake
+from skyledger.sources.lake import read_lake
 from skyledger.warehouse.database import DatabaseWarehouse
 from skyledger.warehouse.model import MEASUREMENTS
 from tests.builders import at, document, lake, lake_row, table
@@ -48,12 +48,21 @@ def test_from_responses_to_an_export(spark, tmp_path, run, capsys):
     assert listed(wide, "city_name", "day_avg_temperature") == [("Town 1", 27), ("Town 2", 27)]
 
 
-def test_lake_maintenance_and_a_backfill_into_a_database(spark, tmp_path, lake_path, run):
+def test_a_live_table_is_shown_when_its_backlog_is_done(spark, tmp_path, run, capsys):
+    write_responses(tmp_path / "windy.parquet", document(1, at("10:00"), wind={"speed": 17.25}))
+    run("publish --responses ~/windy.parquet --topic ~/topic")
+    run("live wind-alerts --topic ~/topic --target ~/alerts --checkpoint ~/checkpoint --attempts 1")
+    assert "17.25" in capsys.readouterr().out
+
+
+def test_a_lake_is_adopted_maintained_and_loaded_into_a_database(spark, tmp_path, run):
     old, new = lake_row(1, at("10:00", "2024-06-01")), lake_row(1, at("10:00"))
-    write_lake(lake(spark, old, new, new), lake_path)
+    foreign = lake(spark, old, new, new).withColumnsRenamed({"observed_at": "timestamp", "local_date": "date"})
+    foreign.drop("row_id").write.partitionBy("date", "city_name").parquet(str(tmp_path / "foreign"))
+    run("adopt --source ~/foreign --rename timestamp observed_at --rename date local_date --target ~/lake")
     run("compact --lake ~/lake --quarantine ~/rejected --target ~/compact")
     run("expire --lake ~/compact --quarantine ~/rejected --keep-from 2024-06-05 --summaries ~/hourly --target ~/recent")
-    assert listed(read_lake(spark, str(tmp_path / "recent")), "row_id") == [2]
+    assert listed(read_lake(spark, str(tmp_path / "recent")), "city_name", "observed_at") == [("Town 1", at("10:00"))]
 
     url = f"jdbc:derby:memory:{uuid4().hex}"
     (tmp_path / "jdbc.properties").write_text("# In memory, inside this JVM.\ncreate = true\n")

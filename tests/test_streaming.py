@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.functions.clock import Days
 from skyledger.retry import Retry
 from skyledger.schemas import HOURLY_LAKE_ROW, LAKE_ROW, RESPONSE
 from skyledger.session import configured
@@ -109,6 +110,7 @@ def test_the_hourly_lake_keeps_everything_and_shows_only_committed_files(spark,
     written.with_name("left-by-a-lost-task.parquet").write_bytes(written.read_bytes())
     stored = read_lake(spark, lake_path, shape=HOURLY_LAKE_ROW)
     assert listed(stored, "message_id", "local_hour") == [(1, "11"), (2, "11"), (3, "03")]
+    assert listed(read_lake(spark, lake_path, Days()), "row_id") == [1, 2, 3]
 
 
 def test_a_replayed_batch_judges_a_new_citys_earlier_rows_as_before(
