@@ -45,6 +45,11 @@ def box_gap_km(position: str, low: str, high: str) -> str:
     return length(*(f"greatest({low}.{a} - {position}.{a}, {position}.{a} - {high}.{a}, 0)" for a in AXES))
 
 
+def box_span_km(position: str, low: str, high: str) -> str:
+    """The straight distance from a point to the farthest corner of a box."""
+    return length(*(f"greatest({position}.{a} - {low}.{a}, {high}.{a} - {position}.{a})" for a in AXES))
+
+
 def distance_km(first: str, second: str) -> str:
     """The great-circle distance of two points."""
     diameter = 2 * EARTH_RADIUS_KM

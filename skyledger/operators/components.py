@@ -41,6 +41,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
+    """Add the component of each row's unique `node`. A node without links is its own."""
+    components = connected_components(links).toDF(node, "component")
+    return rows.join(components, node, "left").selectExpr(*rows.columns, f"coalesce(component, {node}) AS {name}")
+
+
 def _merge_neighbours(graph: DataFrame, seed: int) -> DataFrame:
     """For each node, the node with the lowest lot that any task found it connected to."""
     return (

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named
-from skyledger.functions.geo import AXES, EARTH_RADIUS_KM, box_gap_km, chord_km, cube, distance_km
+from skyledger.functions.geo import AXES, EARTH_RADIUS_KM, box_gap_km, box_span_km, chord_km, cube, distance_km
 from skyledger.operators.components import connected_components
 from skyledger.operators.skew import is_small, lookup, salted_join
-from skyledger.scratch import Scratch
+from skyledger.scratch import Scratch, materialize
 
 # Covers floating-point error wherever a bound decides what is worth measuring.
 _SLACK_KM = 1e-5
 # The cube sides through which the search for the nearest point descends. Each divides the one before.
 _SEARCH_SIDES_KM = (2048, 256, 32, 4, 0.5)
+# Finer cubes leave fewer places on a neighbourhood's rim, but more parts inside it.
+_CUBES_PER_RADIUS = 16
 
 
 def within(rows: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
@@ -35,6 +38,39 @@ def within(rows: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
     )
 
 
+class Neighbourhoods:
+    """For each distinct `place` and its `point`, all places within a radius, without listing every pair.
+
+    `parts` has rows of (place, part), whose parts hold each neighbour, and the place itself, exactly once. A
+    part is a whole small cube if all its places are in reach; only the cubes on the rim are split into single
+    places. So totals are taken once per part, `by_part`, and a crowd costs each member a few rows.
+    """
+
+    def __init__(self, places: DataFrame, radius_km: float):
+        side = radius_km / _CUBES_PER_RADIUS
+        self._home = _cube_number("point", side)
+        homed = places.select("place", "point", *named(home=self._home))
+        boxes = _boxes(homed, ["home"], "point").withColumnRenamed("member", "other_point")
+        chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
+        near = (
+            within(places, boxes, radius_km + 2 * side)
+            .where(f"{box_gap_km('point', 'low', 'high')} <= {chord + _SLACK_KM}")
+            .select("*", *named(on_rim=f"{box_span_km('point', 'low', 'high')} > {chord - _SLACK_KM}"))
+            .drop("other_point")
+        )
+        singly = homed.selectExpr("home", "true AS on_rim", "place AS other_place", "point AS other_point")
+        self.parts = materialize(
+            lookup(near, singly, ["home", "on_rim"], "place")
+            .where(f"NOT on_rim OR {distance_km('point', 'other_point')} <= {radius_km}")
+            .select("place", *named(part="struct(on_rim AS single, if(on_rim, other_place, home) AS id)"))
+        )
+
+    def by_part(self, rows: DataFrame, *keys: str) -> GroupedData:
+        """Rows with a place and a point, grouped by `keys` and by each `part` that they can be in."""
+        own_parts = f"explode(array(struct(true AS single, place AS id), struct(false AS single, {self._home} AS id)))"
+        return rows.select("*", *named(part=own_parts)).groupBy("part", *keys)
+
+
 def nearest(rows: DataFrame, others: DataFrame, tolerance_km: float) -> DataFrame:
     """Pair each distinct `point` with its nearest `other_point`, however far, adding distance_km.
 

@@ -12,7 +12,7 @@ from skyledger.functions.columns import named
 from skyledger.functions.geo import point
 from skyledger.ingest import sites as site_list
 from skyledger.operators.dedup import first_per_key
-from skyledger.operators.proximity import nearest, with_chain_groups, within
+from skyledger.operators.proximity import Neighbourhoods, nearest, with_chain_groups, within
 from skyledger.operators.skew import lookup
 from skyledger.scratch import materialize
 
@@ -29,9 +29,19 @@ def located(cities: DataFrame) -> DataFrame:
     return cities.select("city_id", "city_name", *named(place=_PLACE, point=_POINT))
 
 
+def distinct_places(cities: DataFrame) -> DataFrame:
+    """Each `place` with its `point`."""
+    return located(cities).select("place", "point").distinct()
+
+
+def neighbourhoods(cities: DataFrame, radius_km: float) -> Neighbourhoods:
+    """The places around each place, for jobs that need totals over neighbours rather than the pairs themselves."""
+    return Neighbourhoods(materialize(distinct_places(cities)), radius_km)
+
+
 def neighbouring_places(cities: DataFrame, radius_km: float) -> DataFrame:
     """(place, other_place, distance_km) for all places within the radius, in both orders and with itself."""
-    places = located(cities).select("place", "point").distinct()
+    places = distinct_places(cities)
     others = places.toDF("other_place", "other_point")
     return within(places, others, radius_km).select("place", "other_place", "distance_km")
 

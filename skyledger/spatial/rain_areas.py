@@ -1,4 +1,7 @@
-"""Rainy hours of nearby cities, joined into connected weather systems."""
+"""Rainy hours of nearby cities, joined into connected weather systems.
+
+A cell is a city's wet hour, and a spot is a place's. Spots are the nodes of the graph.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +10,11 @@ from pyspark.sql import DataFrame
 from skyledger.functions.clock import HOUR, period_number
 from skyledger.functions.columns import named
 from skyledger.lake.readings import values
-from skyledger.operators.components import connected_components
+from skyledger.operators.components import with_component
 from skyledger.operators.skew import lookup
 from skyledger.schemas import OBSERVATION_KEY
 from skyledger.scratch import Scratch
-from skyledger.spatial.places import NEIGHBOUR_KM, located, neighbouring_places
+from skyledger.spatial.places import NEIGHBOUR_KM, located, neighbourhoods
 
 
 def wet_cells(lake: DataFrame, cities: DataFrame) -> DataFrame:
@@ -25,41 +28,34 @@ def wet_cells(lake: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def rain_systems(lake: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
-    """One row per set of wet cells that are chained by equal or adjacent hours within the radius.
+def wet_spots(cells: DataFrame) -> DataFrame:
+    """One row per place and hour with rain, with its `node`, its wet `cities` and their `peak`."""
+    totals = named(node="min(node)", cities="count(*)", peak="max(peak_rain_1h)")
+    return cells.groupBy("place", "hour", "point").agg(*totals)
+
+
+def touches(spots: DataFrame, cities: DataFrame, radius_km: float) -> DataFrame:
+    """(node, other, age): links from each spot to those near it in its own hour, age 0, and the one before, age 1.
 
-    The graph's nodes are spells, the unbroken wet hours of a place. Two spells touch exactly if one starts
-    during the other or in the hour after it, so only the start of each spell looks for neighbours.
+    The spots within a part of a neighbourhood all touch each other, so a link to one of them stands for all.
     """
-    scratch = Scratch(lake.sparkSession)
-    cells = scratch.keep(wet_cells(lake, cities).drop("point"))
-    in_spell = "OVER (PARTITION BY place, spell ORDER BY hour)"
-    hours = scratch.keep(
-        cells.groupBy("place", "hour")
-        .agg(*named(node="min(node)"))
-        .select("*", *named(spell="hour - row_number() OVER (PARTITION BY place ORDER BY hour)"))
-        .select(
-            "place",
-            "hour",
-            *named(
-                node=f"first(node) {in_spell}",
-                starts=f"lag(hour) {in_spell} IS NULL",
-                ends=f"lead(hour) {in_spell} IS NULL",
-            ),
-        )
-    )
-    reach = hours.select(*named(other_place="place", other="node", hour="explode(sequence(hour, hour + int(ends)))"))
-    links = (
-        hours.where("starts")
-        .join(neighbouring_places(cities, radius_km), "place")
-        .join(reach, ["other_place", "hour"])
-        .select("node", "other")
-    )
-    systems = hours.join(connected_components(links), "node", "left").select(
-        "place", "hour", *named(system="coalesce(component, node)")
+    around = neighbourhoods(cities, radius_km)
+    one_per_part = (
+        around.by_part(spots, "hour")
+        .agg(*named(other="min(node)"))
+        .selectExpr("part", "other", "posexplode(array(hour, hour + 1)) AS (age, hour)")
     )
+    return spots.join(around.parts, "place").join(one_per_part, ["part", "hour"]).select("node", "other", "age")
+
+
+def rain_systems(lake: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
+    """One row per set of wet cells that are chained by equal or adjacent hours within the radius."""
+    scratch = Scratch(lake.sparkSession)
+    cells = scratch.keep(wet_cells(lake, cities))
+    spots = wet_spots(cells)
+    systems = with_component(spots, "node", touches(spots, cities, radius_km).drop("age"), "system")
     return (
-        lookup(cells, systems, ["place", "hour"], "city_id")
+        lookup(cells, scratch.keep(systems.select("place", "hour", "system")), ["place", "hour"], "city_id")
         .groupBy("system", "city_id")
         .agg(*named(first="min(hour)", last="max(hour)", cells="count(*)", peak="max(peak_rain_1h)"))
         .groupBy("system")

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from skyledger.functions.clock import HOUR
 from skyledger.functions.columns import named
 from skyledger.functions.geo import AXES, bearing, eastward, latitude_of, longitude_of, northward, point
-from skyledger.operators.components import connected_components
+from skyledger.operators.components import with_component
 from skyledger.operators.proximity import within
 from skyledger.scratch import Scratch
-from skyledger.spatial.places import NEIGHBOUR_KM, located, neighbouring_places
-from skyledger.spatial.rain_areas import wet_cells
+from skyledger.spatial.places import NEIGHBOUR_KM, located
+from skyledger.spatial.rain_areas import touches, wet_cells, wet_spots
 
 _SMOOTHING_HOURS = 3
 _STANDING_BELOW_KMH = 1
@@ -32,18 +32,10 @@ def track_rain(
     """
     scratch = Scratch(lake.sparkSession)
     cells = scratch.keep(wet_cells(lake, cities))
-    per_spot = named(node="min(node)", cities="count(*)", peak="max(peak_rain_1h)")
-    spots = scratch.keep(cells.groupBy("place", "hour", "point").agg(*per_spot))
-    earlier = spots.selectExpr(
-        "place AS other_place", "node AS other", "posexplode(array(hour, hour + 1)) AS (age, hour)"
-    )
-    touches = scratch.keep(
-        spots.join(neighbouring_places(cities, radius_km), "place")
-        .join(earlier, ["other_place", "hour"])
-        .select("node", "other", "age")
-    )
-    members = scratch.keep(_with_component(spots, "node", touches.where("age = 0").drop("age"), "area"))
-    tracked = _with_component(_areas(members), "area", _successions(touches.where("age = 1"), members), "track")
+    spots = wet_spots(cells)
+    links = scratch.keep(touches(spots, cities, radius_km))
+    members = scratch.keep(with_component(spots, "node", links.where("age = 0").drop("age"), "area"))
+    tracked = with_component(_areas(members), "area", _successions(links.where("age = 1"), members), "track")
     areas = scratch.keep(_with_motion(tracked))
 
     ahead = _cities_ahead(areas, cities, radius_km / 2, reach_km, horizon_hours)
@@ -63,11 +55,6 @@ def track_rain(
     )
 
 
-def _with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
-    components = connected_components(links).toDF(node, "component")
-    return rows.join(components, node, "left").selectExpr(*rows.columns, f"coalesce(component, {node}) AS {name}")
-
-
 def _areas(members: DataFrame) -> DataFrame:
     return (
         members.groupBy("area", "hour")
@@ -84,7 +71,7 @@ def _areas(members: DataFrame) -> DataFrame:
     )
 
 
-def _successions(touches: DataFrame, members: DataFrame) -> DataFrame:
+def _successions(links: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs of an area and the one of the hour before that it continues."""
     area_of = members.select("node", "area")
 
@@ -92,7 +79,7 @@ def _successions(touches: DataFrame, members: DataFrame) -> DataFrame:
         return f"row_number() OVER (PARTITION BY {of} ORDER BY contacts DESC, node, other) = 1"
 
     return (
-        touches.join(area_of, "node")
+        links.join(area_of, "node")
         .join(area_of.toDF("other", "earlier_area"), "other")
         .groupBy("area", "earlier_area")
         .agg(*named(contacts="count(*)", node="min(node)", other="min(other)"))

@@ -15,7 +15,9 @@ from skyledger.lake.readings import CITY_DAY, values
 from skyledger.operators.ranks import at_rank, median, ranked_values
 from skyledger.operators.skew import lookup
 from skyledger.scratch import Scratch, materialize
-from skyledger.spatial.places import NEIGHBOUR_KM, located, neighbouring_places
+from skyledger.spatial.places import NEIGHBOUR_KM, distinct_places, located, neighbourhoods, neighbouring_places
+
+_TOTALS = {"cities": "sum(cities)", "temperature_sum": "sum(temperature_sum)"}
 
 
 def neighbour_check(
@@ -35,12 +37,13 @@ def neighbour_check(
         ranked_values(values(lake, CITY_DAY, "temperature_celsius"), CITY_DAY, "temperature_celsius")
         .groupBy(*CITY_DAY)
         .agg(*named(own_median=median("temperature_celsius")))
-        .join(located(cities).select("city_id", "place"), "city_id")
+        .join(located(cities).drop("city_name"), "city_id")
     )
+    around = neighbourhoods(cities, radius_km)
     nearby = (
-        own.groupBy(*named(other_place="place"), "local_date", *named(value="own_median"))
+        around.by_part(own.withColumnRenamed("own_median", "value"), "local_date", "value")
         .agg(*named(cities="count(*)"))
-        .join(neighbouring_places(cities, radius_km), "other_place")
+        .join(around.parts, "part")
     )
     middles = {"low": "group_size DIV 2", "high": "(group_size + 1) DIV 2"}
     surroundings = (
@@ -68,9 +71,11 @@ def daily_grid(
     aggregates: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM, points_per_degree: int = 4
 ) -> DataFrame:
     """Daily mean temperatures on a regular grid, weighted by inverse squared distance of at least 1 km."""
-    weights = _grid_points_near(located(cities).select("place", "point").distinct(), radius_km, points_per_degree)
+    weights = _grid_points_near(distinct_places(cities), radius_km, points_per_degree)
     return (
-        _place_days(aggregates, cities)
+        _known_days(aggregates, cities)
+        .groupBy("place", "aggregate_date")
+        .agg(*named(**_TOTALS))
         .join(weights.select("*", *named(weight="pow(greatest(distance_km, 1), -2)")), "place")
         .groupBy("aggregate_date", "grid_latitude", "grid_longitude")
         .agg(*named(city_count="sum(cities)", temperature="sum(weight * temperature_sum) / sum(weight * cities)"))
@@ -126,17 +131,17 @@ def fill_missing_days(aggregates: DataFrame, cities: DataFrame, radius_km: float
     """
     scratch = Scratch(aggregates.sparkSession)
     place_day = ["place", "aggregate_date"]
-    holes = scratch.keep(_holes(aggregates).join(located(cities).select("city_id", "place"), "city_id", "left"))
-    neighbours = scratch.keep(neighbouring_places(cities, radius_km))
+    holes = scratch.keep(_holes(aggregates).join(located(cities).drop("city_name"), "city_id", "left"))
+    around = neighbourhoods(cities, radius_km)
 
-    unfilled = holes.groupBy(*place_day).agg(*named(holes="count(*)"))
-    known = _place_days(aggregates, cities)
+    unfilled = holes.groupBy(*place_day, "point").agg(*named(holes="count(*)"))
+    known = _known_days(aggregates, cities)
     steps = []
     for step in count(1):
         tried = scratch.keep(
-            unfilled.join(neighbours, "place")
-            .join(known.withColumnRenamed("place", "other_place"), ["other_place", "aggregate_date"], "left")
-            .groupBy(*place_day, "holes")
+            unfilled.join(around.parts, "place")
+            .join(around.by_part(known, "aggregate_date").agg(*named(**_TOTALS)), ["part", "aggregate_date"], "left")
+            .groupBy(*unfilled.columns)
             .agg(*named(estimated_temperature="sum(temperature_sum) / sum(cities)", fill_round=str(step)))
         )
         filled = tried.where("estimated_temperature IS NOT NULL")
@@ -144,20 +149,18 @@ def fill_missing_days(aggregates: DataFrame, cities: DataFrame, radius_km: float
         filled_count, tried_count = tried.selectExpr("count(estimated_temperature)", "count(*)").first()
         if filled_count in (0, tried_count):
             break
-        unfilled = tried.where("estimated_temperature IS NULL").select(*place_day, "holes")
-        known = filled.select(*place_day, *named(cities="holes", temperature_sum="holes * estimated_temperature"))
+        unfilled = tried.where("estimated_temperature IS NULL").select(*unfilled.columns)
+        known = filled.select("*", *named(cities="holes", temperature_sum="holes * estimated_temperature"))
 
-    estimates = reduce(DataFrame.union, steps)
+    estimates = reduce(DataFrame.union, steps).drop("point")
     return lookup(holes, estimates, place_day, "city_id").select(
         "city_id", "aggregate_date", "estimated_temperature", "fill_round"
     )
 
 
-def _place_days(aggregates: DataFrame, cities: DataFrame) -> DataFrame:
-    return (
-        aggregates.join(located(cities), "city_id")
-        .groupBy("place", "aggregate_date")
-        .agg(*named(cities="count(*)", temperature_sum="double(sum(avg_temperature))"))
+def _known_days(aggregates: DataFrame, cities: DataFrame) -> DataFrame:
+    return aggregates.join(located(cities), "city_id").select(
+        "place", "point", "aggregate_date", *named(cities="1L", temperature_sum="double(avg_temperature)")
     )
 
 

@@ -11,8 +11,10 @@ from skyledger.functions.columns import named
 from skyledger.functions.numbers import celsius
 from skyledger.ingest.messages import valid
 from skyledger.ingest.observations import fill_missing, from_messages
+from skyledger.lake.readings import CITY_DAY
 from skyledger.operators.dedup import first_per_key
 from skyledger.operators.extent import days_of
+from skyledger.operators.skew import lookup
 from skyledger.schemas import OBSERVATION, OBSERVATION_KEY, Shape
 from skyledger.scratch import Scratch
 from skyledger.sources.versioned import VersionedTable
@@ -66,7 +68,7 @@ class DailyAggregates:
     """The summary of each city's day, counting every observation once, however late it comes.
 
     That rules out a watermark. Instead of state that grows for ever, the observations are filed by day,
-    and a batch reads back only the days that it touches.
+    and a batch recomputes only the city days that it touches.
     """
 
     _FILED = _observed(
@@ -101,14 +103,14 @@ class DailyAggregates:
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         self._observations.append(first_per_key(batch, OBSERVATION_KEY, "message_id"), batch_id)
         arrived = self._observations.scan(next(self._observations.versions()))
-        touched = arrived.selectExpr("city_id", "local_date AS aggregate_date").distinct()
         filed = self._observations.read(days_of(arrived, "period").hold("period"))
+        touched = lookup(filed, arrived.select(*CITY_DAY).distinct(), CITY_DAY, "message_id", "left_semi")
         aggregates = (
-            first_per_key(filed, OBSERVATION_KEY, "message_id")
+            first_per_key(touched, OBSERVATION_KEY, "message_id")
             .groupBy("city_id", *named(aggregate_date="local_date"))
             .agg(*named(**self._MEASURES, measurement_count="count(*)"))
         )
-        self._table.upsert(aggregates.join(touched, touched.columns, "left_semi"), batch_id)
+        self._table.upsert(aggregates, batch_id)
         self._table.tidy()
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.scratch import Scratch
-from skyledger.session import side_by_side
 from skyledger.sources.lake import read_lake
 from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.versioned import VersionedTable
@@ -36,11 +35,10 @@ def start_warehouse_stream(
             loader = Loader(warehouse, quarantine, scratch)
             unknown, days = loader.inspect(batch)
             noted.replace(unknown, batch_id)
+            if not unknown.isEmpty():
+                loader.add_cities(unknown)
             screening = loader.screen(batch, noted.read(), until="if(fits, first_seen, NULL)")
-            accepted, _ = side_by_side(
-                spark, lambda: loader.accept(screening, days), lambda: loader.add_cities(unknown)
-            )
-            loader.add_facts(accepted)
+            loader.add_facts(loader.accept(screening, days))
         noted.tidy()
 
     return settings.start(spark, "warehouse", lake_rows.writeStream.foreachBatch(load))

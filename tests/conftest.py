@@ -28,6 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": " ".join([*JAVA_OPTIONS, f"-Dderby.system.home={home}"]),
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the session's zone, so it is one with daylight saving time, far from the data's.
         "spark.sql.session.timeZone": "America/New_York",

@@ -3,7 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 from statistics import median as true_median
 
@@ -207,6 +207,21 @@ def test_pairs_within_a_radius(spark, positions):
     assert listed(found, "id", "other_id") == [(a, b) for a, b in pairs if distance_km(positions[a], positions[b]) <= 5]
 
 
+@pytest.mark.parametrize("radius_km", [5, 20])
+def test_the_parts_of_a_neighbourhood_hold_each_neighbour_once(spark, positions, radius_km):
+    places = points(spark, positions).toDF("place", "point")
+    around = proximity.Neighbourhoods(places, radius_km)
+    members = around.by_part(places).agg(*named(others="collect_list(place)"))
+    pairs = product(range(len(positions)), repeat=2)
+    expected = [(a, b) for a, b in pairs if distance_km(positions[a], positions[b]) <= radius_km]
+    assert listed(around.parts.join(members, "part"), "place", "explode(others)") == expected
+
+
+def test_a_crowd_costs_each_member_a_few_parts(spark):
+    crowd = spark.range(10_000).select(*named(place="id", point=point("10 + id % 100 / 1e4", "20 + id / 1e6")))
+    assert proximity.Neighbourhoods(crowd, 50).parts.count() <= 8 * 10_000
+
+
 def test_nearest_point_however_far(spark, positions):
     random = Random(5)
     asking = [(random.uniform(-90, 90), random.uniform(-180, 180)) for _ in range(40)] + [(0.0, 0.01), (90.0, 0.0)]
