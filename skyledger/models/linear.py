@@ -43,7 +43,7 @@ class Backtest:
 
 
 def fit_least_squares(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """A ridge regression, in one pass. Without examples it predicts 0."""
+    """A ridge regression by the normal equations. Without examples it predicts 0."""
     if examples.isEmpty():
         return LinearModel(0.0, {})
     fitted = LinearRegression(regParam=_RIDGE, solver="normal").fit(_labelled(examples, features, label))

@@ -65,14 +65,17 @@ def read_lake(spark: SparkSession, path: str, days: Days | None = None, shape: S
 def stream_lake(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a lake as a stream, file by file as they are committed."""
     # Spark learns the columns behind the folders just once, when a stream is defined.
-    if stored_layout(spark, path) is None:
+    if not Folder(spark, path).holds_any("local_date="):
         raise ValueError(f"{path} holds no date folder yet")
     return _in_shape(stream_parquet(spark, path, {**LAKE_ROW, **_STAND_INS}), LAKE_ROW)
 
 
 def stored_layout(spark: SparkSession, path: str) -> tuple[str, ...] | None:
     """The layout of a lake, which every append must follow, or None while the lake is empty."""
-    dated = Folder(spark, path).names("local_date=")
+    root = Folder(spark, path)
+    if root.holds(_STREAM_COMMIT_LOG):
+        raise ValueError(f"{path} belongs to a streaming file sink, whose log would hide appended rows from readers")
+    dated = root.names("local_date=")
     if not dated:
         return None
     return BY_DATE_AND_CITY if Folder(spark, f"{path}/{dated[0]}").holds_any("city_name=") else BY_DATE

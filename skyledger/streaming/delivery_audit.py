@@ -51,7 +51,7 @@ class DeliveryAudit:
         self._carried = VersionedTable(spark, settings.checkpoint_of("delivery_events"), _EVENT)
 
     def start(self, responses: DataFrame, messages: DataFrame) -> StreamingQuery:
-        """Judge each response in the batch that brings it, and again while matches can still come."""
+        """Check each response in the batch that brings it, and again while matches can still come."""
         fetches = responses.where(f"{SUCCEEDED} AND {present('body.id', 'body.dt')}").selectExpr(
             "body.id", "body.dt", "fetched_at", "response_id", "0L"
         )

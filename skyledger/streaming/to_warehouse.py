@@ -24,7 +24,7 @@ def start_warehouse_stream(
 
     A new city counts only from the row with which it enters, so the split into batches does not matter.
     Those rows are noted beside the checkpoint before the cities are stored: a replayed batch finds the
-    cities already there, and must still judge their earlier rows as it did the first time.
+    cities already there, and must still treat their earlier rows as it did the first time.
     """
     spark = warehouse.spark
     shape = {"city_id": "bigint", "first_seen": "bigint", "fits": "boolean"}

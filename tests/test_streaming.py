@@ -111,6 +111,8 @@ def test_the_hourly_lake_keeps_everything_and_shows_only_committed_files(spark,
     stored = read_lake(spark, lake_path, shape=HOURLY_LAKE_ROW)
     assert listed(stored, "message_id", "local_hour") == [(1, "11"), (2, "11"), (3, "03")]
     assert listed(read_lake(spark, lake_path, Days()), "row_id") == [1, 2, 3]
+    with pytest.raises(ValueError, match="would hide appended rows"):
+        to_lake.start_lake_stream(topic.stream, lake_path, settings)
 
 
 def test_a_replayed_batch_judges_a_new_citys_earlier_rows_as_before(
