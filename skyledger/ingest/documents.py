@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,8 @@ from skyledger.schemas import DOCUMENT, WEATHER_ENTRY, Shape, ddl
 
 _PAYLOAD_TEXT = "try_validate_utf8(string(payload))"
 _COLUMN_NAMES = {"id": "city_id", "name": "city_name", "timezone": "timezone_seconds"}
+# A field name that no sender can know.
+_SEAL = f"seal_{uuid4().hex[:16]}"
 _JSON_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'trouble')"
 
 
@@ -73,14 +76,16 @@ def from_json(text: str, shape: str | Shape) -> str:
 
 def _with_document(messages: DataFrame, shape: Shape) -> DataFrame:
     """Add `_document`, null unless the payload is one whole object, and `_entries` for a voided weather list."""
-    # The parser reaches the end of this frame only if the text inside is whole.
-    framed = f"""concat('{{"body":[', {_PAYLOAD_TEXT}, '],"end":1}}')"""
-    frame = from_json(framed, {"body": [shape], "end": "int", "trouble": "string"})
+    # The seal follows the text in the frame's list only if the text is one whole value. A payload that closes
+    # the list itself can neither supply the seal nor open the list again.
+    framed = f"""concat('{{"{_SEAL}":[', {_PAYLOAD_TEXT}, ',{{"{_SEAL}":1}}]}}')"""
+    frame = from_json(framed, {_SEAL: [{**shape, _SEAL: "int"}], "trouble": "string"})
     # A wrongly typed field can hide a later syntax error, which a pass that reads no field reveals.
-    end = f"if(frame.trouble IS NULL, frame.end, {from_json(framed, {'end': 'int'})}.end)"
-    whole = f"filter(array({frame}), frame -> {end} = 1 AND array_size(frame.body) = 1)"
+    seals_alone = from_json(framed, {_SEAL: [{_SEAL: "int"}]})
+    seals = f"if(frame.trouble IS NULL, frame.{_SEAL}.{_SEAL}, {seals_alone}.{_SEAL}.{_SEAL})"
+    whole = f"filter(array({frame}), frame -> get({seals}, 1) = 1)"
 
-    parts = ["get(frame.body, 0) AS _document"]
+    parts = [f"get(frame.{_SEAL}, 0) AS _document"]
     if "weather" in shape:
         # One entry that is no object voids the typed list, so then the entries are read one by one.
         entries = f"{from_json(_PAYLOAD_TEXT, {'weather': 'array<variant>'})}.weather"
