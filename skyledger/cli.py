@@ -10,7 +10,7 @@ from functools import partial
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.clock import DEFAULT_ZONE, Days
 from skyledger.ingest import collector
@@ -20,16 +20,17 @@ from skyledger.plans.catalog import PLANS
 from skyledger.retry import Retry
 from skyledger.schemas import RESPONSE, ddl
 from skyledger.session import build_session
-from skyledger.sources.channels import Channel, KafkaTopic, LandingFolder, MessageFolder
+from skyledger.sources.channels import Channel, KafkaTopic, LandingFolder, MessageFolder, stream_parquet
 from skyledger.sources.lake import BY_DATE, read_lake, stream_lake
 from skyledger.sources.quarantine import Quarantine
 from skyledger.streaming import to_lake, to_warehouse
-from skyledger.streaming.live_tables import DailyAggregates, SlidingStatistics
+from skyledger.streaming.delivery_audit import DeliveryAudit
+from skyledger.streaming.live_tables import CurrentConditions, DailyAggregates, SlidingStatistics
 from skyledger.streaming.running import WATERMARK_SECONDS, StreamSettings, wait_for
 from skyledger.streaming.sessions import ReportingSessions
 from skyledger.streaming.wind_alerts import WindAlerts
 from skyledger.warehouse import export, load, repair
-from skyledger.warehouse.database import DatabaseWarehouse, create_statement
+from skyledger.warehouse.database import DatabaseWarehouse, create_statement, index_statements
 from skyledger.warehouse.model import MEASUREMENTS, TABLES
 from skyledger.warehouse.store import FolderWarehouse, Warehouse
 
@@ -65,6 +66,14 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--no-fill": {"action": "store_true", "help": "leave missing values null instead of 0 or Unknown"},
     "--warehouse": {"required": True, "help": "a folder, or a JDBC URL"},
     "--jdbc-options": {"type": Path, "help": "file of key=value options, such as user and password"},
+    "--column": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("OURS", "STORED"),
+        "help": "the name that a column has in an existing database",
+    },
+    "--database-ids": {"action": "store_true", "help": "let the database assign serial ids and load times"},
     "--quarantine": {"required": True, "help": "folder for rejected rows"},
     "--checkpoint": {"required": True, "help": "folder from which a restarted stream resumes"},
     "--trigger": {"help": "interval such as '30 seconds'; without it, the backlog is worked off and the job ends"},
@@ -80,9 +89,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--zone": {"default": DEFAULT_ZONE, "help": "time zone in which days are counted (%(default)s)"},
 }
 _TOPIC = ("--topic", "--topic-options")
-_WAREHOUSE = ("--warehouse", "--jdbc-options")
+_WAREHOUSE = ("--warehouse", "--jdbc-options", "--column", "--database-ids")
 _LAKE = ("--lake", "--quarantine")
 _STREAM = ("--checkpoint", "--trigger", "--attempts")
+_LIVE = (*_TOPIC, "--start", "--target", *_STREAM, "--delay", "--zone")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -108,7 +118,9 @@ def _parser() -> ArgumentParser:
     command("load", _load, *_LAKE, *_WAREHOUSE, "--date", "--attempts", "--zone")
     command("backfill", _backfill, *_LAKE, *_WAREHOUSE, "--first", "--last", "--attempts", "--zone")
     command("follow", _follow, *_LAKE, *_WAREHOUSE, *_STREAM, "--zone")
-    command("live", _live, "table", *_TOPIC, "--start", "--target", *_STREAM, "--delay", "--zone")
+    command("live", _live, "table", *_LIVE)
+    command("conditions", _conditions, *_LIVE, *_WAREHOUSE)
+    command("audit", _audit, *_LIVE, "--responses")
     command("adopt", _adopt, "--source", "--rename", "--target")
     command("replay", _replay, *_TOPIC, *_LAKE, "--zone")
     command("compact", _compact, *_LAKE, "--target", "--rows-per-file", "--zone")
@@ -133,7 +145,7 @@ def _stream(options: Namespace) -> None:
     """Clean the topic's messages into the lake."""
     settings = StreamSettings(options.checkpoint, options.trigger, options.zone, options.delay)
     start = partial(_LAKE_STREAMS[options.layout], fill={} if options.no_fill else FILL_VALUES)
-    messages, quarantine = _channel(options, options.start).stream(_spark()), Quarantine(options.quarantine)
+    messages, quarantine = _message_stream(options), Quarantine(options.quarantine)
     to_lake.run_lake_job(messages, options.lake, quarantine, settings, start, Retry(options.attempts))
 
 
@@ -157,18 +169,32 @@ def _follow(options: Namespace) -> None:
     settings = StreamSettings(options.checkpoint, options.trigger, options.zone)
 
     def attempt() -> None:
-        rows = stream_lake(_spark(), options.lake)
-        wait_for(to_warehouse.start_warehouse_stream(rows, warehouse, quarantine, settings))
+        lake = stream_lake(_spark(), options.lake)
+        wait_for(to_warehouse.start_warehouse_stream(lake, warehouse, quarantine, settings))
 
     Retry(options.attempts).run("the warehouse stream", attempt)
 
 
 def _live(options: Namespace) -> None:
     """Keep a table current from the topic. If the job ends, the table's first rows are shown."""
+    _keep_current(_LIVE_TABLES[options.table], options, _message_stream(options))
+
+
+def _conditions(options: Namespace) -> None:
+    """Keep each city's latest weather current, with its name from the warehouse."""
+    _keep_current(CurrentConditions, options, _message_stream(options), _warehouse(options))
+
+
+def _audit(options: Namespace) -> None:
+    """Keep matching the collector's responses with the topic, to find those that were not delivered in time."""
+    responses = stream_parquet(_spark(), options.responses, RESPONSE)
+    _keep_current(DeliveryAudit, options, responses, _message_stream(options))
+
+
+def _keep_current(kind: type, options: Namespace, *sources: object) -> None:
     settings = StreamSettings(options.checkpoint, options.trigger, options.zone, options.delay)
-    table = _LIVE_TABLES[options.table](_spark(), options.target, settings)
-    messages = _channel(options, options.start).stream(_spark())
-    Retry(options.attempts).run(f"the stream of {options.table}", lambda: wait_for(table.start(messages)))
+    table = kind(_spark(), options.target, settings)
+    Retry(options.attempts).run(f"the stream to {options.target}", lambda: wait_for(table.start(*sources)))
     table.read().show()
 
 
@@ -217,7 +243,7 @@ def _export(options: Namespace) -> None:
 
 def _print_ddl(_: Namespace) -> None:
     """Print the SQL that creates the warehouse in a database."""
-    print("\n\n".join(f"{create_statement(table)};" for table in TABLES))
+    print("\n\n".join(f"{sql};" for table in TABLES for sql in (create_statement(table), *index_statements(table))))
 
 
 def _list_plans(_: Namespace) -> None:
@@ -250,9 +276,20 @@ def _channel(options: Namespace, start: str = "latest") -> Channel:
     return MessageFolder(options.topic, settings)
 
 
+def _message_stream(options: Namespace) -> DataFrame:
+    return _channel(options, options.start).stream(_spark())
+
+
 def _warehouse(options: Namespace, create: bool = False) -> Warehouse:
     if options.warehouse.startswith("jdbc:"):
-        warehouse = DatabaseWarehouse(_spark(), options.warehouse, _key_values(options.jdbc_options), options.zone)
+        warehouse = DatabaseWarehouse(
+            _spark(),
+            options.warehouse,
+            _key_values(options.jdbc_options),
+            options.zone,
+            column_names=dict(options.column),
+            assigns_ids=options.database_ids,
+        )
     else:
         warehouse = FolderWarehouse(_spark(), options.warehouse, options.zone)
     if create:

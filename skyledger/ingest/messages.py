@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.clock import instant
 from skyledger.functions.columns import named, present
 from skyledger.ingest.documents import parse
+from skyledger.schemas import BROKER_TIME
 
 _KEY_FIELDS = ("id", "dt")
 _INVALID = r"""
@@ -26,6 +27,16 @@ def valid(messages: DataFrame, *fields: str) -> DataFrame:
     return parse(messages, (*_KEY_FIELDS, *fields)).where(present("city_id", "dt"))
 
 
+def arrival_columns(rows: DataFrame) -> list[str]:
+    """The columns that put messages, or rows made from them, in the order of their arrival."""
+    return [BROKER_TIME, "message_id"] if BROKER_TIME in rows.columns else ["message_id"]
+
+
+def arrival_order(rows: DataFrame) -> str:
+    """Those columns as one value, which is least for the first arrival."""
+    return f"struct({BROKER_TIME}, message_id)" if BROKER_TIME in rows.columns else "message_id"
+
+
 def invalid(messages: DataFrame) -> DataFrame:
     """The other messages, unchanged, with a reason: empty, malformed, no_city_id or no_time."""
     return _with_reason(messages, _INVALID)

@@ -20,7 +20,7 @@ from skyledger.operators.skew import shuffle_width
 from skyledger.schemas import LAKE_ROW, OBSERVATION, OBSERVATION_KEY, Shape
 from skyledger.scratch import Scratch
 from skyledger.session import side_by_side
-from skyledger.sources.lake import BY_DATE, read_lake, stored_layout, write_lake
+from skyledger.sources.lake import BY_DATE, read_lake, require_unused, stored_layout, write_arranged, write_lake
 from skyledger.sources.quarantine import Quarantine
 
 ROWS_PER_FILE = 10_000_000
@@ -48,9 +48,10 @@ def adopt(rows: DataFrame, target: str, renames: Mapping[str, str] | None = None
 
     `renames` maps their column names to those of an observation, where the two differ.
     """
+    require_unused(rows.sparkSession, target)
     renamed = rows.withColumnsRenamed(dict(renames or {}))
     typed = renamed.selectExpr(*(f"CAST({name} AS {type_}) AS {name}" for name, type_ in OBSERVATION.items()))
-    write_lake(with_serial_ids(typed, "row_id", typed.columns, after=0).selectExpr(*LAKE_ROW), target, mode="error")
+    write_lake(with_serial_ids(typed, "row_id", typed.columns, after=0).selectExpr(*LAKE_ROW), target)
 
 
 def replay(messages: DataFrame, lake_path: str, quarantine: Quarantine, zone: str = DEFAULT_ZONE) -> int:
@@ -88,6 +89,7 @@ def compact(
     Rows are filed under the day of their observed_at. `target` must not exist and the old lake is only read,
     so readers can stay on it until the new one is complete.
     """
+    require_unused(lake.sparkSession, target)
     keyed = lake.where(HAS_KEY).withColumn("local_date", F.expr(local_date("observed_at", zone)))
     # One row per calendar day, so it is safe to broadcast.
     files = keyed.groupBy("local_date").agg(*named(files=f"ceil(count(*) / {rows_per_file})"))
@@ -100,7 +102,7 @@ def compact(
     )
     side_by_side(
         lake.sparkSession,
-        lambda: arranged.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*BY_DATE).parquet(target),
+        lambda: write_arranged(arranged, target, BY_DATE, rows_per_file),
         lambda: quarantine.add("keyless_rows", _keyless(lake)),
     )
 
@@ -146,15 +148,16 @@ def expire(
 
     Neither `summary_path` nor `target` may exist. Expired rows without a key go to the quarantine.
     """
+    require_unused(lake.sparkSession, summary_path, target)
     first_day = date_literal(keep_from)
     is_expired = f"observed_at < {day_start(first_day, zone)} OR (observed_at IS NULL AND local_date < {first_day})"
     expired = lake.where(is_expired)
     side_by_side(
         lake.sparkSession,
-        lambda: write_lake(hourly_summary(expired, zone), summary_path, mode="error"),
+        lambda: write_lake(hourly_summary(expired, zone), summary_path),
         lambda: quarantine.add("keyless_rows", _keyless(expired)),
     )
-    write_lake(lake.where(f"({is_expired}) IS NOT TRUE"), target, mode="error")
+    write_lake(lake.where(f"({is_expired}) IS NOT TRUE"), target)
 
 
 def hourly_summary(lake: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

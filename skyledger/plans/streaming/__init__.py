@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,7 @@ from skyledger.lake.readings import CITY_DAY
 from skyledger.plans.workspace import Workspace
 from skyledger.schemas import HOURLY_LAKE_ROW, OBSERVATION_KEY
 from skyledger.sources.channels import LandingFolder
-from skyledger.sources.lake import BY_DATE, read_lake
+from skyledger.sources.lake import LakeStream, read_lake
 from skyledger.sources.tables import DataFolder
 from skyledger.streaming import to_warehouse
 from skyledger.streaming.deliveries import Deliveries
@@ -23,7 +23,7 @@ from skyledger.streaming.lateness import replay_with_ledger
 from skyledger.streaming.live_tables import CurrentConditions, DailyAggregates, SlidingStatistics
 from skyledger.streaming.running import wait_for
 from skyledger.streaming.sessions import ReportingSessions
-from skyledger.streaming.to_lake import run_lake_job, start_hourly_lake_stream, start_lake_stream
+from skyledger.streaming.to_lake import run_lake_job, start_hourly_lake_stream
 from skyledger.streaming.wind_alerts import WindAlerts
 from skyledger.warehouse.model import AGGREGATES, CITIES, MEASUREMENTS
 
@@ -63,11 +63,10 @@ def stream_restart_from_checkpoint(
     work = Workspace(spark, "restart-drill")
     due_in_run = f"if(received_at < TIMESTAMP '{stop_at.isoformat()}', 1, 2)"
     deliveries = Deliveries(DataFolder(spark, data_dir).messages(), work.staging, due_in_run)
-    start = partial(start_lake_stream, layout=BY_DATE)
     sightings = []
     for run in (1, 2, 3):
         deliveries.deliver_through(run)
-        run_lake_job(deliveries.stream, work.lake, work.quarantine, work.settings, start)
+        run_lake_job(deliveries.stream, work.lake, work.quarantine, work.settings)
         # The files are listed now, so this stays a view of the lake as this run left it.
         sightings.append(read_lake(spark, work.lake).select("*", *named(run=str(run))))
     return reduce(DataFrame.union, sightings).groupBy(*OBSERVATION_KEY, "local_date").agg(*named(first_run="min(run)"))
@@ -120,7 +119,8 @@ def stream_lake_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.copy_from(data, CITIES, MEASUREMENTS)
     last_id = warehouse.last_id(MEASUREMENTS)
     deliveries = Deliveries.in_id_ranges(data.lake(), work.staging, "row_id", BATCHES)
-    deliveries.feed(to_warehouse.start_warehouse_stream(deliveries.stream, warehouse, work.quarantine, work.continuous))
+    lake = LakeStream(deliveries.stream)
+    deliveries.feed(to_warehouse.start_warehouse_stream(lake, warehouse, work.quarantine, work.continuous))
 
     totals = {
         "fact_rows": "count(*)",

@@ -124,7 +124,7 @@ def append_new_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     work.warehouse.copy_from(data, CITIES, MEASUREMENTS)
     last_id = work.warehouse.last_id(MEASUREMENTS)
     lake, loader = data.lake(), load.Loader(work.warehouse, work.quarantine)
-    unknown, days = loader.inspect(lake)
+    unknown, days, _ = loader.inspect(lake)
     loader.add_facts(loader.accept(loader.screen(lake, missing_cities=unknown), days))
     return work.warehouse.read(MEASUREMENTS).where(f"measurement_id > {last_id}").drop("created_at")
 

@@ -54,6 +54,8 @@ MESSAGE: Shape = {
     "received_at": "timestamp",
     "payload": "binary",
 }
+# An extra column, in microseconds, of messages whose ids do not tell the order of arrival.
+BROKER_TIME = "broker_time"
 
 OBSERVATION: Shape = {
     "city_id": "bigint",

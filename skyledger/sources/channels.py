@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.columns import named
 from skyledger.operators.skew import on_all_cores
-from skyledger.schemas import MESSAGE, Shape, ddl
-from skyledger.sources.files import Folder
+from skyledger.schemas import BROKER_TIME, MESSAGE, Shape, ddl
+from skyledger.sources.files import Folder, appending
 
 _MOST_TOPIC_PARTITIONS = 2**16
 
@@ -82,8 +82,8 @@ class KafkaTopic:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages.
 
-    message_id is unique and rises within a partition. Copies of an observation share their key and so their
-    partition, which makes the lowest message_id the first arrival.
+    message_id is unique, but rises only within a partition, and copies that were sent without a key lie in
+    several. So these messages also have the broker's time, which then decides which copy arrived first.
     """
     return records.select(
         *named(
@@ -92,6 +92,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
             topic_offset="`offset`",
             received_at="`timestamp`",
             payload="value",
+            **{BROKER_TIME: "unix_micros(`timestamp`)"},
         )
     )
 
@@ -115,7 +116,7 @@ class MessageFolder:
         return spark.read.schema(ddl(MESSAGE)).parquet(self.path)
 
     def send(self, messages: DataFrame) -> None:
-        _without_broker(messages, "response_id", "fetched_at", "payload").write.parquet(self.path, "append")
+        appending(_without_broker(messages, "response_id", "fetched_at", "payload").write).parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -136,7 +137,7 @@ class LandingFolder:
         return self._as_messages(spark.readStream.options(**self.options).text(self.path))
 
     def send(self, messages: DataFrame) -> None:
-        messages.selectExpr("string(payload)").write.mode("append").text(self.path)
+        appending(messages.selectExpr("string(payload)").write).text(self.path)
 
     @staticmethod
     def _as_messages(lines: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import secrets
+from contextlib import closing
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 class Folder:
@@ -13,7 +14,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
+        self._to_path = self._java("org.apache.hadoop.fs.Path")
         self._path = self._to_path(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._made_here = False
@@ -32,26 +34,49 @@ class Folder:
 
     def holds(self, name: str) -> bool:
         """Whether anything is at that relative path."""
-        return self._files.exists(self._to_path(f"{self.path}/{name}"))
+        return self._files.exists(self._below(name))
 
     def holds_any(self, prefix: str) -> bool:
         """Whether a name one level down starts with `prefix`."""
-        return len(self._matching(prefix)) > 0
+        return bool(self._files.globStatus(self._below(f"{prefix}*")))
 
     def names(self, prefix: str) -> list[str]:
-        """The sorted names that start with `prefix`, one level down."""
-        return sorted(status.getPath().getName() for status in self._matching(prefix))
+        """The sorted relative paths that start with `prefix`, a glob pattern, and go no level deeper than it."""
+        found = self._files.globStatus(self._below(f"{prefix}*"))
+        if not found:
+            return []
+        # The paths cross from the JVM as one text, not in a call each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        depth = prefix.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
     def create(self) -> None:
         """Make the folder unless it exists."""
         if not self.exists():
             self._made_here = self._files.mkdirs(self._path)
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._below(name))) as stream:
+            return bytes(self._java("org.apache.commons.io.IOUtils").toByteArray(stream)).decode()
+
+    def write_text(self, name: str, text: str, overwrite: bool = False) -> None:
+        """Write a small file. Without `overwrite`, this fails if the file exists."""
+        with closing(self._files.create(self._below(name), overwrite)) as stream:
+            stream.write(text.encode())
+
     def move(self, name: str, new_name: str) -> None:
         """Rename something within the folder."""
-        source, target = (self._to_path(f"{self.path}/{part}") for part in (name, new_name))
-        if not self._files.rename(source, target):
-            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+        self._rename(self._below(name), self._below(new_name))
+
+    def hand_over(self, name: str, path: str) -> Folder:
+        """Move a subfolder of this folder, which this very object must have created, to its final place."""
+        self._require_own()
+        target = Folder(self._spark, path)
+        self._rename(self._below(name), target._path)
+        target._made_here = True
+        return target
 
     def remove(self) -> None:
         """Remove the folder, which this very object must have created."""
@@ -64,9 +89,22 @@ class Folder:
         self._require_own()
         self._files.deleteOnExit(self._path)
 
-    def _matching(self, prefix: str) -> Sequence[Any]:
-        return self._files.globStatus(self._to_path(f"{self.path}/{prefix}*")) or []
+    def _java(self, name: str) -> Any:
+        return getattr(self._spark._jvm, name)
+
+    def _below(self, name: str) -> Any:
+        return self._to_path(f"{self.path}/{name}")
+
+    def _rename(self, source: Any, target: Any) -> None:
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
 
     def _require_own(self) -> None:
         if not self._made_here:
             raise PermissionError(f"{self.path} was not created by this run")
+
+
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """An append with a staging folder of its own. With the shared one, it would publish what a dead job left there."""
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))

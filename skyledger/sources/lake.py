@@ -1,16 +1,24 @@
-"""The lake: Parquet in folders by local_date, and optionally by city_name within them."""
+"""The lake: Parquet in folders by local_date, and optionally by city_name within them.
+
+Every file's name carries the number of its write, and readers take only the files of committed writes. So a write
+that dies half-way, or a stray file, adds no rows. Lakes of other writers are read where they lie: by the log of the
+streaming file sink that wrote them, or else whole.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.clock import Days
 from skyledger.operators.skew import rebalanced
 from skyledger.schemas import LAKE_ROW, Shape, ddl
 from skyledger.session import configured
 from skyledger.sources.channels import stream_parquet
+from skyledger.sources.commits import CommitLog, committed_by_tasks
 from skyledger.sources.files import Folder
 
 BY_DATE = ("local_date",)
@@ -18,10 +26,21 @@ BY_DATE_AND_CITY = ("local_date", "city_name")
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _STREAM_COMMIT_LOG = "_spark_metadata"
+# Marks a lake that had files before its first logged write. Those go on counting, as write 0.
+_HAS_OLDER_FILES = "_older_files"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FILE_NAME = r"^write(\d+)-\d+-[\p{XDigit}-]{36}\.c\d+(\.(snappy|gz|zstd|lz4\w*|lzo|br))?\.parquet$"
+_WRITE_NUMBER = f"try_cast(regexp_extract(_metadata.file_name, r'{_FILE_NAME}') AS bigint)"
 
 # Columns that only some lakes have. The hourly lake has message_id in place of row_id.
 _STAND_INS: Shape = {"exact_city_name": "string", "message_id": "bigint"}
+# Lakes in `date=` folders have these names for two columns, and no row ids. Their rows are ordered by the second in
+# which their file was written, and within it by a hash of their place.
+_SHORT_NAMES = {"local_date": "date", "observed_at": "timestamp"}
+_ROW_ID_FROM_FILE = (
+    "shiftleft(unix_seconds(_metadata.file_modification_time), 30)"
+    " + pmod(xxhash64(_metadata.file_path, _metadata.row_index), shiftleft(1L, 30))"
+)
 
 # File systems allow 255 bytes in a folder name, and Spark writes special characters as three.
 _NAME_FITS_FOLDER = (
@@ -30,44 +49,91 @@ _NAME_FITS_FOLDER = (
 )
 
 
-def write_lake(rows: DataFrame, path: str, layout: tuple[str, ...] = BY_DATE, mode: str = "append") -> None:
-    """Write any lake rows with few files per folder. Large folders are still written by many tasks."""
-    _filed_by(rebalanced(rows, *layout), layout).parquet(path, mode)
+class LakeStream(NamedTuple):
+    """A stream of `arrivals`, and what turns one of its batches into lake rows. By default they are the rows."""
+
+    arrivals: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
+
+def write_lake(rows: DataFrame, path: str, layout: tuple[str, ...] = BY_DATE) -> None:
+    """Append any lake rows with few files per folder. Large folders are still written by many tasks."""
+    write_arranged(rebalanced(rows, *layout), path, layout)
+
+
+def write_arranged(
+    rows: DataFrame,
+    path: str,
+    layout: tuple[str, ...],
+    rows_per_file: int = 0,
+    announce: Callable[[int], None] = lambda number: None,
+) -> None:
+    """Append and commit rows from the tasks that they are in. `announce` is told the write's number beforehand.
+
+    A name that cannot be a folder's is filed under its digest, and kept in the rows instead.
+    """
+    if "city_name" in layout:
+        rows = rows.selectExpr(
+            "* EXCEPT (city_name)",
+            f"if({_NAME_FITS_FOLDER}, NULL, city_name) AS exact_city_name",
+            f"if({_NAME_FITS_FOLDER}, city_name, md5(city_name)) AS city_name",
+        )
+    root, log = Folder(rows.sparkSession, path), CommitLog(rows.sparkSession, path)
+    if not log.exists() and root.holds_any("local_date="):
+        root.write_text(_HAS_OLDER_FILES, "", overwrite=True)
+    number = log.begin()
+    announce(number)
+    writer = committed_by_tasks(rows.write).option("mapreduce.output.basename", f"write{number}")
+    writer.option("maxRecordsPerFile", rows_per_file).partitionBy(*layout).parquet(path)
+    log.commit(number)
+
+
+def require_unused(spark: SparkSession, *paths: str) -> None:
+    """Refuse to begin a new lake where something already is."""
+    for path in paths:
+        if Folder(spark, path).exists():
+            raise FileExistsError(f"{path} already exists")
 
 
-def append_observations(rows: DataFrame, path: str, layout: tuple[str, ...]) -> None:
-    """Append de-duplicated rows. This needs no adaptive execution, which stateful streams do not have.
+def append_observations(rows: DataFrame, path: str, layout: tuple[str, ...], attempts: Folder) -> bool:
+    """Append de-duplicated rows exactly once: not if one of the earlier `attempts`, noted there, was committed.
 
+    Returns whether they were written. This needs no adaptive execution, which stateful streams do not have.
     A city has at most one observation per second, so a task can take its day however busy the city is.
     """
+    if any(int(number) in CommitLog(rows.sparkSession, path).committed() for number in attempts.names("")):
+        return False
     arranged = rows.repartition("local_date", "city_id") if "city_name" in layout else rows
-    _filed_by(arranged, layout).parquet(path, "append")
+    write_arranged(arranged, path, layout, announce=lambda number: attempts.write_text(str(number), ""))
+    return True
 
 
 def read_lake(spark: SparkSession, path: str, days: Days | None = None, shape: Shape = LAKE_ROW) -> DataFrame:
     """The committed rows of a lake in any layout. With `days`, other dates' folders are not even listed."""
-    reader = spark.read.schema(ddl({**shape, **_STAND_INS}))
-    root = Folder(spark, path)
-    # Where a streaming file sink wrote the lake, only the log at its root tells which files are committed.
-    dated = root.names("local_date=") if days and not root.holds(_STREAM_COMMIT_LOG) else []
-    # By default Spark starts one listing task per folder, which costs far more than the listing itself.
-    with configured(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        if dated:
-            wanted = [f"{root.path}/{name}" for name in dated if _is_folder_of(name, days)]
-            rows = reader.option("basePath", path).parquet(*wanted)
-        else:
-            rows = reader.parquet(path)
-    if days:
-        rows = rows.where(days.hold("local_date"))
-    return _in_shape(rows, shape)
+    log = CommitLog(spark, path)
+    return _read(spark, path, days, shape, log.committed().hold if log.exists() else None)
 
 
-def stream_lake(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a lake as a stream, file by file as they are committed."""
+def stream_lake(spark: SparkSession, path: str) -> LakeStream:
+    """The rows of a lake, as they are committed."""
+    root, log = Folder(spark, path), CommitLog(spark, path)
+    if log.committed().last:
+
+        def rows_of(commits: DataFrame) -> DataFrame:
+            numbers = [row.number for row in commits.collect()]
+            committed = log.committed()
+            # The files from before the log come with its first commit.
+            if numbers and not any(earlier in committed for earlier in range(1, min(numbers))):
+                numbers.append(0)
+            listed = ", ".join(map(str, numbers)) or "NULL"
+            return _read(spark, path, None, LAKE_ROW, lambda number: f"{number} IN ({listed})")
+
+        return LakeStream(log.stream(), rows_of)
     # Spark learns the columns behind the folders just once, when a stream is defined.
-    if not Folder(spark, path).holds_any("local_date="):
+    names = _stored_names(root)
+    if log.exists() or not root.holds_any(f"{names.get('local_date', 'local_date')}="):
         raise ValueError(f"{path} holds no date folder yet")
-    return _in_shape(stream_parquet(spark, path, {**LAKE_ROW, **_STAND_INS}), LAKE_ROW)
+    return LakeStream(_in_shape(stream_parquet(spark, path, _stored_shape(LAKE_ROW, names)), LAKE_ROW, names))
 
 
 def stored_layout(spark: SparkSession, path: str) -> tuple[str, ...] | None:
@@ -75,30 +141,55 @@ def stored_layout(spark: SparkSession, path: str) -> tuple[str, ...] | None:
     root = Folder(spark, path)
     if root.holds(_STREAM_COMMIT_LOG):
         raise ValueError(f"{path} belongs to a streaming file sink, whose log would hide appended rows from readers")
+    if _stored_names(root):
+        raise ValueError(f"{path} has other folder and column names, and can only be read")
     dated = root.names("local_date=")
     if not dated:
         return None
     return BY_DATE_AND_CITY if Folder(spark, f"{path}/{dated[0]}").holds_any("city_name=") else BY_DATE
 
 
-def _in_shape(rows: DataFrame, shape: Shape) -> DataFrame:
-    restored = {"city_name": "coalesce(exact_city_name, city_name)"}
-    if "local_hour" in rows.columns:
+def _read(
+    spark: SparkSession, path: str, days: Days | None, shape: Shape, is_wanted: Callable[[str], str] | None
+) -> DataFrame:
+    """`is_wanted` makes a condition of a write's number. Spark applies it to the listing, and opens no other file."""
+    root = Folder(spark, path)
+    names = _stored_names(root)
+    reader = spark.read.schema(ddl(_stored_shape(shape, names)))
+    # Where a streaming file sink wrote the lake, only the log at its root tells which files are committed.
+    by_folder = days and not root.holds(_STREAM_COMMIT_LOG)
+    dated = root.names(f"{names.get('local_date', 'local_date')}=") if by_folder else []
+    # By default Spark starts one listing task per folder, which costs far more than the listing itself.
+    with configured(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        if dated:
+            wanted = [f"{root.path}/{name}" for name in dated if _is_folder_of(name, days)]
+            rows = reader.option("basePath", path).parquet(*wanted)
+        else:
+            rows = reader.parquet(path)
+    if is_wanted:
+        unnumbered = "if(startswith(_metadata.file_name, 'write'), NULL, 0)" if root.holds(_HAS_OLDER_FILES) else "NULL"
+        rows = rows.where(is_wanted(f"coalesce({_WRITE_NUMBER}, {unnumbered})"))
+    rows = _in_shape(rows, shape, names)
+    return rows.where(days.hold("local_date")) if days else rows
+
+
+def _stored_names(root: Folder) -> dict[str, str]:
+    return _SHORT_NAMES if root.holds_any("date=") else {}
+
+
+def _stored_shape(shape: Shape, names: dict[str, str]) -> Shape:
+    return {names.get(name, name): type_ for name, type_ in {**shape, **_STAND_INS}.items()}
+
+
+def _in_shape(rows: DataFrame, shape: Shape, names: dict[str, str]) -> DataFrame:
+    restored = {"city_name": "coalesce(exact_city_name, city_name)", **{ours: f"`{names[ours]}`" for ours in names}}
+    if names:
+        restored["row_id"] = _ROW_ID_FROM_FILE
+    elif "local_hour" in rows.columns:
         restored["row_id"] = "message_id"
     return rows.selectExpr(*(f"{restored.get(name, name)} AS {name}" for name in shape))
 
 
 def _is_folder_of(name: str, days: Days) -> bool:
-    value = name.removeprefix("local_date=")
+    value = name.partition("=")[2]
     return value != _NULL_FOLDER and date.fromisoformat(value) in days
-
-
-def _filed_by(rows: DataFrame, layout: tuple[str, ...]) -> DataFrameWriter:
-    """A name that cannot be a folder's is filed under its digest, and kept in the rows instead."""
-    if "city_name" in layout:
-        rows = rows.selectExpr(
-            "* EXCEPT (city_name)",
-            f"if({_NAME_FITS_FOLDER}, NULL, city_name) AS exact_city_name",
-            f"if({_NAME_FITS_FOLDER}, city_name, md5(city_name)) AS city_name",
-        )
-    return rows.write.partitionBy(*layout)

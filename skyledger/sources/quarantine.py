@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.files import appending
+
 
 @dataclass(frozen=True)
 class Quarantine:
@@ -19,7 +21,7 @@ class Quarantine:
 
     def add(self, kind: str, rows: DataFrame) -> None:
         """Append rejected rows."""
-        rows.write.parquet(self.folder(kind), "append")
+        appending(rows.write).parquet(self.folder(kind))
 
     def read(self, spark: SparkSession, kind: str) -> DataFrame:
         """The rejected rows, once each, even if a rerun rejected them again."""

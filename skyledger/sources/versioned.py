@@ -2,115 +2,193 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable
+from datetime import date
+from itertools import chain
 from typing import Literal, NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.functions.clock import Days
 from skyledger.functions.columns import named
 from skyledger.operators.dedup import first_per_key
+from skyledger.operators.extent import single_value
 from skyledger.operators.skew import rebalanced
 from skyledger.schemas import Shape, ddl
+from skyledger.sources.commits import CommitLog, committed_by_tasks
 from skyledger.sources.files import Folder
 
 Change = Literal["append", "upsert", "replace"]
 
-# Readers merge the versions of a table with upserts, so beyond this many the table is rewritten as one.
-MOST_UPSERTS = 100
+# Readers list and merge a period's versions, so at this many the period is rewritten as one.
+MOST_VERSIONS = 100
+_NO_PERIOD = "period=__HIVE_DEFAULT_PARTITION__"
 
 
 class Version(NamedTuple):
-    """One complete write to a table."""
+    """What one write put into one period. Its `kind` is a `Change`, or merge if it stands for all before it."""
 
+    period: str
     number: int
-    kind: Change
-    path: str
+    kind: str
+
+    @property
+    def folder(self) -> str:
+        """The version's path within its table."""
+        return f"{self.period}/version={self.number:010d}-{self.kind}"
+
+
+class _Notes(NamedTuple):
+    """What each commit hands on to the next, so that no reader or writer has to look further back."""
+
+    batch: int = -1
+    replaced_by: int = 0
+    greatest_serial: int = 0
 
 
 class VersionedTable:
-    """A table in which every write is a new subfolder, `version=<number>-<kind>-<token>`.
+    """A table in which a write adds a folder, `period=<date>/version=<number>-<kind>`, to each period it touches.
 
-    Spark's own overwrite deletes first and writes then, so a failure in between loses data. Here a version
-    counts once Spark has marked it with _SUCCESS: a failed write is invisible, a table can be rewritten from
-    its own rows, and readers are never disturbed. There must be one writer at a time.
+    Spark's own overwrite deletes first and writes then, so a failure in between loses data. Here a write counts
+    once its commit record is there: a failed write is invisible, a table can be rewritten from its own rows, and
+    readers are never disturbed. Reads and writes list, scan and merge only their own periods, so their cost does
+    not grow with the table's history. There must be one writer at a time.
 
-    A write whose `number` is not above the last one does nothing. Streams pass their batch id, which makes
-    a replayed batch harmless. `period` is a date expression by which each version is laid out in folders.
+    `period` is a date expression over the key. A write whose `batch` is not above the last one does nothing,
+    which makes a stream's replayed batch harmless. The greatest value of the column `serial` is kept at hand.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, shape: Shape, key: tuple[str, ...] = (), period: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        shape: Shape,
+        key: tuple[str, ...] = (),
+        period: str | None = None,
+        serial: str | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._log = CommitLog(spark, path)
         self._shape = shape
         self._key = key
         self._period = period
-        self._written: dict[int, Folder] = {}
-
-    def versions(self) -> Iterator[Version]:
-        """The versions that make up the table, newest first, back to the last replacement."""
-        for name in reversed(self._folder.names("version=")):
-            if self._folder.holds(f"{name}/_SUCCESS"):
-                number, kind, _ = name.removeprefix("version=").split("-")
-                yield Version(int(number), kind, f"{self._folder.path}/{name}")
-                if kind == "replace":
-                    return
-
-    def last_number(self) -> int:
-        """The number of the newest version, or -1."""
-        return next((version.number for version in self.versions()), -1)
-
-    def read(self, where: str = "true") -> DataFrame:
-        """The current rows. `where` may use the key columns and `period`, and is applied to the scan."""
-        versions = list(self.versions())
-        rows = self.scan(*versions).where(where)
-        if any(version.kind == "upsert" for version in versions[:-1]):
-            aged = rows.selectExpr(*self._shape, "-bigint(substring_index(version, '-', 1)) AS _age")
-            rows = first_per_key(aged, self._key, "_age")
-        return rows.selectExpr(*self._shape)
-
-    def scan(self, *versions: Version) -> DataFrame:
-        """All rows that those versions wrote, including any that were replaced since."""
-        reader = self._spark.read.schema(ddl({**self._shape, "version": "string", "period": "date"}))
-        if not versions:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self._folder.path).parquet(*(version.path for version in versions))
-
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
+        self._serial = serial
+        self._own: dict[str, list[Folder]] = defaultdict(list)
+        self._outdated: list[list[Folder]] = []
+
+    def versions(self, periods: Days | None = None) -> list[Version]:
+        """The versions that make up some periods, by default all."""
+        if periods is None:
+            return self._versions_in(["period=*"])
+        if periods.only or periods.first == periods.last:
+            return self._versions_in(f"period={day}" for day in periods.only or [periods.first])
+        dated = (name for name in self._folder.names("period=") if name != _NO_PERIOD)
+        return self._versions_in(name for name in dated if date.fromisoformat(name.removeprefix("period=")) in periods)
+
+    def last_batch(self) -> int:
+        """The batch of the newest write, or -1."""
+        return self._notes(self._log.committed().last).batch
+
+    def greatest_serial(self) -> int:
+        """The greatest serial that was ever written, or 0."""
+        return self._notes(self._log.committed().last).greatest_serial
+
+    def read(self, periods: Days | None = None) -> DataFrame:
+        """The current rows of some periods, by default of all."""
+        return self._current(self.versions(periods))
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows."""
-        self.write(rows, "append", number)
+        self.write(rows, "append", batch)
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows, one per key, in place of the stored rows with their keys."""
-        self.write(rows, "upsert", number)
+        self.write(rows, "upsert", batch)
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make `rows` the whole content."""
-        self.write(rows, "replace", number)
+        self.write(rows, "replace", batch)
 
-    def write(self, rows: DataFrame, kind: Change, number: int | None = None) -> None:
-        """Write the next version, in the table's declared types."""
-        last = self.last_number()
-        number = last + 1 if number is None else number
-        if number <= last:
+    def write(self, rows: DataFrame, kind: Change, batch: int | None = None) -> None:
+        """Write rows in the table's declared types, and merge those of their periods that have many versions."""
+        notes = self._notes(self._log.committed().last)
+        if batch is not None and batch <= notes.batch:
             return
-        rows = rows.selectExpr(*(f"CAST({name} AS {type_}) AS {name}" for name, type_ in self._shape.items()))
-        if kind == "upsert" and len(list(self.versions())) >= MOST_UPSERTS:
-            aged = rows.selectExpr("*", "0 AS _age").union(self.read().selectExpr("*", "1"))
-            rows, kind = first_per_key(aged, self._key, "_age").drop("_age"), "replace"
+        typed = rows.selectExpr(*(f"CAST({name} AS {type_}) AS {name}" for name, type_ in self._shape.items()))
+        touched, notes = self._commit(typed, kind, notes._replace(batch=notes.batch + 1 if batch is None else batch))
 
-        writer = rows.write
-        if self._period:
-            writer = rebalanced(rows.select("*", *named(period=self._period)), "period").write.partitionBy("period")
-        target = Folder(self._spark, f"{self._folder.path}/version={number:010d}-{kind}-{uuid4().hex[:8]}")
-        target.create()
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(target.path, "append")
-        self._written[number] = target
+        if kind != "replace" and notes.batch + 1 >= MOST_VERSIONS:
+            by_period = (self._versions_in([period]) for period in touched)
+            if crowded := [version for held in by_period if len(held) >= MOST_VERSIONS for version in held]:
+                self._commit(self._current(crowded), "merge", notes)
 
     def tidy(self) -> None:
         """Remove the outdated versions that this object wrote, but for the newest, which may be in use."""
-        oldest_current = min((version.number for version in self.versions()), default=0)
-        for number in sorted(number for number in self._written if number < oldest_current)[:-1]:
-            self._written.pop(number).remove()
+        while len(self._outdated) > 1:
+            for folder in self._outdated.pop(0):
+                folder.remove()
+
+    def _notes(self, number: int) -> _Notes:
+        return _Notes(**self._log.notes(number)) if number else _Notes()
+
+    def _versions_in(self, periods: Iterable[str]) -> list[Version]:
+        committed = self._log.committed()
+        replaced_by = self._notes(committed.last).replaced_by
+        held: dict[str, list[Version]] = defaultdict(list)
+        for path in chain.from_iterable(self._folder.names(f"{period}/version=") for period in periods):
+            period, _, name = path.partition("/version=")
+            number, kind = name.split("-")
+            if int(number) >= replaced_by and int(number) in committed:
+                if kind == "merge":
+                    held[period].clear()
+                held[period].append(Version(period, int(number), kind))
+        return list(chain.from_iterable(held.values()))
+
+    def _scan(self, versions: list[Version]) -> DataFrame:
+        reader = self._spark.read.schema(ddl({**self._shape, "period": "date", "version": "string"}))
+        if not versions:
+            return reader.parquet().limit(0)
+        paths = (f"{self._folder.path}/{version.folder}" for version in versions)
+        return reader.option("basePath", self._folder.path).parquet(*paths)
+
+    def _current(self, versions: list[Version]) -> DataFrame:
+        """Only the periods in which an upsert follows another version are shuffled to find each key's newest row."""
+        oldest = {version.period: version for version in reversed(versions)}
+        overlaid = {one.period for one in versions if one.kind == "upsert" and one != oldest[one.period]}
+        rows = self._scan([version for version in versions if version.period not in overlaid]).selectExpr(*self._shape)
+        if not overlaid:
+            return rows
+        aged = self._scan([version for version in versions if version.period in overlaid]).selectExpr(
+            *self._shape, "-bigint(substring_index(version, '-', 1)) AS _age"
+        )
+        return rows.union(first_per_key(aged, self._key, "_age").drop("_age"))
+
+    def _commit(self, rows: DataFrame, kind: str, notes: _Notes) -> tuple[list[str], _Notes]:
+        """Write the next version of the periods that the rows fall into. Returns those, and the new notes."""
+        number = self._log.begin()
+        stage = Folder(self._spark, f"{self._folder.path}/_stage-{number}")
+        stage.create()
+        if self._period:
+            by_period = rebalanced(rows.select("*", *named(period=self._period)), "period")
+            committed_by_tasks(by_period.write).partitionBy("period").parquet(stage.path)
+        else:
+            committed_by_tasks(rows.write).parquet(f"{stage.path}/{_NO_PERIOD}")
+        versions = [Version(period, number, kind) for period in stage.names("period=")]
+        folders = {one.period: stage.hand_over(one.period, f"{self._folder.path}/{one.folder}") for one in versions}
+        stage.remove()
+
+        if kind == "replace":
+            notes = notes._replace(replaced_by=number)
+        if self._serial and versions and kind != "merge":
+            greatest = single_value(self._scan(versions), f"greatest(max({self._serial}), {notes.greatest_serial})")
+            notes = notes._replace(greatest_serial=greatest)
+        self._log.commit(number, **notes._asdict())
+
+        if kind in ("replace", "merge"):
+            superseded = list(self._own if kind == "replace" else folders)
+            self._outdated.append([folder for period in superseded for folder in self._own.pop(period, [])])
+        for period, folder in folders.items():
+            self._own[period].append(folder)
+        return list(folders), notes

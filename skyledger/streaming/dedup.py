@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from skyledger.functions.columns import named
+from skyledger.ingest.messages import arrival_order
 from skyledger.schemas import OBSERVATION_KEY
 
 # By default Spark judges lateness by the watermark of the batch before, to allow for chains of stateful
@@ -16,7 +17,7 @@ PROMPT_WATERMARK = {
 
 
 def first_arrivals(observations: DataFrame, delay: str) -> DataFrame:
-    """Each observation once, from its lowest message_id, in the batch that first brings it.
+    """Each observation once, from its first arrival, in the batch that first brings it.
 
     Observations at or below the watermark, which trails observed_at by `delay`, are dropped as late, and
     their state is forgotten. Run the query in update mode, with `PROMPT_WATERMARK`.
@@ -25,13 +26,14 @@ def first_arrivals(observations: DataFrame, delay: str) -> DataFrame:
     An aggregation picks the same copy every time, and merges copies before the shuffle.
     """
     content = ", ".join(name for name in observations.columns if name not in OBSERVATION_KEY)
+    first = f"min_by(struct({content}), {arrival_order(observations)})"
     # Spark's watermark starts at the epoch, which would make older times late even in the first batch.
     event_time = "greatest(observed_at, timestamp_seconds(1))"
     return (
         observations.select("*", *named(event_time=event_time, batch_time="current_timestamp()"))
         .withWatermark("event_time", delay)
         .groupBy(*OBSERVATION_KEY, "event_time")
-        .agg(*named(first=f"min_by(struct({content}), message_id)", is_new="min(batch_time) = max(batch_time)"))
+        .agg(*named(first=first, is_new="min(batch_time) = max(batch_time)"))
         .where("is_new")
         .selectExpr(*OBSERVATION_KEY, "first.*")
     )

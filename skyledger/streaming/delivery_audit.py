@@ -13,6 +13,7 @@ from skyledger.operators.sequences import with_trailing
 from skyledger.schemas import Shape
 from skyledger.scratch import Scratch
 from skyledger.session import side_by_side
+from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.versioned import VersionedTable
 from skyledger.streaming.running import StreamSettings
 
@@ -39,13 +40,15 @@ class DeliveryAudit:
     A stream-stream join would pair every fetch of a much-polled observation with every one of its messages,
     and would hold back unmatched fetches until later data moved the watermark. Here both streams form one
     timeline per observation, on which matches are counted by running totals. Events are carried from batch
-    to batch until the slower stream's watermark shows that they can no longer match.
+    to batch until the slower stream's watermark shows that they can no longer match. Events that arrive
+    after that go to the table `late_events` of `quarantine`, which lies beside the verdicts.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: StreamSettings, grace_seconds: int = 10 * MINUTE):
         self._spark = spark
         self._settings = settings
         self._grace_seconds = grace_seconds
+        self.quarantine = Quarantine(f"{path}/quarantine")
         self._final = VersionedTable(spark, f"{path}/final", _VERDICT)
         self._provisional = VersionedTable(spark, f"{path}/provisional", _VERDICT)
         self._carried = VersionedTable(spark, settings.checkpoint_of("delivery_events"), _EVENT)
@@ -64,13 +67,15 @@ class DeliveryAudit:
         return self._final.read().union(self._provisional.read())
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self._carried.last_number():
+        if batch_id <= self._carried.last_batch():
             return
         carried = self._carried.read()
-        in_time = batch.where(f"NOT {self._is_over(carried)}")
-        equal_events = carried.union(in_time).groupBy("city_id", "dt", "time", "response_id")
+        known = carried.select("*", *named(late="false")).union(batch.select("*", *named(late=self._is_over(carried))))
+        equal_events = known.groupBy("city_id", "dt", "time", "response_id", "late")
         with Scratch(self._spark) as scratch:
-            events = scratch.keep(equal_events.agg(*named(messages="sum(messages)")))
+            merged = scratch.keep(equal_events.agg(*named(messages="sum(messages)")))
+            events = merged.where("NOT late").select(*_EVENT)
+            late = merged.where("late").selectExpr(*_EVENT, "'late' AS reason")
             is_over, verdicts = side_by_side(
                 self._spark, lambda: self._is_over(events), lambda: scratch.keep(self._verdicts(events))
             )
@@ -78,6 +83,7 @@ class DeliveryAudit:
                 self._spark,
                 lambda: self._final.append(verdicts.where(is_over), batch_id),
                 lambda: self._provisional.replace(verdicts.where(f"NOT {is_over}"), batch_id),
+                lambda: self.quarantine.add("late_events", late),
             )
             # Written last: once it is there, the batch is done.
             self._carried.replace(events.where(f"NOT {is_over}"), batch_id)

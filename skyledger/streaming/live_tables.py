@@ -9,17 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions.clock import MINUTE, NO_DAYS, instant, local_date, period_number
 from skyledger.functions.columns import named
 from skyledger.functions.numbers import celsius
-from skyledger.ingest.messages import valid
+from skyledger.ingest.messages import arrival_columns, arrival_order, valid
 from skyledger.ingest.observations import fill_missing, from_messages
-from skyledger.lake.readings import CITY_DAY
 from skyledger.operators.dedup import first_per_key
 from skyledger.operators.extent import days_of
-from skyledger.operators.skew import lookup
 from skyledger.schemas import OBSERVATION, OBSERVATION_KEY, Shape
 from skyledger.scratch import Scratch
 from skyledger.sources.versioned import VersionedTable
 from skyledger.streaming.dedup import PROMPT_WATERMARK, first_arrivals
-from skyledger.streaming.running import StreamSettings
+from skyledger.streaming.running import StreamSettings, discard
 from skyledger.warehouse.model import CITIES
 from skyledger.warehouse.store import TableSource
 
@@ -46,15 +44,15 @@ class CurrentConditions:
         """Upsert the cities of each batch. The state holds one row per city, so nothing is ever too late."""
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
-            if batch_id <= self._table.last_number():
-                # Even a replayed batch must be computed in full, or its state would not be committed.
-                batch.write.format("noop").mode("append").save()
+            if batch_id <= self._table.last_batch():
+                discard(batch)
                 return
             names = warehouse.read(CITIES).selectExpr("city_id", "city_name AS stored_name")
             self._table.upsert(batch.join(names, "city_id", "left"), batch_id)
             self._table.tidy()
 
-        newest = f"max_by(struct({', '.join(self._LATEST)}), struct(observed_at, ~message_id))"
+        earliness = ", ".join(f"~{column}" for column in arrival_columns(messages))
+        newest = f"max_by(struct({', '.join(self._LATEST)}), struct(observed_at, {earliness}))"
         latest = _filled(messages, self._LATEST, self._settings.zone).groupBy("city_id").agg(*named(newest=newest))
         writer = latest.select("newest.*").writeStream.outputMode("update").foreachBatch(upsert)
         return self._settings.start(self._spark, "current_conditions", writer)
@@ -67,51 +65,66 @@ class CurrentConditions:
 class DailyAggregates:
     """The summary of each city's day, counting every observation once, however late it comes.
 
-    That rules out a watermark. Instead of state that grows for ever, the observations are filed by day,
-    and a batch recomputes only the city days that it touches.
+    That rules out a watermark. Instead of state that grows for ever, the keys of the counted observations are
+    filed by day. A batch looks up its own days there, and adds what is new to the stored sums and extremes.
     """
 
-    _FILED = _observed(
+    _READ = _observed(
         "observed_at", "temperature_celsius", "humidity_percent", "wind_gust_mps", "rain_1h_mm", "local_date"
     )
-    _MEASURES = {
-        "avg_temperature": "avg(temperature_celsius)",
-        "max_temperature": "max(temperature_celsius)",
-        "min_temperature": "min(temperature_celsius)",
-        "avg_humidity": "avg(humidity_percent)",
-        "max_wind_gust": "max(wind_gust_mps)",
-        "total_rainfall": "sum(rain_1h_mm)",
+    _KEY = {"city_id": "bigint", "aggregate_date": "date"}
+    # For each stored total: how two values of it combine, and its value for one observation.
+    _TOTALS = {
+        "temperature_sum": ("sum", "temperature_celsius"),
+        "max_temperature": ("max", "temperature_celsius"),
+        "min_temperature": ("min", "temperature_celsius"),
+        "humidity_sum": ("sum", "double(humidity_percent)"),
+        "max_wind_gust": ("max", "wind_gust_mps"),
+        "total_rainfall": ("sum", "rain_1h_mm"),
+        "measurement_count": ("sum", "1L"),
     }
 
     def __init__(self, spark: SparkSession, path: str, settings: StreamSettings):
-        key = {"city_id": "bigint", "aggregate_date": "date"}
-        shape = {**key, **dict.fromkeys(self._MEASURES, "double"), "measurement_count": "bigint"}
+        counted = {name: OBSERVATION[name] for name in (*OBSERVATION_KEY, "local_date")}
+        totals = {**self._KEY, **dict.fromkeys(self._TOTALS, "double"), "measurement_count": "bigint"}
         self._spark = spark
         self._settings = settings
-        self._observations = VersionedTable(spark, f"{path}/observations", self._FILED, period="local_date")
-        self._table = VersionedTable(spark, f"{path}/aggregates", shape, tuple(key), "aggregate_date")
+        self._counted = VersionedTable(spark, f"{path}/counted", counted, period="local_date")
+        self._table = VersionedTable(spark, f"{path}/aggregates", totals, tuple(self._KEY), "aggregate_date")
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         """Upsert the city days that each batch touches."""
-        writer = _filled(messages, self._FILED, self._settings.zone).writeStream.foreachBatch(self._advance)
+        writer = _filled(messages, self._READ, self._settings.zone).writeStream.foreachBatch(self._advance)
         return self._settings.start(self._spark, "daily_aggregates", writer)
 
     def read(self) -> DataFrame:
         """One row per city and day."""
-        return self._table.read()
+        return self._table.read().selectExpr(
+            *self._KEY,
+            "temperature_sum / measurement_count AS avg_temperature",
+            "max_temperature",
+            "min_temperature",
+            "humidity_sum / measurement_count AS avg_humidity",
+            "max_wind_gust",
+            "total_rainfall",
+            "measurement_count",
+        )
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        self._observations.append(first_per_key(batch, OBSERVATION_KEY, "message_id"), batch_id)
-        arrived = self._observations.scan(next(self._observations.versions()))
-        filed = self._observations.read(days_of(arrived, "period").hold("period"))
-        touched = lookup(filed, arrived.select(*CITY_DAY).distinct(), CITY_DAY, "message_id", "left_semi")
-        aggregates = (
-            first_per_key(touched, OBSERVATION_KEY, "message_id")
-            .groupBy("city_id", *named(aggregate_date="local_date"))
-            .agg(*named(**self._MEASURES, measurement_count="count(*)"))
-        )
-        self._table.upsert(aggregates, batch_id)
+        with Scratch(self._spark) as scratch:
+            arrived = scratch.keep(first_per_key(batch, OBSERVATION_KEY, arrival_order(batch)))
+            days = days_of(arrived, "local_date")
+            new = scratch.keep(arrived.join(self._counted.read(days), list(OBSERVATION_KEY), "left_anti"))
+            added = new.groupBy("city_id", *named(aggregate_date="local_date")).agg(
+                *named(**{name: f"{combine}({value})" for name, (combine, value) in self._TOTALS.items()})
+            )
+            stored = self._table.read(days).join(added, list(self._KEY), "left_semi")
+            totals = named(**{name: f"{combine}({name})" for name, (combine, _) in self._TOTALS.items()})
+            self._table.upsert(stored.unionByName(added).groupBy(*self._KEY).agg(*totals), batch_id)
+            # Written last, so that a batch that is run again finds the same observations new.
+            self._counted.append(new, batch_id)
         self._table.tidy()
+        self._counted.tidy()
 
 
 class SlidingStatistics:
@@ -135,7 +148,7 @@ class SlidingStatistics:
     def start(self, messages: DataFrame) -> StreamingQuery:
         """Add each batch's new observations to their six windows."""
         observations = valid(messages, "sys", "main", "wind").select(
-            "message_id",
+            *arrival_columns(messages),
             "city_id",
             "wind_speed",
             *named(observed_at=instant("dt"), country_code="sys_country", temperature=celsius("main_temp")),
@@ -164,7 +177,7 @@ class SlidingStatistics:
             added = scratch.keep(steps.withColumn("window_start", window["start"]).drop("step_start"))
             days = days_of(added, self._day)
             if days != NO_DAYS:
-                stored = self._table.read(days.hold("period")).join(added, list(self._KEY), "left_semi")
+                stored = self._table.read(days).join(added, list(self._KEY), "left_semi")
                 totals = named(**{name: f"sum({name})" for name in self._SUMS}, max_wind_speed="max(max_wind_speed)")
                 self._table.upsert(stored.unionByName(added).groupBy(*self._KEY).agg(*totals), batch_id)
         self._table.tidy()

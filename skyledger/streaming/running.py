@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.functions.clock import DEFAULT_ZONE, MINUTE
@@ -65,6 +65,11 @@ class StreamSettings:
         return {key: spark.conf.get(key, default) for key, default in defaults.items()}
 
 
+def discard(batch: DataFrame) -> None:
+    """Compute a replayed batch without storing it. Skipping it would leave its state uncommitted."""
+    batch.write.format("noop").mode("append").save()
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all queries have ended. If one fails, stop the others and raise its failure."""
     try:

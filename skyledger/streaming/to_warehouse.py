@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.scratch import Scratch
-from skyledger.sources.lake import read_lake
+from skyledger.sources.lake import LakeStream, read_lake
 from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.versioned import VersionedTable
 from skyledger.streaming.running import StreamSettings
@@ -18,7 +18,7 @@ from skyledger.warehouse.store import Warehouse
 
 
 def start_warehouse_stream(
-    lake_rows: DataFrame, warehouse: Warehouse, quarantine: Quarantine, settings: StreamSettings
+    lake: LakeStream, warehouse: Warehouse, quarantine: Quarantine, settings: StreamSettings
 ) -> StreamingQuery:
     """Load new cities, then new facts, from each batch of lake rows.
 
@@ -32,16 +32,17 @@ def start_warehouse_stream(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
-            loader = Loader(warehouse, quarantine, scratch)
-            unknown, days = loader.inspect(batch)
+            rows, loader = lake.rows_of(batch), Loader(warehouse, quarantine, scratch)
+            unknown, days, _ = loader.inspect(rows)
             noted.replace(unknown, batch_id)
             if not unknown.isEmpty():
                 loader.add_cities(unknown)
-            screening = loader.screen(batch, noted.read(), until="if(fits, first_seen, NULL)")
+            screening = loader.screen(rows, noted.read(), until="if(fits, first_seen, NULL)")
             loader.add_facts(loader.accept(screening, days))
         noted.tidy()
+        warehouse.tidy()
 
-    return settings.start(spark, "warehouse", lake_rows.writeStream.foreachBatch(load))
+    return settings.start(spark, "warehouse", lake.arrivals.writeStream.foreachBatch(load))
 
 
 def messages_to_warehouse(
@@ -53,6 +54,6 @@ def messages_to_warehouse(
     """
     run_lake_job(messages, lake_path, quarantine, replace(settings, trigger=None))
     with Scratch(warehouse.spark) as scratch:
-        # A load makes several passes, and the lake has a small file for every city and day.
+        # A load makes two passes, and the lake has a small file for every city and day.
         lake = scratch.keep(read_lake(warehouse.spark, lake_path))
         first_load(lake, warehouse, quarantine, city_order="observed_at")

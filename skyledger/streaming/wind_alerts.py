@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.clock import instant
 from skyledger.functions.columns import named
-from skyledger.ingest.messages import valid
+from skyledger.ingest.messages import arrival_columns, arrival_order, valid
 from skyledger.lake.readings import with_previous
 from skyledger.operators.dedup import first_per_key
 from skyledger.operators.extent import single_value
 from skyledger.schemas import OBSERVATION_KEY, Shape
 from skyledger.scratch import Scratch
 from skyledger.session import side_by_side
+from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.versioned import VersionedTable
 from skyledger.streaming.running import StreamSettings
 
@@ -50,12 +51,15 @@ class WindAlerts:
     Per-key state would pass a busy city's whole backlog through one task. Instead each batch is joined to
     a small table of what is not settled yet, and worked on a day per task. That table holds the readings
     above the watermark, and one weighted reading for the older part of each alert that is still open.
+    Readings at or below the watermark come too late to change an alert. They go to the table `late_readings`
+    of `quarantine`, which lies beside the alerts.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: StreamSettings, thresholds: Thresholds = Thresholds()):
         self._spark = spark
         self._settings = settings
         self._thresholds = thresholds
+        self.quarantine = Quarantine(f"{path}/quarantine")
         self._final = VersionedTable(spark, f"{path}/final", _ALERT)
         self._provisional = VersionedTable(spark, f"{path}/provisional", _ALERT)
         self._carried = VersionedTable(spark, settings.checkpoint_of("wind_readings"), _READING)
@@ -63,7 +67,7 @@ class WindAlerts:
     def start(self, messages: DataFrame) -> StreamingQuery:
         """Write alerts in the batch in which they open, and again as they grow and clear."""
         readings = valid(messages, "wind").select(
-            "city_id", "message_id", *named(observed_at=instant("dt"), speed="wind_speed", weight="1L")
+            "city_id", *arrival_columns(messages), *named(observed_at=instant("dt"), speed="wind_speed", weight="1L")
         )
         writer = readings.where("observed_at IS NOT NULL").writeStream.foreachBatch(self._advance)
         return self._settings.start(self._spark, "wind_alerts", writer)
@@ -73,12 +77,16 @@ class WindAlerts:
         return self._final.read().union(self._provisional.read())
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self._carried.last_number():
+        if batch_id <= self._carried.last_batch():
             return
         carried = self._carried.read()
-        in_time = batch.where(f"(observed_at <= {self._watermark(carried)}) IS NOT TRUE")
+        arrived = batch.select("*", *named(late=f"(observed_at <= {self._watermark(carried)}) IS TRUE"))
+        # Carried readings have no broker time, which puts them before any copy that arrives now.
+        known = carried.select("*", *named(late="false")).unionByName(arrived, allowMissingColumns=True)
         with Scratch(self._spark) as scratch:
-            readings = scratch.keep(first_per_key(carried.unionByName(in_time), OBSERVATION_KEY, "message_id"))
+            firsts = scratch.keep(first_per_key(known, [*OBSERVATION_KEY, "late"], arrival_order(known)))
+            readings = firsts.where("NOT late").select(*_READING)
+            late = firsts.where("late").selectExpr(*OBSERVATION_KEY, "message_id", "speed", "'late' AS reason")
             watermark = self._watermark(readings)
             alerts = scratch.keep(self._alerts(readings, settled=f"observed_at <= {watermark}"))
             provisional = alerts.where(f"(cleared_at <= {watermark}) IS NOT TRUE")
@@ -86,6 +94,7 @@ class WindAlerts:
                 self._spark,
                 lambda: self._final.append(alerts.where(f"cleared_at <= {watermark}"), batch_id),
                 lambda: self._provisional.replace(provisional, batch_id),
+                lambda: self.quarantine.add("late_readings", late),
             )
             older_parts = provisional.where(f"opened_at <= {watermark}").select(
                 "city_id",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from itertools import chain
 from typing import Any
 from uuid import uuid4
 
@@ -26,12 +27,23 @@ def create_statement(table: Table) -> str:
     return f"CREATE TABLE {table.name} (\n    " + ",\n    ".join(lines) + "\n)"
 
 
+def index_statements(table: Table) -> list[str]:
+    """The DDL of the index by which a load finds the rows of its days."""
+    if table is CITIES:
+        return []
+    return [f"CREATE INDEX {table.name}_by_time ON {table.name} ({table.key[1]})"]
+
+
 class DatabaseWarehouse(Warehouse):
     """Tables behind a JDBC `url`. `properties` are Spark's JDBC options, such as user and password.
 
     Reads and writes use up to `connections` tasks. Executors write into a staging table, and one transaction
     moves its distinct rows into place, so neither a repeated task nor a failed job leaves a trace. The
     declared tables are never dropped. Timestamps are stored as the clock time of `zone`.
+
+    For a database that is already in use, `column_names` maps this library's names to those in its tables, written
+    as its SQL needs them. With `assigns_ids`, new rows get their serial ids and load times from the database, so
+    that its sequences advance and other writers can go on using them.
     """
 
     def __init__(
@@ -41,19 +53,25 @@ class DatabaseWarehouse(Warehouse):
         properties: Mapping[str, str] | None = None,
         zone: str = DEFAULT_ZONE,
         connections: int = 8,
+        column_names: Mapping[str, str] | None = None,
+        assigns_ids: bool = False,
     ):
         super().__init__(spark, zone)
         self._url = url
         self._properties = dict(properties or {})
         self._connections = connections
+        self._column_names = dict(column_names or {})
+        self._assigns_ids = assigns_ids
 
     def create(self) -> None:
         with self._connection() as connection:
             missing = [table for table in TABLES if not _exists(connection, table.name)]
-        self._transact(*map(create_statement, missing))
+        if missing and (self._column_names or self._assigns_ids):
+            raise ValueError(f"the table {missing[0].name} must exist, since its columns are the database's own")
+        self._transact(*map(create_statement, missing), *chain.from_iterable(map(index_statements, missing)))
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
-        selected = f"{table.name} WHERE {_within(table, days)}" if days else table.name
+        selected = self._view(table) + (f" WHERE {_within(table, days)}" if days else "")
         split_by = table.serial or table.key[0]
         least, greatest = self._id_range(split_by, selected)
         rows = self._reader(
@@ -71,7 +89,7 @@ class DatabaseWarehouse(Warehouse):
         )
 
     def last_id(self, table: Table) -> int:
-        return self._id_range(table.serial, table.name)[1]
+        return self._id_range(table.serial, self._view(table))[1]
 
     def store(self, table: Table, rows: DataFrame, change: Change) -> None:
         stage = f"stage_{uuid4().hex[:16]}"
@@ -91,11 +109,41 @@ class DatabaseWarehouse(Warehouse):
         try:
             options = {"numPartitions": str(self._connections), "batchsize": "10000", **self._properties}
             on_clock.write.jdbc(self._url, stage, "append", options)
-            move = f"INSERT INTO {table.name} ({columns}) SELECT DISTINCT {columns} FROM {stage}"
-            self._transact(*make_room[change], move)
+            self._transact(*self.move_statements(table, stage, change))
         finally:
             self._transact(f"DROP TABLE {stage}")
 
+    def move_statements(self, table: Table, stage: str, change: Change) -> list[str]:
+        """The SQL that brings the rows of a staging table into place."""
+
+        def insert(columns: list[str], where: str = "") -> str:
+            targets = ", ".join(map(self._stored_name, columns))
+            return f"INSERT INTO {table.name} ({targets}) SELECT DISTINCT {', '.join(columns)} FROM {stage}{where}"
+
+        replaced = f"{self._stored_name(table.serial)} IN (SELECT {table.serial} FROM {stage})"
+        make_room = {
+            "append": [],
+            "upsert": [f"DELETE FROM {table.name} WHERE {replaced}"],
+            "replace": [f"DELETE FROM {table.name}"],
+        }
+        if not (self._assigns_ids and table.serial):
+            return [*make_room[change], insert(list(table.shape))]
+        keeping_ids = insert(list(table.shape), f" WHERE {table.serial} IS NOT NULL")
+        return [*make_room[change], keeping_ids, insert(table.columns, f" WHERE {table.serial} IS NULL")]
+
+    def _with_ids(self, table: Table, rows: DataFrame) -> DataFrame:
+        if self._assigns_ids:
+            return rows.selectExpr("*", f"bigint(NULL) AS {table.serial}")
+        return super()._with_ids(table, rows)
+
+    def _stored_name(self, column: str) -> str:
+        return self._column_names.get(column, column)
+
+    def _view(self, table: Table) -> str:
+        """The table under this library's column names, for use after FROM."""
+        columns = ", ".join(f"{self._stored_name(name)} AS {name}" for name in table.shape)
+        return f"(SELECT {columns} FROM {table.name}) renamed"
+
     def _reader(self, **options: Any) -> DataFrameReader:
         settings = {"url": self._url, "fetchsize": 10000, "preferTimestampNTZ": True, **self._properties}
         return self.spark.read.format("jdbc").options(**settings).options(**options)

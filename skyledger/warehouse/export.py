@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from skyledger.functions.clock import DEFAULT_ZONE, local_date
 from skyledger.functions.columns import named, present
 from skyledger.lake.readings import CITY_DAY, values
-from skyledger.operators.skew import lookup
-from skyledger.sources.lake import write_lake
+from skyledger.operators.skew import lookup, rebalanced
+from skyledger.sources.lake import BY_DATE
 from skyledger.warehouse.model import AGGREGATES, CITIES, MEASUREMENTS
 from skyledger.warehouse.store import TableSource
 
@@ -38,7 +38,7 @@ def wide_facts(warehouse: TableSource, zone: str = DEFAULT_ZONE) -> DataFrame:
 def export_star(warehouse: TableSource, target: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Write `wide_facts` to a new folder, by local_date, and return it read back."""
     wide = wide_facts(warehouse, zone)
-    write_lake(wide, target, mode="error")
+    rebalanced(wide, *BY_DATE).write.partitionBy(*BY_DATE).parquet(target)
     return wide.sparkSession.read.schema(wide.schema).parquet(target).selectExpr(*wide.columns)
 
 

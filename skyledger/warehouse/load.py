@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -24,40 +25,55 @@ from skyledger.sources.lake import read_lake
 from skyledger.sources.quarantine import Quarantine
 from skyledger.warehouse.daily import summarise_facts
 from skyledger.warehouse.model import AGGREGATES, CITIES, MEASUREMENTS
-from skyledger.warehouse.rules import Rule, conform, declared_rules, failing, passes, passing
+from skyledger.warehouse.rules import Rule, conform, declared_rules, failing, passes, passing, reasons
 from skyledger.warehouse.store import Warehouse
 
 
+class Inspection(NamedTuple):
+    """What a load must know of its rows beforehand. `tallies` count the lake_rows of each local_date."""
+
+    unknown_cities: DataFrame
+    days_observed: Days
+    tallies: DataFrame
+
+
 @dataclass(frozen=True)
 class Screening:
-    """Lake rows, split into those that the fact table would take and the rest, which carry their reasons."""
+    """Lake rows with what the fact table's `rules` need to know of them. `columns` are the rows' own."""
 
-    admitted: DataFrame
-    rejected: DataFrame
+    checked: DataFrame
+    rules: list[Rule]
+    columns: list[str]
 
     def facts(self) -> DataFrame:
         """The first admitted row of each observation in the fact table's types, with its local_date."""
-        return conform(first_per_key(self.admitted, MEASUREMENTS.key, "row_id"), MEASUREMENTS, "local_date")
+        admitted = conform(passing(self.checked, self.rules), MEASUREMENTS, "local_date", "row_id")
+        return first_per_key(admitted, MEASUREMENTS.key, "row_id")
+
+
+class Intake(NamedTuple):
+    """The `facts` of a screening, with which are already_stored, and its `rejected` rows with their reasons."""
+
+    facts: DataFrame
+    rejected: DataFrame
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The rows that a load was given, and what it took from them."""
+    """What a load was given, and what it took."""
 
-    lake_rows: DataFrame
-    rejected: DataFrame
-    new_cities: DataFrame
-    accepted: DataFrame
+    inspection: Inspection
+    intake: Intake
 
     def by_date(self) -> DataFrame:
         """Per local_date, every lake row counted as rejected, repeated, already present or appended."""
-        city_days = self.accepted.groupBy("local_date", "city_id").agg(
+        city_days = self.intake.facts.groupBy("local_date", "city_id").agg(
             *named(present_rows="count_if(already_stored)", appended_rows="count_if(NOT already_stored)", city_days="1")
         )
         parts = (
-            self.lake_rows.selectExpr("local_date", "1 AS lake_rows"),
-            self.rejected.selectExpr("local_date", "1 AS rejected_rows"),
-            self.new_cities.selectExpr("local_date", "1 AS new_cities"),
+            self.inspection.tallies,
+            self.intake.rejected.selectExpr("local_date", "1 AS rejected_rows"),
+            self.inspection.unknown_cities.where("fits").selectExpr("local_date", "1 AS new_cities"),
             city_days.drop("city_id"),
         )
         entries = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
@@ -90,19 +106,24 @@ class Loader:
 
     def load(self, rows: DataFrame, day: str | None = None, city_order: str = "row_id") -> LoadResult:
         """Run all steps. Aggregates go by the date expression `day`, by default the day of observed_at."""
-        unknown, days = self.inspect(rows, city_order)
+        unknown, days, _ = inspection = self.inspect(rows, city_order)
         screening = self.screen(rows, missing_cities=unknown.where("NOT fits"))
-        accepted, _ = self._together(lambda: self.accept(screening, days), lambda: self.add_cities(unknown))
-        aggregates, _ = self._together(lambda: self.summarise(accepted, day), lambda: self.add_facts(accepted))
+        intake, _ = self._together(lambda: self.accept(screening, days), lambda: self.add_cities(unknown))
+        aggregates, _ = self._together(lambda: self.summarise(intake.facts, day), lambda: self.add_facts(intake))
         self.merge_aggregates(aggregates)
-        return LoadResult(rows, screening.rejected, unknown.where("fits"), accepted)
+        return LoadResult(inspection, intake)
 
-    def inspect(self, rows: DataFrame, city_order: str = "row_id") -> tuple[DataFrame, Days]:
-        """What the later steps must know of the rows: their `unknown_cities`, and the days they were observed."""
+    def inspect(self, rows: DataFrame, city_order: str = "row_id") -> Inspection:
+        """Take the cities, days and counts from one aggregation over a few columns of the rows."""
+        census = self._scratch.keep(
+            rows.groupBy(*CITIES.columns, "local_date", *named(day_observed=self._day_observed)).agg(
+                *named(first_seen=f"min({city_order})", lake_rows="count(*)")
+            )
+        )
         unknown, days = self._together(
-            lambda: self.unknown_cities(rows, city_order), lambda: days_of(rows, self._day_observed)
+            lambda: self.unknown_cities(census, "first_seen"), lambda: days_of(census, "day_observed")
         )
-        return unknown, days
+        return Inspection(unknown, days, census.select("local_date", "lake_rows"))
 
     def unknown_cities(self, rows: DataFrame, order: str = "row_id") -> DataFrame:
         """One row per city that is not stored: its first row by `order` that `fits`, or else its first row.
@@ -139,25 +160,31 @@ class Loader:
         barred = missing_cities.select("city_id", *named(_missing="true", _until=f"bigint({until})"))
         lacks_city = Rule("city_id", "unknown_city", "_missing AND (row_id >= _until) IS NOT TRUE")
         rules = [*declared_rules(rows, MEASUREMENTS), lacks_city]
-        checked = lookup(rows, barred, CITIES.key, "row_id")
-        return Screening(passing(checked, rules), failing(checked, rules).selectExpr(*rows.columns, "reasons"))
-
-    def accept(self, screening: Screening, days: Days) -> DataFrame:
-        """Quarantine the rejected rows. Returns the facts, observed on `days`, with which are already_stored."""
-        key = list(MEASUREMENTS.key)
-
-        def compare_with_stored() -> DataFrame:
-            stored = self._warehouse.read(MEASUREMENTS, days).groupBy(*key).agg(*named(already_stored="true"))
-            return self._scratch.keep(screening.facts().join(stored, key, "left").fillna({"already_stored": False}))
-
-        accepted, _ = self._together(
-            compare_with_stored, lambda: self._quarantine.add(MEASUREMENTS.name, screening.rejected)
+        return Screening(lookup(rows, barred, CITIES.key, "row_id"), rules, rows.columns)
+
+    def accept(self, screening: Screening, days: Days) -> Intake:
+        """In one pass over rows observed on `days`: reject, drop repeats, and compare with the stored facts."""
+        fits, slot = passes(screening.rules), ["_city", "_time"]
+        whole_row = f"struct({', '.join(screening.columns)}, {reasons(screening.rules)} AS reasons)"
+        judged = screening.checked.select("*", *named(rejected=f"if({fits}, NULL, {whole_row})"))
+        # A rejected row takes a slot of its own, in which it meets neither a repeat nor a stored fact.
+        slots = named(_city="if(isnull(rejected), city_id, row_id)", _time="if(isnull(rejected), observed_at, NULL)")
+        slotted = conform(judged, MEASUREMENTS, "local_date", "row_id", "rejected").select("*", *slots)
+        stored = self._warehouse.read(MEASUREMENTS, days).select(*MEASUREMENTS.key).toDF(*slot)
+        outcome = self._scratch.keep(
+            first_per_key(slotted, slot, "row_id")
+            .join(stored.groupBy(*slot).agg(*named(found="true")), slot, "left")
+            .selectExpr(*MEASUREMENTS.columns, "local_date", "isnotnull(found) AS already_stored", "rejected")
         )
-        return accepted
+        facts = outcome.where("isnull(rejected.reasons)").drop("rejected")
+        return Intake(facts, outcome.where("isnotnull(rejected.reasons)").select("rejected.*"))
 
-    def add_facts(self, accepted: DataFrame) -> None:
-        """Append the accepted observations that are not stored yet. Stored facts never change."""
-        self._warehouse.append(MEASUREMENTS, accepted.where("NOT already_stored"))
+    def add_facts(self, intake: Intake) -> None:
+        """Append the observations that are not stored yet, and quarantine the rejected rows."""
+        self._together(
+            lambda: self._warehouse.append(MEASUREMENTS, intake.facts.where("NOT already_stored")),
+            lambda: self._quarantine.add(MEASUREMENTS.name, intake.rejected),
+        )
 
     def summarise(self, facts: DataFrame, day: str | None = None) -> DataFrame:
         """The daily aggregates of distinct facts. Those that overflow the table are quarantined instead."""

@@ -55,13 +55,18 @@ def passing(rows: DataFrame, rules: list[Rule]) -> DataFrame:
     return rows.where(passes(rules))
 
 
-def failing(rows: DataFrame, rules: list[Rule]) -> DataFrame:
-    """The other rows, whole, with the list of their `reasons`: column_name and violation."""
-    reasons = ", ".join(
+def reasons(rules: list[Rule]) -> str:
+    """The list of the broken rules, each as column_name and violation."""
+    listed = ", ".join(
         f"if({broken}, struct('{column}' AS column_name, '{violation}' AS violation), NULL)"
         for column, violation, broken in rules
     )
-    return rows.where(f"NOT {passes(rules)}").select("*", *named(reasons=f"array_compact(array({reasons}))"))
+    return f"array_compact(array({listed}))"
+
+
+def failing(rows: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The other rows, whole, with their `reasons`."""
+    return rows.where(f"NOT {passes(rules)}").select("*", *named(reasons=reasons(rules)))
 
 
 def conform(rows: DataFrame, table: Table, *keep: str) -> DataFrame:

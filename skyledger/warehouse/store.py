@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DEFAULT_ZONE, Days, local_date
-from skyledger.operators.extent import single_value
 from skyledger.operators.numbering import with_serial_ids
 from skyledger.session import side_by_side
 from skyledger.sources.versioned import Change, VersionedTable
@@ -70,11 +69,17 @@ class Warehouse(ABC):
         for table in tables or TABLES:
             self.store(table, source.read(table), "append")
 
+    def tidy(self) -> None:
+        """Free the space that this object's own writes no longer need. A database does so by itself."""
+
     def _completed(self, table: Table, rows: DataFrame) -> DataFrame:
         if table.serial:
-            rows = with_serial_ids(rows, table.serial, table.key, self.last_id(table))
+            rows = self._with_ids(table, rows)
         return rows.withColumn(table.load_time, F.current_timestamp()) if table.load_time else rows
 
+    def _with_ids(self, table: Table, rows: DataFrame) -> DataFrame:
+        return with_serial_ids(rows, table.serial, table.key, self.last_id(table))
+
 
 class FolderWarehouse(Warehouse):
     """Versioned Parquet tables under one path. Facts are laid out by day, aggregates by month."""
@@ -87,33 +92,23 @@ class FolderWarehouse(Warehouse):
             AGGREGATES: "trunc(aggregate_date, 'month')",
         }
         self._tables = {
-            table: VersionedTable(spark, f"{path}/{table.name}", table.shape, table.key, period)
+            table: VersionedTable(spark, f"{path}/{table.name}", table.shape, table.key, period, table.serial)
             for table, period in periods.items()
         }
 
     def create(self) -> None:
-        missing = [stored for stored in self._tables.values() if stored.last_number() < 0]
+        missing = [stored for stored in self._tables.values() if stored.last_batch() < 0]
         side_by_side(self.spark, *(partial(stored.replace, stored.read()) for stored in missing))
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         stored = self._tables[table]
-        if days is None:
-            return stored.read()
-        if table is MEASUREMENTS:
-            return stored.read(days.hold("period"))
-        months = Days(days.first.replace(day=1), days.last)
-        return stored.read(f"{months.hold('period')} AND {days.hold('aggregate_date')}")
+        if days is None or table is MEASUREMENTS:
+            return stored.read(days)
+        months = Days(days.first.replace(day=1), days.last, tuple(sorted({day.replace(day=1) for day in days.only})))
+        return stored.read(months).where(days.hold("aggregate_date"))
 
     def last_id(self, table: Table) -> int:
-        stored = self._tables[table]
-        versions = list(stored.versions())
-        # Appended ids lie above all before them, so usually the table's history need not be read.
-        only_appends = all(version.kind != "upsert" for version in versions)
-        for part in [[version] for version in versions] if only_appends else [versions]:
-            greatest = single_value(stored.scan(*part), f"max({table.serial})")
-            if greatest is not None:
-                return greatest
-        return 0
+        return self._tables[table].greatest_serial()
 
     def store(self, table: Table, rows: DataFrame, change: Change) -> None:
         self._tables[table].write(rows, change)
@@ -122,6 +117,10 @@ class FolderWarehouse(Warehouse):
         copies = (partial(self.store, table, source.read(table), "append") for table in tables or TABLES)
         side_by_side(self.spark, *copies)
 
+    def tidy(self) -> None:
+        for stored in self._tables.values():
+            stored.tidy()
+
     def consolidate(self) -> None:
         """Rewrite each table as one version with large files. The older versions are then no longer read."""
         side_by_side(self.spark, *(partial(stored.replace, stored.read()) for stored in self._tables.values()))

@@ -53,6 +53,10 @@ def test_a_live_table_is_shown_when_its_backlog_is_done(spark, tmp_path, run, ca
     run("publish --responses ~/windy.parquet --topic ~/topic")
     run("live wind-alerts --topic ~/topic --target ~/alerts --checkpoint ~/checkpoint --attempts 1")
     assert "17.25" in capsys.readouterr().out
+    run("conditions --topic ~/topic --warehouse ~/none --target ~/latest --checkpoint ~/checkpoint --attempts 1")
+    assert "17.25" in capsys.readouterr().out
+    run("audit --topic ~/topic --responses ~/windy.parquet --target ~/audit --checkpoint ~/checkpoint --attempts 1")
+    assert "matching_messages" in capsys.readouterr().out
 
 
 def test_a_lake_is_adopted_maintained_and_loaded_into_a_database(spark, tmp_path, run):

@@ -9,7 +9,7 @@ import pytest
 from skyledger.ingest import collector, documents, observations
 from skyledger.ingest.messages import invalid, unstorable, valid
 from skyledger.plans.ingest import publish_observations
-from skyledger.schemas import DOCUMENT, MESSAGE, OBSERVATION, RESPONSE, ddl
+from skyledger.schemas import BROKER_TIME, DOCUMENT, MESSAGE, OBSERVATION, RESPONSE, ddl
 from skyledger.sources.channels import KafkaTopic, LandingFolder, MessageFolder, from_kafka_records
 from tests.brute_force import parsed_fields
 from tests.builders import at, document, frame, messages
@@ -55,6 +55,15 @@ def test_only_one_whole_json_object_is_read(spark):
     assert_parsed_like_python(spark, [*cut, *extended, *others])
 
 
+def test_a_payload_cannot_close_the_frame_that_it_is_parsed_in(spark):
+    key = b'{"id":1,"dt":2}'
+    tails = [b'],"x":[{}', b'],"end":1} junk', b',{}],"x":[{}', b'],"body":[' + key, b",{}]}", b"," + key + b"]}"]
+    forged = [start + tail for start in (key, b'{"id":1,"dt":2,"cod":"x"}', b'{"id":"1"}') for tail in tails]
+    rows = messages(spark, *forged, b'{"id":1,"dt":2,"main":{"temp":NaN}}')
+    assert listed(documents.parse(rows).where("is_object"), "message_id") == [len(forged) + 1]
+    assert listed(invalid(rows), "reason") == ["malformed"] * len(forged)
+
+
 def test_filters_on_parsed_fields_do_not_parse_again(spark):
     rows = messages(spark, WHOLE).repartition(1)
     filtered = valid(rows, "main").where("main_temp > 0 AND main_humidity < 100")
@@ -125,11 +134,19 @@ def test_kafka_records_get_unique_ids_that_rise_within_a_partition(spark):
     shape = {"partition": "int", "offset": "bigint", "timestamp": "timestamp", "value": "binary"}
     places = [(partition, offset) for offset in (0, 1, 2**40) for partition in (0, 1)]
     found = from_kafka_records(frame(spark, shape, (dict(zip(shape, place)) for place in places)))
-    assert found.dtypes == list(MESSAGE.items())
+    assert found.dtypes == [*MESSAGE.items(), (BROKER_TIME, "bigint")]
     numbered = listed(found, "message_id", "topic_partition", "topic_offset")
     assert [row[1:] for row in numbered] == places and len({row[0] for row in numbered}) == len(places)
 
 
+def test_kafka_copies_in_several_partitions_are_ordered_by_broker_time(spark):
+    shape = {"partition": "int", "offset": "bigint", "timestamp": "timestamp", "value": "binary"}
+    copies = [(0, 5, at("12:01"), "later"), (1, 900, at("12:00"), "first"), (2, 901, at("12:00"), "tied")]
+    sent = ((*place, json.dumps(document(1, NOON, name=name)).encode()) for *place, name in copies)
+    topic = from_kafka_records(frame(spark, shape, (dict(zip(shape, record)) for record in sent)))
+    assert listed(observations.clean(topic), "city_name") == ["first"]
+
+
 def test_kafka_options_have_safe_defaults_that_the_caller_can_override(spark):
     topic = KafkaTopic("broker.invalid:9092", "weather", options={"failOnDataLoss": "true"})
     reading = topic.read_options(spark, topic.start)

@@ -4,7 +4,6 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from skyledger.functions.clock import Days
 from skyledger.lake import maintenance
@@ -46,6 +45,12 @@ def test_the_daily_summary_reads_few_columns_and_shuffles_once(spark, lake_path)
     assert "weather_description" not in plan and "Sort" not in plan
 
 
+def test_files_from_before_the_commit_log_go_on_counting(spark, lake_path):
+    lake(spark, lake_row(1, at("10:00"))).write.partitionBy("local_date").parquet(lake_path)
+    write_lake(lake(spark, lake_row(2, at("10:00"))), lake_path)
+    assert listed(read_lake(spark, lake_path), "city_id") == [1, 2]
+
+
 def test_an_empty_lake_cannot_be_streamed_yet(spark, tmp_path):
     with pytest.raises(ValueError, match="no date folder"):
         stream_lake(spark, str(tmp_path))
@@ -74,7 +79,7 @@ def test_compaction_writes_files_of_the_given_size_and_leaves_the_old_lake(spark
     sizes = listed(spark.read.parquet(target).groupBy("_metadata.file_path").count(), "count")
     assert len(sizes) <= 3 and max(sizes) <= 30
     assert listed(quarantine.read(spark, "keyless_rows"), "row_id", "reason") == [(61, "no_city_id"), (62, "no_time")]
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         maintenance.compact(read_lake(spark, target), lake_path, quarantine)
     assert files_under(lake_path) == before
 

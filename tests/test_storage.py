@@ -1,14 +1,17 @@
 """Versioned tables, scratch space and retries: what lets a job fail without doing harm."""
 
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from skyledger.functions.clock import Days
 from skyledger.retry import JobFailed, Retry
 from skyledger.scratch import Scratch, shared_folder
 from skyledger.session import configured, side_by_side
 from skyledger.sources import versioned
+from skyledger.sources.commits import CommitLog
 from skyledger.sources.files import Folder
 from skyledger.sources.versioned import VersionedTable
 from tests.builders import frame
@@ -32,13 +35,13 @@ def test_append_upsert_and_replace(table, rows):
     table.append(rows("a", 1, 2))
     table.upsert(rows(None, 2, 3))
     assert listed(table.read(), *SHAPE) == [(1, "a"), (2, None), (3, None)]
-    table.replace(table.read("key = 1"))
+    table.replace(table.read().where("key = 1"))
     assert listed(table.read(), *SHAPE) == [(1, "a")]
 
 
 def test_a_replayed_write_does_nothing(table, rows):
-    table.append(rows("a", 1), number=4)
-    table.append(rows("b", 1), number=4)
+    table.append(rows("a", 1), batch=4)
+    table.append(rows("b", 1), batch=4)
     assert listed(table.read(), *SHAPE) == [(1, "a")]
 
 
@@ -51,14 +54,45 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
 
 
 def test_many_upserts_are_merged_and_only_own_versions_are_removed(spark, table, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MOST_UPSERTS", 3)
+    monkeypatch.setattr(versioned, "MOST_VERSIONS", 3)
     VersionedTable(spark, str(tmp_path), SHAPE).append(rows("earlier run", 0, 9))
-    for key in (1, 2, 3):
+    for key in (1, 2, 3, 4):
         table.upsert(rows(str(key), 0, key))
     table.tidy()
-    assert listed(table.read(), *SHAPE) == [(0, "3"), (1, "1"), (2, "2"), (3, "3"), (9, "earlier run")]
-    assert [version.kind for version in table.versions()] == ["replace"]
-    assert [folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())] == ["append", "upsert", "replace"]
+    assert listed(table.read(), *SHAPE) == [(0, "4"), (1, "1"), (2, "2"), (3, "3"), (4, "4"), (9, "earlier run")]
+    assert [version.kind for version in table.versions()] == ["merge"]
+    kinds = [folder.name.split("-")[1] for folder in sorted(tmp_path.glob("period=*/*"))]
+    assert kinds == ["append", "merge", "upsert", "upsert", "merge"]
+
+
+def test_a_batch_lists_reads_and_merges_only_its_own_period(spark, rows, tmp_path, monkeypatch):
+    first_day = date(2024, 1, 1)
+    period = f"date_add('{first_day}', int(key DIV 1000))"
+    table = VersionedTable(spark, str(tmp_path), SHAPE, ("key",), period, serial="key")
+    table.append(rows("old", 999))
+    # A history of 200 batches, two each on 50 days and the rest on the first, made by copying a real one.
+    log, written = CommitLog(spark, str(tmp_path)), next(tmp_path.glob("period=*/*/*.parquet"))
+    for batch in range(1, 200):
+        number, day = log.begin(), first_day + timedelta(1 + batch % 50 if batch <= 100 else 0)
+        folder = tmp_path / versioned.Version(f"period={day}", number, "upsert").folder
+        folder.mkdir(parents=True)
+        (folder / written.name).write_bytes(written.read_bytes())
+        log.commit(number, batch=batch, greatest_serial=999)
+    before, listings, names = set(tmp_path.glob("period=*/*")), [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda *arguments: listings.append(names(*arguments)) or listings[-1])
+
+    for _ in range(2):
+        table.upsert(rows("new", 7), batch=200)
+    own = table.read(Days(first_day, first_day))
+    assert (table.last_batch(), table.greatest_serial()) == (200, 999)
+    seen = {name.split("/")[0] for listing in listings for name in listing if name.startswith("period=")}
+    assert seen == {f"period={first_day}"}
+    added = sorted(set(tmp_path.glob("period=*/*")) - before)
+    assert [(path.parent.name, path.name.split("-")[1]) for path in added] == [
+        (f"period={first_day}", kind) for kind in ("upsert", "merge")
+    ]
+    assert all(added[1].name in file for file in own.inputFiles())
+    assert listed(own, *SHAPE) == [(7, "new"), (999, "old")]
 
 
 def test_a_folder_that_was_there_before_is_never_removed(spark, tmp_path):

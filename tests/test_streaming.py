@@ -6,13 +6,16 @@ The broken payloads here are made up for the tests.
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.functions.clock import Days
+from skyledger.lake import maintenance
 from skyledger.retry import Retry
 from skyledger.schemas import HOURLY_LAKE_ROW, LAKE_ROW, RESPONSE
 from skyledger.session import configured
-from skyledger.sources.lake import read_lake
+from skyledger.sources.commits import CommitLog
+from skyledger.sources.lake import LakeStream, read_lake, stream_lake
 from skyledger.sources.versioned import VersionedTable
 from skyledger.streaming import to_lake
 from skyledger.streaming.delivery_audit import DeliveryAudit
@@ -21,9 +24,10 @@ from skyledger.streaming.running import StreamSettings, wait_for
 from skyledger.streaming.sessions import ReportingSessions
 from skyledger.streaming.to_warehouse import start_warehouse_stream
 from skyledger.streaming.wind_alerts import WindAlerts
+from skyledger.warehouse.load import backfill
 from skyledger.warehouse.model import CITIES, MEASUREMENTS
 from skyledger.warehouse.store import FolderWarehouse
-from tests.builders import Feed, at, document, lake_row, message
+from tests.builders import Feed, at, document, lake_row, message, messages, table
 from tests.support import listed
 
 
@@ -102,6 +106,44 @@ def test_the_lake_job_resumes_after_a_crash_without_repeating_rows(
     assert not spark.streams.active
 
 
+def test_a_batch_that_dies_between_its_tasks_and_its_commit_is_stored_once(
+    spark, topic, lake_path, settings, monkeypatch
+):
+    def die(*_):
+        raise ConnectionError("crash")
+
+    topic.send(reading("10:00"), reading("10:00", city_id=2))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="crash"):
+        patch.setattr(CommitLog, "commit", die)
+        wait_for(to_lake.start_lake_stream(topic.stream, lake_path, settings))
+    # The dead attempt's files are in place, and one is also in the folder of a task that had finished.
+    _, staged = Path(lake_path).rglob("*.parquet")
+    finished_task = Path(lake_path, "_temporary", "0", "task_202406101000_0001_m_000000", staged.relative_to(lake_path))
+    finished_task.parent.mkdir(parents=True)
+    finished_task.write_bytes(staged.read_bytes())
+    assert read_lake(spark, lake_path).isEmpty()
+
+    wait_for(to_lake.start_lake_stream(topic.stream, lake_path, settings))
+    assert listed(read_lake(spark, lake_path), "row_id") == [1, 2]
+
+
+def test_only_committed_files_are_read_loaded_and_followed(spark, topic, lake_path, tmp_path, quarantine, settings):
+    topic.send(reading("10:00"))
+    wait_for(to_lake.start_lake_stream(topic.stream, lake_path, settings))
+    written = next(Path(lake_path).rglob("*.parquet"))
+    stray = table(LAKE_ROW, [lake_row(9, at("10:00"), row_id=9)]).drop_columns(["local_date", "city_name"])
+    for name in ("part-00000.parquet", f"{written.stem}-copy.parquet", written.name.replace("write1", "write7")):
+        pq.write_table(stray, written.with_name(name))
+    written.with_name("cut-off.parquet").write_bytes(b"PAR1")
+    maintenance.replay(messages(spark, document(2, at("09:00"))), lake_path, quarantine)
+    assert listed(read_lake(spark, lake_path), "city_id") == [1, 2]
+
+    loaded, followed = (FolderWarehouse(spark, str(tmp_path / name)) for name in ("loaded", "followed"))
+    backfill(lake_path, loaded, quarantine, retry=Retry(attempts=1))
+    wait_for(start_warehouse_stream(stream_lake(spark, lake_path), followed, quarantine, settings))
+    assert listed(loaded.read(CITIES), "city_id") == listed(followed.read(CITIES), "city_id") == [1, 2]
+
+
 def test_the_hourly_lake_keeps_everything_and_shows_only_committed_files(spark, topic, lake_path, settings):
     for batch in ([reading("11:00")], [reading("11:00"), reading("03:00")]):
         topic.send(*batch)
@@ -120,7 +162,7 @@ def test_a_replayed_batch_judges_a_new_citys_earlier_rows_as_before(
 ):
     lake, warehouse = Feed(spark, tmp_path / "lake", LAKE_ROW), FolderWarehouse(spark, output)
     lake.add(lake_row(1, at("10:00"), row_id=1, city_name=None), lake_row(1, at("11:00"), row_id=2))
-    run_with_replay(lambda: start_warehouse_stream(lake.stream, warehouse, quarantine, settings))
+    run_with_replay(lambda: start_warehouse_stream(LakeStream(lake.stream), warehouse, quarantine, settings))
     assert listed(warehouse.read(CITIES), "city_id") == [1]
     assert listed(warehouse.read(MEASUREMENTS), "observed_at") == [at("11:00")]
     assert listed(quarantine.read(spark, MEASUREMENTS.name), "row_id") == [1]
@@ -167,6 +209,8 @@ def test_an_alert_stays_open_across_restarts_until_the_wind_drops(spark, topic,
         (at("09:00"), at("11:00"), 12, 4),
         (at("12:00"), None, 9, 1),
     ]
+    set_aside = WindAlerts(spark, output, settings).quarantine.read(spark, "late_readings")
+    assert listed(set_aside, "observed_at", "speed", "reason") == [(at("09:45"), 0, "late")]
 
 
 def test_sessions_span_batches_and_leave_the_state_when_they_are_over(spark, topic, output, settings):
@@ -203,3 +247,7 @@ def test_a_fetch_is_matched_by_messages_of_later_batches(spark, topic, tmp_path,
     assert verdicts == [(1, 2, at("10:00")), (2, 0, None)]
     carried = VersionedTable(spark, settings.checkpoint_of("delivery_events"), {"time": "timestamp"})
     assert listed(carried.read(), "time") == [at("12:00"), at("12:00")]
+
+    topic.add(message(9, reading("10:00"), at("10:05")))
+    wait_for(audit.start(responses.stream, topic.stream))
+    assert listed(audit.quarantine.read(spark, "late_events"), "time", "messages") == [(at("10:05"), 1)]

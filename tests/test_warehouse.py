@@ -14,7 +14,7 @@ from skyledger.plans.warehouse import append_new_measurements
 from skyledger.retry import JobFailed, Retry
 from skyledger.sources.lake import write_lake
 from skyledger.warehouse import export, load, repair, rules
-from skyledger.warehouse.database import DatabaseWarehouse
+from skyledger.warehouse.database import DatabaseWarehouse, create_statement
 from skyledger.warehouse.model import AGGREGATES, CITIES, MEASUREMENTS, TABLES
 from skyledger.warehouse.store import FolderWarehouse, Warehouse
 from tests.awkward import write_awkward_tables
@@ -146,6 +146,44 @@ def test_a_write_that_the_database_refuses_leaves_no_trace(spark, database):
     assert listed(database.read(MEASUREMENTS), "measurement_id", "city_id") == [(1, 1)]
 
 
+def test_a_lake_in_date_folders_is_loaded_in_place_into_a_database_with_its_own_names_and_ids(
+    spark, tmp_path, lake_path, quarantine
+):
+    names = {"observed_at": '"timestamp"', "aggregate_id": "id"}
+    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    deployed = DatabaseWarehouse(spark, url, connections=2, column_names=names, assigns_ids=True)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+    for table in TABLES:
+        serial = f"{table.serial} BIGINT"
+        ddl = create_statement(table).replace(serial, f"{serial} GENERATED BY DEFAULT AS IDENTITY (START WITH 500)")
+        for ours, theirs in names.items():
+            ddl = ddl.replace(ours, theirs)
+        connection.createStatement().executeUpdate(ddl)
+    *_, new_facts = deployed.move_statements(MEASUREMENTS, "stage", "append")
+    assert new_facts.startswith('INSERT INTO weather_measurements (city_id, "timestamp", ')
+    assert "created_at" not in new_facts
+
+    rows = lake(spark, lake_row(1, at("10:00")), lake_row(1, at("10:00")), lake_row(1, at("10:00", str(EVE))))
+    foreign = rows.selectExpr(
+        "* EXCEPT (row_id, city_id, observed_at, local_date)",
+        "int(city_id) AS city_id",
+        "observed_at AS timestamp",
+        "string(local_date) AS date",
+    )
+    foreign.write.parquet(str(tmp_path / "source"))
+    sink = spark.readStream.schema(foreign.schema).parquet(str(tmp_path / "source")).writeStream
+    sink = sink.partitionBy("date", "city_name").trigger(availableNow=True)
+    sink.start(lake_path, "parquet", checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    unlisted = foreign.withColumn("city_id", foreign.city_id + 1).drop("date", "city_name")
+    unlisted.write.parquet(f"{lake_path}/date={DAY}/city_name=Unlisted")
+
+    for _ in range(2):
+        load.load_day(lake_path, deployed, quarantine, DAY, ONCE)
+        facts = listed(deployed.read(MEASUREMENTS), "measurement_id", "observed_at", "isnotnull(created_at)")
+        assert facts == [(500, at("10:00"), True)]
+        assert listed(deployed.read(AGGREGATES), "aggregate_id", "aggregate_date") == [(500, DAY)]
+
+
 def test_new_measurements_are_appended_with_fresh_ids(spark, tmp_path):
     data_dir = write_awkward_tables(tmp_path)
     appended, tables = append_new_measurements(spark, data_dir).toArrow(), duck(data_dir)
