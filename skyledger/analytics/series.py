@@ -8,7 +8,7 @@ from skyledger.functions.clock import DAY, HOUR, MICROS, micros_between, period_
 from skyledger.functions.columns import named
 from skyledger.functions.numbers import finite
 from skyledger.lake.readings import readings, with_lookback, with_previous
-from skyledger.operators.sequences import with_trailing
+from skyledger.operators.sequences import with_each_number, with_trailing
 
 
 def hourly_temperatures(lake: DataFrame, longest_bridge_seconds: int = 6 * HOUR) -> DataFrame:
@@ -33,8 +33,7 @@ def hourly_temperatures(lake: DataFrame, longest_bridge_seconds: int = 6 * HOUR)
         END"""
     temperature = f"CASE origin WHEN 'observed' THEN temperature_celsius WHEN 'interpolated' THEN {on_line} END"
     return (
-        steps.where("first <= last")
-        .select("*", *named(hour="explode(sequence(first, last))"))
+        with_each_number(steps, "hour", "first", "last")
         .select("*", *named(hour_start=f"timestamp_seconds(hour * {HOUR})"))
         .select("*", *named(origin=origin))
         .select("city_id", "hour_start", *named(temperature_celsius=temperature), "origin")

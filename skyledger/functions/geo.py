@@ -9,6 +9,9 @@ from __future__ import annotations
 EARTH_RADIUS_KM = 6371
 AXES = ("x", "y", "z")
 
+# A length: a number, or an expression for one.
+Km = float | str
+
 
 def point(latitude: str, longitude: str) -> str:
     """Degrees as a point."""
@@ -56,9 +59,9 @@ def distance_km(first: str, second: str) -> str:
     return f"({diameter} * asin(least({chord_km(first, second)} / {diameter}, 1)))"
 
 
-def cube(position: str, side_km: float) -> str:
+def cube(position: str, side_km: Km) -> str:
     """The cube that holds a point, when space is cut into cubes of that side."""
-    return "struct(" + ", ".join(f"floor({position}.{a} / {side_km}D) AS {a}" for a in AXES) + ")"
+    return "struct(" + ", ".join(f"floor({position}.{a} / {side_km}) AS {a}" for a in AXES) + ")"
 
 
 def eastward(vector: str, position: str) -> str:

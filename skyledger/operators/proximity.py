@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named
-from skyledger.functions.geo import AXES, EARTH_RADIUS_KM, box_gap_km, box_span_km, chord_km, cube, distance_km
+from skyledger.functions.geo import AXES, EARTH_RADIUS_KM, Km, box_gap_km, box_span_km, chord_km, cube, distance_km
 from skyledger.operators.components import connected_components
 from skyledger.operators.skew import is_small, lookup, salted_join
 from skyledger.scratch import Scratch, materialize
@@ -18,57 +18,81 @@ from skyledger.scratch import Scratch, materialize
 _SLACK_KM = 1e-5
 # The cube sides through which the search for the nearest point descends. Each divides the one before.
 _SEARCH_SIDES_KM = (2048, 256, 32, 4, 0.5)
-# Finer cubes leave fewer places on a neighbourhood's rim, but more parts inside it.
-_CUBES_PER_RADIUS = 16
+# A neighbourhood is made of cubes of half its radius, and of their halves down to this many levels in all.
+_NESTED_LEVELS = 6
+# Two cubes whose link is in doubt are compared in parts, this many along each axis.
+_PARTS_PER_SIDE = 8
+# Rows are sorted into classes of reach, each twice as far as the one before, that end beyond the Earth's diameter.
+_LEAST_REACH_KM, _REACH_CLASSES = 64, 9
 
 
-def within(rows: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
-    """Pair each row's `point` with every `other_point` up to `radius_km` away, adding distance_km.
+def within(rows: DataFrame, others: DataFrame, radius_km: float, keys: Sequence[str] = ()) -> DataFrame:
+    """Pair each row's `point` with every `other_point` of equal `keys` within `radius_km`, adding distance_km.
 
     `others` should be a stored table. Merge equal positions on both sides first, so that the number of
     pairs follows the density of places and not the number of copies.
     """
-    side = 2 * (radius_km + _SLACK_KM)
-    homes = others.select("*", *named(_cube=cube("other_point", side)))
-    return (
-        lookup(_with_cubes_in_reach(rows, side / 2, side), homes, ["_cube"], "point", "inner")
-        .select("*", *named(distance_km=distance_km("point", "other_point")))
-        .where(f"distance_km <= {radius_km}")
-        .drop("_cube")
-    )
+    reach = radius_km + _SLACK_KM
+    return _pairs(rows, others, reach, 2 * reach, keys).where(f"distance_km <= {radius_km}")
+
+
+def within_own_reach(rows: DataFrame, others: DataFrame, reach_km: str) -> DataFrame:
+    """Like `within`, for rows whose column `reach_km` gives each a radius of its own, however large."""
+    own_class = f"int(least(ceil(log2(greatest({reach_km} / {_LEAST_REACH_KM}, 1))), {_REACH_CLASSES - 1}))"
+    classed = rows.select("*", *named(_class=own_class))
+    copied = others.select("*", *named(_class=f"explode(sequence(0, {_REACH_CLASSES - 1}))"))
+    reach, side = f"least({reach_km} + {_SLACK_KM}, {2 * EARTH_RADIUS_KM})", f"shiftleft({_LEAST_REACH_KM}, _class)"
+    return _pairs(classed, copied, reach, side, ["_class"]).where(f"distance_km <= {reach_km}").drop("_class")
 
 
 class Neighbourhoods:
     """For each distinct `place` and its `point`, all places within a radius, without listing every pair.
 
     `parts` has rows of (place, part), whose parts hold each neighbour, and the place itself, exactly once. A
-    part is a whole small cube if all its places are in reach; only the cubes on the rim are split into single
-    places. So totals are taken once per part, `by_part`, and a crowd costs each member a few rows.
+    part is the largest of some nested cubes whose places are all in reach, so the inside of a circle is a few
+    large parts, and only its very rim is split into single places. Totals are taken once per part, `by_part`.
     """
 
     def __init__(self, places: DataFrame, radius_km: float):
-        side = radius_km / _CUBES_PER_RADIUS
-        self._home = _cube_number("point", side)
-        homed = places.select("place", "point", *named(home=self._home))
-        boxes = _boxes(homed, ["home"], "point").withColumnRenamed("member", "other_point")
-        chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
-        near = (
-            within(places, boxes, radius_km + 2 * side)
-            .where(f"{box_gap_km('point', 'low', 'high')} <= {chord + _SLACK_KM}")
-            .select("*", *named(on_rim=f"{box_span_km('point', 'low', 'high')} > {chord - _SLACK_KM}"))
-            .drop("other_point")
+        finest = cube("point", radius_km / 2**_NESTED_LEVELS)
+        nested = [
+            f"struct({level} AS level, {_numbered(finest, radius_km / 2**level, _NESTED_LEVELS - level)} AS id)"
+            for level in range(1, _NESTED_LEVELS + 1)
+        ]
+        nested.append(f"struct({_NESTED_LEVELS + 1} AS level, bigint(place) AS id)")
+        memberships = places.selectExpr("place", "point", f"array({', '.join(nested)}) AS nested").selectExpr(
+            "*", "explode(nested) AS part"
         )
-        singly = homed.selectExpr("home", "true AS on_rim", "place AS other_place", "point AS other_point")
-        self.parts = materialize(
-            lookup(near, singly, ["home", "on_rim"], "place")
-            .where(f"NOT on_rim OR {distance_km('point', 'other_point')} <= {radius_km}")
-            .select("place", *named(part="struct(on_rim AS single, if(on_rim, other_place, home) AS id)"))
+        boxes = materialize(
+            _boxes(memberships.select("*", *named(parent="get(nested, part.level - 2)")), ["parent", "part"], "point")
         )
+        few_boxes = is_small(boxes)
+
+        chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
+        is_near = f"{distance_km('point', 'member')} <= {radius_km}"
+        reached = f"if(low = high, {is_near}, {box_gap_km('point', 'low', 'high')} <= {chord + _SLACK_KM})"
+        whole = f"low = high OR {box_span_km('point', 'low', 'high')} <= {chord - _SLACK_KM}"
+        largest = boxes.where("part.level = 1").select("*", *named(other_point="member"))
+        found = within(places, largest, 2 * radius_km).where(reached)
+        found = found.select("place", "point", "part", *named(whole=whole))
+        # Each step puts the parts of the next level in place of those that the rim cuts through.
+        children = boxes.withColumnRenamed("part", "child")
+        for _ in range(_NESTED_LEVELS):
+            cut = found.select("*", *named(parent="if(whole, struct(0 AS level, bigint(place) AS id), part)"))
+            if few_boxes:
+                opened = cut.join(F.broadcast(children), "parent", "left")
+            else:
+                opened = salted_join(materialize(cut), children, ["parent"], "place")
+            found = opened.where(f"whole OR {reached}").select(
+                "place", "point", *named(part="coalesce(child, part)", whole=f"(whole OR {whole})")
+            )
+        self.parts = materialize(found.select("place", "part"))
+        in_use = self.parts.select("part").distinct()
+        self._members = materialize(memberships.select("place", "part").join(in_use, "part"))
 
     def by_part(self, rows: DataFrame, *keys: str) -> GroupedData:
-        """Rows with a place and a point, grouped by `keys` and by each `part` that they can be in."""
-        own_parts = f"explode(array(struct(true AS single, place AS id), struct(false AS single, {self._home} AS id)))"
-        return rows.select("*", *named(part=own_parts)).groupBy("part", *keys)
+        """Rows with a place, grouped by `keys` and by each `part` in use that they are in."""
+        return rows.join(self._members, "place").groupBy("part", *keys)
 
 
 def nearest(rows: DataFrame, others: DataFrame, tolerance_km: float) -> DataFrame:
@@ -117,39 +141,72 @@ def nearest(rows: DataFrame, others: DataFrame, tolerance_km: float) -> DataFram
     )
 
 
-def with_chain_groups(rows: DataFrame, radius_km: float) -> DataFrame:
-    """Add `chain_group`, shared by all rows whose `point` is connected by steps of at most `radius_km`.
+def chain_cube(position: str, radius_km: float, room: int = 1) -> str:
+    """The number of a cube so small that all its points are within the radius. `room` times it is still a bigint."""
+    return _numbered(cube(position, radius_km / 2), radius_km / 2, room=room)
+
 
-    Points in one cube of half that side are always linked, so cubes are the nodes of the graph. One member
-    of each cube settles most links. Points meet each other only where two cubes are still in doubt, and
-    then only those in reach of the other cube's bounding box, so a crowd costs no more than its size.
+def touching_nodes(points: DataFrame, radius_km: float, longest_step: int = 0) -> DataFrame:
+    """(node, other, age) for each two nodes with points within the radius, of which `other` is `age` steps older.
+
+    `points` has rows of (node, step, point), where a node is the points of one `chain_cube` at one step in time.
+    One member of each node settles most links. Where two nodes are still in doubt, the points of one meet the
+    bounding boxes of the other's parts, and only in the parts that this leaves in doubt do they meet points.
     """
-    scratch = Scratch(rows.sparkSession)
-    side = radius_km / 2
-    located = rows.select("*", *named(node=_cube_number("point", side)))
-    points = located.select("node", "point").distinct()
-    boxes = scratch.keep(_boxes(located, ["node"], "point").withColumnRenamed("member", "point"))
-    other_boxes = boxes.toDF(*(f"other_{name}" for name in boxes.columns))
-    near = scratch.keep(within(boxes, other_boxes, 3 * radius_km).where("node < other_node"))
-
-    doubtful = near.where(f"distance_km > {radius_km}").drop("point", "other_point")
-    reach = radius_km + _SLACK_KM
-    ours = doubtful.join(points, "node").where(f"{box_gap_km('point', 'other_low', 'other_high')} <= {reach}")
-    theirs = doubtful.join(points.toDF("other_node", "other_point"), "other_node").where(
-        f"{box_gap_km('other_point', 'low', 'high')} <= {reach}"
+    scratch = Scratch(points.sparkSession)
+    part = named(part=cube("point", radius_km / 2 / _PARTS_PER_SIDE))
+    points = scratch.keep(points.select("node", "step", "point", *part).distinct())
+    boxes = scratch.keep(_boxes(points, ["node", "step"], "point"))
+    earlier = boxes.selectExpr(
+        "node AS other",
+        "member AS other_point",
+        "low",
+        "high",
+        f"posexplode(sequence(step, step + {longest_step})) AS (age, step)",
     )
-    in_step = f"node = a AND other_node = b AND {distance_km('point', 'other_point')} <= {radius_km}"
-    proven = ours.join(
-        theirs.selectExpr("node AS a", "other_node AS b", "other_point"), *named(linked=in_step), "left_semi"
+    near = within(boxes.selectExpr("node", "step", "member AS point"), earlier, 3 * radius_km, ["step"])
+    near = scratch.keep(near.where("age > 0 OR node < other"))
+
+    link = ["node", "other", "age"]
+    in_reach = f"{box_gap_km('point', 'low', 'high')} <= {radius_km + _SLACK_KM}"
+    doubtful = near.where(f"distance_km > {radius_km}").select(*link, "low", "high")
+    facing = lookup(points.select("node", "point"), doubtful, ["node"], "point", "inner").where(in_reach)
+    their_parts = _boxes(points.withColumnRenamed("node", "other"), ["other", "part"], "point")
+    meetings = scratch.keep(
+        lookup(facing.select(*link, "point"), their_parts, ["other"], "point", "inner")
+        .where(in_reach)
+        .select(*link, "point", "part", *named(proven=f"{distance_km('point', 'member')} <= {radius_km}"))
     )
+    by_members = meetings.where("proven").select(*link).distinct()
+    their_points = points.selectExpr("node AS other", "part", "point AS other_point")
+    by_points = lookup(meetings.join(by_members, link, "left_anti"), their_points, ["other", "part"], "point", "inner")
+    return (
+        near.where(f"distance_km <= {radius_km}")
+        .select(*link)
+        .union(by_members)
+        .union(by_points.where(f"{distance_km('point', 'other_point')} <= {radius_km}").select(*link).distinct())
+    )
+
 
-    ends = ("node", "other_node")
-    links = near.where(f"distance_km <= {radius_km}").select(*ends).union(proven.select(*ends).distinct())
+def with_chain_groups(rows: DataFrame, radius_km: float) -> DataFrame:
+    """Add `chain_group`, shared by all rows whose `point` is connected by steps of at most `radius_km`."""
+    located = rows.select("*", *named(node=chain_cube("point", radius_km)))
+    links = touching_nodes(located.selectExpr("node", "0 AS step", "point"), radius_km).drop("age")
     return lookup(located, connected_components(links), ["node"], ", ".join(rows.columns)).selectExpr(
         *rows.columns, "coalesce(component, node) AS chain_group"
     )
 
 
+def _pairs(rows: DataFrame, others: DataFrame, reach_km: Km, side_km: Km, keys: Sequence[str]) -> DataFrame:
+    """Each row with the others in the cubes that it reaches, and their distance_km."""
+    homes = others.select("*", *named(_cube=cube("other_point", side_km)))
+    return (
+        lookup(_with_cubes_in_reach(rows, reach_km, side_km), homes, ["_cube", *keys], "point", "inner")
+        .select("*", *named(distance_km=distance_km("point", "other_point")))
+        .drop("_cube")
+    )
+
+
 def _boxes(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """Each group's bounding box, `low` to `high`, and one `member`."""
 
@@ -161,18 +218,19 @@ def _boxes(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     )
 
 
-def _with_cubes_in_reach(rows: DataFrame, reach_km: float, side_km: float) -> DataFrame:
+def _with_cubes_in_reach(rows: DataFrame, reach_km: Km, side_km: Km) -> DataFrame:
     """One copy of each row per `_cube` that comes within `reach_km` of its point on every axis."""
     columns = rows.columns
     for axis in AXES:
-        first, last = (f"floor((point.{axis} {sign} {reach_km}D) / {side_km}D)" for sign in "-+")
+        first, last = (f"floor((point.{axis} {sign} {reach_km}) / {side_km})" for sign in "-+")
         rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS _{axis}")
     return rows.selectExpr(*columns, "struct(_x AS x, _y AS y, _z AS z) AS _cube")
 
 
-def _cube_number(position: str, side_km: float) -> str:
-    """The cube that holds a point, as one bigint."""
+def _numbered(small_cube: str, side_km: float, doublings: int = 0, room: int = 1) -> str:
+    """As one bigint, the cube of `side_km` that holds a cube whose side is that many `doublings` shorter."""
     per_axis = int(2 * EARTH_RADIUS_KM / side_km) + 3
-    if per_axis**3 >= 2**63:
+    if room * per_axis**3 >= 2**63:
         raise ValueError(f"cubes of {side_km} km are too small to be numbered")
-    return " + ".join(f"{cube(position, side_km)}.{a} * {per_axis**power}" for power, a in enumerate(AXES))
+    digits = (f"shiftright({small_cube}.{axis}, {doublings}) * {per_axis**power}" for power, axis in enumerate(AXES))
+    return f"({' + '.join(digits)})"

@@ -15,6 +15,7 @@ from skyledger.functions.clock import DAY, MICROS, micros_between, period_number
 from skyledger.functions.columns import named
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_NUMBERS_AT_ONCE = 10_000
 _MERGE = {
     "sum": "coalesce({0} + {1}, {0}, {1})",
     "count": "{0} + {1}",
@@ -23,6 +24,16 @@ _MERGE = {
 }
 
 
+def with_each_number(rows: DataFrame, name: str, first: str, last: str) -> DataFrame:
+    """A copy of each row for every integer from `first` to `last`. However long, no range is held in one array."""
+    block_end = f"least(_block + {_NUMBERS_AT_ONCE - 1}, {last})"
+    return (
+        rows.where(f"{first} <= {last}")
+        .select("*", *named(_block=f"explode(sequence({first}, {last}, {_NUMBERS_AT_ONCE}))"))
+        .select(*rows.columns, *named(**{name: f"explode(sequence(_block, {block_end}))"}))
+    )
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, block: str, **values: str) -> DataFrame:
     """Add, for each of `values`, its latest non-null result among the key's earlier rows.
 

@@ -1,6 +1,7 @@
 """Rainy hours of nearby cities, joined into connected weather systems.
 
-A cell is a city's wet hour, and a spot is a place's. Spots are the nodes of the graph.
+A cell is a city's wet hour. The cells of one hour in one small cube all touch each other, so together they are one
+node of the graph, and a node has few links however many cities crowd into it.
 """
 
 from __future__ import annotations
@@ -10,52 +11,51 @@ from pyspark.sql import DataFrame
 from skyledger.functions.clock import HOUR, period_number
 from skyledger.functions.columns import named
 from skyledger.lake.readings import values
-from skyledger.operators.components import with_component
+from skyledger.operators.components import connected_components
+from skyledger.operators.proximity import chain_cube, touching_nodes
 from skyledger.operators.skew import lookup
 from skyledger.schemas import OBSERVATION_KEY
-from skyledger.scratch import Scratch
-from skyledger.spatial.places import NEIGHBOUR_KM, located, neighbourhoods
+from skyledger.scratch import materialize
+from skyledger.spatial.places import NEIGHBOUR_KM, located
 
+# More than the hours of the years 1 to 9999.
+_HOURS_OF_ALL_TIME = 2**27
 
-def wet_cells(lake: DataFrame, cities: DataFrame) -> DataFrame:
-    """One row per known city and hour with rain. `hour` counts from the epoch, and `node` is a unique id."""
+
+def hourly_peaks(lake: DataFrame) -> DataFrame:
+    """The greatest rain_1h_mm of each city and `hour` with a reading. Hours count from the epoch."""
     return (
-        values(lake.where("rain_1h_mm > 0"), OBSERVATION_KEY, "row_id", "rain_1h_mm")
+        values(lake, OBSERVATION_KEY, "rain_1h_mm")
         .where("rain_1h_mm IS NOT NULL")
         .groupBy("city_id", *named(hour=period_number("observed_at", HOUR)))
-        .agg(*named(node="min(row_id)", peak_rain_1h="max(rain_1h_mm)"))
-        .join(located(cities).drop("city_name"), "city_id")
+        .agg(*named(peak_rain_1h="max(rain_1h_mm)"))
     )
 
 
-def wet_spots(cells: DataFrame) -> DataFrame:
-    """One row per place and hour with rain, with its `node`, its wet `cities` and their `peak`."""
-    totals = named(node="min(node)", cities="count(*)", peak="max(peak_rain_1h)")
-    return cells.groupBy("place", "hour", "point").agg(*totals)
+def as_cells(wet_hours: DataFrame, cities: DataFrame, radius_km: float) -> DataFrame:
+    """A stored table of the wet hours of known cities, each with its `place`, `point` and `node`."""
+    node = f"{chain_cube('point', radius_km, _HOURS_OF_ALL_TIME)} * {_HOURS_OF_ALL_TIME} + hour"
+    return materialize(wet_hours.join(located(cities).drop("city_name"), "city_id").select("*", *named(node=node)))
+
 
+def touches(cells: DataFrame, radius_km: float) -> DataFrame:
+    """(node, other, age): links from each node to those near it in its own hour, age 0, and the one before, age 1."""
+    return touching_nodes(cells.selectExpr("node", "hour AS step", "point"), radius_km, longest_step=1)
 
-def touches(spots: DataFrame, cities: DataFrame, radius_km: float) -> DataFrame:
-    """(node, other, age): links from each spot to those near it in its own hour, age 0, and the one before, age 1.
 
-    The spots within a part of a neighbourhood all touch each other, so a link to one of them stands for all.
-    """
-    around = neighbourhoods(cities, radius_km)
-    one_per_part = (
-        around.by_part(spots, "hour")
-        .agg(*named(other="min(node)"))
-        .selectExpr("part", "other", "posexplode(array(hour, hour + 1)) AS (age, hour)")
+def with_group(cells: DataFrame, links: DataFrame, name: str) -> DataFrame:
+    """Add an id that the cells share if `links` connect their nodes."""
+    components = materialize(connected_components(links.select("node", "other")))
+    return lookup(cells, components, ["node"], "city_id").selectExpr(
+        *cells.columns, f"coalesce(component, node) AS {name}"
     )
-    return spots.join(around.parts, "place").join(one_per_part, ["part", "hour"]).select("node", "other", "age")
 
 
 def rain_systems(lake: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     """One row per set of wet cells that are chained by equal or adjacent hours within the radius."""
-    scratch = Scratch(lake.sparkSession)
-    cells = scratch.keep(wet_cells(lake, cities))
-    spots = wet_spots(cells)
-    systems = with_component(spots, "node", touches(spots, cities, radius_km).drop("age"), "system")
+    cells = as_cells(hourly_peaks(lake.where("rain_1h_mm > 0")), cities, radius_km)
     return (
-        lookup(cells, scratch.keep(systems.select("place", "hour", "system")), ["place", "hour"], "city_id")
+        with_group(cells, touches(cells, radius_km), "system")
         .groupBy("system", "city_id")
         .agg(*named(first="min(hour)", last="max(hour)", cells="count(*)", peak="max(peak_rain_1h)"))
         .groupBy("system")

@@ -13,32 +13,33 @@ from skyledger.functions.clock import HOUR
 from skyledger.functions.columns import named
 from skyledger.functions.geo import AXES, bearing, eastward, latitude_of, longitude_of, northward, point
 from skyledger.operators.components import with_component
-from skyledger.operators.proximity import within
+from skyledger.operators.proximity import within_own_reach
 from skyledger.scratch import Scratch
 from skyledger.spatial.places import NEIGHBOUR_KM, located
-from skyledger.spatial.rain_areas import touches, wet_cells, wet_spots
+from skyledger.spatial.rain_areas import as_cells, hourly_peaks, touches, with_group
 
-_SMOOTHING_HOURS = 3
+_SMOOTHING_HOURS = 5
 _STANDING_BELOW_KMH = 1
+# Sites report at least this often. A longer silence is an outage, about which nothing is known.
+_LONGEST_STEP_HOURS = 3
 
 
 def track_rain(
-    lake: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM, reach_km: float = 150, horizon_hours: int = 6
+    lake: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM, horizon_hours: int = 6
 ) -> DataFrame:
     """One row per rain area, hour and city ahead, or a single row with a null city if none is ahead.
 
-    A city is ahead if it is dry, within `reach_km` of the area's centre, in the corridor that the area sweeps,
-    and due to be reached within `horizon_hours`. Speed and heading are null in a track's first hour.
+    A city is ahead if it is not wet, lies in the corridor that the area sweeps, and is due to be reached within
+    `horizon_hours`, however far away that is. Speed and heading are null in a track's first hour.
     """
     scratch = Scratch(lake.sparkSession)
-    cells = scratch.keep(wet_cells(lake, cities))
-    spots = wet_spots(cells)
-    links = scratch.keep(touches(spots, cities, radius_km))
-    members = scratch.keep(with_component(spots, "node", links.where("age = 0").drop("age"), "area"))
+    cells = as_cells(_held_wet_hours(lake), cities, radius_km)
+    links = scratch.keep(touches(cells, radius_km))
+    members = scratch.keep(with_group(cells, links.where("age = 0"), "area"))
     tracked = with_component(_areas(members), "area", _successions(links.where("age = 1"), members), "track")
     areas = scratch.keep(_with_motion(tracked))
 
-    ahead = _cities_ahead(areas, cities, radius_km / 2, reach_km, horizon_hours)
+    ahead = _cities_ahead(areas, cities, radius_km / 2, horizon_hours)
     still_dry = ahead.join(cells, ["city_id", "hour"], "left_anti").drop("hour")
     return areas.join(still_dry, "area", "left").selectExpr(
         "track_id",
@@ -55,9 +56,28 @@ def track_rain(
     )
 
 
+def _held_wet_hours(lake: DataFrame) -> DataFrame:
+    """Silence is not dryness: a wet city stays wet until its next report comes, or is due by its usual rhythm.
+
+    A city has a row per hour here, so its window is bounded by the calendar however busy the city is.
+    """
+    city = "PARTITION BY city_id"
+    usual_step = f"least(bigint(ceil(coalesce(median(step) OVER ({city}), 1))), {_LONGEST_STEP_HOURS})"
+    return (
+        hourly_peaks(lake)
+        .select("*", *named(step=f"lead(hour) OVER ({city} ORDER BY hour) - hour"))
+        .select("*", *named(held_hours=f"least(step, {usual_step})"))
+        .where("peak_rain_1h > 0")
+        .selectExpr("city_id", "peak_rain_1h", "explode(sequence(hour, hour + held_hours - 1)) AS hour")
+    )
+
+
 def _areas(members: DataFrame) -> DataFrame:
+    """An area's centre and extent count each place once, however many cities lie there."""
     return (
-        members.groupBy("area", "hour")
+        members.groupBy("area", "hour", "node", "point")
+        .agg(*named(cities="count(*)", peak="max(peak_rain_1h)"))
+        .groupBy("area", "hour")
         .agg(
             *named(
                 first_node="min(node)",
@@ -73,16 +93,16 @@ def _areas(members: DataFrame) -> DataFrame:
 
 def _successions(links: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs of an area and the one of the hour before that it continues."""
-    area_of = members.select("node", "area")
+    area_of = members.groupBy("node", "area").agg(*named(cities="count(*)"))
 
     def is_best(of: str) -> str:
         return f"row_number() OVER (PARTITION BY {of} ORDER BY contacts DESC, node, other) = 1"
 
     return (
         links.join(area_of, "node")
-        .join(area_of.toDF("other", "earlier_area"), "other")
+        .join(area_of.toDF("other", "earlier_area", "earlier_cities"), "other")
         .groupBy("area", "earlier_area")
-        .agg(*named(contacts="count(*)", node="min(node)", other="min(other)"))
+        .agg(*named(contacts="sum(cities * earlier_cities)", node="min(node)", other="min(other)"))
         .select("*", *named(mutual=f"{is_best('area')} AND {is_best('earlier_area')}"))
         .where("mutual")
         .select("area", "earlier_area")
@@ -101,13 +121,14 @@ def _with_motion(areas: DataFrame) -> DataFrame:
     )
 
 
-def _cities_ahead(
-    areas: DataFrame, cities: DataFrame, margin_km: float, reach_km: float, horizon_hours: int
-) -> DataFrame:
+def _cities_ahead(areas: DataFrame, cities: DataFrame, margin_km: float, horizon_hours: int) -> DataFrame:
+    """Each area looks as far as the far corners of its corridor."""
+    reach = f"hypot(extent_km + speed_kmh * {horizon_hours}, extent_km + {margin_km})"
+    moving = areas.where(f"speed_kmh >= {_STANDING_BELOW_KMH}").select("*", *named(reach_km=reach))
     targets = located(cities).selectExpr("city_id", "point AS other_point")
     onto_course = " + ".join(f"(other_point.{axis} - point.{axis}) * velocity.{axis}" for axis in AXES)
     return (
-        within(areas.where(f"speed_kmh >= {_STANDING_BELOW_KMH}"), targets, reach_km)
+        within_own_reach(moving, targets, "reach_km")
         .select("*", *named(along_km=f"try_divide({onto_course}, speed_kmh)"))
         .select("*", *named(aside_km="sqrt(greatest(pow(distance_km, 2) - pow(along_km, 2), 0))"))
         .select("*", *named(hours_away="try_divide(greatest(along_km - extent_km, 0), speed_kmh)"))

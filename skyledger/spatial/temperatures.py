@@ -13,6 +13,7 @@ from skyledger.functions.geo import EARTH_RADIUS_KM, distance_km, latitude_of, l
 from skyledger.functions.numbers import tenths
 from skyledger.lake.readings import CITY_DAY, values
 from skyledger.operators.ranks import at_rank, median, ranked_values
+from skyledger.operators.sequences import with_each_number
 from skyledger.operators.skew import lookup
 from skyledger.scratch import Scratch, materialize
 from skyledger.spatial.places import NEIGHBOUR_KM, distinct_places, located, neighbourhoods, neighbouring_places
@@ -134,7 +135,7 @@ def fill_missing_days(aggregates: DataFrame, cities: DataFrame, radius_km: float
     holes = scratch.keep(_holes(aggregates).join(located(cities).drop("city_name"), "city_id", "left"))
     around = neighbourhoods(cities, radius_km)
 
-    unfilled = holes.groupBy(*place_day, "point").agg(*named(holes="count(*)"))
+    unfilled = holes.groupBy(*place_day).agg(*named(holes="count(*)"))
     known = _known_days(aggregates, cities)
     steps = []
     for step in count(1):
@@ -152,7 +153,7 @@ def fill_missing_days(aggregates: DataFrame, cities: DataFrame, radius_km: float
         unfilled = tried.where("estimated_temperature IS NULL").select(*unfilled.columns)
         known = filled.select("*", *named(cities="holes", temperature_sum="holes * estimated_temperature"))
 
-    estimates = reduce(DataFrame.union, steps).drop("point")
+    estimates = reduce(DataFrame.union, steps)
     return lookup(holes, estimates, place_day, "city_id").select(
         "city_id", "aggregate_date", "estimated_temperature", "fill_round"
     )
@@ -160,16 +161,15 @@ def fill_missing_days(aggregates: DataFrame, cities: DataFrame, radius_km: float
 
 def _known_days(aggregates: DataFrame, cities: DataFrame) -> DataFrame:
     return aggregates.join(located(cities), "city_id").select(
-        "place", "point", "aggregate_date", *named(cities="1L", temperature_sum="double(avg_temperature)")
+        "place", "aggregate_date", *named(cities="1L", temperature_sum="double(avg_temperature)")
     )
 
 
 def _holes(aggregates: DataFrame) -> DataFrame:
     before = "lag(aggregate_date) OVER (PARTITION BY city_id ORDER BY aggregate_date)"
-    return (
-        aggregates.select("city_id", *named(first=f"date_add({before}, 1)", last="date_sub(aggregate_date, 1)"))
-        .where("first <= last")
-        .select("city_id", *named(aggregate_date="explode(sequence(first, last))"))
+    gaps = aggregates.select("city_id", *named(first=f"unix_date({before}) + 1", last="unix_date(aggregate_date) - 1"))
+    return with_each_number(gaps, "day", "first", "last").select(
+        "city_id", *named(aggregate_date="date_from_unix_date(day)")
     )
 
 

@@ -2,16 +2,20 @@
 
 from datetime import timedelta
 from itertools import count
+from random import Random
 from statistics import fmean
 
 import pytest
 
 from skyledger.plans.spatial import fill_missing_city_days
+from skyledger.sources.tables import DataFolder
+from skyledger.spatial import rain_areas
+from skyledger.spatial.places import neighbourhoods
 from skyledger.spatial.rain_tracks import track_rain
 from tests.awkward import write_awkward_tables
 from tests.brute_force import distance_km
 from tests.builders import at, lake, lake_row
-from tests.support import duck, records
+from tests.support import duck, listed, records
 
 KM_PER_DEGREE = distance_km((0, 0), (0, 1))
 
@@ -68,3 +72,66 @@ def test_a_shower_that_moves_east_over_the_date_line_is_tracked(spark):
         assert row["speed_kmh"] == pytest.approx(0.2 * KM_PER_DEGREE, rel=0.01)
         true_arrival = at("14:30") + timedelta(hours=row["city_ahead"] - 5)
         assert abs(row["expected_at"] - true_arrival) < timedelta(minutes=5)
+
+
+def towns(spark, positions: list[tuple[float, float]]):
+    """Cities at positions in degrees, numbered from 0."""
+    numbered = [(k, *place) for k, place in enumerate(positions)]
+    return spark.createDataFrame(numbered, "city_id bigint, y double, x double").selectExpr(
+        "city_id", "'Town' AS city_name", "y::decimal(9, 6) AS latitude", "x::decimal(9, 6) AS longitude"
+    )
+
+
+def test_a_front_at_60_kmh_warns_cities_over_300_km_ahead(spark):
+    """Cities lie 20 km apart. The rain covers three and moves on by three per hour."""
+    cities = towns(spark, [(0.0, 20 * k / KM_PER_DEGREE) for k in range(40)])
+    wet = [lake_row(3 * hour + k, at(f"1{hour}:30"), rain_1h_mm=2.0) for hour in range(4) for k in range(3)]
+    warned = [row for row in records(track_rain(lake(spark, *wet), cities)) if row["hour_start"] == at("13:00")]
+    assert warned[0]["speed_kmh"] == pytest.approx(60, rel=0.01)
+    assert sorted(row["city_ahead"] for row in warned) == list(range(12, 29))
+    assert max(row["distance_km"] for row in warned) == pytest.approx(360)
+
+
+def test_cities_that_report_every_third_hour_keep_one_steady_track(spark):
+    """Cities lie 30 km apart and report in turns. The rain covers six and moves on by one per hour."""
+    cities = towns(spark, [(0.0, 30 * k / KM_PER_DEGREE) for k in range(30)])
+    reports = [
+        lake_row(city_id, at(f"{hour:02d}:30"), rain_1h_mm=2.0 * (hour <= city_id < hour + 6))
+        for city_id in range(30)
+        for hour in range(city_id % 3, 16, 3)
+    ]
+    tracked = records(track_rain(lake(spark, *reports), cities))
+    settled = [row for row in tracked if at("08:00") <= row["hour_start"] <= at("15:00")]
+    assert len({row["track_id"] for row in settled}) == 1
+    assert {round(row["heading_deg"]) for row in settled} == {90}
+    assert all(row["speed_kmh"] == pytest.approx(30, rel=0.2) for row in settled)
+
+
+def test_warnings_beat_the_rule_that_rain_comes_to_dry_cities_near_wet_ones(spark, sample_dir):
+    data = DataFolder(spark, sample_dir)
+    warnings = track_rain(data.lake(), data.cities()).where("city_ahead IS NOT NULL")
+    is_wet = {(city_id, hour): peak > 0 for city_id, hour, peak in rain_areas.hourly_peaks(data.lake()).collect()}
+    place = {row[0]: row[1:] for row in listed(data.cities(), "city_id", "double(latitude)", "double(longitude)")}
+    near = {a: [b for b in place if a != b and distance_km(place[a], place[b]) <= 50] for a in place}
+
+    def hit_rate(forecasts) -> float:
+        return fmean(is_wet[forecast] for forecast in forecasts if forecast in is_wet)
+
+    issued = listed(warnings, "city_ahead", "unix_seconds(expected_at) DIV 3600", "unix_seconds(hour_start) DIV 3600")
+    leads = [due - hour for _, due, hour in issued]
+    beside_rain = {(b, hour) for (a, hour), wet in is_wet.items() if wet for b in near.get(a, [])}
+    dry = [(city_id, hour) for city_id, hour in beside_rain if is_wet.get((city_id, hour)) is False]
+    by_lead = {lead: hit_rate((city_id, hour + lead) for city_id, hour in dry) for lead in set(leads)}
+    assert hit_rate(warning[:2] for warning in issued) > fmean(by_lead[lead] for lead in leads)
+
+
+def test_a_wide_crowd_costs_each_city_few_parts_and_hardly_any_rain_links(spark):
+    random, parts, links = Random(1), {}, {}
+    for size in (1000, 4000):
+        cities = towns(spark, [(10 + random.random(), 20 + random.random()) for _ in range(size)])
+        parts[size] = neighbourhoods(cities, 50).parts.count() / size
+        all_wet = cities.selectExpr("city_id", "0L AS hour")
+        links[size] = rain_areas.touches(rain_areas.as_cells(all_wet, cities, 50), 50).count()
+    # A city has some 430 and 1,700 neighbours. Only its circle's rim grows, with the root of the crowd.
+    assert parts[1000] < 70 and parts[4000] < 2.1 * parts[1000]
+    assert links[4000] < 1.3 * links[1000] < 1000
