@@ -1,8 +1,11 @@
 """Scoring city days by how badly their measures fit together.
 
-A day is described by the level and the spread of each measure, less what is usual for its city. Weather moves
-these signals together: a warm day is warm in all four temperatures. A drifting, stuck or spiking instrument
-moves one signal alone, which gives a large Mahalanobis distance even if every value is plausible.
+A day is described by the level and the spread of each measure, less what is usual for its city, by how long its
+readings stood still, and by how far its temperature lies from that of nearby cities. Weather moves these signals
+together: a warm day is warm in all four temperatures, and next door too. A drifting or stuck instrument moves one
+signal alone, which stands out once the signals are made uncorrelated, even if every value is plausible.
+
+Values that no weather can have are left out first. A range check finds those, and they would drown all else.
 """
 
 from __future__ import annotations
@@ -12,36 +15,50 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import HOUR, MICROS, micros_between
 from skyledger.functions.columns import named
-from skyledger.lake.readings import CITY_DAY, values
+from skyledger.ingest.sites import ON_THE_GLOBE
+from skyledger.lake.readings import CITY_DAY, readings
 from skyledger.operators.extent import single_value
 from skyledger.schemas import MEASURES
 from skyledger.scratch import materialize
-
-_SCALES = {"rain_1h_mm": "asinh(rain_1h_mm)", "wind_direction_deg": "cos(radians(wind_direction_deg))"}
-_LEAST_ROWS_FOR_SPREAD = 4
+from skyledger.spatial.temperatures import neighbour_check
+
+# The values that weather on Earth can have. Humidity 0 is what the lake stores for a missing one.
+_POSSIBLE = {
+    "temperature_celsius": (-90, 60),
+    "feels_like_celsius": (-110, 80),
+    "temp_min_celsius": (-90, 60),
+    "temp_max_celsius": (-90, 60),
+    "pressure_hpa": (850, 1090),
+    "humidity_percent": (1, 100),
+    "wind_speed_mps": (0, 120),
+    "wind_direction_deg": (0, 360),
+    "wind_gust_mps": (0, 120),
+    "rain_1h_mm": (0, 400),
+    "cloud_coverage_percent": (0, 100),
+}
+# Rain and cloud come in bursts, so they are damped to a scale on which a wet or overcast day is no surprise.
+_SCALES = {
+    "rain_1h_mm": "asinh(rain_1h_mm) / 3",
+    "cloud_coverage_percent": "cloud_coverage_percent / 25",
+    "wind_direction_deg": "cos(radians(wind_direction_deg))",
+}
+_SIGNALS = [*(f"{name}_{aspect}" for name in MEASURES for aspect in ("level", "spread")), "unchanged", "neighbours"]
+_LONGEST_STEP_HOURS = 3
 # Keeps signals that are almost tied together, or almost constant, from turning rounding into a fault.
 _NOISE_VARIANCE = 0.2**2
 _TRIMMINGS = 3
 _KEPT_SHARE = 0.9
 
 
-def score_city_days(lake: DataFrame, suspect_from: float = 3) -> DataFrame:
-    """Per city and day: fault_score, about 1 or less on a normal day, and the signal that adds most to it.
+def score_city_days(lake: DataFrame, suspect_from: float = 4.5) -> DataFrame:
+    """Per city and day with readings: its most surprising signal, and as fault_score that signal's deviations.
 
     Normal behaviour is the mean and covariance of the signals. They are learned repeatedly, each time from
     the days that the model before found most normal, so that faults do not teach the model to accept them.
     """
-    signals = _signals()
-    usual = "OVER (PARTITION BY city_id)"
-    unusual = ", ".join(f"coalesce({name} - median({name}) {usual}, 0)" for name in signals)
-    days = materialize(
-        values(lake, CITY_DAY, *MEASURES)
-        .groupBy(*CITY_DAY)
-        .agg(*named(lake_rows="count(*)", **signals))
-        .select(*CITY_DAY, "lake_rows", *named(signals=f"array({unusual})"))
-    )
-
+    days = materialize(_described_days(lake))
     scored = _scored(days, normal=days)
     for _ in range(_TRIMMINGS):
         limit = single_value(scored, f"percentile_approx(fault_score, {_KEPT_SHARE})")
@@ -49,25 +66,68 @@ def score_city_days(lake: DataFrame, suspect_from: float = 3) -> DataFrame:
     return scored.selectExpr("* EXCEPT (signals)", f"fault_score >= {suspect_from} AS suspect")
 
 
-def _signals() -> dict[str, str]:
-    signals = {}
-    for measure in MEASURES:
-        value = _SCALES.get(measure, measure)
-        spread = f"ln(0.05 + stddev({value}))"
-        signals[f"{measure}_level"] = f"avg({value})"
-        signals[f"{measure}_spread"] = f"if(count({value}) >= {_LEAST_ROWS_FOR_SPREAD}, {spread}, NULL)"
-    return signals
+def _described_days(lake: DataFrame) -> DataFrame:
+    """Each day's `signals`. They shrink towards 0 the fewer readings, or neighbours, they rest on."""
+    days = materialize(_summarised_days(lake))
+    positions = {name: f"CAST(mode({name}, true) AS decimal(9, 6))" for name in ("latitude", "longitude")}
+    cities = days.where(ON_THE_GLOBE).groupBy("city_id").agg(*named(city_name="''", **positions))
+    nearby = neighbour_check(days.withColumnRenamed("temperature_celsius_level", "temperature_celsius"), cities)
+
+    usual = "OVER (PARTITION BY city_id)"
+    coverage = f"least(readings / median(readings) {usual}, 1)"
+    weights = {"level": coverage, "spread": f"{coverage} * (readings - 1) / (readings + 1)"}
+    signals = {
+        f"{name}_{aspect}": f"({name}_{aspect} - median({name}_{aspect}) {usual}) * {weight}"
+        for name in MEASURES
+        for aspect, weight in weights.items()
+    }
+    signals["unchanged"] = "sqrt(unchanged_hours)"
+    signals["neighbours"] = f"(own_median - neighbour_median) * neighbours / (neighbours + 1) * {coverage}"
+    listed = ", ".join(f"coalesce({signals[name]}, 0)" for name in _SIGNALS)
+    return days.join(nearby, list(CITY_DAY), "left").select(*CITY_DAY, "readings", *named(signals=f"array({listed})"))
+
+
+def _summarised_days(lake: DataFrame) -> DataFrame:
+    """Levels are medians and spreads are ranges between quantiles, so that no single spike rules a day."""
+    possible = {
+        name: f"if({name} BETWEEN {low} AND {high}, double({_SCALES.get(name, name)}), NULL)"
+        for name, (low, high) in _POSSIBLE.items()
+    }
+    in_order = "OVER (PARTITION BY city_id, local_date ORDER BY observed_at)"
+    reading = f"struct({', '.join(MEASURES)})"
+    pause = micros_between(f"lag(observed_at) {in_order}", "observed_at")
+    step = f"least({pause} / {HOUR * MICROS}, {_LONGEST_STEP_HOURS})"
+    aspects = {"level": "{0}[1]", "spread": "ln(0.5 + {0}[2] - {0}[0])"}
+    totals = {
+        "readings": "count(*)",
+        "unchanged_hours": "sum(unchanged_hours)",
+        "latitude": "mode(latitude, true)",
+        "longitude": "mode(longitude, true)",
+    }
+    return (
+        readings(lake, "local_date", "latitude", "longitude", *MEASURES)
+        .where("local_date IS NOT NULL")
+        .select(*CITY_DAY, "observed_at", "latitude", "longitude", *named(**possible))
+        .select("*", *named(unchanged_hours=f"if({reading} <=> lag({reading}) {in_order}, {step}, 0)"))
+        .groupBy(*CITY_DAY)
+        .agg(*named(**totals, **{name: f"percentile({name}, array(0.2, 0.5, 0.8))" for name in MEASURES}))
+        .selectExpr(
+            *CITY_DAY,
+            *totals,
+            *(f"{value.format(name)} AS {name}_{aspect}" for name in MEASURES for aspect, value in aspects.items()),
+        )
+    )
 
 
 def _scored(days: DataFrame, normal: DataFrame) -> DataFrame:
-    """Add fault_score, the root mean square of a day's whitened signals, and the largest of them by name."""
-    names = np.array(list(_signals()))
+    """Add fault_score, the largest of a day's whitened signals, and that signal's name."""
+    names = np.array(_SIGNALS)
     mean, whitening = _whitening(normal, len(names))
 
     @F.pandas_udf("fault_score double, main_signal string")
     def score(signals: pd.Series) -> pd.DataFrame:
-        surprises = ((np.stack(signals) - mean) @ whitening.T) ** 2
-        return pd.DataFrame({"fault_score": np.sqrt(surprises.mean(1)), "main_signal": names[surprises.argmax(1)]})
+        surprises = np.abs((np.stack(signals) - mean) @ whitening.T)
+        return pd.DataFrame({"fault_score": surprises.max(1), "main_signal": names[surprises.argmax(1)]})
 
     return days.withColumn("verdict", score("signals")).select(*days.columns, "verdict.*")
 

@@ -49,6 +49,6 @@ def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_faulty_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fault score for every city day, from how well its measures fit together.
 
-    It finds faults that pass every range check. main_signal names the measure to look at first.
+    It finds the stuck and drifting instruments that pass every range check. main_signal says what to look at first.
     """
     return faulty_feeds.score_city_days(DataFolder(spark, data_dir).lake())

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.models import climate_types, faulty_feeds, feels_like, rain_forecast, temperature_forecast
+from skyledger.quality.sensors import stuck_runs
 from skyledger.sources.tables import DataFolder
-from tests.builders import at, lake, lake_row
+from skyledger.spatial.temperatures import neighbour_check
+from tests.builders import ZONE, at, lake, lake_row
 from tests.support import duck, listed, records
 
 TEST_FROM = date(2024, 6, 3)
@@ -119,3 +121,18 @@ def test_plausible_but_inconsistent_days_get_the_highest_fault_scores(spark):
     assert len(scored) == 12 * 15 + 1
     suspects = {(row["city_id"], row["local_date"].day - 1): row["main_signal"] for row in scored if row["suspect"]}
     assert suspects == {drifting: "temperature_celsius_level", stuck: "humidity_percent_spread"}
+
+
+def test_stuck_and_drifting_days_of_the_sample_are_flagged_far_more_often_than_others(data):
+    suspect = by_key(faulty_feeds.score_city_days(data.lake()), "suspect", "city_id", "local_date")
+    runs = listed(stuck_runs(data.lake()), "city_id", "run_start", "run_end")
+    stuck = {(city_id, time.astimezone(ZONE).date()) for city_id, *times in runs for time in times}
+    drifting = set(listed(neighbour_check(data.lake(), data.cities()).where("suspect"), "city_id", "local_date"))
+    impossible = data.lake().where("temperature_celsius > 60 OR humidity_percent > 100 OR wind_speed_mps > 120")
+
+    def rate(days) -> float:
+        return np.mean([suspect[day] for day in suspect.keys() & days])
+
+    ordinary = suspect.keys() - stuck - drifting
+    assert rate(stuck) >= 0.8 and rate(drifting) >= 0.6 and rate(ordinary) <= 0.03
+    assert rate(ordinary & set(listed(impossible, "city_id", "local_date"))) <= 0.1
