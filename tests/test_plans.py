@@ -2,12 +2,14 @@
 
 import os
 import threading
+from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skyledger.operators.skew import BROADCAST_ROWS_SETTING
 from skyledger.plans.catalog import PLANS
@@ -15,6 +17,7 @@ from skyledger.plans.statements import has_statement, statement
 from tests.awkward import write_awkward_tables
 from tests.support import assert_same_rows, duck, physical_plan
 
+RUNNING = "spark.skyledger.tests.runningPlan"
 STATED = [name for name, plan in PLANS.items() if has_statement(plan)]
 SETTINGS = {
     "sample": {"spark.sql.ansi.enabled": "false"},
@@ -27,7 +30,7 @@ SETTINGS = {
 class Outcome(NamedTuple):
     data_dir: str
     rows: pa.Table
-    plan: str
+    plans: list[str]
 
 
 @pytest.fixture(scope="module", params=SETTINGS)
@@ -45,13 +48,21 @@ def outcomes(request, spark, tmp_path_factory) -> Iterator[dict[str, Future[Outc
         threads.session = session
 
     def run(name: str) -> Outcome:
+        # Streams copy the session's settings, so their batches know the name too.
+        threads.session.conf.set(RUNNING, name)
         result = PLANS[name](threads.session, data_dir)
-        return Outcome(data_dir, plan=physical_plan(result), rows=result.toArrow())
+        return Outcome(data_dir, plans=[*written[name], physical_plan(result)], rows=result.toArrow())
 
-    threads = threading.local()
+    def noting_its_plan(writer: DataFrameWriter, *arguments, write=DataFrameWriter.parquet, **options) -> None:
+        written[writer._spark.conf.get(RUNNING)].append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    threads, written = threading.local(), defaultdict(list)
     cases = (item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames)
     selected = dict.fromkeys(case["name"] for case in cases if case["outcomes"] == request.param)
-    with ThreadPoolExecutor(4, initializer=open_session) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4, initializer=open_session) as pool:
+        if request.param == "awkward":
+            patch.setattr(DataFrameWriter, "parquet", noting_its_plan)
         yield {name: pool.submit(run, name) for name in selected}
         pool.shutdown(cancel_futures=True)
 
@@ -63,6 +74,6 @@ def test_plan_returns_what_its_statement_does(outcomes, name):
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_runs_without_cross_joins_or_row_wise_python(outcomes, name):
-    plan = outcomes[name].result().plan
+def test_plan_and_its_writes_run_without_cross_joins_or_row_wise_python(outcomes, name):
+    plan = "\n".join(outcomes[name].result().plans)
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
