@@ -38,6 +38,7 @@ RULES = (
     Rule("symbols", "try_divide(n_symbols, n_words)", 0.015),
     Rule("duplicate_lines", "try_divide(n_dup_lines, n_lines)", 0.06),
     Rule("repetition", "try_divide(n_repeat_words, n_words)", 0.03),
+    Rule("stutter", "try_divide(n_stutters, n_words)", 0.02),
 )
 
 
@@ -47,12 +48,14 @@ class Policy:
 
     Unlike a cut at a percentile, this rejects nothing in a clean source, and junk does not move the thresholds
     while it is under a quarter of the peers. A source with fewer than `min_peers` documents in a language is
-    judged by the whole language, and a language with fewer by the whole corpus.
+    judged by the whole language, and a language with fewer by the whole corpus. Signals of texts under
+    `steady_words` vary more by chance, so their margins widen by the root of the shortfall.
     """
 
     rules: Sequence[Rule] = RULES
     reach: float = 6.0
     min_peers: int = 50
+    steady_words: int = 100
     sketch_accuracy: int = 10_000
 
 
@@ -76,7 +79,8 @@ def measure(docs: DataFrame) -> DataFrame:
 
     `word_chars` are the code points in words and `n_symbols` the characters `#*$%&|<>`. Of the `n_lines` lines
     with a word, `n_dup_lines` equal an earlier one. `n_repeat_words` lie in a five-word window that occurs twice
-    or more. `base_failed` marks texts of under ten words, or with over a fifth of them in such windows.
+    or more, and `n_stutters` equal the word before them. `base_failed` marks texts of under ten words, or with over
+    a fifth of them in repeated windows.
     """
     carried = [*IDENTITY, "doc_id", "lang", "source"]
     parts = named(
@@ -90,6 +94,7 @@ def measure(docs: DataFrame) -> DataFrame:
         n_symbols="bigint(n_symbols)",
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
         n_repeat_words=f"bigint({_repeat_words()})",
+        n_stutters="bigint(size(filter(words, (word, at) -> word = get(words, at - 1))))",
         n_lines="bigint(size(lines))",
     )
     return (
@@ -100,7 +105,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def thresholds(measured: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """`limits`, a low and a high per rule, for each language and source with a document that passes the base rule.
+    """`limits`, quartiles and a margin per rule, for each language and source with a text that passes the base rule.
 
     Every task sketches its own rows (Greenwald-Khanna summaries) and the sketches are merged, so a large source
     shuffles one sketch per task and none of its rows.
@@ -109,13 +114,13 @@ def thresholds(measured: DataFrame, policy: Policy = Policy()) -> DataFrame:
         rule.name: f"percentile_approx({rule.signal}, array(0.25, 0.75), {policy.sketch_accuracy})"
         for rule in policy.rules
     }
-    fences = ", ".join(f"{_fences(rule, policy.reach)} AS {rule.name}" for rule in policy.rules)
+    limits = ", ".join(f"{_limits(rule, policy.reach)} AS {rule.name}" for rule in policy.rules)
     levels = stored(
         measured.where("NOT base_failed")
         .select("*", *named(**_PEERS))
         .rollup(*_PEERS)
         .agg(*named(n_peers="count(*)", **quartiles))
-        .selectExpr(*_PEERS, f"if(n_peers >= {policy.min_peers} OR isnull(language), struct({fences}), NULL) AS limits")
+        .selectExpr(*_PEERS, f"if(n_peers >= {policy.min_peers} OR isnull(language), struct({limits}), NULL) AS limits")
     )
     of_corpus = levels.where("isnull(language)").select("limits").scalar()
     of_language = levels.where("isnull(origin) AND isnotnull(language)").selectExpr("language", "limits AS wider")
@@ -127,10 +132,7 @@ def thresholds(measured: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def _judged(docs: DataFrame, policy: Policy) -> DataFrame:
     measured = stored(measure(docs))
     limits = stored(thresholds(measured, policy))
-    failures = ", ".join(
-        f"if({rule.signal} < limits.{rule.name}.low OR {rule.signal} > limits.{rule.name}.high, '{rule.name}', NULL)"
-        for rule in policy.rules
-    )
+    failures = ", ".join(f"if({_fails(rule, policy)}, '{rule.name}', NULL)" for rule in policy.rules)
     return (
         lookup(measured.select("*", *named(**_PEERS)), limits, list(_PEERS), "doc, variant")
         .selectExpr(*measured.columns, f"array_compact(array({failures})) AS failed_rules")
@@ -138,16 +140,21 @@ def _judged(docs: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _fences(rule: Rule, reach: float) -> str:
-    lower, upper = f"{rule.name}[0]", f"{rule.name}[1]"
-    margin = f"{reach}D * greatest({upper} - {lower}, {rule.least_spread}D)"
-    low = f"{lower} - {margin}" if rule.rejects_low else "double('-inf')"
-    high = f"{upper} + {margin}" if rule.rejects_high else "double('inf')"
-    return f"struct({low} AS low, {high} AS high)"
+def _limits(rule: Rule, reach: float) -> str:
+    low, high = f"{rule.name}[0]", f"{rule.name}[1]"
+    margin = f"{reach}D * greatest({high} - {low}, {rule.least_spread}D)"
+    return f"struct({low} AS low, {high} AS high, {margin} AS margin)"
+
+
+def _fails(rule: Rule, policy: Policy) -> str:
+    own = f"limits.{rule.name}"
+    margin = f"{own}.margin * sqrt(greatest(try_divide({policy.steady_words}, n_words), 1))"
+    too_low = f"{rule.rejects_low} AND {rule.signal} < {own}.low - {margin}"
+    return f"{too_low} OR {rule.rejects_high} AND {rule.signal} > {own}.high + {margin}"
 
 
 def _repeat_words() -> str:
-    """SQL over `words`. Hashes prove most texts free of repeats; in the others, sorting brings equal windows together."""
+    """SQL over `words`. Hashes prove most texts free of repeats. In the others, the windows themselves are sorted."""
     n_windows = f"size(words) - {_WINDOW_WORDS - 1}"
     places = f"sequence(0, {n_windows} - 1)"
     window = ", ".join(f"words[at + {k}]" for k in range(_WINDOW_WORDS))

@@ -39,7 +39,8 @@ def test_the_same_text_is_judged_by_what_is_usual_among_its_peers(spark):
         return " ".join(f"<{word}>" if k % 4 == 0 else word for k, word in enumerate(words(random, 80)))
 
     usual = [(k, prose(random, 80), "en", "books") for k in range(90)]
-    usual += [(100 + k, markup(), "en", "code") for k in range(20)] + [(200 + k, markup(), None, None) for k in range(20)]
+    usual += [(100 + k, markup(), "en", "code") for k in range(20)]
+    usual += [(200 + k, markup(), None, None) for k in range(20)]
     text = markup()
     # The small source falls back to its language, and the language without a name is one of its own.
     kept = [(1000, text, "en", "code"), (1001, text, None, "small"), (None, prose(random, 80), "en", "books")]
@@ -50,7 +51,17 @@ def test_the_same_text_is_judged_by_what_is_usual_among_its_peers(spark):
     assert good.dtypes == docs.dtypes
     assert in_order(good.select("doc_id", "text", "lang", "source").collect()) == in_order(usual + kept)
     verdicts = quality.assess(docs, policy).where("NOT kept").select("doc_id", "base_failed", "failed_rules")
-    assert in_order(verdicts.collect())[::2] == [(1000, False, ["symbols"]), (1002, False, ["symbols"]), (1003, True, [])]
+    reasons = [(1000, False, ["symbols"]), (1002, False, ["symbols"]), (1003, True, [])]
+    assert in_order(verdicts.collect()) == in_order(reasons * 2)
+
+
+def test_a_short_text_gets_a_wider_margin_but_may_not_stutter(spark):
+    random = Random(3)
+    long_words = [f"{word:x<9}" for word in words(random, 200)]
+    stutter = " ".join(f"{word} {word}" for word in words(random, 8))
+    texts = [" ".join(long_words[:10]), " ".join(long_words), stutter, *(prose(random, 5 * k) for k in range(10, 70))]
+    verdicts = quality.assess(documents(spark, enumerate(texts))).where("NOT kept").select("doc_id", "failed_rules")
+    assert in_order(verdicts.collect()) == [(1, ["word_length"]), (2, ["stutter"])]
 
 
 def test_an_empty_table_gives_no_rows(spark):
