@@ -170,7 +170,8 @@ def _attributes(text: str) -> dict[str, str]:
 def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     if tag in _FURNITURE_TAGS or not attributes:
         return tag in _FURNITURE_TAGS
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    # A heading's id repeats its words, and its class is often "header".
+    names = "" if tag in _HEADINGS else " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     return (
         not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
         or "hidden" in attributes

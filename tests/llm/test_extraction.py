@@ -30,6 +30,7 @@ SINGLE_PAGES = {
     ),
     "<article><p>a<div class='adSlot'>buy</div><p>b <span hidden>c</span>d<section id=comments><p>e": "a\n\nb d",
     "<div id='cookie-notice'>ok?</div><main><p class='lead shadow'>kept<p><a href=x>Next page</a></main>out": "kept",
+    "<article><h2 id='related-work' class='section-header'>Related work</h2>": "Related work",
     "<form><main><p>the whole page is a form</main></form>": "the whole page is a form",
     "<table><tr><td>a<td>b<tr><td>c</table></div></span>d": "a\n\nb\n\nc\n\nd",
     "<div>" * 20_000 + "deep": "deep",
