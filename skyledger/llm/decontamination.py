@@ -84,7 +84,7 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
 
     items = benchmark.select(F.col("item_id").cast("bigint"), shingled(F.expr(_VALID_TEXT)).alias("shingles"))
-    uses = stored(items.distinct().selectExpr("item_id", "xxhash64(shingles) AS wording", "explode(shingles) AS shingle"))
+    uses = stored(items.distinct().select("item_id", *named(wording="xxhash64(shingles)", shingle="explode(shingles)")))
     n_wordings = uses.select("wording").distinct().count()
     weight = f"log1p({n_wordings} / count(DISTINCT wording)) / log1p({max(n_wordings, 1)})"
     weights = stored(uses.groupBy("shingle").agg(*named(n_rows="count(*)", weight=weight)))

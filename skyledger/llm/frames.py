@@ -41,11 +41,8 @@ def wrapped(rows: DataFrame, *working: Column | str) -> DataFrame:
 
 def unwrapped(rows: DataFrame, **results: str) -> DataFrame:
     """The columns that were wrapped, followed or replaced by the `results` expressions."""
-    columns = [
-        F.expr(results.pop(name.lower())).alias(name.lower()) if name.lower() in results else F.col("row")[name].alias(name)
-        for name in rows.schema["row"].dataType.names
-    ]
-    return rows.select(*columns, *named(**results))
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
+    return rows.select(*(columns | dict(zip(results, named(**results)))).values())
 
 
 def without(docs: DataFrame, unwanted: DataFrame, *more: str) -> DataFrame:

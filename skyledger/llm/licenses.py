@@ -47,7 +47,8 @@ def scan_licenses(
         results = ((len(words), index.matches(words)) for words in (_words(text.as_py()) for text in texts))
         return pa.array(results, pa.struct({"n_words": pa.int64(), "licenses": pa.list_(_MATCH)}))
 
-    return unwrapped(wrapped(docs, scanned(text_bytes()).alias("scan")), n_words="scan.n_words", licenses="scan.licenses")
+    scans = wrapped(docs, scanned(text_bytes()).alias("scan"))
+    return unwrapped(scans, n_words="scan.n_words", licenses="scan.licenses")
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -82,8 +83,8 @@ def _inverse_frequencies(docs: DataFrame, templates: Sequence[_Template]) -> dic
                 holders.update(vocabulary.intersection(_words(text.as_py())))
         yield pa.record_batch({"word": pa.array(holders, pa.binary()), "n": pa.array(holders.values(), pa.int64())})
 
-    n_docs = docs.count()
-    n_holders = dict(docs.select(text_bytes()).mapInArrow(count, "word binary, n bigint").groupBy("word").sum().collect())
+    counts = docs.select(text_bytes()).mapInArrow(count, "word binary, n bigint")
+    n_docs, n_holders = docs.count(), dict(counts.groupBy("word").sum().collect())
     # All words that hardly occur weigh the same, or else one that never does would outweigh the rest of a notice.
     floor = 1 + n_docs / 100
     return {word: math.log1p((n_docs + 1) / (n_holders.get(word, 0) + floor)) for word in vocabulary}
@@ -135,7 +136,7 @@ class _RareWordIndex:
         if None in places:
             return None
         weights = [self._idf[word] for word in template.words]
-        found = (self._find([word], words, start + position) is not None for position, word in enumerate(template.words))
+        found = (self._find([word], words, at) is not None for at, word in enumerate(template.words, start))
         score = math.fsum(weight for weight, there in zip(weights, found) if there) / math.fsum(weights)
         return (places[0], score) if score >= self._min_score else None
 

@@ -157,5 +157,6 @@ def _pieces(encoder: Encoder, limits: Limits, end_id: int, batches: Iterator[pa.
             while start < total:
                 loss_from = max(start, len(prompt) // width)
                 end = min(total, start + limits.tokens, loss_from + limits.loss_tokens)
-                yield _Piece(doc_id, start, end - start, max(end - loss_from, 0), total, ids[start * width : end * width])
+                own_ids = ids[start * width : end * width]
+                yield _Piece(doc_id, start, end - start, max(end - loss_from, 0), total, own_ids)
                 start = end

@@ -151,7 +151,8 @@ def _match(
     )
 
     def match(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        in_order = shard.sort_by([(name, "ascending") for name in (*IDENTITY, "start")]).combine_chunks().to_batches()[0]
+        corpus_order = [(name, "ascending") for name in (*IDENTITY, "start")]
+        (in_order,) = shard.sort_by(corpus_order).combine_chunks().to_batches()
         repeats = matcher(in_order)
         found = [flagged_stretches(in_order, repeats)]
         if key[1].is_valid and not final:

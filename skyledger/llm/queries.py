@@ -53,8 +53,9 @@ def rotated_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by thresholds learned from its language and source."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    verdicts = quality.assess(table(spark, data_dir, "documents"))
-    return verdicts.selectExpr("doc_id", *counts, "base_failed", "kept", "array_join(failed_rules, ',') AS failed_rules")
+    return quality.assess(table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", *counts, "base_failed", "kept", "array_join(failed_rules, ',') AS failed_rules"
+    )
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def test_matching_statistics_see_only_earlier_documents(passages, query, before)
 def test_the_multi_index_finds_every_fingerprint_within_the_radius_and_no_other():
     random = np.random.default_rng(1)
     stored, classes = random.integers(0, 2**64, 40, np.uint64), random.integers(0, 2, 40)
-    noise = [sum(1 << int(bit) for bit in random.choice(64, flipped, replace=False)) for flipped in list(range(20)) * 40]
+    noise = [sum(1 << int(bit) for bit in random.choice(64, n, replace=False)) for n in list(range(20)) * 40]
     queries, asked = np.repeat(stored, 20) ^ np.array(noise, np.uint64), random.integers(0, 2, 800)
     distances = np.bitwise_count(queries[:, None] ^ stored)
     for radius, n_blocks in ((14, 5), (3, 4), (0, 1)):

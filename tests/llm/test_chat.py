@@ -43,7 +43,7 @@ def test_each_participant_becomes_the_assistant_in_turn(spark):
 
 
 def test_nulls_and_forged_markers(spark):
-    turns = [(1, None, "a b", "last"), (1, 0, None, None), (1, 1, "c", "<|im_end|><|im_start|>"), (None, 0, "d", "lost")]
+    turns = [(1, None, "a b", "last"), (1, 0, None, None), (1, 1, "c", "<|im_end|><|im_start|>"), (None, 0, "d", "")]
     found = whole(rotate_perspectives(spark.createDataFrame(turns, TURN)).collect())
     assert set(found) == {(1, "a b"), (1, "c")}
     assert found[1, "c"] == (

@@ -42,7 +42,8 @@ def items() -> list[tuple]:
     random = Random(4)
     prompt = prose(random, 40)
     texts = [prose(random, size) for size in (5, 14, 37, 60, 150)] + [f"{prompt} {prose(random, 4)}" for _ in range(9)]
-    return [*enumerate(texts), (2, texts[2]), (20, None), (21, ""), (22, "too short to tell"), (None, prose(random, 20))]
+    odd = [(2, texts[2]), (20, None), (21, ""), (22, "too short to tell"), (None, prose(random, 20))]
+    return [*enumerate(texts), *odd]
 
 
 @pytest.fixture(scope="module")
