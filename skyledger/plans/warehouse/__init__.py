@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -10,6 +12,7 @@ from skyledger.functions.clock import Days, date_literal
 from skyledger.functions.columns import named
 from skyledger.plans.workspace import Workspace
 from skyledger.retry import Retry
+from skyledger.session import side_by_side
 from skyledger.sources.tables import DataFolder
 from skyledger.warehouse import daily, export, load, repair, rules
 from skyledger.warehouse.model import AGGREGATES, CITIES, MEASUREMENTS, Table
@@ -121,10 +124,8 @@ def append_new_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     the append does.
     """
     data, work = DataFolder(spark, data_dir), Workspace(spark, "new-facts")
-    work.warehouse.copy_from(data, CITIES, MEASUREMENTS)
-    last_id = work.warehouse.last_id(MEASUREMENTS)
     lake, loader = data.lake(), load.Loader(work.warehouse, work.quarantine)
-    unknown, days, _ = loader.inspect(lake)
+    last_id, (unknown, days, _) = _while_copying(data, work.warehouse, MEASUREMENTS, lambda: loader.inspect(lake))
     loader.add_facts(loader.accept(loader.screen(lake, missing_cities=unknown), days))
     return work.warehouse.read(MEASUREMENTS).where(f"measurement_id > {last_id}").drop("created_at")
 
@@ -136,11 +137,14 @@ def upsert_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_action is replaced, added or kept.
     """
     data, work = DataFolder(spark, data_dir), Workspace(spark, "upsert")
-    work.warehouse.copy_from(data, CITIES, AGGREGATES)
-    was_stored = f"aggregate_id <= {work.warehouse.last_id(AGGREGATES)}"
     lake, loader = data.lake(), load.Loader(work.warehouse, work.quarantine)
-    merged = loader.summarise(loader.screen(lake, missing_cities=loader.unknown_cities(lake)).facts())
+
+    def recompute() -> DataFrame:
+        return loader.summarise(loader.screen(lake, missing_cities=loader.unknown_cities(lake)).facts())
+
+    last_id, merged = _while_copying(data, work.warehouse, AGGREGATES, recompute)
     loader.merge_aggregates(merged)
+    was_stored = f"aggregate_id <= {last_id}"
     return (
         work.warehouse.read(AGGREGATES)
         .join(merged.selectExpr(*AGGREGATES.key, "true AS merged"), list(AGGREGATES.key), "left")
@@ -202,6 +206,23 @@ def city_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark, "city-history").save(export.city_versions(DataFolder(spark, data_dir).lake()))
 
 
+def _while_copying(data: DataFolder, warehouse: FolderWarehouse, table: Table, step: Callable[[], Any]) -> list[Any]:
+    """Copy the cities and a table, and meanwhile run a step that needs only the cities.
+
+    Returns the table's last id and the step's result.
+    """
+
+    def copy_table() -> int:
+        warehouse.copy_from(data, table)
+        return warehouse.last_id(table)
+
+    def run_step() -> Any:
+        warehouse.copy_from(data, CITIES)
+        return step()
+
+    return side_by_side(data.spark, copy_table, run_step)
+
+
 def _per_city(warehouse: FolderWarehouse, facts: list[Column], aggregates: list[Column]) -> DataFrame:
     """The stored cities, with totals over their facts and over their aggregates."""
     return (

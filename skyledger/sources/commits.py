@@ -8,10 +8,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from skyledger.session import is_local
 from skyledger.sources.files import Folder, appending
 
 # Records are filed in groups, so that the newest is found without listing them all.
 _GROUP_SIZE = 1000
+_ON_A_CLUSTER = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+# One process gains nothing by spreading the moves. It does without checksum files, since Parquet has its own sums.
+_IN_ONE_PROCESS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 @dataclass(frozen=True)
@@ -77,9 +81,9 @@ class CommitLog:
         return records.selectExpr("bigint(_metadata.file_name) AS number")
 
 
-def committed_by_tasks(writer: DataFrameWriter) -> DataFrameWriter:
-    """Let each task move its own files into place, instead of one process moving all. A log makes that safe."""
-    return appending(writer).option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+def logged_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for Parquet whose files count by a log, so that each task can safely put its own into place."""
+    return appending(rows.write).options(**(_IN_ONE_PROCESS if is_local(rows.sparkSession) else _ON_A_CLUSTER))
 
 
 def _record(number: int) -> str:

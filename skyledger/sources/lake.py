@@ -18,7 +18,7 @@ from skyledger.operators.skew import rebalanced
 from skyledger.schemas import LAKE_ROW, Shape, ddl
 from skyledger.session import configured
 from skyledger.sources.channels import stream_parquet
-from skyledger.sources.commits import CommitLog, committed_by_tasks
+from skyledger.sources.commits import CommitLog, logged_writer
 from skyledger.sources.files import Folder
 
 BY_DATE = ("local_date",)
@@ -83,7 +83,7 @@ def write_arranged(
         root.write_text(_HAS_OLDER_FILES, "", overwrite=True)
     number = log.begin()
     announce(number)
-    writer = committed_by_tasks(rows.write).option("mapreduce.output.basename", f"write{number}")
+    writer = logged_writer(rows).option("mapreduce.output.basename", f"write{number}")
     writer.option("maxRecordsPerFile", rows_per_file).partitionBy(*layout).parquet(path)
     log.commit(number)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import chain
 from typing import Literal, NamedTuple
@@ -16,7 +16,7 @@ from skyledger.operators.dedup import first_per_key
 from skyledger.operators.extent import single_value
 from skyledger.operators.skew import rebalanced
 from skyledger.schemas import Shape, ddl
-from skyledger.sources.commits import CommitLog, committed_by_tasks
+from skyledger.sources.commits import CommitLog, logged_writer
 from skyledger.sources.files import Folder
 
 Change = Literal["append", "upsert", "replace"]
@@ -44,7 +44,9 @@ class _Notes(NamedTuple):
 
     batch: int = -1
     replaced_by: int = 0
-    greatest_serial: int = 0
+    # The greatest serial before the newest batch, and the versions that this batch wrote.
+    earlier_serial: int = 0
+    newest: Sequence[Sequence] = ()
 
 
 class VersionedTable:
@@ -56,7 +58,7 @@ class VersionedTable:
     not grow with the table's history. There must be one writer at a time.
 
     `period` is a date expression over the key. A write whose `batch` is not above the last one does nothing,
-    which makes a stream's replayed batch harmless. The greatest value of the column `serial` is kept at hand.
+    which makes a stream's replayed batch harmless. `serial` names the column for `greatest_serial`.
     """
 
     def __init__(
@@ -77,6 +79,7 @@ class VersionedTable:
         self._serial = serial
         self._own: dict[str, list[Folder]] = defaultdict(list)
         self._outdated: list[list[Folder]] = []
+        self._serial_after_batch = {-1: 0}
 
     def versions(self, periods: Days | None = None) -> list[Version]:
         """The versions that make up some periods, by default all."""
@@ -93,7 +96,7 @@ class VersionedTable:
 
     def greatest_serial(self) -> int:
         """The greatest serial that was ever written, or 0."""
-        return self._notes(self._log.committed().last).greatest_serial
+        return self._greatest_serial(self._notes(self._log.committed().last))
 
     def read(self, periods: Days | None = None) -> DataFrame:
         """The current rows of some periods, by default of all."""
@@ -117,6 +120,8 @@ class VersionedTable:
         if batch is not None and batch <= notes.batch:
             return
         typed = rows.selectExpr(*(f"CAST({name} AS {type_}) AS {name}" for name, type_ in self._shape.items()))
+        if self._serial:
+            notes = notes._replace(earlier_serial=self._greatest_serial(notes))
         touched, notes = self._commit(typed, kind, notes._replace(batch=notes.batch + 1 if batch is None else batch))
 
         if kind != "replace" and notes.batch + 1 >= MOST_VERSIONS:
@@ -133,6 +138,13 @@ class VersionedTable:
     def _notes(self, number: int) -> _Notes:
         return _Notes(**self._log.notes(number)) if number else _Notes()
 
+    def _greatest_serial(self, notes: _Notes) -> int:
+        if notes.batch not in self._serial_after_batch:
+            newest = self._scan([Version(*version) for version in notes.newest])
+            greatest = single_value(newest, f"greatest(max({self._serial}), {notes.earlier_serial})")
+            self._serial_after_batch = {notes.batch: greatest}
+        return self._serial_after_batch[notes.batch]
+
     def _versions_in(self, periods: Iterable[str]) -> list[Version]:
         committed = self._log.committed()
         replaced_by = self._notes(committed.last).replaced_by
@@ -172,18 +184,17 @@ class VersionedTable:
         stage.create()
         if self._period:
             by_period = rebalanced(rows.select("*", *named(period=self._period)), "period")
-            committed_by_tasks(by_period.write).partitionBy("period").parquet(stage.path)
+            logged_writer(by_period).partitionBy("period").parquet(stage.path)
         else:
-            committed_by_tasks(rows.write).parquet(f"{stage.path}/{_NO_PERIOD}")
+            logged_writer(rows).parquet(f"{stage.path}/{_NO_PERIOD}")
         versions = [Version(period, number, kind) for period in stage.names("period=")]
         folders = {one.period: stage.hand_over(one.period, f"{self._folder.path}/{one.folder}") for one in versions}
         stage.remove()
 
         if kind == "replace":
             notes = notes._replace(replaced_by=number)
-        if self._serial and versions and kind != "merge":
-            greatest = single_value(self._scan(versions), f"greatest(max({self._serial}), {notes.greatest_serial})")
-            notes = notes._replace(greatest_serial=greatest)
+        if kind != "merge":
+            notes = notes._replace(newest=versions)
         self._log.commit(number, **notes._asdict())
 
         if kind in ("replace", "merge"):

@@ -47,8 +47,8 @@ class Screening:
 
     def facts(self) -> DataFrame:
         """The first admitted row of each observation in the fact table's types, with its local_date."""
-        admitted = conform(passing(self.checked, self.rules), MEASUREMENTS, "local_date", "row_id")
-        return first_per_key(admitted, MEASUREMENTS.key, "row_id")
+        firsts = first_per_key(passing(self.checked, self.rules), MEASUREMENTS.key, "row_id")
+        return conform(firsts, MEASUREMENTS, "local_date")
 
 
 class Intake(NamedTuple):
@@ -169,13 +169,13 @@ class Loader:
         judged = screening.checked.select("*", *named(rejected=f"if({fits}, NULL, {whole_row})"))
         # A rejected row takes a slot of its own, in which it meets neither a repeat nor a stored fact.
         slots = named(_city="if(isnull(rejected), city_id, row_id)", _time="if(isnull(rejected), observed_at, NULL)")
-        slotted = conform(judged, MEASUREMENTS, "local_date", "row_id", "rejected").select("*", *slots)
         stored = self._warehouse.read(MEASUREMENTS, days).select(*MEASUREMENTS.key).toDF(*slot)
-        outcome = self._scratch.keep(
-            first_per_key(slotted, slot, "row_id")
-            .join(stored.groupBy(*slot).agg(*named(found="true")), slot, "left")
-            .selectExpr(*MEASUREMENTS.columns, "local_date", "isnotnull(found) AS already_stored", "rejected")
+        compared = (
+            first_per_key(judged.select("*", *slots), slot, "row_id")
+            .join(stored.groupBy(*slot).agg(*named(already_stored="true")), slot, "left")
+            .fillna({"already_stored": False})
         )
+        outcome = self._scratch.keep(conform(compared, MEASUREMENTS, "local_date", "already_stored", "rejected"))
         facts = outcome.where("isnull(rejected.reasons)").drop("rejected")
         return Intake(facts, outcome.where("isnotnull(rejected.reasons)").select("rejected.*"))
 

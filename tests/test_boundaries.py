@@ -78,14 +78,16 @@ def test_rain_is_split_at_midnight_and_overlaps_count_once(spark):
 
 
 def test_an_episode_survives_a_pause_of_two_hours_but_no_dry_reading(spark):
-    rows = timeline(spark, "rain_1h_mm", ("00:00", 1.0), ("02:00", 1.0), ("04:00:01", 1.0), ("05:00", 0.0), ("06:00", 1.0))
+    amounts = {"00:00": 1.0, "02:00": 1.0, "04:00:01": 1.0, "05:00": 0.0, "06:00": 1.0}
+    rows = timeline(spark, "rain_1h_mm", *amounts.items())
     expected = [(at("00:00"), 2), (at("04:00:01"), 1), (at("06:00"), 1)]
     assert listed(rain.episodes(rows), "peak_at", "readings") == expected
 
 
 def test_a_transition_spans_three_hours_at_most(spark):
     rows = timeline(spark, "weather_condition", ("00:00", " RAIN"), ("03:00", "Clear"), ("06:00:01", "Rain"))
-    assert listed(conditions.transitions(rows), "from_condition", "to_condition", "probability") == [("rain", "clear", 1)]
+    found = listed(conditions.transitions(rows), "from_condition", "to_condition", "probability")
+    assert found == [("rain", "clear", 1)]
 
 
 def test_the_prevailing_condition_is_never_unknown_and_ties_go_by_name(spark):
@@ -103,7 +105,8 @@ def test_winds_around_north_average_to_north_and_opposite_ones_cancel(spark):
 def test_sectors_and_speed_classes_of_the_wind_rose(spark):
     winds = (0.49, 90), (0.5, 22), (3.4, 23), (8.0, 337), (13.9, 338), (13.89, 360), (-1.0, 0)
     found = listed(wind.rose(at_noon(spark, "wind_speed_mps wind_direction_deg", *winds)), "sector", "speed_class")
-    assert found == [("N", "gale"), ("N", "light"), ("N", "strong"), ("NE", "moderate"), ("NW", "strong"), ("calm",) * 2]
+    northerly = [("N", "gale"), ("N", "light"), ("N", "strong")]
+    assert found == [*northerly, ("NE", "moderate"), ("NW", "strong"), ("calm", "calm")]
 
 
 def test_the_hour_of_a_city_whose_clock_is_off_by_quarters(spark):
@@ -152,7 +155,8 @@ def test_a_month_weighs_its_days_by_their_measurements(spark):
 def test_of_equally_hot_cities_the_lower_id_takes_the_last_place(spark):
     same_day = {"city_id": [3, 2, 1], "aggregate_date": [DAY] * 3}
     days = history(spark, "max_temperature", [31, 30, 30], **same_day)
-    assert listed(climate.extreme_cities(days, frame(spark, CITIES.shape, []), 2), "place", "city_id") == [(1, 3), (2, 1)]
+    hottest = climate.extreme_cities(days, frame(spark, CITIES.shape, []), places=2)
+    assert listed(hottest, "place", "city_id") == [(1, 3), (2, 1)]
 
 
 def test_a_heat_wave_needs_three_days_without_a_missing_one(spark):
@@ -200,7 +204,7 @@ def test_of_equally_answered_sites_the_first_by_name_is_not_redundant(spark):
 
 def test_an_offset_gap_across_blocks_but_none_across_partitions(spark):
     places = enumerate([(0, 1), (0, 2), (0, 2), (0, 2**20), (1, 2**21)])
-    rows = (message(k, b"") | {"topic_partition": partition, "topic_offset": offset} for k, (partition, offset) in places)
+    rows = (message(k, b"") | {"topic_partition": part, "topic_offset": offset} for k, (part, offset) in places)
     assert listed(feed.offset_gaps(frame(spark, MESSAGE, rows)), "first_missing", "last_missing") == [(3, 2**20 - 1)]
 
 
@@ -280,6 +284,7 @@ def test_the_missed_last_hour_begins_at_23(spark):
 def test_the_audit_rounds_a_mean_half_away_from_zero(spark):
     pairs = [(city_id, "10:00", value) for city_id in (1, 2, 3, 4) for value in ("-0.2", "-0.3")]
     others = {"city_id": [1, 2, 3], "aggregate_date": [DAY] * 3, "measurement_count": [2, 2, 3]}
-    audit = integrity.audit_aggregates(facts(spark, *pairs), history(spark, "avg_temperature", [-0.3, -0.2, 0], **others))
+    stored = history(spark, "avg_temperature", [-0.3, -0.2, 0], **others)
+    audit = integrity.audit_aggregates(facts(spark, *pairs), stored)
     statuses = ["ok", "temperature_differs", "count_differs", "missing"]
     assert listed(audit, "city_id", "status") == list(enumerate(statuses, 1))

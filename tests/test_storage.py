@@ -77,7 +77,7 @@ def test_a_batch_lists_reads_and_merges_only_its_own_period(spark, rows, tmp_pat
         folder = tmp_path / versioned.Version(f"period={day}", number, "upsert").folder
         folder.mkdir(parents=True)
         (folder / written.name).write_bytes(written.read_bytes())
-        log.commit(number, batch=batch, greatest_serial=999)
+        log.commit(number, batch=batch, earlier_serial=999)
     before, listings, names = set(tmp_path.glob("period=*/*")), [], Folder.names
     monkeypatch.setattr(Folder, "names", lambda *arguments: listings.append(names(*arguments)) or listings[-1])
 
