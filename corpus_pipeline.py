@@ -6,12 +6,15 @@ All stages but the last return the columns of the documents.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import decontamination, lines, packing, quality, simhash
 from skyledger.llm.frames import stored
 from skyledger.llm.queries import table
+from skyledger.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each source's boilerplate lines, and bring `n_chars` up to date."""
     cleaned = lines.drop_boilerplate_lines(docs, with_counts=False)
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*(f"`{name}`" for name in docs.columns))
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write the packed pieces to a new folder."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
