@@ -19,6 +19,7 @@ from skyledger.functions.numbers import finite
 from skyledger.schemas import DOCUMENT, WEATHER_ENTRY, Shape, ddl
 
 _PAYLOAD_TEXT = "try_validate_utf8(string(payload))"
+_NUMBERS_QUOTED = rf"""regexp_replace({_PAYLOAD_TEXT}, r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*)', '"$1$2"')"""
 _COLUMN_NAMES = {"id": "city_id", "name": "city_name", "timezone": "timezone_seconds"}
 # A field name that no sender can know.
 _SEAL = f"seal_{uuid4().hex[:16]}"
@@ -105,10 +106,20 @@ def _fields(shape: Shape) -> Iterator[_Field]:
 
 
 def _only_text(field: _Field, value: str) -> str:
-    """The value of a text field, unless it is the parser's rendering of a list, object, boolean or NaN."""
-    shape: Shape = {field.path[-1]: "variant"}
-    if len(field.path) > 1:
-        shape = {field.path[0]: [shape] if field.path[0] == "weather" else shape}
-    sent_type = f"schema_of_variant({field.within(from_json(_PAYLOAD_TEXT, shape))})"
-    suspicious = f"""substr({value}, 1, 1) IN ('[', '{{', '"') OR {value} IN ('true', 'false')"""
-    return f"if(if({suspicious}, {sent_type} <> 'STRING', false), NULL, {value})"
+    """The value of a text field, unless it is the parser's rendering of a list, object, boolean or NaN.
+
+    A number reads as it was written, whereas the parser would turn 1.50 into 1.5.
+    """
+
+    def read_again(text: str, type_: str) -> str:
+        shape: Shape = {field.path[-1]: type_}
+        if len(field.path) > 1:
+            shape = {field.path[0]: [shape] if field.path[0] == "weather" else shape}
+        return field.within(from_json(text, shape))
+
+    return f"""CASE
+        WHEN substr({value}, 1, 1) IN ('[', '{{', '"') OR {value} IN ('true', 'false')
+            THEN if(schema_of_variant({read_again(_PAYLOAD_TEXT, "variant")}) <> 'STRING', NULL, {value})
+        WHEN contains({value}, '.') AND {value} RLIKE '^-?[0-9]+[.]' THEN {read_again(_NUMBERS_QUOTED, "string")}
+        ELSE {value}
+    END"""

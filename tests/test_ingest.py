@@ -64,6 +64,13 @@ def test_a_payload_cannot_close_the_frame_that_it_is_parsed_in(spark):
     assert listed(invalid(rows), "reason") == ["malformed"] * len(forged)
 
 
+def test_a_number_in_a_text_field_reads_as_it_was_written(spark):
+    written = [b"1.50", b"1e3", b"-0.0", b"7", b'"2.50 \\"km\\""']
+    rows = messages(spark, *(b'{"id": 1, "name": %s, "sys": {"country": %s}}' % (text, text) for text in written))
+    found = listed(documents.parse(rows), "message_id", "city_name", "sys_country")
+    assert [row[1:] for row in found] == [(text, text) for text in ("1.50", "1e3", "-0.0", "7", '2.50 "km"')]
+
+
 def test_filters_on_parsed_fields_do_not_parse_again(spark):
     rows = messages(spark, WHOLE).repartition(1)
     filtered = valid(rows, "main").where("main_temp > 0 AND main_humidity < 100")
