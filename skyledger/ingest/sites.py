@@ -29,13 +29,14 @@ def typed(sites: DataFrame) -> DataFrame:
 
 def dimension(sites: DataFrame) -> DataFrame:
     """The typed entries with a status. "conflict" marks a name that has several usable positions."""
-    entries = typed(sites).select("*", *named(fault=_OWN_FAULT))
+    # A name can be of any length, so its digest is what may be broadcast.
+    entries = typed(sites).select("*", *named(fault=_OWN_FAULT, digest="sha2(site_name, 256)"))
     names = (
         entries.where("fault IS NULL")
-        .groupBy("site_name")
+        .groupBy("digest")
         .agg(*named(ambiguous="min(latitude) < max(latitude) OR min(longitude) < max(longitude)"))
     )
     status = "coalesce(fault, if(ambiguous, 'conflict', 'ok')) AS status"
-    return lookup(entries, names.where("ambiguous"), ["site_name"], "lat, lon").selectExpr(
+    return lookup(entries, names.where("ambiguous"), ["digest"], "lat, lon").selectExpr(
         "site_name", "lat", "lon", "latitude", "longitude", status, "copies"
     )

@@ -57,11 +57,12 @@ def site_cities(responses: DataFrame) -> DataFrame:
             )
         )
     )
+    # A name can be of any length, so its digest is what may be broadcast.
     per_city = pairs.groupBy("city_id").agg(
-        *named(sites_of_city="count(*)", main_site="min_by(site_name, struct(-responses, site_name))")
+        *named(sites_of_city="count(*)", main_site="sha2(min_by(site_name, struct(-responses, site_name)), 256)")
     )
     return lookup(pairs, per_city, ["city_id"], "site_name", "inner").selectExpr(
-        *pairs.columns, "sites_of_city", "site_name <> main_site AS redundant"
+        *pairs.columns, "sites_of_city", "sha2(site_name, 256) <> main_site AS redundant"
     )
 
 

@@ -143,10 +143,11 @@ def stored_layout(spark: SparkSession, path: str) -> tuple[str, ...] | None:
         raise ValueError(f"{path} belongs to a streaming file sink, whose log would hide appended rows from readers")
     if _stored_names(root):
         raise ValueError(f"{path} has other folder and column names, and can only be read")
-    dated = root.names("local_date=")
-    if not dated:
-        return None
-    return BY_DATE_AND_CITY if Folder(spark, f"{path}/{dated[0]}").holds_any("city_name=") else BY_DATE
+    # A write that died may have left empty folders, which tell nothing.
+    for name in root.names("local_date="):
+        if root.holds_any(f"{name}/[^._]"):
+            return BY_DATE_AND_CITY if root.holds_any(f"{name}/city_name=") else BY_DATE
+    return None
 
 
 def _read(
