@@ -7,6 +7,7 @@ All stages but the last return the columns of the documents.
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import decontamination, lines, packing, quality, simhash
 from skyledger.llm.frames import stored
 from skyledger.llm.queries import table
+from skyledger.scratch import Scratch
 from skyledger.session import build_session
 
 
@@ -53,10 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder and read again, and is removed once the next one is there.
+    """
+    docs, holding_input = table(spark, sf_dir, "documents"), nullcontext()
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        holding_output = Scratch(spark)
+        with holding_input:
+            docs = stored(stage(spark, docs, sf_dir), holding_output)
+        holding_input = holding_output
     return docs
 
 
