@@ -1,10 +1,16 @@
 WITH words AS (
+    SELECT doc_id, unnest(split) AS word, generate_subscripts(split, 1) AS position
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS split FROM documents)
+), fours AS (
+    SELECT *, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w || ' ' || lead(word, 3) OVER w AS four
+    FROM words WINDOW w AS (PARTITION BY doc_id ORDER BY position)
+), thirteens AS (
     SELECT doc_id, word, position,
-        CASE WHEN count(*) OVER ahead = 13 THEN string_agg(word, ' ') OVER ahead END AS wording
-    FROM documents, unnest(regexp_extract_all(text, '[^\x20\x09-\x0D]+')) WITH ORDINALITY AS split(word, position)
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+        four || ' ' || lead(four, 4) OVER w || ' ' || lead(four, 8) OVER w || ' ' || lead(word, 12) OVER w AS wording
+    FROM fours WINDOW w AS (PARTITION BY doc_id ORDER BY position)
 ), judged AS (
-    SELECT *, wording IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY wording) AS repeats FROM words
+    SELECT doc_id, word, position, wording IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY wording) AS repeats
+    FROM thirteens
 ), covered AS (
     SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY position ROWS 12 PRECEDING) AS removed FROM judged
 ), spans AS (
