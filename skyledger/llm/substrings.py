@@ -33,7 +33,11 @@ _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_words: int = 13, shard_bytes: int = 1 << 20, broadcast_bytes: int = 1 << 21
+    docs: DataFrame,
+    min_words: int = 13,
+    anchor_words: int = 6,
+    shard_bytes: int = 1 << 20,
+    broadcast_bytes: int = 1 << 21,
 ) -> DataFrame:
     """Remove every stretch of at least `min_words` words that a document with a smaller id has too.
 
@@ -43,12 +47,13 @@ def remove_repeated_substrings(
     The reference is the corpus itself, reduced to the passages that may occur twice and sharded so that a passage
     needs one shard only (see `passages`). The automata of the most copied shards are broadcast, up to
     `broadcast_bytes` of reference text, and their passages are streamed where they lie. An automaton takes some
-    fifty times its text in memory. Beyond that bound the passages travel to their automaton instead.
+    fifty times its text in memory. Beyond that bound the passages travel to their automaton instead. Only
+    `min_words` affects the result. Raise `anchor_words` where the corpus is so large that most short phrases recur.
 
     Repeats within a document stay, and so do those among rows of one id. A null id is greater than any other.
     A null text has no words and stays null.
     """
-    windows = Windows(min_words, anchor=max(min_words // 2, 1), of_words=True)
+    windows = Windows(min_words, anchor=min(anchor_words, min_words), of_words=True)
     with Scratch(docs.sparkSession) as scratch:
         passages = shared_passages(docs, windows, scratch)
         popular = F.col("home").isin(_most_copied_homes(passages, broadcast_bytes))

@@ -19,7 +19,9 @@ _COMPARED_AT_ONCE = 1 << 13
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 1 << 19) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, min_bytes: int = 100, anchor_bytes: int = 32, shard_bytes: int = 1 << 19
+) -> DataFrame:
     """Remove every string of at least `min_bytes` UTF-8 bytes that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or earlier in the same one; the two may overlap, and neither
@@ -27,12 +29,13 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, shard_bytes: in
     remaining bytes `kept`. Those are binary, because a span may end inside a character.
 
     The passages that may occur twice are sharded so that all copies of a string meet (see `passages`). That makes
-    each shard highly repetitive, which prefix-free parsing exploits to put its suffixes in order.
+    each shard highly repetitive, which prefix-free parsing exploits to put its suffixes in order. Only `min_bytes`
+    affects the result. Raise `anchor_bytes` where the corpus is so large that most short phrases recur.
 
     Repeated rows are one document, and different texts of one id are ordered by their hash. A null id is greater
     than any other, and a null text is empty.
     """
-    windows = Windows(min_bytes, anchor=max(min_bytes // 3 - 1, 1), of_words=False)
+    windows = Windows(min_bytes, anchor=min(anchor_bytes, min_bytes), of_words=False)
     with Scratch(docs.sparkSession) as scratch:
         passages = shared_passages(docs, windows, scratch)
         matches = match_in_shards(passages, windows, partial(_repeats, min_bytes), shard_bytes)

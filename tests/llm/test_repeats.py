@@ -56,7 +56,7 @@ def covered(corpus: list[Document], units_of, size: int, within_document: bool)
 
 @pytest.mark.parametrize(
     "settings",
-    [{}, {"broadcast_bytes": 3000, "shard_bytes": 4000}, {"broadcast_bytes": 0, "min_words": 3}],
+    [{}, {"broadcast_bytes": 3000, "shard_bytes": 4000}, {"broadcast_bytes": 0, "min_words": 3, "anchor_words": 1}],
     ids=["broadcast", "crowded shards", "short windows"],
 )
 def test_stretches_of_earlier_documents_are_removed(spark, corpus, settings):
@@ -73,7 +73,7 @@ def test_stretches_of_earlier_documents_are_removed(spark, corpus, settings):
     assert {row["a.b"] for row in rows} == {row.start for row in rows} == {"extra"}
 
 
-@pytest.mark.parametrize("settings", [{}, {"shard_bytes": 4000}, {"min_bytes": 20}], ids=str)
+@pytest.mark.parametrize("settings", [{}, {"shard_bytes": 4000}, {"min_bytes": 20, "anchor_bytes": 5}], ids=str)
 def test_strings_that_also_start_earlier_are_removed(spark, corpus, settings):
     rows = remove_repeated_bytes(documents(spark, corpus), **settings).collect()
     found = [(row.doc_id, row.n_bytes, row.n_removed, list(map(tuple, row.removed)), list(row.kept)) for row in rows]
