@@ -136,7 +136,11 @@ class VersionedTable:
                 folder.remove()
 
     def _notes(self, number: int) -> _Notes:
-        return _Notes(**self._log.notes(number)) if number else _Notes()
+        if number:
+            return _Notes(**self._log.notes(number))
+        if self._folder.holds_any("version="):
+            raise ValueError(f"{self._folder.path} is laid out by version, not by period, and would read as empty")
+        return _Notes()
 
     def _greatest_serial(self, notes: _Notes) -> int:
         if notes.batch not in self._serial_after_batch:

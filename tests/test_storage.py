@@ -95,6 +95,12 @@ def test_a_batch_lists_reads_and_merges_only_its_own_period(spark, rows, tmp_pat
     assert listed(own, *SHAPE) == [(7, "new"), (999, "old")]
 
 
+def test_a_table_that_is_laid_out_by_version_is_not_taken_for_empty(table, tmp_path):
+    (tmp_path / "version=0000000000-append-0").mkdir()
+    with pytest.raises(ValueError, match="laid out by version"):
+        table.read()
+
+
 def test_a_folder_that_was_there_before_is_never_removed(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create()
