@@ -56,7 +56,7 @@ class Policy:
     reach: float = 6.0
     min_peers: int = 50
     steady_words: int = 100
-    sketch_accuracy: int = 10_000
+    sketch_accuracy: int = 1000
 
 
 def assess(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
