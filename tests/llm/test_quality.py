@@ -68,7 +68,7 @@ def test_an_empty_table_gives_no_rows(spark):
     assert quality.keep_good(documents(spark, [])).collect() == []
 
 
-def test_the_verdicts_agree_with_labels_that_they_never_saw(spark, sample_dir):
+def test_the_verdicts_agree_with_the_samples_labels(spark, sample_dir):
     verdicts = {row.doc_id: row for row in queries.quality_verdicts(spark, sample_dir).collect()}
     sample = duck(sample_dir).sql("SELECT doc_id, text, quality FROM documents LEFT JOIN labels USING (doc_id)")
     outcomes = Counter()
