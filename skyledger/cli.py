@@ -17,6 +17,7 @@ from skyledger.ingest import collector
 from skyledger.ingest.observations import FILL_VALUES
 from skyledger.lake import maintenance
 from skyledger.plans.catalog import PLANS
+from skyledger.quality.control import publish_checked
 from skyledger.retry import Retry
 from skyledger.schemas import RESPONSE, ddl
 from skyledger.session import build_session
@@ -26,10 +27,11 @@ from skyledger.sources.quarantine import Quarantine
 from skyledger.streaming import to_lake, to_warehouse
 from skyledger.streaming.delivery_audit import DeliveryAudit
 from skyledger.streaming.live_tables import CurrentConditions, DailyAggregates, SlidingStatistics
+from skyledger.streaming.partitions import FirstArrivals
 from skyledger.streaming.running import WATERMARK_SECONDS, StreamSettings, wait_for
 from skyledger.streaming.sessions import ReportingSessions
 from skyledger.streaming.wind_alerts import WindAlerts
-from skyledger.warehouse import export, load, repair
+from skyledger.warehouse import export, load, repair, salvage, twin_cities
 from skyledger.warehouse.database import DatabaseWarehouse, create_statement, index_statements
 from skyledger.warehouse.model import MEASUREMENTS, TABLES
 from skyledger.warehouse.store import FolderWarehouse, Warehouse
@@ -41,6 +43,7 @@ _LAKE_STREAMS = {
 }
 _LIVE_TABLES = {
     "daily-aggregates": DailyAggregates,
+    "first-arrivals": FirstArrivals,
     "sliding-statistics": SlidingStatistics,
     "wind-alerts": WindAlerts,
     "sessions": ReportingSessions,
@@ -71,7 +74,13 @@ _OPTIONS: dict[str, dict[str, Any]] = {
         "action": "append",
         "default": [],
         "metavar": ("OURS", "STORED"),
-        "help": "the name that a column has in an existing database",
+        "help": "the name that a column has in an existing warehouse",
+    },
+    "--clock-column": {
+        "action": "append",
+        "default": [],
+        "metavar": "OURS",
+        "help": "a timestamp that a folder warehouse holds as clock time without a zone, as a database holds all",
     },
     "--database-ids": {"action": "store_true", "help": "let the database assign serial ids and load times"},
     "--quarantine": {"required": True, "help": "folder for rejected rows"},
@@ -86,10 +95,12 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--summaries": {"required": True, "help": "new folder for the hourly summaries"},
     "--target": {"required": True, "help": "folder to write"},
     "--rows-per-file": {"type": int, "default": maintenance.ROWS_PER_FILE, "help": "size of a file (%(default)s)"},
+    "--radius": {"type": float, "default": 3, "help": "km within which two cities are one place (%(default)s)"},
+    "--id-map": {"required": True, "help": "folder that gains the pairs of removed and surviving city ids"},
     "--zone": {"default": DEFAULT_ZONE, "help": "time zone in which days are counted (%(default)s)"},
 }
 _TOPIC = ("--topic", "--topic-options")
-_WAREHOUSE = ("--warehouse", "--jdbc-options", "--column", "--database-ids")
+_WAREHOUSE = ("--warehouse", "--jdbc-options", "--column", "--clock-column", "--database-ids")
 _LAKE = ("--lake", "--quarantine")
 _STREAM = ("--checkpoint", "--trigger", "--attempts")
 _LIVE = (*_TOPIC, "--start", "--target", *_STREAM, "--delay", "--zone")
@@ -125,9 +136,12 @@ def _parser() -> ArgumentParser:
     command("replay", _replay, *_TOPIC, *_LAKE, "--zone")
     command("compact", _compact, *_LAKE, "--target", "--rows-per-file", "--zone")
     command("expire", _expire, *_LAKE, "--keep-from", "--summaries", "--target", "--zone")
+    command("check", _check, *_LAKE, "--target", "--zone")
+    command("reload", _reload, *_LAKE, *_WAREHOUSE, "--zone")
+    command("unite-cities", _unite_cities, *_WAREHOUSE, "--quarantine", "--id-map", "--radius", "--zone")
     command("remove-repeats", _remove_repeats, *_WAREHOUSE, "--zone")
     command("rebuild", _rebuild, *_WAREHOUSE, "--quarantine", "--zone")
-    command("consolidate", _consolidate, "--warehouse", "--zone")
+    command("consolidate", _consolidate, "--warehouse", "--column", "--clock-column", "--zone")
     command("export", _export, *_WAREHOUSE, "--target", "--zone")
     command("ddl", _print_ddl)
     command("plans", _list_plans)
@@ -220,6 +234,22 @@ def _expire(options: Namespace) -> None:
     maintenance.expire(lake, options.keep_from, options.summaries, options.target, quarantine, options.zone)
 
 
+def _check(options: Namespace) -> None:
+    """Write a copy of the lake in which impossible, stuck and outlying values are flagged and blanked."""
+    publish_checked(read_lake(_spark(), options.lake), options.target, Quarantine(options.quarantine), options.zone)
+
+
+def _reload(options: Namespace) -> None:
+    """Repair and load the observations that the warehouse's rules rejected."""
+    lake, quarantine = read_lake(_spark(), options.lake), Quarantine(options.quarantine)
+    salvage.reload_rejected(lake, _warehouse(options), quarantine).groupBy("status").count().show()
+
+
+def _unite_cities(options: Namespace) -> None:
+    """Make one city of each place that is stored under several ids."""
+    twin_cities.unite_cities(_warehouse(options), options.id_map, Quarantine(options.quarantine), options.radius)
+
+
 def _remove_repeats(options: Namespace) -> None:
     """Remove the facts that were stored more than once."""
     print(f"removed {repair.remove_repeated_facts(_warehouse(options)).count()} facts")
@@ -233,7 +263,7 @@ def _rebuild(options: Namespace) -> None:
 
 def _consolidate(options: Namespace) -> None:
     """Rewrite each table of a folder warehouse as one version with large files."""
-    FolderWarehouse(_spark(), options.warehouse, options.zone).consolidate()
+    _folder_warehouse(options).consolidate()
 
 
 def _export(options: Namespace) -> None:
@@ -291,12 +321,16 @@ def _warehouse(options: Namespace, create: bool = False) -> Warehouse:
             assigns_ids=options.database_ids,
         )
     else:
-        warehouse = FolderWarehouse(_spark(), options.warehouse, options.zone)
+        warehouse = _folder_warehouse(options)
     if create:
         Retry(options.attempts).run("creating the warehouse", warehouse.create)
     return warehouse
 
 
+def _folder_warehouse(options: Namespace) -> FolderWarehouse:
+    return FolderWarehouse(_spark(), options.warehouse, options.zone, dict(options.column), options.clock_column)
+
+
 def _key_values(file: Path | None) -> dict[str, str]:
     """Options come from a file, so that passwords stay out of the process list."""
     lines = (line.strip() for line in file.read_text(encoding="utf-8").splitlines()) if file else ()

@@ -30,6 +30,14 @@ def exact_mean(value: str) -> str:
     return f"try_divide(CAST(sum({value}) AS decimal(22, 2)), count({value}))"
 
 
+def rounded_weighted_mean(value: str, weight: str, places: int) -> str:
+    """The mean of decimals by whole, positive weights, at their own `places`. Integers keep every tie exact."""
+    total = f"sum(CAST(bigint({value} * {10**places}) * {weight} AS decimal(20, 0)))"
+    weights = f"sum(if(isnull({value}), NULL, {weight}))"
+    units = f"bigint(sign({total})) * ((2 * abs({total}) + {weights}) DIV (2 * {weights}))"
+    return f"(CAST({units} AS decimal(20, 0)) / {10**places})"
+
+
 def tenths(value: str) -> str:
     """A decimal with one place as an integer, so that its sums and squares are exact."""
     return f"bigint({value} * 10)"

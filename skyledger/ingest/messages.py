@@ -20,6 +20,7 @@ _INVALID = r"""
         WHEN city_id IS NULL THEN 'no_city_id'
         WHEN dt IS NULL THEN 'no_time'
     END"""
+_UNSTORABLE = f"coalesce({_INVALID}, if({instant('dt')} IS NULL, 'time_out_of_range', NULL))"
 
 
 def valid(messages: DataFrame, *fields: str) -> DataFrame:
@@ -44,7 +45,12 @@ def invalid(messages: DataFrame) -> DataFrame:
 
 def unstorable(messages: DataFrame) -> DataFrame:
     """The messages that cannot become lake rows: invalid ones, and those whose dt is beyond any calendar."""
-    return _with_reason(messages, f"coalesce({_INVALID}, if({instant('dt')} IS NULL, 'time_out_of_range', NULL))")
+    return _with_reason(messages, _UNSTORABLE)
+
+
+def screened(messages: DataFrame, *fields: str) -> DataFrame:
+    """All messages, parsed as by `valid`. Those that are `unstorable` have a reason."""
+    return parse(messages, (*_KEY_FIELDS, *fields)).select("*", *named(reason=_UNSTORABLE))
 
 
 def _with_reason(messages: DataFrame, reason: str) -> DataFrame:

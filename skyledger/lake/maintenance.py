@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DEFAULT_ZONE, date_literal, day_start, hour_start, local_date
 from skyledger.functions.columns import named
+from skyledger.functions.numbers import finite
 from skyledger.ingest import observations
 from skyledger.ingest.messages import unstorable
-from skyledger.lake.readings import CITY_DAY, HAS_KEY, readings, values
+from skyledger.lake.readings import CITY_DAY, HAS_KEY, keyless, readings, values
 from skyledger.operators.dedup import first_per_key
 from skyledger.operators.extent import days_of, single_value
 from skyledger.operators.numbering import with_serial_ids
@@ -103,7 +104,7 @@ def compact(
     side_by_side(
         lake.sparkSession,
         lambda: write_arranged(arranged, target, BY_DATE, rows_per_file),
-        lambda: quarantine.add("keyless_rows", _keyless(lake)),
+        lambda: quarantine.add("keyless_rows", keyless(lake)),
     )
 
 
@@ -136,6 +137,18 @@ def compaction_report(before: DataFrame, after: DataFrame, zone: str = DEFAULT_Z
     )
 
 
+def inventory(lake: DataFrame) -> DataFrame:
+    """What each date and city name holds of each city id. Every row counts, repeats and those with nulls too."""
+    return lake.groupBy("local_date", "city_name", "city_id").agg(
+        *named(
+            lake_rows="count(*)",
+            first_observed_at="min(observed_at)",
+            last_observed_at="max(observed_at)",
+            avg_temperature=f"avg({finite('temperature_celsius')})",
+        )
+    )
+
+
 def expire(
     lake: DataFrame,
     keep_from: date,
@@ -155,7 +168,7 @@ def expire(
     side_by_side(
         lake.sparkSession,
         lambda: write_lake(hourly_summary(expired, zone), summary_path),
-        lambda: quarantine.add("keyless_rows", _keyless(expired)),
+        lambda: quarantine.add("keyless_rows", keyless(expired)),
     )
     write_lake(lake.where(f"({is_expired}) IS NOT TRUE"), target)
 
@@ -179,7 +192,3 @@ def hourly_summary(lake: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         )
         .select("*", *named(local_date=local_date("hour_start", zone)))
     )
-
-
-def _keyless(lake: DataFrame) -> DataFrame:
-    return lake.where(f"NOT {HAS_KEY}").select("*", *named(reason="if(city_id IS NULL, 'no_city_id', 'no_time')"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from skyledger.functions.clock import DAY, period_number
-from skyledger.functions.columns import present
+from skyledger.functions.columns import named, present
 from skyledger.functions.numbers import finite
 from skyledger.operators import sequences
 from skyledger.operators.dedup import first_per_key
@@ -31,6 +31,11 @@ def readings(lake: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(rows, OBSERVATION_KEY, "row_id").drop("row_id")
 
 
+def keyless(lake: DataFrame) -> DataFrame:
+    """The rows that are no readings, whole, with the reason no_city_id or no_time."""
+    return lake.where(f"NOT {HAS_KEY}").select("*", *named(reason="if(city_id IS NULL, 'no_city_id', 'no_time')"))
+
+
 def with_previous(series: DataFrame, **expressions: str) -> DataFrame:
     """Add each expression's latest non-null value among the city's earlier readings, a day per task."""
     day = period_number("observed_at", DAY)

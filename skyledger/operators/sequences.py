@@ -74,6 +74,30 @@ def with_lookback(rows: DataFrame, keys: Sequence[str], time: str, seconds: int,
     )
 
 
+def with_nearest(rows: DataFrame, keys: Sequence[str], time: str, seconds: int, name: str, value: str) -> DataFrame:
+    """Add as `name` the key's non-null `value` that is nearest in time, at most `seconds` away. Ties go to the earlier.
+
+    Each day is given copies of the rows just around it, so this takes a single shuffle and pairs no rows. The
+    column `time` must be unique within a key.
+    """
+    first_day, last_day = (period_number(shifted(time, step), DAY) for step in (-seconds, seconds))
+    offer = f"if(isnull({value}), NULL, struct({time} AS at, {value} AS value))"
+    in_day = f"PARTITION BY {', '.join(keys)}, _day ORDER BY {time}"
+    # Both frames only grow. One that ends at the last row would be computed anew for every row.
+    neighbours = named(
+        _before=f"last({offer}, true) OVER ({in_day} ROWS UNBOUNDED PRECEDING)",
+        _after=f"last({offer}, true) OVER ({in_day} DESC ROWS UNBOUNDED PRECEDING)",
+    )
+    since, until, reach = micros_between("_before.at", time), micros_between(time, "_after.at"), seconds * MICROS
+    nearest = f"if({since} <= least({until}, {reach}), _before.value, if({until} <= {reach}, _after.value, NULL))"
+    return (
+        rows.select("*", *named(_day=f"explode(sequence({first_day}, {last_day}))"))
+        .select("*", *neighbours)
+        .where(f"_day = {period_number(time, DAY)}")
+        .select(*rows.columns, *named(**{name: nearest}))
+    )
+
+
 def runs(
     rows: DataFrame,
     keys: Sequence[str],

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.quality import drift, feed, integrity, sensors
+from skyledger.plans.workspace import Workspace
+from skyledger.quality import control, drift, feed, integrity, sensors
+from skyledger.schemas import OBSERVATION_KEY
+from skyledger.sources.lake import read_lake
 from skyledger.sources.tables import DataFolder
 
 
@@ -107,6 +110,18 @@ def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.temperature_outliers(DataFolder(spark, data_dir).lake())
 
 
+def publish_checked_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the lake with doubtful values flagged and blanked, and return the checked measures.
+
+    Analysts can average this table as it is. Every reading stays, and its flags tell whether its temperature,
+    humidity and wind speed were ok, impossible, from a stuck instrument or an outlier of their day.
+    """
+    work = Workspace(spark, "checked-lake")
+    control.publish_checked(DataFolder(spark, data_dir).lake(), work.lake, work.quarantine)
+    measures = (name for measure in control.WATCHED for name in (measure.column, measure.flag))
+    return read_lake(spark, work.lake, shape=control.CHECKED_ROW).select(*OBSERVATION_KEY, "row_id", *measures)
+
+
 def city_identity_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct names and positions of each city id.
 

@@ -21,6 +21,7 @@ from skyledger.streaming.deliveries import Deliveries
 from skyledger.streaming.delivery_audit import DeliveryAudit
 from skyledger.streaming.lateness import replay_with_ledger
 from skyledger.streaming.live_tables import CurrentConditions, DailyAggregates, SlidingStatistics
+from skyledger.streaming.partitions import FirstArrivals
 from skyledger.streaming.running import wait_for
 from skyledger.streaming.sessions import ReportingSessions
 from skyledger.streaming.to_lake import run_lake_job, start_hourly_lake_stream
@@ -174,6 +175,20 @@ def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions.read()
 
 
+def stream_merge_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the topic's partitions while every other one lags a batch behind, and return the first arrivals.
+
+    Messages without a key are spread over the partitions, so only the broker's time tells which copy came first.
+    Each observation is returned with the number of its copies, and of the partitions that hold them.
+    """
+    messages, work = DataFolder(spark, data_dir).messages(), Workspace(spark, "merge-partitions")
+    arrivals = FirstArrivals(spark, work.output, work.continuous)
+    deliveries = Deliveries.in_id_ranges(messages, work.staging, "topic_offset", BATCHES - 1, "topic_partition % 2")
+    deliveries.feed(arrivals.start(deliveries.stream))
+    place = ("received_at", "topic_partition", "topic_offset")
+    return arrivals.read().select(*OBSERVATION_KEY, *place, "temperature_celsius", "copies", "partition_count")
+
+
 def stream_wind_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise and clear wind alerts from the topic, and return them all.
 

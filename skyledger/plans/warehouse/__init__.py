@@ -14,7 +14,7 @@ from skyledger.plans.workspace import Workspace
 from skyledger.retry import Retry
 from skyledger.session import side_by_side
 from skyledger.sources.tables import DataFolder
-from skyledger.warehouse import daily, export, load, repair, rules
+from skyledger.warehouse import daily, export, load, repair, rules, salvage, twin_cities
 from skyledger.warehouse.model import AGGREGATES, CITIES, MEASUREMENTS, Table
 from skyledger.warehouse.store import FolderWarehouse
 
@@ -189,6 +189,38 @@ def warehouse_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.screen_lake(DataFolder(spark, data_dir).lake(), work.output, work.quarantine)
 
 
+def reload_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair and load the observations that the rules reject, and say what became of each.
+
+    One bad value then no longer costs a whole reading. Long text is cut, and an unusable required value is taken
+    from the city's nearest sound reading within three hours. Without such a donor the row stays rejected.
+    """
+    data, work = DataFolder(spark, data_dir), Workspace(spark, "reload")
+    work.warehouse.copy_from(data, CITIES, MEASUREMENTS)
+    return salvage.reload_rejected(data.lake(), work.warehouse, work.quarantine).select(
+        *MEASUREMENTS.key,
+        *("row_id", "status", "donor_row_id"),
+        *("temperature_celsius", "feels_like_celsius", "temp_min_celsius", "temp_max_celsius", "pressure_hpa"),
+        *("wind_speed_mps", "wind_gust_mps", "rain_1h_mm", "weather_condition", "weather_description"),
+    )
+
+
+def consolidate_duplicate_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each place that is stored under several ids one city and one history, and return the aggregates.
+
+    Cities that links of at most 3 km connect are one place, under its lowest id. source_rows counts the aggregates
+    that were merged into a row, their means weighted by their measurements, and fact_rows the facts of its day.
+    """
+    work = Workspace(spark, "twin-cities")
+    work.warehouse.copy_from(DataFolder(spark, data_dir))
+    return twin_cities.unite_cities(work.warehouse, work.output, work.quarantine).select(
+        *AGGREGATES.key,
+        *("aggregate_id", "avg_temperature", "max_temperature", "min_temperature", "avg_feels_like", "avg_pressure"),
+        *("avg_humidity", "avg_wind_speed", "max_wind_gust", "total_rainfall", "measurement_count"),
+        *("source_rows", "fact_rows"),
+    )
+
+
 def export_warehouse_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each fact with its city and its day's aggregate as one wide table.
 

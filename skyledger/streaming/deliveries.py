@@ -27,12 +27,12 @@ class Deliveries:
         self.stream = reader.parquet(f"{path}/arrived")
 
     @classmethod
-    def in_id_ranges(cls, rows: DataFrame, path: str, id_column: str, count: int) -> Deliveries:
-        """Up to `count` deliveries, each a range of rising ids."""
+    def in_id_ranges(cls, rows: DataFrame, path: str, id_column: str, count: int, lag: str = "0") -> Deliveries:
+        """Up to `count` ranges of rising ids, one per delivery. A row comes `lag` deliveries after its range."""
         least, greatest = rows.selectExpr(f"coalesce(min({id_column}), 0)", f"coalesce(max({id_column}), 0)").first()
         width = (greatest - least) // count + 1
         starts_passed = (f"int({id_column} >= {start})" for start in range(least, greatest + 1, width))
-        return cls(rows, path, " + ".join(starts_passed))
+        return cls(rows, path, " + ".join([*starts_passed, lag]))
 
     def deliver_through(self, number: int) -> None:
         """Hand over all waiting deliveries up to and including that number."""

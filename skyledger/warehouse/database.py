@@ -56,11 +56,10 @@ class DatabaseWarehouse(Warehouse):
         column_names: Mapping[str, str] | None = None,
         assigns_ids: bool = False,
     ):
-        super().__init__(spark, zone)
+        super().__init__(spark, zone, column_names)
         self._url = url
         self._properties = dict(properties or {})
         self._connections = connections
-        self._column_names = dict(column_names or {})
         self._assigns_ids = assigns_ids
 
     def create(self) -> None:
@@ -92,26 +91,14 @@ class DatabaseWarehouse(Warehouse):
         return self._id_range(table.serial, self._view(table))[1]
 
     def store(self, table: Table, rows: DataFrame, change: Change) -> None:
-        stage = f"stage_{uuid4().hex[:16]}"
-        columns = ", ".join(table.shape)
-        make_room = {
-            "append": [],
-            "upsert": [f"DELETE FROM {table.name} WHERE {table.serial} IN (SELECT {table.serial} FROM {stage})"],
-            "replace": [f"DELETE FROM {table.name}"],
-        }
-        on_clock = rows.selectExpr(
-            *(
-                f"{clock_time(name, self.zone)} AS {name}" if type_ == "timestamp" else name
-                for name, type_ in table.shape.items()
-            )
-        )
-        self._transact(f"CREATE TABLE {stage} ({', '.join(map(_declaration, table.stored_fields))})")
-        try:
-            options = {"numPartitions": str(self._connections), "batchsize": "10000", **self._properties}
-            on_clock.write.jdbc(self._url, stage, "append", options)
+        with self._staged(table, rows) as stage:
             self._transact(*self.move_statements(table, stage, change))
-        finally:
-            self._transact(f"DROP TABLE {stage}")
+
+    def remove_cities(self, cities: DataFrame) -> None:
+        # The foreign keys forbid emptying the table, even within a transaction.
+        with self._staged(CITIES, cities) as stage:
+            removed = f"{self._stored_name('city_id')} IN (SELECT city_id FROM {stage})"
+            self._transact(f"DELETE FROM {CITIES.name} WHERE {removed}")
 
     def move_statements(self, table: Table, stage: str, change: Change) -> list[str]:
         """The SQL that brings the rows of a staging table into place."""
@@ -136,8 +123,23 @@ class DatabaseWarehouse(Warehouse):
             return rows.selectExpr("*", f"bigint(NULL) AS {table.serial}")
         return super()._with_ids(table, rows)
 
-    def _stored_name(self, column: str) -> str:
-        return self._column_names.get(column, column)
+    @contextmanager
+    def _staged(self, table: Table, rows: DataFrame) -> Iterator[str]:
+        """The name of a new table that holds the rows for the length of a block."""
+        stage = f"stage_{uuid4().hex[:16]}"
+        on_clock = rows.selectExpr(
+            *(
+                f"{clock_time(name, self.zone)} AS {name}" if type_ == "timestamp" else name
+                for name, type_ in table.shape.items()
+            )
+        )
+        self._transact(f"CREATE TABLE {stage} ({', '.join(map(_declaration, table.stored_fields))})")
+        try:
+            options = {"numPartitions": str(self._connections), "batchsize": "10000", **self._properties}
+            on_clock.write.jdbc(self._url, stage, "append", options)
+            yield stage
+        finally:
+            self._transact(f"DROP TABLE {stage}")
 
     def _view(self, table: Table) -> str:
         """The table under this library's column names, for use after FROM."""

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.clock import Days, local_date, today
+from skyledger.functions.clock import Days, clock_time, local_date, today
 from skyledger.functions.columns import named
 from skyledger.operators.dedup import first_per_key
 from skyledger.operators.extent import days_of
@@ -221,3 +221,32 @@ def first_load(lake: DataFrame, warehouse: Warehouse, quarantine: Quarantine, ci
     """Create the tables and fill them from a whole lake."""
     warehouse.create()
     return Loader(warehouse, quarantine).load(lake, city_order=city_order)
+
+
+def catch_up(lake: DataFrame, warehouse: Warehouse, quarantine: Quarantine) -> DataFrame:
+    """Load a whole lake into tables that are in use, and read back what each city day with facts now holds.
+
+    appended_rows are the new ones among its fact_rows, and last_clock_time is the newest, on the warehouse's clock.
+    kept_id is the id of the day's aggregate, if that was stored before.
+    """
+    last_fact, last_aggregate = warehouse.last_id(MEASUREMENTS), warehouse.last_id(AGGREGATES)
+    with Scratch(warehouse.spark) as scratch:
+        Loader(warehouse, quarantine, scratch).load(lake)
+
+    totals = named(
+        fact_rows="count(*)",
+        appended_rows=f"count_if(measurement_id > {last_fact})",
+        last_clock_time=f"substring_index(string({clock_time('max(observed_at)', warehouse.zone)}), '.', 1)",
+    )
+    aggregates = warehouse.read(AGGREGATES).selectExpr(
+        "city_id",
+        "aggregate_date AS local_date",
+        "measurement_count",
+        f"if(aggregate_id <= {last_aggregate}, aggregate_id, NULL) AS kept_id",
+    )
+    return (
+        warehouse.read(MEASUREMENTS)
+        .groupBy("city_id", *named(local_date=local_date("observed_at", warehouse.zone)))
+        .agg(*totals)
+        .join(aggregates, ["city_id", "local_date"], "left")
+    )

@@ -17,6 +17,12 @@ class Field:
     max_length: int | None = None
     default: int | None = None
 
+    @property
+    def digits(self) -> tuple[int, int]:
+        """The precision and scale of a decimal column."""
+        precision, scale = self.type.removeprefix("decimal(").removesuffix(")").split(",")
+        return int(precision), int(scale)
+
 
 @dataclass(frozen=True)
 class Table:

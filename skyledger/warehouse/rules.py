@@ -95,5 +95,5 @@ def screen_lake(lake: DataFrame, passed_path: str, quarantine: Quarantine) -> Da
 
 def _least_overflow(field: Field) -> Decimal:
     """The least magnitude that rounds out of a decimal type, such as 999.95 for decimal(4,1)."""
-    precision, scale = map(int, field.type.removeprefix("decimal(").removesuffix(")").split(","))
+    precision, scale = field.digits
     return 10 ** (precision - scale) - Decimal("0.5").scaleb(-scale)

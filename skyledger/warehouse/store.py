@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection, Mapping
 from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DEFAULT_ZONE, Days, local_date
+from skyledger.functions.clock import DEFAULT_ZONE, Days, clock_time, from_clock_time, local_date
 from skyledger.operators.numbering import with_serial_ids
 from skyledger.session import side_by_side
 from skyledger.sources.versioned import Change, VersionedTable
@@ -30,9 +31,10 @@ class Warehouse(ABC):
     One job writes at a time. `zone` decides the day on which a fact falls.
     """
 
-    def __init__(self, spark: SparkSession, zone: str):
+    def __init__(self, spark: SparkSession, zone: str, column_names: Mapping[str, str] | None = None):
         self.spark = spark
         self.zone = zone
+        self._column_names = dict(column_names or {})
 
     @abstractmethod
     def create(self) -> None:
@@ -69,6 +71,10 @@ class Warehouse(ABC):
         for table in tables or TABLES:
             self.store(table, source.read(table), "append")
 
+    def remove_cities(self, cities: DataFrame) -> None:
+        """Remove these stored cities, to which no fact or aggregate may refer any longer."""
+        self.store(CITIES, self.read(CITIES).join(cities.select("city_id"), "city_id", "left_anti"), "replace")
+
     def tidy(self) -> None:
         """Free the space that this object's own writes no longer need. A database does so by itself."""
 
@@ -80,21 +86,28 @@ class Warehouse(ABC):
     def _with_ids(self, table: Table, rows: DataFrame) -> DataFrame:
         return with_serial_ids(rows, table.serial, table.key, self.last_id(table))
 
+    def _stored_name(self, column: str) -> str:
+        return self._column_names.get(column, column)
+
 
 class FolderWarehouse(Warehouse):
-    """Versioned Parquet tables under one path. Facts are laid out by day, aggregates by month."""
+    """Versioned Parquet tables under one path. Facts are laid out by day, aggregates by month.
 
-    def __init__(self, spark: SparkSession, path: str, zone: str = DEFAULT_ZONE):
-        super().__init__(spark, zone)
-        periods = {
-            CITIES: None,
-            MEASUREMENTS: local_date("observed_at", zone),
-            AGGREGATES: "trunc(aggregate_date, 'month')",
-        }
-        self._tables = {
-            table: VersionedTable(spark, f"{path}/{table.name}", table.shape, table.key, period, table.serial)
-            for table, period in periods.items()
-        }
+    For tables that are already in use, `column_names` maps this library's names to the stored ones, and
+    `clock_columns` names those of its timestamps that are stored without a zone, as the clock time of `zone`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        zone: str = DEFAULT_ZONE,
+        column_names: Mapping[str, str] | None = None,
+        clock_columns: Collection[str] = (),
+    ):
+        super().__init__(spark, zone, column_names)
+        self._clock_columns = frozenset(clock_columns)
+        self._tables = {table: self._open(table, f"{path}/{table.name}") for table in TABLES}
 
     def create(self) -> None:
         missing = [stored for stored in self._tables.values() if stored.last_batch() < 0]
@@ -103,15 +116,15 @@ class FolderWarehouse(Warehouse):
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         stored = self._tables[table]
         if days is None or table is MEASUREMENTS:
-            return stored.read(days)
+            return self._as_declared(table, stored.read(days))
         months = Days(days.first.replace(day=1), days.last, tuple(sorted({day.replace(day=1) for day in days.only})))
-        return stored.read(months).where(days.hold("aggregate_date"))
+        return self._as_declared(table, stored.read(months)).where(days.hold("aggregate_date"))
 
     def last_id(self, table: Table) -> int:
         return self._tables[table].greatest_serial()
 
     def store(self, table: Table, rows: DataFrame, change: Change) -> None:
-        self._tables[table].write(rows, change)
+        self._tables[table].write(self._as_stored(table, rows), change)
 
     def copy_from(self, source: TableSource, *tables: Table) -> None:
         copies = (partial(self.store, table, source.read(table), "append") for table in tables or TABLES)
@@ -124,3 +137,24 @@ class FolderWarehouse(Warehouse):
     def consolidate(self) -> None:
         """Rewrite each table as one version with large files. The older versions are then no longer read."""
         side_by_side(self.spark, *(partial(stored.replace, stored.read()) for stored in self._tables.values()))
+
+    def _open(self, table: Table, path: str) -> VersionedTable:
+        stored = self._stored_name
+        time = stored("observed_at")
+        periods = {
+            MEASUREMENTS: f"date({time})" if "observed_at" in self._clock_columns else local_date(time, self.zone),
+            AGGREGATES: f"trunc({stored('aggregate_date')}, 'month')",
+        }
+        types = table.shape | dict.fromkeys(self._clock_columns & table.shape.keys(), "timestamp_ntz")
+        shape = {stored(name): type_ for name, type_ in types.items()}
+        key, serial = tuple(map(stored, table.key)), table.serial and stored(table.serial)
+        return VersionedTable(self.spark, path, shape, key, periods.get(table), serial)
+
+    def _as_declared(self, table: Table, rows: DataFrame) -> DataFrame:
+        times = self._clock_columns & table.shape.keys()
+        return rows.toDF(*table.shape).withColumns({name: F.expr(from_clock_time(name, self.zone)) for name in times})
+
+    def _as_stored(self, table: Table, rows: DataFrame) -> DataFrame:
+        times = self._clock_columns & table.shape.keys()
+        on_clock = rows.withColumns({name: F.expr(clock_time(name, self.zone)) for name in times})
+        return on_clock.withColumnsRenamed(self._column_names)

@@ -38,6 +38,8 @@ def test_from_responses_to_an_export(spark, tmp_path, run, capsys):
     run(f"publish --responses ~/late.parquet {topic}")
     run(f"replay {topic} {lake_options}")
     run(f"follow {lake_options} --warehouse ~/warehouse --checkpoint ~/checkpoint --attempts 1")
+    run(f"check {lake_options} --target ~/checked")
+    run(f"reload {lake_options} --warehouse ~/warehouse")
     run("remove-repeats --warehouse ~/warehouse")
     run("rebuild --warehouse ~/warehouse --quarantine ~/rejected")
     run("consolidate --warehouse ~/warehouse")
@@ -46,6 +48,10 @@ def test_from_responses_to_an_export(spark, tmp_path, run, capsys):
     assert "removed 0 facts" in capsys.readouterr().out
     wide = spark.read.parquet(str(tmp_path / "wide"))
     assert listed(wide, "city_name", "day_avg_temperature") == [("Town 1", 27), ("Town 2", 27)]
+    assert listed(spark.read.parquet(str(tmp_path / "checked")), "temperature_flag") == ["ok", "ok"]
+
+    run("unite-cities --warehouse ~/warehouse --quarantine ~/rejected --id-map ~/id_map")
+    assert listed(spark.read.parquet(str(tmp_path / "id_map")), "removed_id", "surviving_id") == [(2, 1)]
 
 
 def test_a_live_table_is_shown_when_its_backlog_is_done(spark, tmp_path, run, capsys):

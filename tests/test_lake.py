@@ -7,6 +7,7 @@ import pytest
 
 from skyledger.functions.clock import Days
 from skyledger.lake import maintenance
+from skyledger.quality import control
 from skyledger.sources.lake import BY_DATE, BY_DATE_AND_CITY, read_lake, stored_layout, stream_lake, write_lake
 from skyledger.warehouse.daily import latest_first, summarise_lake
 from tests.builders import at, document, lake, lake_row, messages
@@ -90,3 +91,29 @@ def test_each_reading_is_either_summarised_or_kept(spark, lake_path, tmp_path, q
     maintenance.expire(lake(spark, *(lake_row(1, time) for time in times)), DAY, summaries, lake_path, quarantine)
     assert listed(spark.read.parquet(summaries), "hour_start", "readings") == [(at("23:00", EVE), 2)]
     assert listed(read_lake(spark, lake_path), "row_id") == [4, 5, 6]
+
+
+def test_the_checked_copy_flags_and_blanks_values_and_keeps_every_reading(spark, lake_path, quarantine):
+    def series(city_id, minutes, temperatures, **columns):
+        times = (at("22:30") + timedelta(minutes=minute) for minute in minutes)
+        return [lake_row(city_id, time, temperature_celsius=t, **columns) for time, t in zip(times, temperatures)]
+
+    rows = [
+        *series(1, (0, 60, 120, 180), [27.0] * 4, humidity_percent=0),
+        *series(2, (0, 60, 120, 179), [27.0] * 4, wind_speed_mps=float("nan")),
+        *series(3, range(6), (20.0, 20.0, 20.0, 25.0, 25.5, 60.5)),
+        *series(4, range(5), (20.0, 20.0, 20.0, 60.0, -90.5)),
+    ]
+    control.publish_checked(lake(spark, *rows, rows[0], lake_row(5, None)), lake_path, quarantine)
+
+    checked = read_lake(spark, lake_path, shape=control.CHECKED_ROW)
+    assert listed(checked, "row_id") == list(range(1, len(rows) + 1))
+    assert listed(checked.where("temperature_celsius IS NULL"), "row_id", "temperature_flag") == [
+        *((row_id, "stuck") for row_id in (1, 2, 3, 4)),
+        (13, "outlier"),
+        (14, "impossible"),
+        (19, "impossible"),
+    ]
+    others = listed(checked.where("city_id < 3"), "humidity_flag", "humidity_percent", "wind_speed_flag")
+    assert set(others) == {("impossible", None, "stuck"), ("ok", 80, "impossible")}
+    assert listed(quarantine.read(spark, "keyless_rows"), "city_id", "reason") == [(5, "no_time")]

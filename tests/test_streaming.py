@@ -20,6 +20,7 @@ from skyledger.sources.versioned import VersionedTable
 from skyledger.streaming import to_lake
 from skyledger.streaming.delivery_audit import DeliveryAudit
 from skyledger.streaming.live_tables import CurrentConditions, DailyAggregates, SlidingStatistics
+from skyledger.streaming.partitions import FirstArrivals
 from skyledger.streaming.running import StreamSettings, wait_for
 from skyledger.streaming.sessions import ReportingSessions
 from skyledger.streaming.to_warehouse import start_warehouse_stream
@@ -251,3 +252,30 @@ def test_a_fetch_is_matched_by_messages_of_later_batches(spark, topic, tmp_path,
     topic.add(message(9, reading("10:00"), at("10:05")))
     wait_for(audit.start(responses.stream, topic.stream))
     assert listed(audit.quarantine.read(spark, "late_events"), "time", "messages") == [(at("10:05"), 1)]
+
+
+def test_an_earlier_copy_from_a_lagging_partition_replaces_the_stored_one(spark, tmp_path, topic, settings):
+    def copy(partition, offset, clock, kelvin):
+        sent = message(0, document(1, at("10:00"), main={"temp": kelvin}), at(clock))
+        return sent | {"topic_partition": partition, "topic_offset": offset}
+
+    def run():
+        wait_for(arrivals.start(topic.stream))
+        return listed(arrivals.read(), "topic_partition", "temperature_celsius", "copies", "partition_count")
+
+    def crash(*_):
+        raise OSError("made up for the test")
+
+    arrivals = FirstArrivals(spark, str(tmp_path / "arrivals"), settings)
+    topic.add(copy(0, 1, "10:05", 300.0), copy(0, 2, "10:06", 301.0), message(3, b"{"))
+    assert run() == [(0, 27, 2, 1)]
+
+    topic.add(copy(1, 9, "10:01", 292.0), copy(0, 2, "10:06", 301.0))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made up for the test"):
+        patch.setattr(VersionedTable, "append", crash)
+        run()
+    assert run() == [(1, 19, 3, 2)]
+
+    topic.add(copy(1, 9, "10:01", 290.0), copy(2, 1, "10:01", 280.0))
+    assert run() == [(1, 17, 4, 3)]
+    assert listed(arrivals.quarantine.read(spark, "messages"), "payload", "reason") == [(b"{", "malformed")]

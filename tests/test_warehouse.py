@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
@@ -13,7 +14,7 @@ from skyledger.plans.statements import expanded
 from skyledger.plans.warehouse import append_new_measurements
 from skyledger.retry import JobFailed, Retry
 from skyledger.sources.lake import write_lake
-from skyledger.warehouse import export, load, repair, rules
+from skyledger.warehouse import export, load, repair, rules, salvage, twin_cities
 from skyledger.warehouse.database import DatabaseWarehouse, create_statement
 from skyledger.warehouse.model import AGGREGATES, CITIES, MEASUREMENTS, TABLES
 from skyledger.warehouse.store import FolderWarehouse, Warehouse
@@ -195,3 +196,87 @@ def test_new_measurements_are_appended_with_fresh_ids(spark, tmp_path):
     stored = tables.sql("FROM weather_measurements").to_arrow_table()
     ids = appended["measurement_id"].to_pylist() + stored["measurement_id"].to_pylist()
     assert len(set(ids) - {None}) == len(ids)
+
+
+def test_folders_that_are_in_use_keep_their_names_clock_times_and_ids(spark, tmp_path, quarantine):
+    names, day = {"observed_at": "timestamp", "aggregate_id": "id"}, "2024-03-10"
+    deployed = FolderWarehouse(spark, str(tmp_path / "in_use"), column_names=names, clock_columns=["observed_at"])
+    # The clocks of the session's zone skip this hour.
+    rows = [lake_row(1, at("02:10", day)), lake_row(1, at("02:30:09.5", day))]
+    load.first_load(lake(spark, rows[0]), deployed, quarantine)
+    (aggregate_id,) = listed(deployed.read(AGGREGATES), "aggregate_id")
+
+    for appended in (1, 0):
+        report = load.catch_up(lake(spark, *rows), deployed, quarantine).drop("city_id", "local_date")
+        assert listed(report, *report.columns) == [(2, appended, f"{day} 02:30:09", 2, aggregate_id)]
+    facts, aggregates = (
+        pq.read_schema(next((tmp_path / "in_use" / table.name).rglob("*.parquet"))) for table in TABLES[1:]
+    )
+    assert str(facts.field("timestamp").type) == "timestamp[us]"
+    assert aggregates.names[0] == "id"
+
+
+def test_rejected_rows_are_repaired_from_the_nearest_donor_within_three_hours(spark, folders, quarantine):
+    rows = lake(
+        spark,
+        lake_row(1, at("06:00"), pressure_hpa=1001),
+        lake_row(1, at("06:00"), pressure_hpa=1002),
+        lake_row(1, at("08:00"), pressure_hpa=None),
+        lake_row(1, at("08:00"), pressure_hpa=1004),
+        lake_row(1, at("07:00"), pressure_hpa=None),
+        lake_row(1, at("11:00"), pressure_hpa=None, temperature_celsius=999.95),
+        lake_row(1, at("11:00:01"), pressure_hpa=None),
+        lake_row(1, at("20:00"), weather_condition="é" * 51, wind_gust_mps=3276.7),
+        lake_row(2, at("07:00"), pressure_hpa=None, city_name=None),
+    )
+    load.first_load(rows, folders, quarantine)
+
+    outcome = salvage.reload_rejected(rows, folders, quarantine)
+    assert listed(outcome, "row_id", "status", "donor_row_id", "pressure_hpa", "wind_gust_mps") == [
+        (5, "loaded", 1, 1001, Decimal("6.25")),
+        (6, "loaded", 4, 1004, Decimal("6.25")),
+        (7, "rejected", None, None, None),
+        (8, "loaded", None, 1010, None),
+    ]
+    assert listed(quarantine.read(spark, salvage.CHANGED_VALUES), "row_id", "original", "repaired", "donor_row_id") == [
+        (5, None, "1001", 1),
+        (6, None, "1004", 4),
+        (6, "999.95", "27.0", 4),
+        (8, "3276.7", None, None),
+        (8, "é" * 51, "é" * 50, None),
+    ]
+    assert listed(quarantine.read(spark, salvage.BEYOND_REPAIR), "row_id", "reason") == [(7, "no_donor")]
+
+    assert listed(salvage.reload_rejected(rows, folders, quarantine), "row_id", "status") == [(7, "rejected")]
+    ids = listed(folders.read(MEASUREMENTS), "measurement_id")
+    assert len(ids) == len(set(ids)) == 5
+
+
+def test_a_chain_of_close_cities_becomes_one_with_all_its_facts(spark, warehouse, tmp_path, quarantine):
+    # Each city is 2.2 km from the one before, but for the last.
+    latitudes, temperatures = (10.0, 10.02, 10.04, 10.08), (-0.1, -0.2, -0.2, 5.0)
+    rows = [
+        lake_row(city_id, at("10:00", str(day)), latitude=latitude, temperature_celsius=temperature)
+        for city_id, (latitude, temperature) in enumerate(zip(latitudes, temperatures), 1)
+        for day in (EVE, DAY)
+    ]
+    load.first_load(lake(spark, *rows), warehouse, quarantine)
+    counts = f"if(aggregate_date = DATE '{EVE}', {2**30}, if(city_id = 1, 2, 0)) AS measurement_count"
+    warehouse.store(AGGREGATES, warehouse.read(AGGREGATES).selectExpr("* EXCEPT (measurement_count)", counts), "replace")
+    fact_ids = listed(warehouse.read(MEASUREMENTS), "measurement_id")
+
+    united = twin_cities.unite_cities(warehouse, str(tmp_path / "map"), quarantine)
+    assert listed(united, "city_id", "aggregate_date", "avg_temperature", "source_rows", "fact_rows") == [
+        (1, DAY, Decimal("-0.2"), 3, 3),
+        (4, EVE, 5, 1, 1),
+        (4, DAY, 5, 1, 1),
+    ]
+    assert listed(warehouse.read(CITIES), "city_id") == [1, 4]
+    assert listed(warehouse.read(MEASUREMENTS), "measurement_id") == fact_ids
+    assert listed(quarantine.read(spark, twin_cities.UNMERGED_AGGREGATES), "city_id") == [1, 2, 3]
+
+    before = [warehouse.read(table).toArrow() for table in TABLES]
+    twin_cities.unite_cities(warehouse, str(tmp_path / "map"), quarantine)
+    for table, rows_before in zip(TABLES, before):
+        assert_same_rows(warehouse.read(table).toArrow(), rows_before)
+    assert listed(spark.read.parquet(str(tmp_path / "map")), "removed_id", "surviving_id") == [(2, 1), (3, 1)]
