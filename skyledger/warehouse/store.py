@@ -151,10 +151,15 @@ class FolderWarehouse(Warehouse):
         return VersionedTable(self.spark, path, shape, key, periods.get(table), serial)
 
     def _as_declared(self, table: Table, rows: DataFrame) -> DataFrame:
-        times = self._clock_columns & table.shape.keys()
-        return rows.toDF(*table.shape).withColumns({name: F.expr(from_clock_time(name, self.zone)) for name in times})
+        def column(name: str) -> str:
+            stored = self._stored_name(name)
+            return f"{from_clock_time(stored, self.zone) if name in self._clock_columns else stored} AS {name}"
+
+        return rows.selectExpr(*map(column, table.shape))
 
     def _as_stored(self, table: Table, rows: DataFrame) -> DataFrame:
-        times = self._clock_columns & table.shape.keys()
-        on_clock = rows.withColumns({name: F.expr(clock_time(name, self.zone)) for name in times})
-        return on_clock.withColumnsRenamed(self._column_names)
+        def column(name: str) -> str:
+            value = clock_time(name, self.zone) if name in self._clock_columns else name
+            return f"{value} AS {self._stored_name(name)}"
+
+        return rows.selectExpr(*map(column, table.shape))

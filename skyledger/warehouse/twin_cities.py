@@ -41,7 +41,8 @@ def unite_cities(warehouse: Warehouse, map_path: str, quarantine: Quarantine, ra
             rows = lookup(warehouse.read(table), moves, CITIES.key, table.serial)
             return rows.withColumn("surviving_id", F.coalesce("surviving_id", "city_id"))
 
-        warehouse.store(MEASUREMENTS, moved(MEASUREMENTS).withColumn("city_id", F.col("surviving_id")), "replace")
+        if not moves.isEmpty():
+            warehouse.store(MEASUREMENTS, moved(MEASUREMENTS).withColumn("city_id", F.col("surviving_id")), "replace")
         merged = _merge_aggregates(moved(AGGREGATES), quarantine)
         warehouse.store(AGGREGATES, merged, "replace")
         warehouse.remove_cities(cities.join(moves, "city_id", "left_semi"))

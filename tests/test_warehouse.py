@@ -262,7 +262,8 @@ def test_a_chain_of_close_cities_becomes_one_with_all_its_facts(spark, warehouse
     ]
     load.first_load(lake(spark, *rows), warehouse, quarantine)
     counts = f"if(aggregate_date = DATE '{EVE}', {2**30}, if(city_id = 1, 2, 0)) AS measurement_count"
-    warehouse.store(AGGREGATES, warehouse.read(AGGREGATES).selectExpr("* EXCEPT (measurement_count)", counts), "replace")
+    recounted = warehouse.read(AGGREGATES).selectExpr("* EXCEPT (measurement_count)", counts)
+    warehouse.store(AGGREGATES, recounted, "replace")
     fact_ids = listed(warehouse.read(MEASUREMENTS), "measurement_id")
 
     united = twin_cities.unite_cities(warehouse, str(tmp_path / "map"), quarantine)
