@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named
 from skyledger.llm.frames import stored, unwrapped, wrapped
-from skyledger.llm.markup import Page
+from skyledger.llm.markup import Block, Page
 from skyledger.llm.sites import host_of, site_key, with_page_totals, with_recurring_parts
 
 _PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
@@ -39,7 +39,8 @@ def extract_main_text(
     Every block element's subtree is hashed and counted per host, and those that recur are deleted. An article may
     well quote what others on its site quote, so prose and anything inside an article must meet the stricter
     `content` bound. Furniture that differs from page to page, like adverts and comments, cannot be counted and is
-    told by its markup. If a page marks an article, only that is read.
+    told by its markup. If a page marks an article, only that is read, unless it is a mere teaser beside a longer
+    main text.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by an
     empty line. Pages with the same text count once, so copies and repeated rows do not erase each other. Null
@@ -118,10 +119,24 @@ def _main_text(page: Page, roles: list[_Role], template: Container[int]) -> tupl
     own = [block for block in page.blocks if not deleted[block.element]]
 
     blocks = [(block, roles[block.element]) for block in own if not roles[block.element].furniture]
-    if any(role.in_article for _, role in blocks):
+    if _marks_its_article(page, blocks):
         is_title = [element.tag == "h1" for element in page.elements]
         kept = [block for block, role in blocks if role.in_article or role.in_main and is_title[block.element]]
     else:
         has_main = any(role.in_main for _, role in blocks)
         kept = [block for block, role in blocks if role.in_main == has_main and not block.mostly_links]
     return "\n\n".join(block.text for block in kept), len(page.blocks) - len(own)
+
+
+def _marks_its_article(page: Page, blocks: list[tuple[Block, _Role]]) -> bool:
+    """Whether the article elements hold the page's title, or more text than the rest of its main element."""
+    inside = [block for block, role in blocks if role.in_article]
+    beside = [block for block, role in blocks if role.in_main and not role.in_article and not block.mostly_links]
+
+    def is_title(block: Block) -> bool:
+        return page.elements[block.element].tag == "h1"
+
+    def n_chars(some: list[Block]) -> int:
+        return sum(len(block.text) for block in some if not is_title(block))
+
+    return any(map(is_title, inside)) or n_chars(inside) > n_chars(beside)

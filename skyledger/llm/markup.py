@@ -29,16 +29,18 @@ _IMPLIED_ENDS = {
 }
 
 # What marks an element as page furniture: its tag, or a word in its class, id or role.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
+_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav select svg video".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar "
     "navigation newsletter notice pager pagination popup promo related replies share sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+# Names like "has-comments" or "category-advertising" describe the content, and do not make it furniture.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 
 _TOKEN = re.compile(
-    rf"""<(?: ({_RAW_TEXT})(?=[\s>]) .*? (?:</\1\s*>|\Z)
+    rf"""<(?: ({_RAW_TEXT})(?=[\s>]) (?: [^>]*+(?<=[\s"']/)> | .*? (?:</\1\s*>|\Z) )
            | (/?)([a-z][^\s/>]*) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+) (?:>|\Z)
            | !--.*?(?:-->|\Z)
            | [!?][^>]*>? )""",
@@ -46,6 +48,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits are already beyond Unicode, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -71,6 +75,15 @@ class Block(NamedTuple):
     mostly_links: bool
 
 
+@dataclass(slots=True)
+class _Muting:
+    """Inline furniture that is open: its tag, the block element it began in, and how many of that tag are open."""
+
+    tag: str
+    within: int
+    depth: int = 1
+
+
 class Page:
     """The `elements` of a page, parents before children and the root first, and its `blocks` in order."""
 
@@ -82,7 +95,7 @@ class Page:
         self._run: list[str] = []
         self._link_chars = 0
         self._in_link = False
-        self._muted_by: str | None = None
+        self._muting: _Muting | None = None
 
         parts = _TOKEN.split(html)
         self._add_text(parts[0])
@@ -97,8 +110,8 @@ class Page:
             self._close()
 
     def _add_text(self, text: str) -> None:
-        if not self._muted_by:
-            self._run.append(unescape(text))
+        if not self._muting:
+            self._run.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if self._in_link:
                 self._link_chars += len(self._run[-1].strip())
 
@@ -114,19 +127,23 @@ class Page:
             self._open.append(len(self.elements))
             self._n_open[tag] += 1
             self.elements.append(element)
+        elif self._muting:
+            self._muting.depth += tag == self._muting.tag and not attributes.endswith("/")
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag == "br":
             self._run.append(" ")
         elif tag == "hr":
             self._flush()
-        elif not (self._muted_by or tag in _VOID or attributes.endswith("/") or self._n_open["pre"]):
+        elif not (tag in _VOID or attributes.endswith("/") or self._n_open["pre"]):
             if tag not in ("html", "body") and _is_furniture(tag, _attributes(attributes)):
-                self._muted_by = tag
+                self._muting = _Muting(tag, self._open[-1])
 
     def _end(self, tag: str) -> None:
-        if tag == self._muted_by:
-            self._muted_by = None
+        if self._muting and tag == self._muting.tag:
+            self._muting.depth -= 1
+            if not self._muting.depth:
+                self._muting = None
         elif tag == "a":
             self._in_link = False
         elif self._n_open.get(tag):
@@ -149,7 +166,9 @@ class Page:
     def _close(self) -> str:
         """End the innermost element, and with it any inline element that was left open."""
         self._flush()
-        self._in_link, self._muted_by = False, None
+        self._in_link = False
+        if self._muting and self._muting.within == self._open[-1]:
+            self._muting = None
         element = self.elements[self._open.pop()]
         self._n_open[element.tag] -= 1
         element.digest = xxhash.xxh64_intdigest("\n".join([element.tag, *element.contents]).encode()) >> 1
@@ -173,7 +192,7 @@ def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     # A heading's id repeats its words, and its class is often "header".
     names = "" if tag in _HEADINGS else " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     return (
-        not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+        not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))))
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(_INVISIBLE.search(attributes.get("style", "")))

@@ -33,6 +33,12 @@ SINGLE_PAGES = {
     "<article><h2 id='related-work' class='section-header'>Related work</h2>": "Related work",
     "<form><main><p>the whole page is a form</main></form>": "the whole page is a form",
     "<table><tr><td>a<td>b<tr><td>c</table></div></span>d": "a\n\nb\n\nc\n\nd",
+    "<p>a <span class=ad><span>buy</span> now</span> b": "a b",
+    "<div>a<ins class=ad><div>buy</div><div>now</div></ins><p>b <span class=ad>never closed<p>c": "a\n\nb\n\nc",
+    "<p>a <video>cannot be played</video> b<script src='x.js'/><p>c": "a b\n\nc",
+    "<article class='post has-comments category-advertising'><p>a": "a",
+    "<main><h1>Title</h1><p>the body text<article><a href=x>teaser</a></article></main>": "Title\n\nthe body text",
+    f"&#{'0' * 5000}65; &#{'9' * 5000}; &#{'0' * 5000};": "A \ufffd \ufffd",
     "<div>" * 20_000 + "deep": "deep",
     "<p>x" * 20_000: "\n\n".join("x" * 20_000),
     "<p>cut " + "<a " * 20_000: "cut",
