@@ -38,5 +38,8 @@ loaded AS (
     SELECT * EXCLUDE (city_id, observed_at, humidity_percent, cloud_coverage_percent) FROM complete
     UNION ALL BY NAME FROM completed
 )
-SELECT city_id, observed_at, row_id, if(loaded.row_id IS NULL, 'rejected', 'loaded') AS status, loaded.* EXCLUDE (row_id)
+SELECT
+    city_id, observed_at, row_id,
+    if(loaded.row_id IS NULL, 'rejected', 'loaded') AS status,
+    loaded.* EXCLUDE (row_id)
 FROM usable_values LEFT JOIN loaded USING (row_id)
