@@ -30,7 +30,7 @@ class Matching:
     """When a window of a document counts as a copy of a benchmark item.
 
     The window has as many words as the item. Their fingerprints must differ in at most `radius` bits, which a
-    verbatim copy always meets and one at the least similarity about nine times in ten. Their shingles must have
+    verbatim copy always meets and one at the least similarity over 99 times in 100. Their shingles must have
     a weighted Jaccard similarity of `min_similarity`. An item's shingles weigh by their rarity among the items,
     so a shared prompt counts for little; shingles that only the window has weigh 1, the most.
 
@@ -39,7 +39,7 @@ class Matching:
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 14
+    radius: int = 19
     n_blocks: int = 5
     broadcast_entries: int = 8_000_000
 

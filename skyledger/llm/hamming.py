@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations, pairwise
 
 import numpy as np
 
-from skyledger.llm.buffers import mixed, ranges
+from skyledger.llm.buffers import mixed, offsets_of, ranges
 
 BITS = 64
 
@@ -36,37 +37,48 @@ def majority(votes: np.ndarray, voters: np.ndarray | int) -> np.ndarray:
 class MultiIndex:
     """Finds every stored fingerprint within `radius` bits of a query, among those of the query's class.
 
-    Such a fingerprint differs from the query by at most `radius // n_blocks` bits in one of the blocks, so each
-    block is filed under all values that near to it.
+    Such a fingerprint differs from the query by at most `radius // n_blocks` bits in one of the blocks. Each side
+    goes half of that way: a block is filed under the values near to it, and a query looks up those near to its own.
     """
 
     def __init__(self, fingerprints: np.ndarray, classes: np.ndarray, radius: int, n_blocks: int):
         self._fingerprints, self._classes, self._radius = fingerprints, classes, radius
         self._tables = []
-        for mask in block_masks(n_blocks):
-            near = np.array(flips(radius // n_blocks, mask), np.uint64)
-            keys = (self._keys(fingerprints, classes, mask)[:, None] ^ near).ravel()
-            order = np.argsort(keys)
-            self._tables.append((mask, keys[order], (order // len(near)).astype(np.int32)))
+        for mask, filed, sought in _block_flips(radius, n_blocks):
+            n_slots = 2 << (len(fingerprints) * len(filed)).bit_length()
+            slots = _slots(fingerprints & mask, classes, filed, n_slots)
+            offsets = offsets_of(np.bincount(slots, minlength=n_slots)).astype(np.int32)
+            self._tables.append((mask, sought, offsets, (np.argsort(slots) // len(filed)).astype(np.int32)))
 
     @staticmethod
     def entries_per_fingerprint(radius: int, n_blocks: int) -> int:
-        """How many entries, of twelve bytes each, the index holds for one fingerprint."""
-        return sum(len(flips(radius // n_blocks, mask)) for mask in block_masks(n_blocks))
+        """How many entries, of at most twenty bytes each, the index holds for one fingerprint."""
+        return sum(len(filed) for _, filed, _ in _block_flips(radius, n_blocks))
 
     def search(self, fingerprints: np.ndarray, classes: np.ndarray) -> list[tuple[int, int, int]]:
         """(distance, query, stored) for every pair within the radius, the closest first."""
         found = set()
-        for mask, keys, owners in self._tables:
-            sought = self._keys(fingerprints, classes, mask)
-            begins = np.searchsorted(keys, sought)
-            counts = np.searchsorted(keys, sought, "right") - begins
-            query, owner = np.repeat(np.arange(len(sought)), counts), owners[ranges(begins, counts)]
+        for mask, sought, offsets, owners in self._tables:
+            slots = _slots(fingerprints & mask, classes, sought, len(offsets) - 1)
+            counts = offsets[slots + 1] - offsets[slots]
+            hits = np.flatnonzero(counts)
+            query = np.repeat(hits // len(sought), counts[hits])
+            owner = owners[ranges(offsets[slots[hits]], counts[hits])]
             distance = np.bitwise_count(fingerprints[query] ^ self._fingerprints[owner])
             close = (distance <= self._radius) & (classes[query] == self._classes[owner])
             found.update(zip(distance[close].tolist(), query[close].tolist(), owner[close].tolist()))
         return sorted(found)
 
-    @staticmethod
-    def _keys(fingerprints: np.ndarray, classes: np.ndarray, mask: int) -> np.ndarray:
-        return fingerprints & np.uint64(mask) ^ mixed(classes.astype(np.uint64))
+
+def _block_flips(radius: int, n_blocks: int) -> Iterator[tuple[np.uint64, np.ndarray, np.ndarray]]:
+    """Each block's mask, the flips under which it is filed, and those by which it is sought."""
+    bits = radius // n_blocks
+    for mask in block_masks(n_blocks):
+        filed, sought = (np.array(flips(half, mask), np.uint64) for half in (bits - bits // 2, bits // 2))
+        yield np.uint64(mask), filed, sought
+
+
+def _slots(blocks: np.ndarray, classes: np.ndarray, flipped: np.ndarray, n_slots: int) -> np.ndarray:
+    """The place in a hash table of every flip of every block. Blocks that collide only add candidates."""
+    keys = (blocks ^ mixed(classes.astype(np.uint64)))[:, None] ^ flipped
+    return mixed(keys.ravel()).view(np.int64) & (n_slots - 1)

@@ -76,6 +76,21 @@ def test_copies_of_items_are_found_as_by_brute_force(spark, corpus, items, match
     assert [places[doc_id] for doc_id in (2, 6, 9, 10)] == [(2, 0, 30), (None, 0, 30), (3, 0, 1000), (1, 0, 20_000)]
 
 
+def test_copies_that_barely_reach_the_similarity_are_found(spark):
+    random = Random(6)
+    items = [(number, prose(random, 13 + 9 * (number % 6))) for number in range(600)]
+
+    def with_another_ending(text: str) -> str:
+        """A ninth of the shingles are replaced, which leaves a similarity of 8 in 10."""
+        n_replaced = len(shingles(text)) // 9
+        return " ".join([*text.split()[:-n_replaced], *(f"x{k}" for k in range(n_replaced))])
+
+    docs = documents(spark, [(number, with_another_ending(text)) for number, text in items])
+    found = contamination(docs, spark.createDataFrame(items, ITEM)).where("contaminated").collect()
+    assert all(row.item_id == row.doc_id and row.similarity == pytest.approx(0.8) for row in found)
+    assert len(found) > 0.99 * len(items)
+
+
 def test_only_contaminated_rows_are_dropped(spark, corpus, items):
     docs = documents(spark, corpus)
     kept = decontaminate(docs, spark.createDataFrame(items, ITEM))
