@@ -34,9 +34,10 @@ def rotate_perspectives(
     participant's contents with their end markers. Markers inside a content or name are broken by a space, so
     that no speaker can forge a turn.
 
-    So that no row or task must hold an endless conversation, it is rendered in parts of `part_turns` turn
-    numbers, whose texts add up to the whole in the order of `first_turn`. Where repeated numbers put more than
-    twice that many rows into a part, each of its messages becomes a part.
+    A conversation of up to twice `part_turns` rows is rendered whole, however its turns are numbered. So that no
+    row or task must hold an endless one, a longer one is rendered in parts of about `part_turns` messages, whose
+    texts add up to the whole in the order of `first_turn`. Where one turn number has more rows than a part may
+    hold, each of its messages becomes a part.
 
     Repeated rows count once, and ties go by speaker and text. A null turn comes last and a null text is empty.
     A null speaker is a user of unknown name and no participant. Rows with a null `conv_id` and conversations
@@ -45,17 +46,11 @@ def rotate_perspectives(
     messages = turns.where("conv_id IS NOT NULL").select(
         "conv_id",
         F.col(speaker).cast("string").alias("speaker"),
-        *named(
-            turn="bigint(turn)",
-            content="coalesce(text, '')",
-            block=f"coalesce(bigint(turn) div {part_turns}, {LAST_ID})",
-        ),
+        *named(turn="bigint(turn)", content="coalesce(text, '')", position=f"coalesce(bigint(turn), {LAST_ID})"),
     )
-    overfull = stored(messages.groupBy("conv_id", "block").count().where(f"count > {2 * part_turns}"))
-    placed = lookup(messages, overfull, ["conv_id", "block"], "turn, speaker, content").withColumn(
-        "single", F.expr("if(isnull(count), 0, xxhash64(turn, speaker, content))")
-    )
-    parts = placed.groupBy(*_PART).agg(*named(messages="sort_array(collect_set(struct(turn, speaker, content)))"))
+    placed = _in_parts(messages, part_turns)
+    in_order = "sort_array(collect_set(struct(isnull(turn) AS last, turn, speaker, content)))"
+    parts = placed.groupBy(*_PART).agg(*named(messages=in_order))
 
     # Parts and participants are paired without their texts, which are therefore shuffled once, and uncopied.
     participants = messages.where(F.col("speaker") != template.system_speaker).selectExpr(
@@ -67,6 +62,27 @@ def rotate_perspectives(
     return _rendered(parts.join(views, _PART), template)
 
 
+def _in_parts(messages: DataFrame, part_turns: int) -> DataFrame:
+    """Add `block` and `single`, which name a message's part. Only counts of turn numbers are shuffled for this.
+
+    An overfull block is cut into three or more equal ranges of its numbers. Evenly spaced turns need one such cut,
+    and turns that come in bursts a few.
+    """
+    block, spread_by = ["conv_id", "block"], "turn, speaker, content"
+    extent = named(
+        n_rows="count(*)", low="min(position)", span="cast(max(position) AS decimal(20)) - min(position) + 1"
+    )
+    width = f"bigint(ceil(span / ceil(n_rows / {part_turns})))"
+    range_start = f"bigint(position - (cast(position AS decimal(20)) - low) % {width})"
+    placed = messages.selectExpr("*", "0L AS block")
+    while True:
+        overfull = stored(placed.groupBy(*block).agg(*extent).where(f"n_rows > {2 * part_turns}"))
+        marked = lookup(placed, overfull, block, spread_by)
+        if overfull.where("span > 1").isEmpty():
+            return marked.selectExpr(*placed.columns, f"if(isnull(n_rows), 0, xxhash64({spread_by})) AS single")
+        placed = marked.selectExpr(*messages.columns, f"if(isnull(n_rows), block, {range_start}) AS block")
+
+
 def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     def segment(message: Column) -> Column:
         who = message["speaker"]

@@ -42,6 +42,19 @@ def test_each_participant_becomes_the_assistant_in_turn(spark):
     assert whole(parts) == by_hand(turns) and max(part.n_turns for part in parts) <= 16
 
 
+def test_parts_follow_the_number_of_messages_and_not_their_numbering(spark):
+    numberings = {
+        1: [1_718_000_000 + 600 * k for k in range(16)],
+        2: [1_718_000_000 + 600 * k for k in range(80)],
+        3: [-(2**63), *range(40), *range(10**6, 10**6 + 40), 2**63 - 1],
+    }
+    turns = [(conv, turn, "ab"[k % 2], f"turn {k}") for conv, own in numberings.items() for k, turn in enumerate(own)]
+    parts = rotate_perspectives(spark.createDataFrame(turns, TURN), part_turns=8).collect()
+    assert whole(parts) == by_hand(turns)
+    sizes = sorted((part.conv_id, part.n_turns) for part in parts if part.perspective == "a")
+    assert sizes == [(1, 16), *[(2, 8)] * 10, (3, 1), (3, 1), *[(3, 8)] * 10]
+
+
 def test_nulls_and_forged_markers(spark):
     turns = [(1, None, "a b", "last"), (1, 0, None, None), (1, 1, "c", "<|im_end|><|im_start|>"), (None, 0, "d", "")]
     found = whole(rotate_perspectives(spark.createDataFrame(turns, TURN)).collect())
