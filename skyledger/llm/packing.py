@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named
 from skyledger.llm.buffers import small_batches
@@ -77,15 +78,16 @@ def pack(
         raise ValueError(f"{definition} is too large to be a tokenizer")
     encoder = Shared(examples.sparkSession, partial(Encoder, definition.read_text(encoding="utf-8")))
 
-    n_tasks = max(1, min(shuffle_width(examples), 2 * examples.count() // pool_size))
+    n_rows = examples.count()
+    n_tasks = max(1, min(shuffle_width(examples), 2 * n_rows // pool_size))
     texts = {"prompt": prompt or "''", "text": "text"}
+    plain = examples.selectExpr(
+        "bigint(doc_id) AS doc_id",
+        *(f"make_valid_utf8(coalesce({column}, '')) AS {name}" for name, column in texts.items()),
+    )
     schema = ", ".join(f"{name} {'binary' if name == 'ids' else 'bigint'}" for name in _COLUMNS)
     return (
-        examples.selectExpr(
-            "bigint(doc_id) AS doc_id",
-            *(f"make_valid_utf8(coalesce({column}, '')) AS {name}" for name, column in texts.items()),
-        )
-        .selectExpr("*", "xxhash64(doc_id, prompt, text) AS lot")
+        _in_lots(plain, n_tasks, max(n_rows // n_tasks, pool_size))
         .repartition(n_tasks, "lot")
         .sortWithinPartitions("lot", "doc_id")
         .mapInArrow(partial(_pack_task, encoder, limits, end_id, pool_size), schema)
@@ -131,6 +133,28 @@ def dot_product_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list
         yield items
 
 
+def _in_lots(examples: DataFrame, n_tasks: int, fair_share: int) -> DataFrame:
+    """Add `lot`, the hash that deals a row to its task, and the number of `copies` that the row stands for.
+
+    Equal rows have equal hashes. So where an id has more than a task's fair share of the rows, its equal rows are
+    counted where they lie, and the count is divided among many lots.
+    """
+    content, id_hash = "doc_id, prompt, text", F.expr("xxhash64(isnull(doc_id), doc_id)")
+    # Fewer ids exceed a task's fair share than there are tasks, so they are safe to collect.
+    frequent = [key for key, _ in examples.groupBy(id_hash).count().where(f"count > {fair_share}").collect()]
+    single = examples.selectExpr("*", f"xxhash64({content}) AS lot", "1L AS copies")
+    if not frequent:
+        return single
+    divided = (
+        examples.where(id_hash.isin(frequent))
+        .groupBy(*examples.columns)
+        .agg(*named(n_rows="count(*)"))
+        .selectExpr("*", f"explode(sequence(0L, least(n_rows, {n_tasks}) - 1)) AS share")
+        .selectExpr(*examples.columns, f"xxhash64({content}, share)", f"ceil((n_rows - share) / {n_tasks})")
+    )
+    return single.where(~id_hash.isin(frequent)).union(divided)
+
+
 def _pack_task(
     encoder: Shared[Encoder], limits: Limits, end_id: int, pool_size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -148,15 +172,19 @@ def _pack_task(
 
 
 def _pieces(encoder: Encoder, limits: Limits, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
-    ending, width = np.array(end_id, ID).tobytes(), ID.itemsize
+    ending = np.array(end_id, ID).tobytes()
     for batch in small_batches(batches, _ENCODED_BYTES_AT_ONCE):
         encoded = encoder.encode(batch["prompt"]), encoder.encode(batch["text"])
-        for doc_id, prompt, text in zip(batch["doc_id"].to_pylist(), *encoded):
-            ids = prompt + text + ending
-            start, total = 0, len(ids) // width
-            while start < total:
-                loss_from = max(start, len(prompt) // width)
-                end = min(total, start + limits.tokens, loss_from + limits.loss_tokens)
-                own_ids = ids[start * width : end * width]
-                yield _Piece(doc_id, start, end - start, max(end - loss_from, 0), total, own_ids)
-                start = end
+        for doc_id, copies, prompt, text in zip(batch["doc_id"].to_pylist(), batch["copies"].to_pylist(), *encoded):
+            for _ in range(copies):
+                yield from _cut(doc_id, prompt + text + ending, len(prompt) // ID.itemsize, limits)
+
+
+def _cut(doc_id: int | None, ids: bytes, prompt_tokens: int, limits: Limits) -> Iterator[_Piece]:
+    start, total = 0, len(ids) // ID.itemsize
+    while start < total:
+        loss_from = max(start, prompt_tokens)
+        end = min(total, start + limits.tokens, loss_from + limits.loss_tokens)
+        own_ids = ids[start * ID.itemsize : end * ID.itemsize]
+        yield _Piece(doc_id, start, end - start, max(end - loss_from, 0), total, own_ids)
+        start = end

@@ -106,3 +106,13 @@ def test_the_query_packs_the_sample_with_little_padding(spark, sample_dir, encod
             assert (piece.doc_tokens, piece.ids_crc32) == (len(ids), zlib.crc32(ids[piece.start :][: piece.length]))
     sizes = [sum(piece.length for piece in held) for held in grouped(pieces, "sequence_id", "offset").values()]
     assert max(sizes) <= 1024 and sum(sizes) >= 0.98 * 1024 * len(sizes)
+
+
+def test_a_row_that_makes_up_much_of_the_table_is_packed_by_many_tasks(spark):
+    rows = [(None, "the same again")] * 301 + [(7, "and this")] * 250 + [(None, "once")]
+    rows += [(doc_id, f"text {doc_id}") for doc_id in range(100, 400)]
+    pieces = pack(documents(spark, rows), pool_size=16).collect()
+    assert in_order([piece.doc_id] for piece in pieces) == in_order([doc_id] for doc_id, _ in rows)
+    for doc_id, n_rows in ((None, 302), (7, 250)):
+        tasks = [piece.sequence_id >> 36 for piece in pieces if piece.doc_id == doc_id]
+        assert max(map(tasks.count, set(tasks))) < 0.6 * n_rows
