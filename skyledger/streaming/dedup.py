@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from skyledger.functions.columns import named
 from skyledger.ingest.messages import arrival_order
@@ -30,10 +30,20 @@ def first_arrivals(observations: DataFrame, delay: str) -> DataFrame:
     # Spark's watermark starts at the epoch, which would make older times late even in the first batch.
     event_time = "greatest(observed_at, timestamp_seconds(1))"
     return (
-        observations.select("*", *named(event_time=event_time, batch_time="current_timestamp()"))
+        observations.select("*", *named(event_time=event_time), _batch_mark(observations.sparkSession).alias("batch"))
         .withWatermark("event_time", delay)
         .groupBy(*OBSERVATION_KEY, "event_time")
-        .agg(*named(first=first, is_new="min(batch_time) = max(batch_time)"))
+        .agg(*named(first=first, is_new="min(batch) = max(batch)"))
         .where("is_new")
         .selectExpr(*OBSERVATION_KEY, "first.*")
     )
+
+
+def _batch_mark(spark: SparkSession) -> Column:
+    """64 random bits that all rows of a batch share, because a subquery is computed once per batch.
+
+    Unlike the batch's time, they differ also if the clock stands still or is set back. `uuid()` would not do, since
+    a subquery keeps its seed from batch to batch. The state in a checkpoint holds the mark as a timestamp.
+    """
+    drawn = "timestamp_micros(xxhash64(reflect('java.util.UUID', 'randomUUID')))"
+    return spark.range(1, numPartitions=1).selectExpr(drawn).scalar()

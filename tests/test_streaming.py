@@ -3,6 +3,7 @@
 The broken payloads here are made up for the tests.
 """
 
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from skyledger.retry import Retry
 from skyledger.schemas import HOURLY_LAKE_ROW, LAKE_ROW, RESPONSE
 from skyledger.session import configured
 from skyledger.sources.commits import CommitLog
+from skyledger.sources.files import Folder
 from skyledger.sources.lake import LakeStream, read_lake, stream_lake
 from skyledger.sources.versioned import VersionedTable
 from skyledger.streaming import to_lake
@@ -95,6 +97,24 @@ def test_the_lake_stream_drops_repeats_and_late_rows_across_restarts(spark, topi
     assert (state.numRowsDroppedByWatermark, state.numRowsRemoved, state.numRowsTotal) == (2, 1, 2)
 
 
+def test_a_repeat_is_dropped_also_if_two_batches_have_the_same_time(spark, topic, lake_path, settings, monkeypatch):
+    def die(*_):
+        raise ConnectionError("crash")
+
+    topic.send(reading("10:00"))
+    wait_for(to_lake.start_lake_stream(topic.stream, lake_path, settings))
+    topic.send(reading("10:00"), reading("10:05"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="crash"):
+        patch.setattr(to_lake, "append_observations", die)
+        wait_for(to_lake.start_lake_stream(topic.stream, lake_path, settings))
+    # A batch that is run again takes its time from the checkpoint.
+    offsets, time = Folder(spark, f"{settings.checkpoint_of('lake')}/offsets"), re.compile(r'"batchTimestampMs":\d+')
+    offsets.write_text("1", time.sub(time.search(offsets.read_text("0"))[0], offsets.read_text("1")), overwrite=True)
+
+    wait_for(to_lake.start_lake_stream(topic.stream, lake_path, settings))
+    assert listed(read_lake(spark, lake_path), "row_id") == [1, 3]
+
+
 def test_the_lake_job_resumes_after_a_crash_without_repeating_rows(
     spark, topic, lake_path, quarantine, settings, monkeypatch
 ):
