@@ -11,7 +11,7 @@ from skyledger.functions.columns import named
 from skyledger.llm.frames import LAST_ID, stored
 from skyledger.operators.skew import lookup, salted_join
 
-_PART = ["conv_id", "block", "single"]
+_PART = ["conv_id", "part"]
 
 
 @dataclass(frozen=True)
@@ -56,31 +56,32 @@ def rotate_perspectives(
     participants = messages.where(F.col("speaker") != template.system_speaker).selectExpr(
         "conv_id", "speaker AS perspective"
     )
-    views = salted_join(
-        stored(placed.select(*_PART).distinct()), participants.distinct(), ["conv_id"], "block, single", "inner"
-    )
+    views = salted_join(stored(placed.select(*_PART).distinct()), participants.distinct(), ["conv_id"], "part", "inner")
     return _rendered(parts.join(views, _PART), template)
 
 
 def _in_parts(messages: DataFrame, part_turns: int) -> DataFrame:
-    """Add `block` and `single`, which name a message's part. Only counts of turn numbers are shuffled for this.
+    """Add `part`, which tells the parts of a conversation apart. Only counts of turn numbers are shuffled for this.
 
-    An overfull block is cut into three or more equal ranges of its numbers. Evenly spaced turns need one such cut,
+    An overfull part is cut into three or more equal ranges of its numbers. Evenly spaced turns need one such cut,
     and turns that come in bursts a few.
     """
-    block, spread_by = ["conv_id", "block"], "turn, speaker, content"
+    spread_by = "turn, speaker, content"
     extent = named(
         n_rows="count(*)", low="min(position)", span="cast(max(position) AS decimal(20)) - min(position) + 1"
     )
     width = f"bigint(ceil(span / ceil(n_rows / {part_turns})))"
     range_start = f"bigint(position - (cast(position AS decimal(20)) - low) % {width})"
-    placed = messages.selectExpr("*", "0L AS block")
+    placed = messages.selectExpr("*", "0L AS part")
     while True:
-        overfull = stored(placed.groupBy(*block).agg(*extent).where(f"n_rows > {2 * part_turns}"))
-        marked = lookup(placed, overfull, block, spread_by)
-        if overfull.where("span > 1").isEmpty():
-            return marked.selectExpr(*placed.columns, f"if(isnull(n_rows), 0, xxhash64({spread_by})) AS single")
-        placed = marked.selectExpr(*messages.columns, f"if(isnull(n_rows), block, {range_start}) AS block")
+        overfull = stored(placed.groupBy(*_PART).agg(*extent).where(f"n_rows > {2 * part_turns}"))
+        only_ties = overfull.where("span > 1").isEmpty()
+        smaller_part = f"xxhash64({spread_by})" if only_ties else range_start
+        placed = lookup(placed, overfull, _PART, spread_by).selectExpr(
+            *messages.columns, f"if(isnull(n_rows), part, {smaller_part}) AS part"
+        )
+        if only_ties:
+            return placed
 
 
 def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
