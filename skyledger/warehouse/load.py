@@ -109,8 +109,12 @@ class Loader:
         unknown, days, _ = inspection = self.inspect(rows, city_order)
         screening = self.screen(rows, missing_cities=unknown.where("NOT fits"))
         intake, _ = self._together(lambda: self.accept(screening, days), lambda: self.add_cities(unknown))
-        aggregates, _ = self._together(lambda: self.summarise(intake.facts, day), lambda: self.add_facts(intake))
-        self.merge_aggregates(aggregates)
+        aggregates, days_summarised, _ = self._together(
+            lambda: self.summarise(intake.facts, day),
+            lambda: days_of(intake.facts, day or self._day_observed),
+            lambda: self.add_facts(intake),
+        )
+        self.merge_aggregates(aggregates, days_summarised)
         return LoadResult(inspection, intake)
 
     def inspect(self, rows: DataFrame, city_order: str = "row_id") -> Inspection:
@@ -164,20 +168,23 @@ class Loader:
 
     def accept(self, screening: Screening, days: Days) -> Intake:
         """In one pass over rows observed on `days`: reject, drop repeats, and compare with the stored facts."""
-        fits, slot = passes(screening.rules), ["_city", "_time"]
-        whole_row = f"struct({', '.join(screening.columns)}, {reasons(screening.rules)} AS reasons)"
-        judged = screening.checked.select("*", *named(rejected=f"if({fits}, NULL, {whole_row})"))
+        judged, slot = screening.checked.select("*", *named(fits=passes(screening.rules))), ["_city", "_time"]
         # A rejected row takes a slot of its own, in which it meets neither a repeat nor a stored fact.
-        slots = named(_city="if(isnull(rejected), city_id, row_id)", _time="if(isnull(rejected), observed_at, NULL)")
+        slots = named(_city="if(fits, city_id, row_id)", _time="if(fits, observed_at, NULL)")
         stored = self._warehouse.read(MEASUREMENTS, days).select(*MEASUREMENTS.key).toDF(*slot)
         compared = (
             first_per_key(judged.select("*", *slots), slot, "row_id")
             .join(stored.groupBy(*slot).agg(*named(already_stored="true")), slot, "left")
             .fillna({"already_stored": False})
+            .select("*", *named(rejected=f"if(fits, NULL, struct({', '.join(screening.checked.columns)}))"))
+        )
+        carried = "local_date", "already_stored", "fits", "rejected"
+        outcome = self._scratch.keep(conform(compared, MEASUREMENTS, *carried))
+        rejected = outcome.where("NOT fits").select("rejected.*")
+        return Intake(
+            outcome.where("fits").drop("fits", "rejected"),
+            rejected.select(*screening.columns, *named(reasons=reasons(screening.rules))),
         )
-        outcome = self._scratch.keep(conform(compared, MEASUREMENTS, "local_date", "already_stored", "rejected"))
-        facts = outcome.where("isnull(rejected.reasons)").drop("rejected")
-        return Intake(facts, outcome.where("isnotnull(rejected.reasons)").select("rejected.*"))
 
     def add_facts(self, intake: Intake) -> None:
         """Append the observations that are not stored yet, and quarantine the rejected rows."""
@@ -193,9 +200,9 @@ class Loader:
         self._quarantine.add(AGGREGATES.name, failing(aggregates, rules))
         return passing(aggregates, rules)
 
-    def merge_aggregates(self, aggregates: DataFrame) -> None:
-        """Replace or add aggregates by city and day. All others stay as they are."""
-        self._warehouse.upsert(AGGREGATES, aggregates, days_of(aggregates, "aggregate_date"))
+    def merge_aggregates(self, aggregates: DataFrame, days: Days | None = None) -> None:
+        """Replace or add aggregates by city and day. All others stay as they are. `days` are theirs, if known."""
+        self._warehouse.upsert(AGGREGATES, aggregates, days or days_of(aggregates, "aggregate_date"))
 
 
 def load_day(

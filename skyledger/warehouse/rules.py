@@ -58,10 +58,11 @@ def passing(rows: DataFrame, rules: list[Rule]) -> DataFrame:
 def reasons(rules: list[Rule]) -> str:
     """The list of the broken rules, each as column_name and violation."""
     listed = ", ".join(
-        f"if({broken}, struct('{column}' AS column_name, '{violation}' AS violation), NULL)"
+        f"if({broken}, array(struct('{column}' AS column_name, '{violation}' AS violation)), array())"
         for column, violation, broken in rules
     )
-    return f"array_compact(array({listed}))"
+    # `array_compact` is interpreted, and would keep the whole projection out of generated code.
+    return f"concat({listed})"
 
 
 def failing(rows: DataFrame, rules: list[Rule]) -> DataFrame:
