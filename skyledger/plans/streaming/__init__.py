@@ -12,7 +12,7 @@ from skyledger.functions.columns import named
 from skyledger.ingest import collector
 from skyledger.lake.readings import CITY_DAY
 from skyledger.plans.workspace import Workspace
-from skyledger.schemas import HOURLY_LAKE_ROW, OBSERVATION_KEY
+from skyledger.schemas import HOURLY_LAKE_ROW, LAKE_ROW, OBSERVATION_KEY
 from skyledger.sources.channels import LandingFolder
 from skyledger.sources.lake import LakeStream, read_lake
 from skyledger.sources.tables import DataFolder
@@ -64,13 +64,13 @@ def stream_restart_from_checkpoint(
     work = Workspace(spark, "restart-drill")
     due_in_run = f"if(received_at < TIMESTAMP '{stop_at.isoformat()}', 1, 2)"
     deliveries = Deliveries(DataFolder(spark, data_dir).messages(), work.staging, due_in_run)
-    sightings = []
+    sightings, shape = [], {name: LAKE_ROW[name] for name in (*OBSERVATION_KEY, "local_date")}
     for run in (1, 2, 3):
         deliveries.deliver_through(run)
         run_lake_job(deliveries.stream, work.lake, work.quarantine, work.settings)
-        # The files are listed now, so this stays a view of the lake as this run left it.
-        sightings.append(read_lake(spark, work.lake).select("*", *named(run=str(run))))
-    return reduce(DataFrame.union, sightings).groupBy(*OBSERVATION_KEY, "local_date").agg(*named(first_run="min(run)"))
+        # The commits are read now, so this stays a view of the lake as this run left it.
+        sightings.append(read_lake(spark, work.lake, shape=shape).select("*", *named(run=str(run))))
+    return reduce(DataFrame.union, sightings).groupBy(*shape).agg(*named(first_run="min(run)"))
 
 
 def stream_landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
