@@ -1,9 +1,14 @@
 """A lake with a folder per city, whose many small files are written, listed and read by the tasks."""
 
 
+import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrameReader, DataFrameWriter
+
 from skyledger.sources.lake import BY_DATE_AND_CITY, read_lake, write_lake
+from skyledger.sources.small_files import write_files
 from tests.builders import at, lake, lake_row
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, listed
 
 
 def test_tasks_list_the_files_and_see_only_the_commits_from_before_the_read(spark, lake_path):
@@ -15,3 +20,40 @@ def test_tasks_list_the_files_and_see_only_the_commits_from_before_the_read(spar
     assert earlier.inputFiles() == []
     assert_same_rows(earlier.toArrow(), rows.toArrow())
     assert read_lake(spark, lake_path, shape={"local_date": "date"}).count() == rows.count() + 1
+
+
+@pytest.fixture
+def through_hadoop(monkeypatch) -> list[str]:
+    """The paths that Spark's own Parquet reader and writer are given."""
+    paths = []
+    for owner in (DataFrameReader, DataFrameWriter):
+
+        def noting(self, *given, original=owner.parquet, **options):
+            paths.extend(given)
+            return original(self, *given, **options)
+
+        monkeypatch.setattr(owner, "parquet", noting)
+    return paths
+
+
+def test_tasks_write_the_folders_that_spark_would(spark, lake_path, tmp_path, through_hadoop):
+    names = ["a/b:c=d'e", "50%2F", " Ås ", '*?[x]{y}^#"\\', "a+b", "line\nbreak", None]
+    rows = lake(spark, lake_row(None, None), *(lake_row(1, at("12:00"), city_name=name) for name in names))
+    write_lake(rows, lake_path, BY_DATE_AND_CITY)
+    assert through_hadoop == []
+    rows.write.partitionBy(*BY_DATE_AND_CITY).parquet(str(tmp_path / "plain"))
+    ours, plain = ({file.parts[-3:-1] for file in (tmp_path / name).rglob("*.parquet")} for name in ("lake", "plain"))
+    assert ours == plain
+    assert_same_rows(spark.read.parquet(lake_path).select(*rows.columns).toArrow(), rows.toArrow())
+
+
+def test_a_task_that_is_run_again_replaces_its_files(spark, lake_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("crash")
+
+    rows = lake(spark, *(lake_row(city_id, at("10:00")) for city_id in range(6))).repartition(2, "city_id")
+    files = write_files(rows, lake_path, BY_DATE_AND_CITY, "part")
+    assert files.mapInArrow(fail_once, files.schema).count() == 6
+    assert listed(spark.read.parquet(lake_path), "city_id") == list(range(6))
