@@ -1,5 +1,6 @@
 """A lake with a folder per city, whose many small files are written, listed and read by the tasks."""
 
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -7,7 +8,11 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from skyledger.sources.lake import BY_DATE_AND_CITY, read_lake, write_lake
 from skyledger.sources.small_files import write_files
-from tests.builders import at, lake, lake_row
+from skyledger.streaming.running import StreamSettings
+from skyledger.streaming.to_warehouse import messages_to_warehouse
+from skyledger.warehouse.model import AGGREGATES
+from skyledger.warehouse.store import FolderWarehouse
+from tests.builders import Feed, at, document, lake, lake_row
 from tests.support import assert_same_rows, listed
 
 
@@ -57,3 +62,12 @@ def test_a_task_that_is_run_again_replaces_its_files(spark, lake_path):
     files = write_files(rows, lake_path, BY_DATE_AND_CITY, "part")
     assert files.mapInArrow(fail_once, files.schema).count() == 6
     assert listed(spark.read.parquet(lake_path), "city_id") == list(range(6))
+
+
+def test_the_whole_route_leaves_the_lakes_files_to_the_tasks(spark, lake_path, tmp_path, quarantine, through_hadoop):
+    topic, warehouse = Feed(spark, tmp_path / "topic"), FolderWarehouse(spark, str(tmp_path / "warehouse"))
+    topic.send(*(document(city_id, at(clock)) for city_id in (1, 2) for clock in ("10:00", "10:00", "11:00")))
+    messages_to_warehouse(topic.stream, lake_path, warehouse, quarantine, StreamSettings(str(tmp_path / "checkpoint")))
+    assert lake_path not in through_hadoop
+    assert len(list(Path(lake_path).glob("local_date=*/city_name=*/*.parquet"))) == 2
+    assert listed(warehouse.read(AGGREGATES), "city_id", "measurement_count") == [(1, 2), (2, 2)]
