@@ -17,7 +17,7 @@ from skyledger.lake.readings import CITY_DAY, HAS_KEY, keyless, readings, values
 from skyledger.operators.dedup import first_per_key
 from skyledger.operators.extent import days_of, single_value
 from skyledger.operators.numbering import with_serial_ids
-from skyledger.operators.skew import shuffle_width
+from skyledger.operators.sizing import in_small_tasks
 from skyledger.schemas import LAKE_ROW, OBSERVATION, OBSERVATION_KEY, Shape
 from skyledger.scratch import Scratch
 from skyledger.session import side_by_side
@@ -92,20 +92,27 @@ def compact(
     """
     require_unused(lake.sparkSession, target)
     keyed = lake.where(HAS_KEY).withColumn("local_date", F.expr(local_date("observed_at", zone)))
-    # One row per calendar day, so it is safe to broadcast.
-    files = keyed.groupBy("local_date").agg(*named(files=f"ceil(count(*) / {rows_per_file})"))
-    arranged = (
-        first_per_key(keyed, OBSERVATION_KEY, "row_id")
-        .join(F.broadcast(files), "local_date")
-        .repartition(shuffle_width(lake), "local_date", F.expr("pmod(xxhash64(row_id), files)"))
-        .sortWithinPartitions("local_date", *OBSERVATION_KEY)
-        .selectExpr(*lake.columns)
-    )
-    side_by_side(
-        lake.sparkSession,
-        lambda: write_arranged(arranged, target, BY_DATE, rows_per_file),
-        lambda: quarantine.add("keyless_rows", keyless(lake)),
-    )
+    with in_small_tasks(lake), Scratch(lake.sparkSession) as scratch:
+        # One row per calendar day, so it is safe to number in one task and to broadcast.
+        files = scratch.keep(
+            keyed.groupBy("local_date")
+            .agg(*named(files=f"ceil(count(*) / {rows_per_file})"))
+            .select("*", *named(files_before="sum(files) OVER (ORDER BY local_date) - files"))
+        )
+        # Each file has a task of its own. By a hash, several large files would meet in one.
+        file_number = F.expr("int(files_before + pmod(xxhash64(row_id), files))")
+        arranged = (
+            first_per_key(keyed, OBSERVATION_KEY, "row_id")
+            .join(F.broadcast(files), "local_date")
+            .repartitionById(single_value(files, "coalesce(sum(files), 1)"), file_number)
+            .sortWithinPartitions("local_date", *OBSERVATION_KEY)
+            .selectExpr(*lake.columns)
+        )
+        side_by_side(
+            lake.sparkSession,
+            lambda: write_arranged(arranged, target, BY_DATE, rows_per_file),
+            lambda: quarantine.add("keyless_rows", keyless(lake)),
+        )
 
 
 def compaction_report(before: DataFrame, after: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
