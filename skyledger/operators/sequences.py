@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, MICROS, micros_between, period_number, shifted
 from skyledger.functions.columns import named
@@ -114,41 +115,48 @@ def runs(
     """
     key = ", ".join(keys)
 
-    def number(parts: DataFrame, window: str, may_join: str = "true") -> DataFrame:
+    def joined(parts: DataFrame, window: str, may_join: str = "true") -> DataFrame:
+        """Each run as its last part, with running totals. Grouping would hold a hash entry for nearly every row."""
         tests = [may_join, *(f"{name} <=> lag({name}) OVER ({window})" for name in same)]
         if max_pause_seconds is not None:
             pause = micros_between(f"lag(run_end) OVER ({window})", "run_start")
             tests.append(f"{pause} <= {max_pause_seconds * MICROS}")
-        marked = parts.select("*", *named(_starts=f"({' AND '.join(tests)}) IS NOT TRUE"))
-        return marked.select("*", *named(_run=f"count_if(_starts) OVER ({window} ROWS UNBOUNDED PRECEDING)"))
+        so_far = f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
+        marks = named(_starts=f"({' AND '.join(tests)}) IS NOT TRUE", _seen=f"sum(readings) {so_far}")
+        totals = named(
+            run_start=f"max(if(_starts, run_start, NULL)) {so_far}",
+            _before=f"max(if(_starts, _seen - readings, NULL)) {so_far}",
+            _next_starts=f"lead(_starts) OVER ({window})",
+        )
+        marked = parts.select("*", *marks)
+        running = marked.select(*(name for name in marked.columns if name != "run_start"), *totals)
+        # A later run outranks all before it, so its maxima begin anew.
+        greatest = named(**{name: f"(max(struct(_before, {name})) {so_far}).{name}" for name in maxima})
+        counts = named(readings="_seen - _before", _edge="_before = 0 OR _next_starts IS NULL")
+        return (
+            running.select(*keys, *same, "_day", "_next_starts", "run_start", "run_end", *counts, *greatest)
+            .where("_next_starts IS NOT FALSE")
+            .drop("_next_starts")
+        )
 
-    totals = {"run_start": "min(run_start)", "run_end": "max(run_end)", "readings": "sum(readings)"}
-    totals |= {name: f"max({name})" for name in maxima}
-
-    in_day = f"PARTITION BY {key}, _day ORDER BY run_start"
-    at_edge = f"lag(run_start) OVER ({in_day}) IS NULL OR lead(run_start) OVER ({in_day}) IS NULL"
     singles = rows.select(
         *keys,
         *same,
         *named(_day=period_number(time, DAY), run_start=time, run_end=time, readings="1L", **maxima),
-    ).select("*", *named(_edge=at_edge))
+    )
     pieces = (
-        number(singles, in_day)
-        .groupBy(*keys, "_day", "_run", *same)
-        .agg(*named(**totals, _edge="any(_edge)"))
+        joined(singles, f"PARTITION BY {key}, _day ORDER BY run_end")
         .where(f"_edge OR ({keep})")
-        .selectExpr("* EXCEPT (_run)", "if(_edge, NULL, _day) AS _inner_day")
+        .selectExpr("*", "if(_edge, NULL, _day) AS _inner_day")
     )
 
     # Only a day's first and last piece can go on in another day, so only those meet in the key's task.
-    across_days = f"PARTITION BY {key}, _inner_day ORDER BY run_start"
-    return (
-        number(pieces, across_days, may_join=f"_day > lag(_day) OVER ({across_days})")
-        .groupBy(*keys, "_inner_day", "_run", *same)
-        .agg(*named(**totals))
-        .where(keep)
-        .drop("_inner_day", "_run")
-    )
+    across_days = f"PARTITION BY {key}, _inner_day ORDER BY run_end"
+    whole = joined(pieces, across_days, may_join=f"_day > lag(_day) OVER ({across_days})").where(keep)
+    # Both zeros are the same value, which is reported without a sign.
+    floats = [name for name, type_ in whole.dtypes if name in same and type_ in ("float", "double")]
+    unsigned = {name: F.expr(f"if({name} = 0, abs({name}), {name})") for name in floats}
+    return whole.drop("_day", "_edge").withColumns(unsigned)
 
 
 def with_trailing(

@@ -9,6 +9,7 @@ from skyledger.functions.columns import named, quoted
 from skyledger.lake.readings import CITY_DAY, readings, values, with_previous
 from skyledger.operators.ranks import median, percentile, ranked_values
 from skyledger.operators.sequences import runs
+from skyledger.operators.sizing import in_small_tasks
 from skyledger.operators.skew import lookup
 from skyledger.schemas import MEASURES
 from skyledger.scratch import materialize
@@ -62,9 +63,9 @@ def stuck_runs(lake: DataFrame, least_readings: int = 4, least_seconds: int = 3
     """Long stretches in which a city reports the very same values under new times."""
     watched = ("temperature_celsius", "pressure_hpa", "humidity_percent", "wind_speed_mps")
     is_long = f"readings >= {least_readings} AND {micros_between('run_start', 'run_end')} >= {least_seconds * MICROS}"
-    return runs(readings(lake, *watched), ["city_id"], "observed_at", watched, keep=is_long).selectExpr(
-        "city_id", "run_start", "run_end", "readings", *watched
-    )
+    stuck = runs(readings(lake, *watched), ["city_id"], "observed_at", watched, keep=is_long)
+    with in_small_tasks(lake):
+        return materialize(stuck.selectExpr("city_id", "run_start", "run_end", "readings", *watched))
 
 
 def temperature_outliers(lake: DataFrame, deviations: float = 5, least_rows: int = 5) -> DataFrame:

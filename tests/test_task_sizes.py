@@ -4,7 +4,9 @@ from datetime import timedelta
 from pathlib import Path
 
 from skyledger.lake import maintenance
+from skyledger.operators.sequences import runs
 from tests.builders import at, lake, lake_row
+from tests.support import listed, physical_plan
 
 
 def test_compaction_gives_every_file_a_task_of_its_own(spark, lake_path, quarantine):
@@ -12,3 +14,13 @@ def test_compaction_gives_every_file_a_task_of_its_own(spark, lake_path, quarant
     maintenance.compact(rows, lake_path, quarantine)
     tasks = [file.name.split("-")[1] for file in Path(lake_path).rglob("*.parquet")]
     assert len(tasks) == len(set(tasks)) == 20
+
+
+def test_runs_are_found_without_a_hash_table_and_keep_their_maxima_apart(spark):
+    series = [(1.0, 9), (1.0, None), (-0.0, None), (0.0, 3), (0.0, 2), (None, None), (None, None), (1.0, 1)]
+    timed = [(1, at("03:00") + timedelta(hours=7 * step), *values) for step, values in enumerate(series)]
+    rows = spark.createDataFrame(timed, "key int, time timestamp, value double, gust int")
+    found = runs(rows, ["key"], "time", ["value"], peak="gust")
+    assert "Aggregate" not in physical_plan(found)
+    in_order = [run[1:] for run in listed(found, "run_start", "string(value)", "readings", "peak")]
+    assert in_order == [("1.0", 2, 9), ("0.0", 3, 3), (None, 2, None), ("1.0", 1, 1)]
