@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from skyledger.functions.columns import named
+from skyledger.operators.sizing import small_splits
+from skyledger.session import configured
 from skyledger.sources.files import Folder
 
 
@@ -18,7 +20,9 @@ class Deliveries:
 
     def __init__(self, rows: DataFrame, path: str, number: str):
         spark = rows.sparkSession
-        rows.select("*", *named(delivery=number)).write.partitionBy("delivery").parquet(f"{path}/waiting")
+        # The writer sorts each task's rows by delivery.
+        with configured(spark, small_splits(spark)):
+            rows.select("*", *named(delivery=number)).write.partitionBy("delivery").parquet(f"{path}/waiting")
         waiting = Folder(spark, f"{path}/waiting").names("delivery=")
         self._waiting = sorted(int(name.removeprefix("delivery=")) for name in waiting)
         self._folder = Folder(spark, path)
@@ -45,12 +49,14 @@ class Deliveries:
 
         Returns, by delivery, the query's report on the batch that took it.
         """
-        reports = {}
+        reports, spark = {}, self.stream.sparkSession
         try:
-            for number in list(self._waiting):
-                self.deliver_through(number)
-                query.processAllAvailable()
-                reports[number] = _last_batch(query)
+            # A batch's files are split by the settings of the stream's own session, not by those of the query.
+            with configured(spark, small_splits(spark)):
+                for number in list(self._waiting):
+                    self.deliver_through(number)
+                    query.processAllAvailable()
+                    reports[number] = _last_batch(query)
         finally:
             query.stop()
         return reports

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.operators.sizing import in_small_tasks, small_splits
 from skyledger.scratch import Scratch
 from skyledger.sources.lake import LakeStream, read_lake
 from skyledger.sources.quarantine import Quarantine
@@ -31,8 +32,9 @@ def start_warehouse_stream(
     noted = VersionedTable(spark, settings.checkpoint_of("unknown_cities"), shape)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(spark) as scratch:
-            rows, loader = lake.rows_of(batch), Loader(warehouse, quarantine, scratch)
+        rows = lake.rows_of(batch)
+        with in_small_tasks(rows), Scratch(rows.sparkSession) as scratch:
+            loader = Loader(warehouse, quarantine, scratch)
             unknown, days, _ = loader.inspect(rows)
             noted.replace(unknown, batch_id)
             if not unknown.isEmpty():
@@ -42,7 +44,7 @@ def start_warehouse_stream(
         noted.tidy()
         warehouse.tidy()
 
-    return settings.start(spark, "warehouse", lake.arrivals.writeStream.foreachBatch(load))
+    return settings.start(spark, "warehouse", lake.arrivals.writeStream.foreachBatch(load), small_splits(spark))
 
 
 def messages_to_warehouse(

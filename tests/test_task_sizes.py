@@ -3,9 +3,21 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
+
 from skyledger.lake import maintenance
 from skyledger.operators.sequences import runs
-from tests.builders import at, lake, lake_row
+from skyledger.operators.skew import shuffle_width
+from skyledger.schemas import LAKE_ROW
+from skyledger.session import configured
+from skyledger.sources.lake import LakeStream
+from skyledger.streaming.deliveries import Deliveries
+from skyledger.streaming.running import AT_ONCE, StreamSettings, wait_for
+from skyledger.streaming.to_warehouse import start_warehouse_stream
+from skyledger.warehouse.load import Loader
+from skyledger.warehouse.model import MEASUREMENTS
+from skyledger.warehouse.store import FolderWarehouse
+from tests.builders import Feed, at, lake, lake_row
 from tests.support import listed, physical_plan
 
 
@@ -24,3 +36,42 @@ def test_runs_are_found_without_a_hash_table_and_keep_their_maxima_apart(spark):
     assert "Aggregate" not in physical_plan(found)
     in_order = [run[1:] for run in listed(found, "run_start", "string(value)", "readings", "peak")]
     assert in_order == [("1.0", 2, 9), ("0.0", 3, 3), (None, 2, None), ("1.0", 1, 1)]
+
+
+@pytest.fixture
+def six_splits(spark, tmp_path):
+    """A lake with more splits than the session has shuffle tasks."""
+    feed = Feed(spark, tmp_path / "feed", LAKE_ROW)
+    for number in range(6):
+        feed.add(lake_row(number, at("10:00"), row_id=number))
+    with configured(spark, {"spark.sql.shuffle.partitions": "2", "spark.sql.files.maxPartitionBytes": "64k"}):
+        yield feed
+
+
+@pytest.fixture
+def widths(monkeypatch) -> list[int]:
+    """The number of tasks over which each load may spread its facts."""
+    noted = []
+
+    def noting(loader, intake, original=Loader.add_facts):
+        noted.append(shuffle_width(intake.facts))
+        original(loader, intake)
+
+    monkeypatch.setattr(Loader, "add_facts", noting)
+    return noted
+
+
+def test_a_larger_batch_is_loaded_by_more_tasks(spark, tmp_path, quarantine, six_splits, widths):
+    warehouse, settings = FolderWarehouse(spark, str(tmp_path / "warehouse")), StreamSettings(str(tmp_path / "state"))
+    before = spark.conf.getAll
+    wait_for(start_warehouse_stream(LakeStream(six_splits.stream), warehouse, quarantine, settings))
+    assert widths == [6] and spark.conf.getAll == before
+    assert listed(warehouse.read(MEASUREMENTS), "city_id") == list(range(6))
+
+
+def test_a_delivery_is_read_in_small_splits(spark, tmp_path):
+    thirty_two_megabytes, splits = spark.range(2**22, numPartitions=8).selectExpr("xxhash64(id) AS value"), []
+    deliveries = Deliveries(thirty_two_megabytes, str(tmp_path / "staging"), "1")
+    writer = deliveries.stream.writeStream.foreachBatch(lambda batch, _: splits.append(batch.rdd.getNumPartitions()))
+    deliveries.feed(StreamSettings(str(tmp_path / "state"), AT_ONCE).start(spark, "splits", writer))
+    assert len(splits) == 1 and splits[0] >= 4
