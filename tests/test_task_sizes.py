@@ -14,7 +14,7 @@ from skyledger.sources.lake import LakeStream
 from skyledger.streaming.deliveries import Deliveries
 from skyledger.streaming.running import AT_ONCE, StreamSettings, wait_for
 from skyledger.streaming.to_warehouse import start_warehouse_stream
-from skyledger.warehouse.load import Loader
+from skyledger.warehouse.load import Loader, first_load
 from skyledger.warehouse.model import MEASUREMENTS
 from skyledger.warehouse.store import FolderWarehouse
 from tests.builders import Feed, at, lake, lake_row
@@ -72,6 +72,17 @@ def test_a_larger_batch_is_loaded_by_more_tasks(spark, tmp_path, quarantine, six
 def test_a_delivery_is_read_in_small_splits(spark, tmp_path):
     thirty_two_megabytes, splits = spark.range(2**22, numPartitions=8).selectExpr("xxhash64(id) AS value"), []
     deliveries = Deliveries(thirty_two_megabytes, str(tmp_path / "staging"), "1")
-    writer = deliveries.stream.writeStream.foreachBatch(lambda batch, _: splits.append(batch.rdd.getNumPartitions()))
+
+    def count_splits(batch, _):
+        splits.append(batch.selectExpr("spark_partition_id()").distinct().count())
+
+    writer = deliveries.stream.writeStream.foreachBatch(count_splits)
     deliveries.feed(StreamSettings(str(tmp_path / "state"), AT_ONCE).start(spark, "splits", writer))
     assert len(splits) == 1 and splits[0] >= 4
+
+
+def test_a_larger_lake_is_loaded_by_more_tasks(spark, tmp_path, quarantine, six_splits, widths):
+    warehouse, before = FolderWarehouse(spark, str(tmp_path / "warehouse")), spark.conf.getAll
+    first_load(spark.read.parquet(str(tmp_path / "feed")), warehouse, quarantine)
+    assert widths == [6] and spark.conf.getAll == before
+    assert len(set(listed(warehouse.read(MEASUREMENTS), "measurement_id"))) == 6
