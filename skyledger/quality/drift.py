@@ -8,10 +8,16 @@ from skyledger.functions.columns import named, quoted
 from skyledger.ingest.documents import declared_paths, from_json, parse
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-# Keeps keys and punctuation, and drops digits and the content of text values.
-_SKELETON = rf"""regexp_replace(string(payload), r'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}"|[-0-9]++', '$1$2')"""
+# Keeps keys and punctuation, and drops digits and the content of text values. Each key, text and row of digits leaves
+# a control character, which JSON cannot hold.
+_SKELETON = rf"""
+    regexp_replace(
+        string(payload), r'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}"|-?[0-9]++', concat('$1$2$2', char(1))
+    )"""
+# A message with that skeleton, in which all texts are empty and all digits are 0.
+_EXAMPLE = """replace(replace(replace(skeleton, '"' || char(1), '"'), ':' || char(1), ':'), char(1), '0')"""
 # Starts every JSON string with "s", so that the text "1" can be told from the number 1 after parsing.
-_MARKED_EXAMPLE = rf"""regexp_replace(string(example), r'"({_STRING_BODY})"', '"s$1"')"""
+_MARKED_EXAMPLE = rf"""regexp_replace({_EXAMPLE}, r'"({_STRING_BODY})"', '"s$1"')"""
 _JSON_TYPE = """
     CASE
         WHEN {0} IS NULL THEN 'null'
@@ -28,12 +34,13 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     """Per field path, two levels deep, and JSON type: how many messages hold it, when, and if it is declared.
 
     Messages that differ only in their values have the same fields, so one of each such kind is taken apart.
+    It is rebuilt from the kind's skeleton: to keep a payload per kind, Spark would sort all messages.
     """
     kinds = (
         parse(messages, ["id"])
         .where("is_object")
         .groupBy(*named(skeleton=_SKELETON))
-        .agg(*named(example="first(payload)", messages="count(*)", first="min(received_at)", last="max(received_at)"))
+        .agg(*named(messages="count(*)", first="min(received_at)", last="max(received_at)"))
     )
     outer_path = "substr(top.key, 2)"
     inner_path = f"concat({outer_path}, '.', substr(sub.key, 2))"

@@ -8,6 +8,7 @@ import pytest
 from skyledger.lake import maintenance
 from skyledger.operators.sequences import runs
 from skyledger.operators.skew import shuffle_width
+from skyledger.quality.drift import schema_drift
 from skyledger.schemas import LAKE_ROW
 from skyledger.session import configured
 from skyledger.sources.lake import LakeStream
@@ -17,7 +18,7 @@ from skyledger.streaming.to_warehouse import start_warehouse_stream
 from skyledger.warehouse.load import Loader, first_load
 from skyledger.warehouse.model import MEASUREMENTS
 from skyledger.warehouse.store import FolderWarehouse
-from tests.builders import Feed, at, lake, lake_row
+from tests.builders import Feed, at, lake, lake_row, messages
 from tests.support import listed, physical_plan
 
 
@@ -86,3 +87,22 @@ def test_a_larger_lake_is_loaded_by_more_tasks(spark, tmp_path, quarantine, six_
     first_load(spark.read.parquet(str(tmp_path / "feed")), warehouse, quarantine)
     assert widths == [6] and spark.conf.getAll == before
     assert len(set(listed(warehouse.read(MEASUREMENTS), "measurement_id"))) == 6
+
+
+def test_drift_is_found_without_sorting_the_messages(spark):
+    # These odd payloads are made up for the test.
+    odd = rb'{"a1:" :-12, "b\"2": "3\": 4", "c": {"1h": -1.5E+3, "e": 2e-1, "": ":", "n": NaN}, "d": [1, "x", -2]}'
+    found = schema_drift(messages(spark, odd, odd.replace(b"-12", b"7"), b'{"a1:": -Infinity, "d": null}'))
+    assert "Sort" not in physical_plan(found)
+    assert listed(found, "field_path", "json_type", "messages") == [
+        ("a1:", "float", 1),
+        ("a1:", "integer", 2),
+        ('b"2', "string", 2),
+        ("c", "object", 2),
+        ("c.", "string", 2),
+        ("c.1h", "float", 2),
+        ("c.e", "float", 2),
+        ("c.n", "float", 2),
+        ("d", "array", 2),
+        ("d", "null", 1),
+    ]
