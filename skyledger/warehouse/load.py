@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.clock import Days, clock_time, local_date, today
 from skyledger.functions.columns import named
-from skyledger.operators.dedup import first_per_key
+from skyledger.operators.dedup import first_per_key, has_repeats
 from skyledger.operators.extent import days_of
 from skyledger.operators.sizing import in_small_tasks
 from skyledger.operators.skew import lookup
@@ -108,9 +108,12 @@ class Loader:
     def load(self, rows: DataFrame, day: str | None = None, city_order: str = "row_id") -> LoadResult:
         """Run all steps. Aggregates go by the date expression `day`, by default the day of observed_at."""
         with in_small_tasks(rows):
-            unknown, days, _ = inspection = self.inspect(rows, city_order)
+            inspection, repeats = self._together(
+                lambda: self.inspect(rows, city_order), lambda: has_repeats(rows, MEASUREMENTS.key)
+            )
+            unknown, days, _ = inspection
             screening = self.screen(rows, missing_cities=unknown.where("NOT fits"))
-            intake, _ = self._together(lambda: self.accept(screening, days), lambda: self.add_cities(unknown))
+            intake, _ = self._together(lambda: self.accept(screening, days, repeats), lambda: self.add_cities(unknown))
             aggregates, days_summarised, _ = self._together(
                 lambda: self.summarise(intake.facts, day),
                 lambda: days_of(intake.facts, day or self._day_observed),
@@ -168,14 +171,17 @@ class Loader:
         rules = [*declared_rules(rows, MEASUREMENTS), lacks_city]
         return Screening(lookup(rows, barred, CITIES.key, "row_id"), rules, rows.columns)
 
-    def accept(self, screening: Screening, days: Days) -> Intake:
-        """In one pass over rows observed on `days`: reject, drop repeats, and compare with the stored facts."""
+    def accept(self, screening: Screening, days: Days, repeats: bool = True) -> Intake:
+        """In one pass over rows observed on `days`: reject, drop repeats, and compare with the stored facts.
+
+        Rows that were found to have no `repeats` are each the first of their key, without being sorted.
+        """
         judged, slot = screening.checked.select("*", *named(fits=passes(screening.rules))), ["_city", "_time"]
         # A rejected row takes a slot of its own, in which it meets neither a repeat nor a stored fact.
-        slots = named(_city="if(fits, city_id, row_id)", _time="if(fits, observed_at, NULL)")
+        slotted = judged.select("*", *named(_city="if(fits, city_id, row_id)", _time="if(fits, observed_at, NULL)"))
         stored = self._warehouse.read(MEASUREMENTS, days).select(*MEASUREMENTS.key).toDF(*slot)
         compared = (
-            first_per_key(judged.select("*", *slots), slot, "row_id")
+            (first_per_key(slotted, slot, "row_id") if repeats else slotted)
             .join(stored.groupBy(*slot).agg(*named(already_stored="true")), slot, "left")
             .fillna({"already_stored": False})
             .select("*", *named(rejected=f"if(fits, NULL, struct({', '.join(screening.checked.columns)}))"))
