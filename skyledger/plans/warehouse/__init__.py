@@ -142,7 +142,7 @@ def upsert_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, loader = data.lake(), load.Loader(work.warehouse, work.quarantine)
 
     def recompute() -> DataFrame:
-        return loader.summarise(loader.screen(lake, missing_cities=loader.unknown_cities(lake)).facts())
+        return loader.summarise(loader.screen(lake, missing_cities=loader.unknown_cities(lake)).facts()).aggregates
 
     with in_small_tasks(lake):
         last_id, merged = _while_copying(data, work.warehouse, AGGREGATES, recompute)

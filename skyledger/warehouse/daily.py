@@ -29,9 +29,9 @@ def summarise_lake(lake: DataFrame) -> DataFrame:
     return _summarise(rows, "local_date", "avg({})".format)
 
 
-def summarise_facts(facts: DataFrame, day: str) -> DataFrame:
-    """The summary of facts per city and `day`, with exact means that are rounded only when stored."""
-    return _summarise(facts, day, exact_mean).fillna({"total_rainfall": 0})
+def summarise_facts(facts: DataFrame, day: str, **totals: str) -> DataFrame:
+    """The summary of facts per city and `day`, with any further `totals`. Means are rounded only when stored."""
+    return _summarise(facts, day, exact_mean, **totals).fillna({"total_rainfall": 0})
 
 
 def latest_first(lake: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def latest_first(lake: DataFrame) -> DataFrame:
     return ordered.selectExpr("row_id", "sort_position", *MEASUREMENTS.columns)
 
 
-def _summarise(rows: DataFrame, day: str, mean: Callable[[str], str]) -> DataFrame:
+def _summarise(rows: DataFrame, day: str, mean: Callable[[str], str], **totals: str) -> DataFrame:
     statistics = {}
     for measure, column in _SUMMARISED.items():
         statistics[f"avg_{measure}"] = mean(column)
@@ -54,5 +54,6 @@ def _summarise(rows: DataFrame, day: str, mean: Callable[[str], str]) -> DataFra
             # The hours overlap, so this overstates the rain. `analytics.rain.daily_rainfall` does not.
             total_rainfall="sum(rain_1h_mm)",
             measurement_count="count(*)",
+            **totals,
         )
     )

@@ -29,6 +29,8 @@ from skyledger.warehouse.model import AGGREGATES, CITIES, MEASUREMENTS
 from skyledger.warehouse.rules import Rule, conform, declared_rules, failing, passes, passing, reasons
 from skyledger.warehouse.store import Warehouse
 
+_FACT_COUNTS = {"present_rows": "count_if(already_stored)", "appended_rows": "count(*) - count_if(already_stored)"}
+
 
 class Inspection(NamedTuple):
     """What a load must know of its rows beforehand. `tallies` count the lake_rows of each local_date."""
@@ -59,23 +61,28 @@ class Intake(NamedTuple):
     rejected: DataFrame
 
 
+class Summary(NamedTuple):
+    """All `city_days` that have facts, summed up, and the `aggregates` among them that fit the table."""
+
+    city_days: DataFrame
+    aggregates: DataFrame
+
+
 @dataclass(frozen=True)
 class LoadResult:
-    """What a load was given, and what it took."""
+    """What a load was given, and what it took. `city_days` count the facts of each city and local_date."""
 
     inspection: Inspection
     intake: Intake
+    city_days: DataFrame
 
     def by_date(self) -> DataFrame:
         """Per local_date, every lake row counted as rejected, repeated, already present or appended."""
-        city_days = self.intake.facts.groupBy("local_date", "city_id").agg(
-            *named(present_rows="count_if(already_stored)", appended_rows="count_if(NOT already_stored)", city_days="1")
-        )
         parts = (
             self.inspection.tallies,
             self.intake.rejected.selectExpr("local_date", "1 AS rejected_rows"),
             self.inspection.unknown_cities.where("fits").selectExpr("local_date", "1 AS new_cities"),
-            city_days.drop("city_id"),
+            self.city_days.selectExpr("local_date", *_FACT_COUNTS, "1 AS city_days"),
         )
         entries = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
         totals = {name: f"coalesce(sum({name}), 0)" for name in entries.columns if name != "local_date"}
@@ -107,6 +114,8 @@ class Loader:
 
     def load(self, rows: DataFrame, day: str | None = None, city_order: str = "row_id") -> LoadResult:
         """Run all steps. Aggregates go by the date expression `day`, by default the day of observed_at."""
+        # Where they go by local_date, as the result's counts do, one pass over the facts serves both.
+        counts = _FACT_COUNTS if day == "local_date" else {}
         with in_small_tasks(rows):
             inspection, repeats = self._together(
                 lambda: self.inspect(rows, city_order), lambda: has_repeats(rows, MEASUREMENTS.key)
@@ -114,13 +123,15 @@ class Loader:
             unknown, days, _ = inspection
             screening = self.screen(rows, missing_cities=unknown.where("NOT fits"))
             intake, _ = self._together(lambda: self.accept(screening, days, repeats), lambda: self.add_cities(unknown))
-            aggregates, days_summarised, _ = self._together(
-                lambda: self.summarise(intake.facts, day),
-                lambda: days_of(intake.facts, day or self._day_observed),
-                lambda: self.add_facts(intake),
+            summary, _ = self._together(
+                lambda: self.summarise(intake.facts, day, **counts), lambda: self.add_facts(intake)
             )
-            self.merge_aggregates(aggregates, days_summarised)
-        return LoadResult(inspection, intake)
+            self.merge_aggregates(summary.aggregates, days_of(summary.city_days, "aggregate_date"))
+        if counts:
+            city_days = summary.city_days.selectExpr("aggregate_date AS local_date", "city_id", *counts)
+        else:
+            city_days = intake.facts.groupBy("local_date", "city_id").agg(*named(**_FACT_COUNTS))
+        return LoadResult(inspection, intake, city_days)
 
     def inspect(self, rows: DataFrame, city_order: str = "row_id") -> Inspection:
         """Take the cities, days and counts from one aggregation over a few columns of the rows."""
@@ -201,12 +212,13 @@ class Loader:
             lambda: self._quarantine.add(MEASUREMENTS.name, intake.rejected),
         )
 
-    def summarise(self, facts: DataFrame, day: str | None = None) -> DataFrame:
-        """The daily aggregates of distinct facts. Those that overflow the table are quarantined instead."""
-        aggregates = self._scratch.keep(summarise_facts(facts, day or self._day_observed))
+    def summarise(self, facts: DataFrame, day: str | None = None, **totals: str) -> Summary:
+        """Sum up distinct facts by city and day, with further `totals`. Aggregates that overflow are quarantined."""
+        city_days = self._scratch.keep(summarise_facts(facts, day or self._day_observed, **totals))
+        aggregates = city_days.drop(*totals)
         rules = declared_rules(aggregates, AGGREGATES)
         self._quarantine.add(AGGREGATES.name, failing(aggregates, rules))
-        return passing(aggregates, rules)
+        return Summary(city_days, passing(aggregates, rules))
 
     def merge_aggregates(self, aggregates: DataFrame, days: Days | None = None) -> None:
         """Replace or add aggregates by city and day. All others stay as they are. `days` are theirs, if known."""

@@ -18,7 +18,7 @@ def rebuild_aggregates(facts: DataFrame, warehouse: Warehouse, quarantine: Quara
     """Overwrite the aggregate table from the facts, counting each observation once."""
     distinct = first_per_key(facts, MEASUREMENTS.key, MEASUREMENTS.serial)
     with Scratch(warehouse.spark) as scratch:
-        warehouse.replace(AGGREGATES, Loader(warehouse, quarantine, scratch).summarise(distinct))
+        warehouse.replace(AGGREGATES, Loader(warehouse, quarantine, scratch).summarise(distinct).aggregates)
 
 
 def remove_repeated_facts(warehouse: Warehouse) -> DataFrame:
