Drop a checked lake's repeats in the shuffle by city and day

Symptom: publish_checked_observations wrote and read 872 MB of shuffle for a lake of 0.06 GB.
Evidence: Whole rows were shuffled to drop repeats (217 MB) and again by city and day (257 MB); the search for stuck runs did the same with narrow rows (112 and 85 MB).
Fix: Each pair is now one shuffle by city and day, whose task count grows with the lake. A count over two columns first finds days or lakes that are mostly repeats; those still lose them beforehand, so that a hot observation cannot fill a task.
Effect: at 1 GB of input CPU 1312 -> 1178 s, shuffle 10.38 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 3.17 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 705 -> 215 MB; at 6 GB of input CPU 5875 -> 5044 s, shuffle 61.48 -> 27.92 GB, spill 8.04 -> 0.00 GB, read 11.59 -> 18.85 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 1040 -> 252 MB; with hot keys, at 1 GB of input CPU 1238 -> 1180 s, shuffle 10.02 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 3.27 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 705 -> 215 MB.

@@ -7,16 +7,21 @@ That is the most that the ordered work here puts into one task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, period_number
 from skyledger.functions.columns import named, present
 from skyledger.functions.numbers import finite
 from skyledger.operators import sequences
 from skyledger.operators.dedup import first_per_key
+from skyledger.operators.extent import single_value
+from skyledger.operators.skew import shuffle_width
 from skyledger.schemas import LAKE_ROW, OBSERVATION_KEY
+from skyledger.scratch import materialize
 
 HAS_KEY = present(*OBSERVATION_KEY)
 CITY_DAY = ("city_id", "local_date")
+_UTC_DAY = period_number("observed_at", DAY)
 
 
 def values(lake: DataFrame, required: tuple[str, ...], *columns: str) -> DataFrame:
@@ -25,12 +30,48 @@ def values(lake: DataFrame, required: tuple[str, ...], *columns: str) -> DataFra
     return lake.where(present(*required)).selectExpr(*required, *usable)
 
 
-def readings(lake: DataFrame, *columns: str) -> DataFrame:
-    """One row per city and time, the one appended first. NaN and infinity read as null."""
+def readings(lake: DataFrame, *columns: str, by_day: bool = False) -> DataFrame:
+    """One row per city and time, the one appended first. NaN and infinity read as null.
+
+    A `thinned` lake may be read `by_day`: with a utc_day, by which the rows lie as in `whole_readings`.
+    """
+    if by_day:
+        whole = whole_readings(lake.select("*", *named(utc_day=_UTC_DAY)), "utc_day")
+        return values(whole, OBSERVATION_KEY, "utc_day", *columns)
     rows = values(lake, OBSERVATION_KEY, "row_id", *columns)
     return first_per_key(rows, OBSERVATION_KEY, "row_id").drop("row_id")
 
 
+def whole_readings(lake: DataFrame, day: str) -> DataFrame:
+    """The first row per city and time of a `thinned` lake, whose column `day` must follow from observed_at.
+
+    They come partitioned by city and day and sorted by time, so work on a city's day needs no further shuffle.
+    """
+    return first_per_key(lake.repartition("city_id", day), ["city_id", day, "observed_at"], "row_id")
+
+
+def thinned(lake: DataFrame) -> DataFrame:
+    """The rows that have a key, less the repeats that would burden a shuffle by city and day.
+
+    A few repeats cost less than a shuffle of their own, and stay. They go where they are most of the lake, or most
+    of a city's day that fills over a tenth of a task. An estimate tells where; a first row is never dropped.
+    """
+    rows, city_day = lake.where(HAS_KEY), ["city_id", "utc_day"]
+    dated = rows.select("*", *named(utc_day=_UTC_DAY))
+    counts = named(lake_rows="count(*)", times="approx_count_distinct(observed_at, 0.2)")
+    days = materialize(dated.groupBy(*city_day).agg(*counts))
+    lake_rows, times = single_value(days, "struct(coalesce(sum(lake_rows), 0), coalesce(sum(times), 0))")
+    if lake_rows > 2 * times:
+        return first_per_key(rows, OBSERVATION_KEY, "row_id")
+
+    crowded = days.where(f"lake_rows > greatest(2 * times, {lake_rows // (10 * shuffle_width(lake))})")
+    if crowded.isEmpty():
+        return rows
+    # There are fewer than ten such days for each task, so they are safe to broadcast.
+    busy, calm = (dated.join(F.broadcast(crowded), city_day, how) for how in ("left_semi", "left_anti"))
+    return first_per_key(busy, OBSERVATION_KEY, "row_id").union(calm).select(*lake.columns)
+
+
 def keyless(lake: DataFrame) -> DataFrame:
     """The rows that are no readings, whole, with the reason no_city_id or no_time."""
     return lake.where(f"NOT {HAS_KEY}").select("*", *named(reason="if(city_id IS NULL, 'no_city_id', 'no_time')"))

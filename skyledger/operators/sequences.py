@@ -106,12 +106,14 @@ def runs(
     same: Sequence[str],
     keep: str = "true",
     max_pause_seconds: int | None = None,
+    day: str | None = None,
     **maxima: str,
 ) -> DataFrame:
     """The longest stretches of consecutive rows that agree in the columns `same`, where null equals null.
 
     Returns the keys, `same`, run_start, run_end, readings and the greatest value of each of `maxima`, for
-    the runs that meet the condition `keep`. The column `time` must be unique within a key.
+    the runs that meet the condition `keep`. The column `time` must be unique within a key. Rows that are
+    already partitioned by the keys and a day's number are not shuffled again if `day` names that column.
     """
     key = ", ".join(keys)
 
@@ -142,7 +144,7 @@ def runs(
     singles = rows.select(
         *keys,
         *same,
-        *named(_day=period_number(time, DAY), run_start=time, run_end=time, readings="1L", **maxima),
+        *named(_day=day or period_number(time, DAY), run_start=time, run_end=time, readings="1L", **maxima),
     )
     pieces = (
         joined(singles, f"PARTITION BY {key}, _day ORDER BY run_end")

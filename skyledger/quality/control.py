@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DEFAULT_ZONE, HOUR, local_date
 from skyledger.functions.columns import named
-from skyledger.lake.readings import CITY_DAY, HAS_KEY, keyless
-from skyledger.operators.dedup import first_per_key
+from skyledger.lake.readings import CITY_DAY, keyless, thinned, whole_readings
 from skyledger.operators.sequences import with_each_number
+from skyledger.operators.sizing import in_small_tasks
+from skyledger.operators.skew import shuffle_width
 from skyledger.quality.sensors import stuck_runs
-from skyledger.schemas import LAKE_ROW, OBSERVATION_KEY, Shape
-from skyledger.session import side_by_side
+from skyledger.schemas import LAKE_ROW, Shape
+from skyledger.session import configured, side_by_side
 from skyledger.sources.lake import require_unused, write_lake
 from skyledger.sources.quarantine import Quarantine
 
@@ -55,21 +56,25 @@ def publish_checked(
     lake: DataFrame, target: str, quarantine: Quarantine, zone: str = DEFAULT_ZONE, checks: Checks = Checks()
 ) -> None:
     """Write the `checked` readings as a new lake of `CHECKED_ROW`. Rows without a key go to the quarantine."""
-    require_unused(lake.sparkSession, target)
-    side_by_side(
-        lake.sparkSession,
-        lambda: write_lake(checked(lake, zone, checks), target),
-        lambda: quarantine.add("keyless_rows", keyless(lake)),
-    )
+    spark = lake.sparkSession
+    require_unused(spark, target)
+    # Up to half of the shuffled rows may be repeats, so twice as many tasks share them.
+    with in_small_tasks(lake), configured(spark, {"spark.sql.shuffle.partitions": str(2 * shuffle_width(lake))}):
+        side_by_side(
+            spark,
+            lambda: write_lake(checked(lake, zone, checks), target),
+            lambda: quarantine.add("keyless_rows", keyless(lake)),
+        )
 
 
 def checked(lake: DataFrame, zone: str = DEFAULT_ZONE, checks: Checks = Checks()) -> DataFrame:
     """Every reading, whole and dated by its observed_at, with a flag for each watched measure.
 
     The flag is the first that applies of impossible, stuck, outlier and ok. A value that is not ok becomes null.
-    Repeats go first, so the one shuffle for the stuck spans and both medians gives a task at most a city's day.
+    One shuffle by city and day serves to drop repeats, to meet the stuck spans and to take both medians.
     """
-    dated = lake.where(HAS_KEY).withColumn("local_date", F.expr(local_date("observed_at", zone)))
+    rows = thinned(lake)
+    dated = rows.withColumn("local_date", F.expr(local_date("observed_at", zone)))
     flags = {
         flag: f"if({column} BETWEEN {least} AND {greatest}, if(is_stuck, 'stuck', 'ok'), 'impossible')"
         for column, flag, least, greatest in WATCHED
@@ -77,8 +82,8 @@ def checked(lake: DataFrame, zone: str = DEFAULT_ZONE, checks: Checks = Checks()
     sound, per_day = "if(temperature_flag = 'ok', temperature_celsius, NULL)", "OVER (PARTITION BY city_id, local_date)"
     is_outlier = f"peers >= {checks.least_temperatures} AND deviation > {checks.deviations} * greatest(typical, 1)"
     return (
-        first_per_key(dated, OBSERVATION_KEY, "row_id")
-        .join(_stuck_spans(lake, zone, checks), list(CITY_DAY), "left")
+        whole_readings(dated, "local_date")
+        .join(_stuck_spans(lake, rows, zone, checks), list(CITY_DAY), "left")
         .select("*", *named(is_stuck="exists(spans, span -> observed_at BETWEEN span.run_start AND span.run_end)"))
         .select("*", *named(**flags))
         .select("*", *named(peers=f"count({sound}) {per_day}", deviation=f"abs({sound} - median({sound}) {per_day})"))
@@ -89,9 +94,9 @@ def checked(lake: DataFrame, zone: str = DEFAULT_ZONE, checks: Checks = Checks()
     )
 
 
-def _stuck_spans(lake: DataFrame, zone: str, checks: Checks) -> DataFrame:
+def _stuck_spans(lake: DataFrame, rows: DataFrame, zone: str, checks: Checks) -> DataFrame:
     """The stuck runs that reach into each city day. They are long and never overlap, so a day has few."""
-    runs = stuck_runs(lake, checks.stuck_readings, checks.stuck_seconds)
+    runs = stuck_runs(lake, checks.stuck_readings, checks.stuck_seconds, thinned=rows)
     first, last = (f"unix_date({local_date(end, zone)})" for end in ("run_start", "run_end"))
     return (
         with_each_number(runs, "day", first, last)

@@ -59,11 +59,18 @@ def reporting_gaps(lake: DataFrame, usual_steps: int = 3, least_seconds: int = 1
     return long_steps.join(usual, "city_id").where(f"gap_seconds > {usual_steps} * usual_step_seconds")
 
 
-def stuck_runs(lake: DataFrame, least_readings: int = 4, least_seconds: int = 3 * HOUR) -> DataFrame:
-    """Long stretches in which a city reports the very same values under new times."""
+def stuck_runs(
+    lake: DataFrame, least_readings: int = 4, least_seconds: int = 3 * HOUR, thinned: DataFrame | None = None
+) -> DataFrame:
+    """Long stretches in which a city reports the very same values under new times.
+
+    A caller that has already `thinned` the lake may pass those rows too, which saves a shuffle.
+    """
     watched = ("temperature_celsius", "pressure_hpa", "humidity_percent", "wind_speed_mps")
     is_long = f"readings >= {least_readings} AND {micros_between('run_start', 'run_end')} >= {least_seconds * MICROS}"
-    stuck = runs(readings(lake, *watched), ["city_id"], "observed_at", watched, keep=is_long)
+    by_day = thinned is not None
+    series = readings(thinned if by_day else lake, *watched, by_day=by_day)
+    stuck = runs(series, ["city_id"], "observed_at", watched, keep=is_long, day="utc_day" if by_day else None)
     with in_small_tasks(lake):
         return materialize(stuck.selectExpr("city_id", "run_start", "run_end", "readings", *watched))
 
