@@ -188,9 +188,11 @@ class Loader:
         Rows that were found to have no `repeats` are each the first of their key, without being sorted.
         """
         judged, slot = screening.checked.select("*", *named(fits=passes(screening.rules))), ["_city", "_time"]
-        # A rejected row takes a slot of its own, in which it meets neither a repeat nor a stored fact.
-        slotted = judged.select("*", *named(_city="if(fits, city_id, row_id)", _time="if(fits, observed_at, NULL)"))
-        stored = self._warehouse.read(MEASUREMENTS, days).select(*MEASUREMENTS.key).toDF(*slot)
+        # A rejected row takes a slot of its own, in which it meets neither a repeat nor a stored fact. Having no city,
+        # these slots sort together, so that a reader of the rejected rows skips the Parquet pages of the facts.
+        micros = "unix_micros(timestamp(observed_at))"
+        slotted = judged.select("*", *named(_city="if(fits, city_id, NULL)", _time=f"if(fits, {micros}, row_id)"))
+        stored = self._warehouse.read(MEASUREMENTS, days).selectExpr("city_id", micros).toDF(*slot)
         compared = (
             (first_per_key(slotted, slot, "row_id") if repeats else slotted)
             .join(stored.groupBy(*slot).agg(*named(already_stored="true")), slot, "left")

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from skyledger.session import configured
 from skyledger.warehouse import load
 from skyledger.warehouse.model import AGGREGATES, MEASUREMENTS
 from skyledger.warehouse.store import FolderWarehouse
@@ -71,3 +72,25 @@ def test_the_days_and_counts_of_a_load_come_from_its_summary(warehouse, quaranti
     facts = set(result.intake.facts.inputFiles())
     assert files and facts.isdisjoint(files)
     assert facts.isdisjoint(result.city_days.inputFiles())
+
+
+def test_rejected_rows_are_read_back_without_the_facts(spark, warehouse, quarantine):
+    # City ids and row ids overlap here, so neither keeps the two kinds of rows apart.
+    rows = [lake_row(city_id, at("10:00"), pressure_hpa=1010 if city_id % 10 else None) for city_id in range(2000)]
+    with configured(spark, {"spark.sql.shuffle.partitions": "2", "parquet.page.row.count.limit": "100"}):
+        rejected = load.Loader(warehouse, quarantine).load(lake(spark, *rows, rows[1])).intake.rejected
+    assert len(rejected.collect()) == 200
+    scan = rejected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 200 <= scan.metrics().apply("numOutputRows").value() <= 400
+
+
+def test_catching_up_twice_on_odd_rows_stores_and_rejects_the_same(spark, warehouse, quarantine, rows):
+    columns = "city_id", "fact_rows", "appended_rows", "measurement_count"
+    assert listed(load.catch_up(rows, warehouse, quarantine), *columns) == [(1, 3, 2, 3), (2, 2, 2, None)]
+    assert listed(load.catch_up(rows, warehouse, quarantine), *columns) == [(1, 3, 0, 3), (2, 2, 0, None)]
+    assert listed(quarantine.read(spark, MEASUREMENTS.name), "row_id", "inline(reasons)") == [
+        (7, "weather_description", "null"),
+        (8, "city_id", "unknown_city"),
+        (9, "city_id", "null"),
+        (10, "observed_at", "null"),
+    ]
